@@ -22,6 +22,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark would find any file to read in a folder or its partitions."""
+    return exists(spark, folder) and bool(spark.read.format("binaryFile").load(folder).inputFiles())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, located = _locate(spark, path)

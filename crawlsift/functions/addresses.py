@@ -6,7 +6,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlsift.functions.text import ColumnOrName, as_column
+from crawlsift.functions.text import ColumnOrName, as_column, built_once
 
 # What counts as an address. Existing ledgers were filled with ``alpha`` and ``alnum``, which cut dotted names and
 # long domains short; ``full`` keeps them whole.
@@ -33,6 +33,7 @@ _REFERENCE = (
 )
 
 
+@built_once
 def searchable_markup(html: ColumnOrName) -> Column:
     """Raw markup in which ASCII words and addresses read exactly as they would with all references decoded.
 
@@ -73,6 +74,7 @@ def around_at_signs(text: ColumnOrName) -> Column:
     return F.array_join(stretches, "@")
 
 
+@built_once
 def find_addresses(text: ColumnOrName, pattern: str = "alpha") -> Column:
     """Every match of a named address pattern, left to right, repeats included."""
     return F.regexp_extract_all(around_at_signs(text), F.lit(ADDRESS_REGEXES[pattern]), 0)

@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlsift.functions.text import ColumnOrName, first_of, matches, to_number
+from crawlsift.functions.text import ColumnOrName, built_once, first_of, matches, to_number
 
 
+@built_once
 def pager_count(texts: ColumnOrName, kind: str) -> Column:
     """Read a pager from its text nodes.
 

@@ -1,5 +1,8 @@
 """Column expressions for text and for the lists of text that paths select."""
 
+from collections.abc import Callable
+from functools import cache, wraps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,18 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep the expression that a function builds from column names, since each node costs a call to the JVM."""
+    kept = cache(build)
+
+    @wraps(build)
+    def get(*args, **kwargs) -> Column:
+        is_by_name = not any(isinstance(argument, Column) for argument in (*args, *kwargs.values()))
+        return (kept if is_by_name else build)(*args, **kwargs)
+
+    return get
+
+
 def trim_space(text: ColumnOrName) -> Column:
     """The text without white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))

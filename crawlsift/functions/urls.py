@@ -11,13 +11,26 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlsift.functions.text import ColumnOrName, as_column, trim_space
+from crawlsift.functions.text import ColumnOrName, as_column, built_once, trim_space
 
 # The parts of a URI reference, from RFC 3986 appendix B.
 _SCHEME = r"(?:[^:/?#]++:)"
 _AUTHORITY = r"(?://[^/?#]*+)"
 _PARTS = rf"(?s)\A({_SCHEME}?{_AUTHORITY}?)([^?#]*)(.*)"
 
+# How a link may begin, and the part of the base URL that it then inherits. The first that fits applies.
+_INHERITANCE = {
+    "//": f"{_SCHEME}?",
+    "/": f"{_SCHEME}?{_AUTHORITY}?",
+    _SCHEME: "",
+    r"\?": "[^?#]*",
+    r"#|\z": "[^#]*",
+    "": f"{_SCHEME}?{_AUTHORITY}?(?:[^?#]*/)?",
+}
+# These two read "<base>#<link>". A base's own fragment is never inherited, which frees "#" to be the separator.
+_BASE = r"\A(" + "|".join(f"(?=[^#]*+#(?:{start})){part}" for start, part in _INHERITANCE.items()) + ")[^#]*+#"
+_BASE_LACKING_SLASH = rf"\A{_SCHEME}?{_AUTHORITY}(?!/)(?=[^#]*+#(?!{_SCHEME})[^/?#])"
+
 _HOST = r"\A[A-Za-z][A-Za-z0-9+.-]*+://(?:[^/?#@]*+@)*+([^/?#:]*+[^/?#]*?)(?::\d*+)?(?![^/?#])"
 
 
@@ -37,6 +50,7 @@ def format_url(template: str, *values: ColumnOrName, **named: ColumnOrName) -> C
     return F.concat(*pieces)
 
 
+@built_once
 def url_key(url: ColumnOrName) -> Column:
     """The identity of a page: its URL without the fragment and with the query arguments sorted."""
     cut = F.substring_index(url, "#", 1)
@@ -46,11 +60,13 @@ def url_key(url: ColumnOrName) -> Column:
     return F.when(query.contains("&"), F.concat_ws("?", head, arguments)).otherwise(cut)
 
 
+@built_once
 def url_host(url: ColumnOrName) -> Column:
     """The lower-cased host without user name or port, or null if the URL has none."""
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
+@built_once
 def host_in_domains(host: ColumnOrName, domains: ColumnOrName) -> Column:
     """Whether a host is one of a list of domains or a subdomain of one. Never null."""
     dot = F.lit(".")
@@ -58,24 +74,20 @@ def host_in_domains(host: ColumnOrName, domains: ColumnOrName) -> Column:
     return F.coalesce(within, F.lit(False))
 
 
+@built_once
 def absolute_url(base: ColumnOrName, href: ColumnOrName) -> Column:
     """A link, trimmed and resolved against its page's URL by RFC 3986 section 5.2. Nothing is escaped."""
     link = trim_space(href)
-    lead = F.left(link, F.lit(1))
-    folder = F.regexp_extract(base, rf"\A{_SCHEME}?{_AUTHORITY}?+(?:[^?#]*/)?", 0)
-    inherited = (
-        F.when(link.startswith("//"), F.regexp_extract(base, rf"\A{_SCHEME}?", 0))
-        .when(lead == "/", F.regexp_extract(base, _PARTS, 1))
-        .when(link.rlike(rf"\A{_SCHEME}"), "")
-        .otherwise(F.regexp_replace(folder, rf"\A{_SCHEME}?{_AUTHORITY}\z", "$0/"))
-    )
-    return (
-        F.when(lead.isin("", "#"), F.concat(F.substring_index(base, "#", 1), link))
-        .when(lead == "?", F.concat(F.regexp_extract(base, r"\A[^?#]*", 0), link))
-        .otherwise(_once(F.concat(inherited, link), _without_dot_segments))
-    )
+    both = F.regexp_replace(F.concat(F.substring_index(base, "#", 1), F.lit("#"), link), _BASE_LACKING_SLASH, "$0/")
+
+    def tidy(url: Column) -> Column:
+        has_path_with_dots = url.rlike(r"\.(?![^/?#])") & link.rlike(r"\A[^?#]")
+        return F.when(has_path_with_dots, _without_dot_segments(url)).otherwise(url)
+
+    return _once(F.regexp_replace(both, _BASE, "$1"), tidy)
 
 
+@built_once
 def reply_url(page_url: ColumnOrName, href: ColumnOrName) -> Column:
     """The reply form of a classified posting: ``/tlg/7.html`` has ``/reply/7`` on the posting's host."""
     posting_id = F.substring_index(F.substring_index(href, "/", -1), ".", 1)
@@ -99,5 +111,4 @@ def _without_dot_segments(url: Column) -> Column:
             .otherwise(F.concat(done, segment))
         ),
     )
-    rebuilt = F.concat(F.regexp_extract(url, _PARTS, 1), cleaned, F.regexp_extract(url, _PARTS, 3))
-    return F.when(url.rlike(r"\.(?![^/?#])"), rebuilt).otherwise(url)
+    return F.concat(F.regexp_extract(url, _PARTS, 1), cleaned, F.regexp_extract(url, _PARTS, 3))

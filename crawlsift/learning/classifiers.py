@@ -15,15 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift.layouts import POSTING_URL
+from crawlsift.learning.features import markup_shape, visible_words
 from crawlsift.operators.pages import current_pages, is_usable, usable_fetches, with_url_key
 from crawlsift.scratch import materialize
 
 HOLD_OUT_EVERY = 5
 
-_NOT_TEXT = r"(?is)<(script|style)\b.*?(?:</\1[^>]*+>|\z)|<[^>]*+>?|&\w++;"
-# Element names, ids and classes, and the words and small numbers that open a text, such as "Page 2" or "101".
-_LAYOUT_TOKEN = r"""<[a-z]\w*+|\b(?:id|class)=["']?[\w-]++|>[a-z]*+ ?\d{1,3}\b|>[a-z]++"""
-
 
 @dataclass(frozen=True)
 class Predictions:
@@ -34,18 +31,7 @@ class Predictions:
     model_path: str | None
 
 
-def visible_words(html: str) -> Column:
-    """The distinct lower-cased words that a reader of the page would see."""
-    text = F.lower(F.regexp_replace(html, _NOT_TEXT, " "))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}++"), 0))
-
-
-def layout_tokens(html: str) -> Column:
-    """The distinct tokens that tell one kind of page from another."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(html), F.lit(_LAYOUT_TOKEN), 0))
-
-
-def posting_relevance(fetches: DataFrame, verdicts: DataFrame, model_dir: str) -> Predictions:
+def posting_relevance(fetches: DataFrame, verdicts: DataFrame, model_dir: str, dimensions: int = 2**14) -> Predictions:
     """Score every usable fetch of a board posting with the chance that it is film work.
 
     Only pages whose hand verdicts agree count as labelled. Without both verdicts to learn from, all scores are 0.5.
@@ -59,8 +45,8 @@ def posting_relevance(fetches: DataFrame, verdicts: DataFrame, model_dir: str) -
     if train.select("relevant").distinct().count() < 2:
         scored = pages.withColumn("score", F.lit(0.5))
     else:
-        learner = LogisticRegression(labelCol="relevant", regParam=0.01, standardization=False, maxIter=25, tol=1e-4)
-        model_path = _save(Pipeline(stages=[_hashing(2**16), learner]).fit(train), model_dir)
+        learner = LogisticRegression(labelCol="relevant", regParam=0.01, standardization=False, maxIter=15, tol=1e-3)
+        model_path = _save(Pipeline(stages=[_hashing(dimensions), learner]).fit(train), model_dir)
         scored = PipelineModel.load(model_path).transform(pages).withColumn("score", vector_to_array("probability")[1])
 
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
@@ -68,20 +54,23 @@ def posting_relevance(fetches: DataFrame, verdicts: DataFrame, model_dir: str) -
     return Predictions(result.drop("relevant"), _accuracy(result, "relevant", "predicted"), model_path)
 
 
-def predict_page_stage(fetches: DataFrame, requests: DataFrame, model_dir: str) -> Predictions:
+def predict_page_stage(fetches: DataFrame, requests: DataFrame, model_dir: str, dimensions: int = 2**11) -> Predictions:
     """Predict the stage of every current page, learning from those that the request log gives exactly one."""
     logged = _unanimous(with_url_key(requests).withColumnRenamed("stage", "logged_stage"), "url_key", "logged_stage")
-    tokens = current_pages(usable_fetches(fetches).select("url_key", "page_id", layout_tokens("html").alias("tokens")))
+    tokens = current_pages(usable_fetches(fetches).select("url_key", "page_id", markup_shape("html").alias("tokens")))
     pages = materialize(tokens.join(logged, "url_key", "left").withColumn("split", _split("logged_stage")).drop("url_key"))
 
     train, model_path = pages.where("split = 'train'"), None
     if train.isEmpty():
         predicted = pages.withColumn("predicted_stage", F.lit(None).cast("string"))
     else:
-        stages = StringIndexer(inputCol="logged_stage", outputCol="label", stringOrderType="alphabetAsc").fit(train)
-        learner = LogisticRegression(family="multinomial", regParam=0.001, standardization=False, maxIter=25, tol=1e-4)
+        # Most pages share their shape with many others, and are fitted as one weighted row.
+        shapes = materialize(train.groupBy("tokens", "logged_stage").count())
+        stages = StringIndexer(inputCol="logged_stage", outputCol="label", stringOrderType="alphabetAsc").fit(shapes)
+        learner = LogisticRegression(family="multinomial", weightCol="count", regParam=0.001, maxIter=15, tol=1e-3)
         naming = IndexToString(inputCol="prediction", outputCol="predicted_stage", labels=stages.labels)
-        model_path = _save(Pipeline(stages=[_hashing(2**13), learner, naming]).fit(stages.transform(train)), model_dir)
+        pipeline = Pipeline(stages=[_hashing(dimensions), learner, naming])
+        model_path = _save(pipeline.fit(stages.transform(shapes)), model_dir)
         predicted = PipelineModel.load(model_path).transform(pages)
 
     result = materialize(predicted.select("page_id", "logged_stage", "split", "predicted_stage"))

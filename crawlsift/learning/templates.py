@@ -3,26 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlsift.learning.features import markup_shape
 from crawlsift.operators.graph import follow_chains
 from crawlsift.operators.pages import current_pages, usable_fetches
 from crawlsift.operators.skew import lookup, pick_per_key
 from crawlsift.scratch import materialize
 
-_NOT_STRUCTURE = r"(?is)<!--.*?(?:-->|\z)|(?<=<script)\b.*?(?:</script|\z)"
-_MARK = r"""(?i)<[a-z]\w*+|(?<=\s)(?:id|class)=["']?[a-z][\w-]*+"""
-
-
-def markup_shape(html: str) -> Column:
-    """The sorted set of a page's element names, ids and classes, alone and in neighbouring pairs.
-
-    Text, links, numbers in ids and how often a row repeats leave it unchanged.
-    """
-    marks = F.regexp_extract_all(F.regexp_replace(html, _NOT_STRUCTURE, " "), F.lit(_MARK), 0)
-    outline = F.regexp_replace(F.lower(F.array_join(marks, " ")), r"""["'<]|(?<=[a-z_-]{2})\d++""", "")
-    singles = F.regexp_extract_all(outline, F.lit(r"\S++"), 0)
-    pairs = F.regexp_extract_all(outline, F.lit(r"(?<!\S)(?=(\S++ \S++))"), 1)
-    return F.sort_array(F.array_union(singles, pairs))
-
 
 def cluster_layouts(fetches: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     """Assign each current page to a template, named by the ``template_page_id`` of a typical page.

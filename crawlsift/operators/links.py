@@ -20,9 +20,8 @@ def keyword_urls(templates: DataFrame, keywords: DataFrame, space: str | Column
     """
     has_slot = F.col("url_template").contains(KEYWORD_SLOT)
     filled = F.replace("url_template", F.lit(KEYWORD_SLOT), encode_keyword("keyword", space))
-    searches = fan_out(templates.where(has_slot), keywords, "keyword").withColumn("url", filled)
-    fixed = templates.where(~has_slot).withColumn("url", F.col("url_template"))
-    return searches.unionByName(fixed, allowMissingColumns=True).drop("url_template")
+    searches = fan_out(templates, keywords, "keyword", only_if=has_slot)
+    return searches.withColumn("url", F.coalesce(filled, "url_template")).drop("url_template")
 
 
 def seed_urls(templates: DataFrame, keywords: DataFrame, space: str | Column = "+") -> DataFrame:

@@ -68,21 +68,24 @@ def narrow_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return history.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
-def fan_out(rows: DataFrame, choices: DataFrame, column: str) -> DataFrame:
+def fan_out(rows: DataFrame, choices: DataFrame, column: str, only_if: Column | None = None) -> DataFrame:
     """Repeat each row once for every distinct value in a short list, such as the search keywords.
 
-    A list within ``INLINE_VALUES`` travels inside the plan and nothing is shuffled. A longer one is cut into blocks
-    of that size, each of which is joined to an even share of the rows.
+    Rows that fail ``only_if`` stay single, with a null value. A list within ``INLINE_VALUES`` travels inside the plan
+    and nothing is shuffled. A longer one is cut into blocks of that size, each joined to an even share of the rows.
     """
-    choices = choices.select(column).distinct()
+    choices, applies = choices.select(column).distinct(), F.lit(True) if only_if is None else only_if
     listed = [row[0] for row in choices.take(INLINE_VALUES + 1)]
     if len(listed) <= INLINE_VALUES:
-        return rows.withColumn(column, F.explode(F.lit(listed).cast(f"array<{choices.dtypes[0][1]}>")))
+        values = F.when(applies, F.lit(listed)).otherwise(F.lit([None])).cast(f"array<{choices.dtypes[0][1]}>")
+        return rows.withColumn(column, F.explode(values))
 
+    single, rows = rows.where(~applies), rows.where(applies)
     blocks, shares = choices.count() // INLINE_VALUES + 1, rows.sparkSession.sparkContext.defaultParallelism
     placed_rows = rows.select("*", _slot(rows.columns, shares).alias("_share"), _all_slots(blocks).alias("_block"))
     placed_choices = choices.select("*", _slot([column], blocks).alias("_block"), _all_slots(shares).alias("_share"))
-    return placed_rows.join(placed_choices, ["_share", "_block"]).drop("_share", "_block")
+    repeated = placed_rows.join(placed_choices, ["_share", "_block"]).drop("_share", "_block")
+    return repeated.unionByName(single, allowMissingColumns=True)
 
 
 def _slot(columns: Sequence[str], slots: int) -> Column:

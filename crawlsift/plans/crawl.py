@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift.functions.text import ColumnOrName
-from crawlsift.functions.urls import absolute_url
+from crawlsift.functions.urls import absolute_url, url_host
 from crawlsift.layouts import keyword_space
 from crawlsift.operators.fields import Field, read_fields
 from crawlsift.operators.filters import filter_domains
 from crawlsift.operators.links import keyword_urls
 from crawlsift.operators.pages import current_pages, page_versions, usable_fetches, with_url_key
-from crawlsift.operators.sites import of_layout
+from crawlsift.operators.sites import with_allowed
+from crawlsift.operators.skew import INLINE_VALUES, lookup_small
 from crawlsift.scratch import materialize
 from crawlsift.sources.tables import CrawlInputs
 
@@ -56,22 +57,29 @@ class Crawl:
     """The inputs of one or more jobs, with their fields already read. Make one with :meth:`read`."""
 
     inputs: CrawlInputs
-    days: Days
+    starts: DataFrame
     pages: DataFrame
     columns: Mapping[Field, str]
 
     @classmethod
-    def read(cls, inputs: CrawlInputs, fields: Iterable[Field], days: Days = UNDATED) -> "Crawl":
-        """Scan the fetches and store the fields of the current pages in the shared folder."""
+    def read(cls, inputs: CrawlInputs, fields: Iterable[Field], days: Days = UNDATED, all_hosts=False) -> "Crawl":
+        """Scan the fetches and store the fields of the current pages in the shared folder.
+
+        Unless ``all_hosts`` is set, pages on hosts that none of the given sites can reach are skipped unread.
+        """
+        templates = lookup_small(inputs.start_urls, inputs.sites.select("site_id", "layout"), ["site_id"], "inner")
+        starts = keyword_urls(templates, inputs.keywords, keyword_space())
+        fetches = inputs.fetches if all_hosts else inputs.fetches.where(_may_be_reached(inputs.sites, starts))
+
         columns = {field: f"field_{index}" for index, field in enumerate(dict.fromkeys(fields))}
-        fetches = usable_fetches(inputs.fetches).drop("site_id")
-        readings = read_fields(fetches, {name: field for field, name in columns.items()})
+        readings = read_fields(usable_fetches(fetches).drop("site_id"), {name: field for field, name in columns.items()})
         if days.as_fetched:
             pages = materialize(page_versions(readings, days.first, days.last))
         else:
             always = {"valid_from": F.lit(days.first), "valid_to": F.lit(days.last)}
             pages = materialize(current_pages(readings.drop("fetched_at"))).withColumns(always)
-        return cls(inputs, days, pages, columns)
+        starts = starts.withColumns({"from_day": F.lit(days.first), "to_day": F.lit(days.last)})
+        return cls(inputs, starts, pages, columns)
 
     @property
     def sites(self) -> DataFrame:
@@ -79,9 +87,7 @@ class Crawl:
 
     def start_requests(self, *layouts: str) -> DataFrame:
         """The start ``url`` that each ``keyword`` gives on the sites of some layouts."""
-        templates = of_layout(self.inputs.start_urls, self.sites, *layouts).distinct()
-        urls = keyword_urls(templates, self.inputs.keywords, keyword_space()).drop("layout")
-        return urls.withColumns({"from_day": F.lit(self.days.first), "to_day": F.lit(self.days.last)})
+        return self.starts.where(F.col("layout").isin(*layouts)).drop("layout")
 
     def start_pages(self, *layouts: str, **fields: Field) -> DataFrame:
         """The pages behind the start URLs, on whatever domain."""
@@ -105,6 +111,22 @@ class Crawl:
         return self.open(filter_domains(requests, self.sites).drop("host"), how, **fields)
 
 
+def _may_be_reached(sites: DataFrame, starts: DataFrame) -> Column:
+    """Whether a ``url`` could be a start page or an allowed link. Always true if the domains are too many to list."""
+    allowed = sites.select(F.explode(F.transform("allowed_domains", F.lower)).alias("host"))
+    elsewhere = with_allowed(starts, sites).where("NOT allowed").select("host")
+    domains = [row.host for row in allowed.union(elsewhere).dropna().distinct().take(INLINE_VALUES + 1)]
+    if len(domains) > INLINE_VALUES:
+        return F.lit(True)
+    label_counts = F.lit(sorted({domain.count(".") + 1 for domain in domains}) or [1])
+    is_within = F.exists(label_counts, lambda labels: _last_labels(url_host("url"), labels).isin(domains or [""]))
+    return F.coalesce(is_within, F.lit(True))
+
+
+def _last_labels(host: Column, count: Column) -> Column:
+    return F.call_function("substring_index", host, F.lit("."), -count)
+
+
 def requests_for(rows: DataFrame, href: ColumnOrName, *keep: ColumnOrName, base: str = "url") -> DataFrame:
     """A request for each row's link, resolved against the URL of its page."""
     return rows.select(*TRAIL, *keep, absolute_url(base, href).alias("url"))
@@ -132,6 +154,10 @@ class Job:
         """What :meth:`Crawl.read` has to read for this job."""
         return [value for value in vars(self).values() if isinstance(value, Field)]
 
+    def read(self, inputs: CrawlInputs, days: Days = UNDATED) -> Crawl:
+        """A crawl for this job alone."""
+        return Crawl.read(inputs.of_layouts(self.layout), self.fields, days)
+
 
 class ContactJob(Job):
     """A job that finds contact values for the ledger."""

@@ -29,7 +29,8 @@ CONTACT_JOBS = (*DATED_JOBS, UndatedBoard())
 
 def read_for(inputs: CrawlInputs, jobs: Sequence[Job], days: Days) -> Crawl:
     """Read the fields of all the jobs in one scan."""
-    return Crawl.read(inputs, [field for job in jobs for field in job.fields], days)
+    fields = [field for job in jobs for field in job.fields]
+    return Crawl.read(inputs.of_layouts(*(job.layout for job in jobs)), fields, days)
 
 
 def find_contacts(crawl: Crawl, jobs: Sequence[ContactJob]) -> DataFrame:

@@ -54,7 +54,7 @@ def run_stages(inputs: CrawlInputs, layout: str, stages: Sequence[Stage], days:
     mistake in it raises ``ValueError`` before any page is read.
     """
     check_stages(inputs.sites.sparkSession, stages)
-    crawl = Crawl.read(inputs, [field for stage in stages for field in stage.fields.values()], days)
+    crawl = Crawl.read(inputs.of_layouts(layout), [field for stage in stages for field in stage.fields.values()], days)
     first, *later = stages
     rows = first.step(crawl.start_pages(layout, **first.fields).withColumn("referrers", F.lit(0).cast("bigint")))
     for stage in later:

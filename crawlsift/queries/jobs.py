@@ -11,7 +11,7 @@ from crawlsift.operators.records import Step
 from crawlsift.plans import runs, stages
 from crawlsift.plans.boards import DatedBoard, InlineBoard, PagedBoard, UndatedBoard
 from crawlsift.plans.classifieds import Classifieds
-from crawlsift.plans.crawl import ContactJob, Crawl, Days
+from crawlsift.plans.crawl import ContactJob, Days
 from crawlsift.plans.directory import Directory
 from crawlsift.queries.defaults import DAYS_BACK, FIRST_DAY, RUN_DATE, TARGET_DAY, output_folder
 from crawlsift.sources.ledger import Ledger
@@ -60,7 +60,7 @@ def inline_board(
 def directory(spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: Sequence[Step] = ()) -> DataFrame:
     """Store one record for each office that a directory's index links to, and return the records."""
     job = Directory(steps=steps)
-    records = job.records(Crawl.read(Tables(spark, data_dir).crawl_inputs, job.fields))
+    records = job.records(job.read(Tables(spark, data_dir).crawl_inputs))
     return write_records(records, f"{output_folder(spark, out_dir)}/records", schema=CRAWLED_SCHEMA)
 
 

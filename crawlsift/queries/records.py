@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crawlsift.operators import records
 from crawlsift.operators.records import Step
-from crawlsift.plans.crawl import Crawl
 from crawlsift.plans.directory import Directory
 from crawlsift.queries import sql_terms as sql
 from crawlsift.queries.defaults import output_folder
@@ -36,7 +35,7 @@ def upsert_records(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     tables, job = Tables(spark, data_dir), Directory()
     offices = stored.OfficeTable(spark, f"{output_folder(spark, out_dir)}/offices")
     offices.start_from(records.latest_records(tables.read("office_records")))
-    return offices.upsert(job.records(Crawl.read(tables.crawl_inputs, job.fields)))
+    return offices.upsert(job.records(job.read(tables.crawl_inputs)))
 
 
 def process_records(

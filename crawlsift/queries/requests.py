@@ -44,7 +44,7 @@ GROUP BY ALL
 def expand_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One search request per classifieds city and keyword, and whether it is allowed and stored."""
     job = Classifieds()
-    crawl = Crawl.read(Tables(spark, data_dir).crawl_inputs, [job.city_links])
+    crawl = Crawl.read(Tables(spark, data_dir).crawl_inputs, [job.city_links], all_hosts=True)
     searches = job.city_searches(crawl).select("site_id", "city_link", "keyword", "url").distinct()
     checked = links.with_stored(with_allowed(searches, crawl.sites), crawl.pages)
     return checked.select(*searches.columns, "allowed", "stored")
@@ -61,7 +61,7 @@ def route_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def paginate_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
     """A request for every numbered result page of each paged-board search, and whether it is stored."""
     job = PagedBoard()
-    crawl = Crawl.read(Tables(spark, data_dir).crawl_inputs, [job.pager])
+    crawl = Crawl.read(Tables(spark, data_dir).crawl_inputs, [job.pager], all_hosts=True)
     requests = paginate.paginate_numbered(job.searches(crawl), "last_page", job.page_parameter)
     return links.with_stored(requests, crawl.pages).select("site_id", "parent_url", "page_no", "url", "stored")
 
@@ -125,7 +125,7 @@ def merge_requests(spark: SparkSession, data_dir: str, day: date = TARGET_DAY) -
     """The contact pages that the classifieds job wants for a day, and which of its three branches want each."""
     job = Classifieds()
     fields = [field for field in job.fields if field != job.form_values]
-    crawl = Crawl.read(Tables(spark, data_dir).crawl_inputs, fields, Days.only(day))
+    crawl = Crawl.read(Tables(spark, data_dir).crawl_inputs.of_layouts(job.layout), fields, Days.only(day))
     merged = links.merge_requests(job.contact_pages(crawl), keys=["site_id", "url_key", "page_id"])
     flags = (F.array_contains("branches", branch).alias(f"via_{branch}") for branch in ("inline", "paged", "recovery"))
     return merged.select("site_id", "url_key", *flags, "page_id")

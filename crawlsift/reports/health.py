@@ -29,7 +29,7 @@ def trace_requests(inputs: CrawlInputs, days: Days, job: PagedBoard = PagedBoard
 
     A URL is ``offsite``, ``found``, ``unusable`` (fetched, but never with success) or ``missing`` (never fetched).
     """
-    crawl = Crawl.read(inputs, [job.pager, job.links, job.dates], days)
+    crawl = Crawl.read(inputs.of_layouts(job.layout), [job.pager, job.links, job.dates], days)
     by_hop = [
         crawl.start_requests(job.layout),
         job.result_requests(crawl, beyond_stored=True),
@@ -64,7 +64,7 @@ def keyword_yield(inputs: CrawlInputs) -> DataFrame:
     ``sole_contacts`` are those that no other keyword reaches on the same site: what dropping it would lose.
     """
     boards, addresses = (layouts.DATED_BOARD, layouts.UNDATED_BOARD), Addresses("alpha")
-    crawl = Crawl.read(inputs, [*row_fields(*boards).values(), addresses])
+    crawl = Crawl.read(inputs.of_layouts(*boards), [*row_fields(*boards).values(), addresses])
     searches = crawl.open(crawl.start_requests(*boards).where(F.col("keyword").isNotNull()), **row_fields(*boards))
     rows = explode_rows(with_site(searches, inputs.sites, "layout").withColumn("rows", own_rows(*boards)), "rows")
     reached = crawl.follow(requests_for(rows, "href", "keyword"), addresses=addresses)

@@ -91,7 +91,7 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     A missing folder is an empty ledger. Any other read error fails the job, since taking an unreadable ledger for
     an empty one would record all its contacts again.
     """
-    if not files.exists(spark, folder):
+    if not files.has_data(spark, folder):
         return no_rows(spark, LINE_SCHEMA)
     reader = spark.read.schema(LINE_SCHEMA).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     return reader.text(folder).select("site_id", "value")

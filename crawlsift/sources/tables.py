@@ -1,8 +1,9 @@
 """The input tables and their declared schemas. Each is ``<name>.parquet``, a file or a folder, in one data folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlsift import files
@@ -45,6 +46,10 @@ class CrawlInputs:
     start_urls: DataFrame
     fetches: DataFrame
 
+    def of_layouts(self, *layouts: str) -> "CrawlInputs":
+        """The same inputs with only some of the sites. They may still use pages that any site fetched."""
+        return replace(self, sites=self.sites.where(F.col("layout").isin(*layouts)))
+
 
 @dataclass(frozen=True)
 class Tables:
