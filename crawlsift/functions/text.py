@@ -1,9 +1,9 @@
 """Column expressions for text and for the lists of text that paths select."""
 
 from collections.abc import Callable
-from functools import cache, wraps
+from functools import lru_cache, wraps
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -17,13 +17,14 @@ def as_column(column: ColumnOrName) -> Column:
 
 
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Keep the expression that a function builds from column names, since each node costs a call to the JVM."""
-    kept = cache(build)
+    """Keep, per session, the expression that a function builds from column names: each node costs a JVM call."""
+    kept = lru_cache(lambda session, *args, **kwargs: build(*args, **kwargs))
 
     @wraps(build)
     def get(*args, **kwargs) -> Column:
-        is_by_name = not any(isinstance(argument, Column) for argument in (*args, *kwargs.values()))
-        return (kept if is_by_name else build)(*args, **kwargs)
+        if any(isinstance(argument, Column) for argument in (*args, *kwargs.values())):
+            return build(*args, **kwargs)
+        return kept(SparkSession.active(), *args, **kwargs)
 
     return get
 

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from crawlsift.functions.text import ColumnOrName
 
@@ -14,7 +15,9 @@ BROADCAST_ROWS = 2_000_000
 INLINE_VALUES = 1_000
 
 
-def pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *extra: Column, last=True):
+def pick_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *extra: Column, last: bool = True
+) -> DataFrame:
     """Each key's last (or first) row in an order, along with any ``extra`` aggregates.
 
     Unlike a ranking window this combines rows before the shuffle, so a hot key sends one row per task.
@@ -74,13 +77,13 @@ def fan_out(rows: DataFrame, choices: DataFrame, column: str, only_if: Column |
     Rows that fail ``only_if`` stay single, with a null value. A list within ``INLINE_VALUES`` travels inside the plan
     and nothing is shuffled. A longer one is cut into blocks of that size, each joined to an even share of the rows.
     """
-    choices, applies = choices.select(column).distinct(), F.lit(True) if only_if is None else only_if
+    choices, applies = choices.select(column), F.lit(True) if only_if is None else only_if
     listed = [row[0] for row in choices.take(INLINE_VALUES + 1)]
     if len(listed) <= INLINE_VALUES:
-        values = F.when(applies, F.lit(listed)).otherwise(F.lit([None])).cast(f"array<{choices.dtypes[0][1]}>")
-        return rows.withColumn(column, F.explode(values))
+        values = F.when(applies, F.lit(list(dict.fromkeys(listed)))).otherwise(F.lit([None]))
+        return rows.withColumn(column, F.explode(values.cast(ArrayType(choices.schema[column].dataType))))
 
-    single, rows = rows.where(~applies), rows.where(applies)
+    single, rows, choices = rows.where(~applies), rows.where(applies), choices.distinct()
     blocks, shares = choices.count() // INLINE_VALUES + 1, rows.sparkSession.sparkContext.defaultParallelism
     placed_rows = rows.select("*", _slot(rows.columns, shares).alias("_share"), _all_slots(blocks).alias("_block"))
     placed_choices = choices.select("*", _slot([column], blocks).alias("_block"), _all_slots(shares).alias("_share"))

@@ -82,6 +82,10 @@ class PageSnapshot:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def as_fetches(self) -> DataFrame:
+        """The pages in the form that crawl jobs read. Those pick the current ones themselves, so nothing is merged."""
+        return self.table.store.read().drop("url_key", "first_fetched_at").withColumn("http_status", F.lit(200))
+
     def describe(self) -> DataFrame:
         """The snapshot with the length of each page, ``html_chars``, in place of its markup."""
         return self.table.read(lambda pages: pages.withColumn("html_chars", F.length("html")).drop("html"))

@@ -4,12 +4,12 @@ No job sets a watermark. Fetches may be reported days late and must still count,
 in RocksDB. Every sink tolerates a repeated batch, which makes a restart from the checkpoint exactly-once.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from crawlsift.sources.tables import SCHEMAS
 
@@ -44,14 +44,24 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start a query that saves its progress in ``checkpoint``.
+def start(
+    rows: DataFrame,
+    sink: str | Callable[[DataFrame], object],
+    checkpoint: str,
+    every: str | None = None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Start writing a stream to a Parquet folder, or handing its batches to a function.
 
-    It runs at an interval such as ``"5 minutes"`` or, without one, works through what has arrived and stops.
+    The query saves its progress in ``checkpoint``. It runs at an interval such as ``"5 minutes"`` or, without one,
+    works through what has arrived and stops.
     """
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(SparkSession.active()):
-        return writer.option("checkpointLocation", checkpoint).start()
+    with _state_defaults(rows.sparkSession):
+        if isinstance(sink, str):
+            return writer.format("parquet").start(sink)
+        return writer.foreachBatch(lambda batch, _: sink(batch)).start()
 
 
 @contextmanager

@@ -34,8 +34,7 @@ class LiveOffices:
     def feed(self, fetches: DataFrame, sites: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         pages = of_layout(usable_fetches(fetches), sites, self.job.layout)
         details = extract_records(pages.where(F.col("url_key").contains(self.job.detail_url)), self.job.record_fields)
-        writer = self.job.finish(details).writeStream.foreachBatch(lambda records, _: self.table.upsert(records))
-        return start(writer, checkpoint, every)
+        return start(self.job.finish(details), self.table.upsert, checkpoint, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -59,8 +58,8 @@ class FetchHealth:
         once = drop_repeats(fetches.select("page_id", "site_id", "fetched_at", kind.alias("kind")), ["page_id"])
         kinds = (F.count_if(F.col("kind") == name).alias(name) for name in ("usable", "redirected", "refused", "failed"))
         hours = once.groupBy("site_id", F.window("fetched_at", "1 hour")).agg(F.count("*").alias("fetches"), *kinds)
-        changed = hours.withColumn("hour_start", F.col("window.start")).drop("window").writeStream.outputMode("update")
-        return start(changed.foreachBatch(lambda rows, _: self.table.upsert(rows)), checkpoint, every)
+        changed = hours.withColumn("hour_start", F.col("window.start")).drop("window")
+        return start(changed, self.table.upsert, checkpoint, every, mode="update")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -93,12 +92,12 @@ class CrawlSessions:
             F.count("*").alias("fetches"),
             F.count_if("ok").alias("usable"),
         )
-        return start(slots.writeStream.outputMode("update").foreachBatch(self._update), checkpoint, every)
+        return start(slots, self._update, checkpoint, every, mode="update")
 
     def read(self) -> DataFrame:
         return self.sessions.read().where("NOT absorbed").drop("slot", "absorbed")
 
-    def _update(self, changed_slots: DataFrame, _: int) -> None:
+    def _update(self, changed_slots: DataFrame) -> None:
         changed = self.slots.upsert(changed_slots)
         slots = self.slots.read(lambda stored: narrow_to(stored, changed, self.HOST))
         marked = slots.join(changed.select(*self.HOST, "slot", F.lit(True).alias("changed")), [*self.HOST, "slot"], "left")

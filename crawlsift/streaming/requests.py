@@ -24,7 +24,7 @@ class FetchQueue:
         """Append the requests that are neither off-site nor repeats. Off-site ones go first and suppress nothing."""
         passing = with_url_key(filter_domains(requests, sites)).select("site_id", "url_key", "stage", "request_id", "url")
         fresh = drop_repeats(passing, ["site_id", "url_key", "stage"])
-        return start(fresh.writeStream.format("parquet").option("path", self.path), checkpoint, every)
+        return start(fresh, self.path, checkpoint, every)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(self.path)
@@ -58,7 +58,7 @@ class RequestAnswers:
         in_time = near.where(wait.between(0, self.patience // timedelta(microseconds=1)))
         answers = in_time.select("request_id", "page_id", wait.alias("wait_micros"))
         rows = answers.unionByName(requests.select("request_id"), allowMissingColumns=True)
-        return start(rows.writeStream.format("parquet").option("path", self.path), checkpoint, every)
+        return start(rows, self.path, checkpoint, every)
 
     def read(self) -> DataFrame:
         """One row per request and answer, and one with nulls for each request that has none so far."""
