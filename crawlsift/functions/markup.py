@@ -7,7 +7,7 @@ standard library, so it can be sent to the workers by value.
 
 import re
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Container, Mapping
 from html import unescape
 from html.entities import html5
 from xml.etree.ElementTree import Comment, Element, TreeBuilder, tostring
@@ -37,69 +37,92 @@ MAX_DEPTH = 512
 # XML readers refuse very long names, so those count as invalid.
 MAX_NAME_LENGTH = 256
 
-ILLEGAL_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
+# Characters that XML forbids: control characters other than tab, LF and CR, and two non-characters.
+CONTROL_CHARACTER = "[" + "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in "\t\n\r") + "]"
+NON_CHARACTERS = (chr(0xFFFE), chr(0xFFFF))
 
 # Every branch also accepts the end of the page, so a cut-off page is read in linear time.
-_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_INSIDE_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _TOKEN = re.compile(
-    rf"""((?:[^<]++|<(?![a-z/!?]))*+)
-        (?: </([a-z][^\s/>]*+)[^>]*+>?
-          | <(script|style|title|textarea)(?=[\s/>])({_INSIDE_TAG})(?<!/)>(.*?)(?=</\3[\s/>]|\Z)
-          | <([a-z][^\s/>]*+)({_INSIDE_TAG})>
-          | <[a-z].*
+    rf"""([^<]*+)
+        (?: </([A-Za-z][^\s/>]*+)[^>]*+>?
+          | <(?=[STst])((?i:script|style|title|textarea))(?=[\s/>])({_INSIDE_TAG})(?<!/)>
+            ([^<]*+(?:<(?!/(?i:\3)[\s/>])[^<]*+)*+)
+          | <([A-Za-z][^\s/>]*+)(|{_INSIDE_TAG})>
+          | <[A-Za-z].*
           | <!(--.*?)(?:(?<=--)!?>|\Z)
-          | <[^>]*+>?
-          | \Z)""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+          | <[/!?][^>]*+>?
+          | (<|\Z))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/\Z)""", re.ASCII)
 _REFERENCE = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)", re.ASCII)
 _ATTRIBUTE_NAME = re.compile(rf"(?!xmlns\Z)(?=[a-z_])[a-z0-9_.-]{{1,{MAX_NAME_LENGTH}}}")
 _NOT_IN_NAME = re.compile(r"[^a-z0-9_.-]")
-_ILLEGAL = re.compile(ILLEGAL_IN_XML)
+_ILLEGAL = re.compile("|".join([CONTROL_CHARACTER, *NON_CHARACTERS]))
+
+
+class _StartTags(dict):
+    """A bounded memo from a start tag's text to its name, attributes and emptiness. Most tags recur on every page."""
+
+    def __missing__(self, written: tuple[str, str]) -> tuple[str, dict[str, str], bool]:
+        name, (attributes, closes_itself) = _element_name(written[0]), _attributes(written[1])
+        tag = name, attributes, closes_itself or name in VOID_ELEMENTS
+        if len(self) > 10_000:
+            self.clear()
+        if len(written[0]) + len(written[1]) < 200:
+            self[written] = tag
+        return tag
+
+
+_START_TAGS = _StartTags()
 
 
 def parse(html: str) -> Element:
-    """Read any text as HTML and return its ``html`` root element."""
+    """Read any text as HTML and return its ``html`` root element. Elements may share their attribute dicts."""
     tree = TreeBuilder(insert_comments=True)
     root = tree.start("html", {})
     opened: list[str] = []
-    legal = (lambda text: _ILLEGAL.sub("", text)) if _ILLEGAL.search(html) or "&#" in html else str
+    is_clean = html.replace("\n", "").isprintable() or not _ILLEGAL.search(html)
 
-    for text, end, raw_start, raw_inside, raw_text, start, inside, comment in _TOKEN.findall(html):
+    for text, end, raw_start, raw_inside, raw_text, start, inside, comment, stray in _TOKEN.findall(html):
         if text:
-            tree.data(legal(_decode(text)))
+            tree.data(text if is_clean and "&" not in text else _legal(_decode(text)))
         if end:
-            name = _element_name(end)
-            if opened and opened[-1] == name:
+            if opened and opened[-1] == end:
                 tree.end(opened.pop())
-            elif name in opened:
+            elif (name := _element_name(end)) in opened:
                 _close(tree, opened, {name}, ())
         elif start or raw_start:
-            name = _element_name(start or raw_start)
-            attributes, is_empty = _attributes(inside or raw_inside, legal)
+            name, attributes, is_empty = _START_TAGS[start or raw_start, inside or raw_inside]
             if name == "html":
                 root.attrib = attributes | root.attrib
                 continue
-            if name in IMPLIED_ENDS:
+            if name in IMPLIED_ENDS and not IMPLIED_ENDS[name][0].isdisjoint(opened):
                 _close(tree, opened, *IMPLIED_ENDS[name])
             if len(opened) == MAX_DEPTH:
                 tree.end(opened.pop())
             tree.start(name, attributes)
             if raw_text:
-                tree.data(legal(raw_text if name in ("script", "style") else _decode(raw_text)))
-            if is_empty or name in VOID_ELEMENTS:
+                tree.data(_legal(raw_text if name in ("script", "style") else _decode(raw_text)))
+            if is_empty:
                 tree.end(name)
             else:
                 opened.append(name)
         elif comment:
-            tree.comment(re.sub(r"-(?=-|\Z)", "- ", legal(comment[2:].removesuffix("--"))))
+            tree.comment(re.sub(r"-(?=-|\Z)", "- ", _legal(comment[2:].removesuffix("--"))))
+        elif stray:
+            tree.data(stray)
 
     for name in reversed(["html", *opened]):
         tree.end(name)
     return root
 
 
+def _legal(text: str) -> str:
+    return _ILLEGAL.sub("", text)
+
+
 def _decode(text: str) -> str:
     try:
         return unescape(text)
@@ -113,7 +136,7 @@ def _element_name(written: str) -> str:
     return name if name.isascii() and name.isalnum() else _NOT_IN_NAME.sub("_", name)
 
 
-def _close(tree: TreeBuilder, opened: list[str], names, shields) -> None:
+def _close(tree: TreeBuilder, opened: list[str], names: Container[str], shields: Container[str]) -> None:
     """End the innermost open element among ``names``, and all inside it, unless a shield comes first."""
     for depth, name in enumerate(reversed(opened), 1):
         if name in names:
@@ -124,13 +147,13 @@ def _close(tree: TreeBuilder, opened: list[str], names, shields) -> None:
             return
 
 
-def _attributes(inside: str, legal) -> tuple[dict[str, str], bool]:
+def _attributes(inside: str) -> tuple[dict[str, str], bool]:
     """The first value of each attribute that XML can name, and whether the tag closes itself."""
     attributes, slash = {}, ""
-    for name, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(inside) if inside else ():
+    for name, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(inside):
         name, value = name.lower(), double_quoted or single_quoted or bare
         if name not in attributes and _ATTRIBUTE_NAME.fullmatch(name):
-            attributes[name] = legal(_REFERENCE.sub(_decode_in_attribute, value) if "&" in value else value)
+            attributes[name] = _legal(_REFERENCE.sub(_decode_in_attribute, value) if "&" in value else value)
     return attributes, bool(slash)
 
 

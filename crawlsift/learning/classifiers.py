@@ -58,7 +58,8 @@ def predict_page_stage(fetches: DataFrame, requests: DataFrame, model_dir: str,
     """Predict the stage of every current page, learning from those that the request log gives exactly one."""
     logged = _unanimous(with_url_key(requests).withColumnRenamed("stage", "logged_stage"), "url_key", "logged_stage")
     tokens = current_pages(usable_fetches(fetches).select("url_key", "page_id", markup_shape("html").alias("tokens")))
-    pages = materialize(tokens.join(logged, "url_key", "left").withColumn("split", _split("logged_stage")).drop("url_key"))
+    labelled = tokens.join(logged, "url_key", "left").drop("url_key")
+    pages = materialize(labelled.withColumn("split", _split("logged_stage")))
 
     train, model_path = pages.where("split = 'train'"), None
     if train.isEmpty():

@@ -29,7 +29,8 @@ def cluster_layouts(fetches: DataFrame, min_similarity: float = 0.7) -> DataFram
         return shapes.select(F.col("shape").alias(role), F.col("weights").alias("theirs"), "example")
 
     rivals = shapes.select("shape", "weights", F.explode("leaders").alias("leader")).where("leader != shape")
-    scored = lookup(rivals, described("leader"), ["leader"]).select("shape", "leader", _similarity().alias("similarity"))
+    compared = lookup(rivals, described("leader"), ["leader"])
+    scored = compared.select("shape", "leader", _similarity().alias("similarity"))
     joins = pick_per_key(scored.where(F.col("similarity") >= min_similarity), ["shape"], ["similarity", "leader"])
     ends = follow_chains(joins.select(F.col("shape").alias("node"), F.col("leader").alias("next")))
 

@@ -60,7 +60,9 @@ def select_matches(pages: DataFrame, extractions: Mapping[str, Extraction], *, c
     return _stack(records, {name: matches(name, pattern, group) for name, (_, pattern, group) in extractions.items()})
 
 
-def select_fallback(pages: DataFrame, name: str, paths: Sequence[str], pattern: str, *, current_only=False):
+def select_fallback(
+    pages: DataFrame, name: str, paths: Sequence[str], pattern: str, *, current_only=False
+) -> DataFrame:
     """Add the first match of a pattern under the first of several paths that has one; null if none has."""
     choices = {f"_choice{index}": path for index, path in enumerate(paths)}
     records = extract_records(pages, choices, current_only=current_only)

@@ -87,7 +87,7 @@ class Outline(TreeField):
     attributes: tuple[str, ...] = ("href", "value")
 
     data_type = ArrayType(
-        StructType().add("anchor", StringType()).add("steps", TEXTS).add("leaf", StringType()).add("value", StringType())
+        StructType([StructField(name, StringType()) for name in ("anchor", "leaf", "value")]).add("steps", TEXTS)
     )
 
     def reader(self) -> Callable:
@@ -229,8 +229,10 @@ def _with_parsed(pages: DataFrame, fields: Sequence[TreeField]) -> DataFrame:
     # Marked so that the optimizer cannot copy the call into a filter and parse every page twice.
     parse = F.arrow_udf(read_html, result_type).asNondeterministic()
     # The parser drops illegal characters, so on a page that has any, a word may hide behind one.
-    garbled = pages.withColumn("_garbled", F.col("_text").rlike(markup.ILLEGAL_IN_XML))
-    mask = F.array(*(wanted.may_match(F.col("_text"), F.col("_garbled")) for wanted in fields))
+    text, is_garbled = F.col("_text"), F.col("_garbled")
+    has_illegal = reduce(operator.or_, map(text.contains, markup.NON_CHARACTERS), text.rlike(markup.CONTROL_CHARACTER))
+    garbled = pages.withColumn("_garbled", has_illegal)
+    mask = F.array(*(wanted.may_match(text, is_garbled) for wanted in fields))
     body = F.when(F.array_contains("_mask", True), F.make_valid_utf8("html"))
     return garbled.withColumn("_mask", mask).withColumn("_parsed", parse(body, "_mask"))
 

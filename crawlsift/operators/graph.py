@@ -143,7 +143,7 @@ def _kept_by(edges: DataFrame, *keys: str) -> DataFrame:
     return edges.repartition(*keys).sortWithinPartitions(*keys).persist()
 
 
-def _step(rows: DataFrame, measure: Column):
+def _step(rows: DataFrame, measure: Column) -> tuple[DataFrame, float | None]:
     """Checkpoint one step of a loop and take one aggregate of it in the same pass."""
     observation = Observation()
     return checkpoint(rows.observe(observation, measure.alias("measure"))), observation.get["measure"]

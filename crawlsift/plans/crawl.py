@@ -72,7 +72,8 @@ class Crawl:
         fetches = inputs.fetches if all_hosts else inputs.fetches.where(_may_be_reached(inputs.sites, starts))
 
         columns = {field: f"field_{index}" for index, field in enumerate(dict.fromkeys(fields))}
-        readings = read_fields(usable_fetches(fetches).drop("site_id"), {name: field for field, name in columns.items()})
+        named = {name: field for field, name in columns.items()}
+        readings = read_fields(usable_fetches(fetches).drop("site_id"), named)
         if days.as_fetched:
             pages = materialize(page_versions(readings, days.first, days.last))
         else:

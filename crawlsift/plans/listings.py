@@ -64,15 +64,15 @@ def listing_rows(fetches: DataFrame, sites: DataFrame) -> DataFrame:
 def with_row_dates(rows: DataFrame) -> DataFrame:
     """Take each row's ``date_text`` apart, in the style of its ``layout``.
 
-    Adds the ``token``, its ``posted_year``, ``posted_month`` and ``posted_day``, and the date ``formatted`` for reports.
+    Adds the ``token``, its ``posted_year``, ``posted_month`` and ``posted_day``, and the ``formatted`` date.
     """
     styles = layouts.DATE_STYLES.items()
     dated = rows.withColumn("token", by_layout({layout: style.token("date_text") for layout, style in styles}))
-    dated = dated.withColumn("_day", by_layout({layout: parse_date("token", style.pattern) for layout, style in styles}))
+    day = by_layout({layout: parse_date("token", style.pattern) for layout, style in styles})
     parts = {
         "posted_year": by_layout({layout: F.year("_day") for layout, style in styles if style.has_year}),
         "posted_month": F.month("_day"),
         "posted_day": F.dayofmonth("_day"),
         "formatted": by_layout({layout: format_date("_day", style.report) for layout, style in styles}),
     }
-    return dated.withColumns(parts).drop("_day")
+    return dated.withColumn("_day", day).withColumns(parts).drop("_day")

@@ -55,7 +55,9 @@ def replay_contacts(
     return new_values(find_contacts(crawl, jobs), ledger, "email")
 
 
-def run_resumably(inputs: CrawlInputs, ledger: Ledger, day: date, jobs: Sequence[ContactJob] = CONTACT_JOBS):
+def run_resumably(
+    inputs: CrawlInputs, ledger: Ledger, day: date, jobs: Sequence[ContactJob] = CONTACT_JOBS
+) -> list[str]:
     """Run the jobs that have not yet finished for a day, one append each, and return their layouts.
 
     A job's append and the record that it finished are one commit. So wherever a run stops, calling this again

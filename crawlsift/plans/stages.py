@@ -14,7 +14,9 @@ from crawlsift.operators.pages import with_url_key
 from crawlsift.plans.crawl import TRAIL, UNDATED, Crawl, Days, requests_for
 from crawlsift.sources.tables import CrawlInputs, no_rows
 
-_PAGE_SCHEMA = "site_id bigint, from_day date, to_day date, url_key string, page_id bigint, url string, referrers bigint"
+_PAGE_SCHEMA = (
+    "site_id bigint, from_day date, to_day date, url_key string, page_id bigint, url string, referrers bigint"
+)
 _NEEDED_TO_GO_ON = {*TRAIL, "page_id", "url", "href"}
 
 

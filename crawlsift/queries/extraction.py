@@ -49,7 +49,8 @@ def normalize_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored page as well-formed XML, with its title and its number of distinct links."""
     tables = Tables(spark, data_dir)
     crawled, others = (
-        tables.read(source).select(F.lit(source).alias("source"), "page_id", "html") for source in ("crawl_pages", "pages")
+        tables.read(source).select(F.lit(source).alias("source"), "page_id", "html")
+        for source in ("crawl_pages", "pages")
     )
     once = crawled.union(others).dropDuplicates(["source", "page_id"])
     documents = extract.normalize_html(once, titles=TITLE, links=ALL_LINKS)
@@ -69,7 +70,9 @@ def select_markup(spark: SparkSession, data_dir: str, paths: Mapping[str, str] =
     return elements.select("page_id", "field", "pos", "markup", "inner_text", "child_count")
 
 
-def select_matches(spark: SparkSession, data_dir: str, extractions: Mapping[str, Extraction] = EXTRACTIONS):
+def select_matches(
+    spark: SparkSession, data_dir: str, extractions: Mapping[str, Extraction] = EXTRACTIONS
+) -> DataFrame:
     """Every pager number, date and inline address that a pattern finds in selected nodes of the current pages."""
     found = extract.select_matches(_usable(spark, data_dir), extractions, current_only=True)
     return found.select("page_id", "field", "pos", "value")

@@ -106,7 +106,9 @@ def run_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"value": "email", "referrers": "postings"})
 
 
-def _record(spark: SparkSession, data_dir: str, out_dir: str | None, jobs: Sequence[ContactJob], days: Days):
+def _record(
+    spark: SparkSession, data_dir: str, out_dir: str | None, jobs: Sequence[ContactJob], days: Days
+) -> DataFrame:
     tables = Tables(spark, data_dir)
     ledger = Ledger(spark, f"{output_folder(spark, out_dir)}/ledger").start_from(tables.ledger)
     return runs.record_contacts(tables.crawl_inputs, ledger, jobs, days)

@@ -23,7 +23,8 @@ ROW = ("listing_id", "pos")
 _DATED_ROWS_SQL = rf"""
 tokens AS (
     SELECT DISTINCT r.*, layout, CASE
-        WHEN layout = 'classifieds' THEN trim(regexp_replace(date_text, '[' || {sql.WHITE_SPACE} || ']+', ' ', 'g'), ' ')
+        WHEN layout = 'classifieds'
+            THEN trim(regexp_replace(date_text, '[' || {sql.WHITE_SPACE} || ']+', ' ', 'g'), ' ')
         WHEN layout = 'dated_board' THEN nullif(regexp_extract(date_text, '\w+:\D([A-Za-z0-9-]+)', 1), '')
         WHEN layout IN ('paged_board', 'inline_board')
             THEN nullif(regexp_extract(date_text, '\d{{1,2}}/\d{{1,2}}/\d{{4}}'), '')
@@ -60,7 +61,9 @@ FROM dated
 """
 
 
-def filter_on_date(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, days_back: int = DAYS_BACK):
+def filter_on_date(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, days_back: int = DAYS_BACK
+) -> DataFrame:
     """The listing rows posted on the target day, under each way of comparing dates."""
     tables, target = Tables(spark, data_dir), dates.target_date(run_date, days_back)
     rows = with_site(tables.read("listing_rows"), tables.sites, "layout")
@@ -79,7 +82,9 @@ SELECT compare_mode, listing_id, pos, href, date_text
 FROM dated JOIN (VALUES ('date'), ('month_day'), ('text')) modes(compare_mode) ON CASE compare_mode
     WHEN 'date' THEN shown = DATE '2024-02-28'
     WHEN 'month_day' THEN month(shown) = 2 AND day(shown) = 28
-    ELSE token = CASE layout WHEN 'classifieds' THEN 'Feb 28' WHEN 'dated_board' THEN '28-Feb-2024' ELSE '02/28/2024' END
+    ELSE token = CASE layout
+        WHEN 'classifieds' THEN 'Feb 28' WHEN 'dated_board' THEN '28-Feb-2024' ELSE '02/28/2024'
+    END
 END
 """
 

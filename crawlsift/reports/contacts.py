@@ -54,7 +54,8 @@ def contact_changes(fetches: DataFrame) -> DataFrame:
     read = extract_records(usable_fetches(fetches), {"addresses": Addresses("full")})
     history = in_order(read.select("url_key", "page_id", "addresses").distinct(), ["url_key"], ["page_id"])
     refetched = history.with_previous("previous", "page_id", "addresses").rows.where(F.col("previous").isNotNull())
-    added, removed = F.array_except("addresses", "previous.addresses"), F.array_except("previous.addresses", "addresses")
+    added = F.array_except("addresses", "previous.addresses")
+    removed = F.array_except("previous.addresses", "addresses")
     changes = F.explode(F.create_map(F.lit("added"), added, F.lit("removed"), removed)).alias("change", "emails")
     listed = refetched.select("page_id", F.col("previous.page_id").alias("previous_page_id"), changes)
     return listed.select("page_id", F.explode("emails").alias("email"), "previous_page_id", "change")
@@ -65,7 +66,8 @@ def block_list_candidates(fetches: DataFrame, sites: DataFrame, min_share: float
     pages = extract_records(usable_fetches(fetches), {"addresses": Addresses("alpha")}, current_only=True)
     # Every page also counts once under a null address, which gives the site's total from the same aggregate.
     shown = pages.select("site_id", F.explode(F.array_append("addresses", F.lit(None).cast("string"))).alias("email"))
-    counts = materialize(shown.groupBy("site_id", "email").agg(F.count("*").alias("page_count")).where("page_count > 1"))
+    counts = shown.groupBy("site_id", "email").agg(F.count("*").alias("page_count"))
+    counts = materialize(counts.where("page_count > 1"))
     totals = counts.where(F.col("email").isNull()).select("site_id", F.col("page_count").alias("site_pages"))
     shares = lookup(counts.where(F.col("email").isNotNull()), totals, ["site_id"], "inner").select(
         "site_id", "email", "page_count", (F.col("page_count") / F.col("site_pages")).alias("page_share")

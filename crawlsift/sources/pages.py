@@ -58,7 +58,8 @@ class PageIntake:
             }
         )
         characters = F.coalesce(F.sum("html_chars"), F.lit(0)).alias("html_chars")
-        return self.store.append(shelved).groupBy("outcome", "site_id").agg(F.count("*").alias("line_count"), characters)
+        loaded = self.store.append(shelved)
+        return loaded.groupBy("outcome", "site_id").agg(F.count("*").alias("line_count"), characters)
 
     def pages(self) -> DataFrame:
         """The accepted fetches of all loads."""

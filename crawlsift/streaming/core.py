@@ -65,7 +65,7 @@ def start(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession):
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the user left open. A query copies the session's settings as it starts."""
     unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():

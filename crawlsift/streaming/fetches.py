@@ -21,6 +21,7 @@ from crawlsift.sources.store import KeyedStore, Store
 from crawlsift.sources.tables import RECORD_LISTS_SCHEMA
 from crawlsift.streaming.core import drop_repeats, start
 
+FETCH_KINDS = ("usable", "redirected", "refused", "failed")
 REFUSED_STATUSES = (403, 429)
 
 
@@ -44,7 +45,7 @@ class FetchHealth:
     """Each site's fetches per clock hour, split into ``usable``, ``redirected``, ``refused`` and ``failed``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        counts = "fetches bigint, usable bigint, redirected bigint, refused bigint, failed bigint"
+        counts = ", ".join(f"{name} bigint" for name in ("fetches", *FETCH_KINDS))
         schema = f"site_id bigint, hour_start timestamp_ntz, {counts}"
         self.table = _keyed(spark, path, schema, ["site_id", "hour_start"], ["fetches"])
 
@@ -56,7 +57,7 @@ class FetchHealth:
             .otherwise("failed")
         )
         once = drop_repeats(fetches.select("page_id", "site_id", "fetched_at", kind.alias("kind")), ["page_id"])
-        kinds = (F.count_if(F.col("kind") == name).alias(name) for name in ("usable", "redirected", "refused", "failed"))
+        kinds = (F.count_if(F.col("kind") == name).alias(name) for name in FETCH_KINDS)
         hours = once.groupBy("site_id", F.window("fetched_at", "1 hour")).agg(F.count("*").alias("fetches"), *kinds)
         changed = hours.withColumn("hour_start", F.col("window.start")).drop("window")
         return start(changed, self.table.upsert, checkpoint, every, mode="update")
@@ -84,8 +85,8 @@ class CrawlSessions:
         self.gap = gap
 
     def feed(self, fetches: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        located = fetches.select("page_id", "site_id", url_host("url").alias("host"), "fetched_at", is_usable().alias("ok"))
-        once = drop_repeats(located.where(F.col("host").isNotNull()), ["page_id"])
+        located = fetches.withColumn("host", url_host("url")).dropna(subset=["host"])
+        once = drop_repeats(located.select("page_id", *self.HOST, "fetched_at", is_usable().alias("ok")), ["page_id"])
         slots = once.groupBy(*self.HOST, time_slot("fetched_at", self.gap).alias("slot")).agg(
             F.min("fetched_at").alias("started_at"),
             F.max("fetched_at").alias("ended_at"),
@@ -100,11 +101,13 @@ class CrawlSessions:
     def _update(self, changed_slots: DataFrame) -> None:
         changed = self.slots.upsert(changed_slots)
         slots = self.slots.read(lambda stored: narrow_to(stored, changed, self.HOST))
-        marked = slots.join(changed.select(*self.HOST, "slot", F.lit(True).alias("changed")), [*self.HOST, "slot"], "left")
+        key = [*self.HOST, "slot"]
+        marked = slots.join(changed.select(*key, F.lit(True).alias("changed")), key, "left")
 
         by_time = Window.partitionBy(*self.HOST).orderBy("slot")
         absorbed = F.coalesce(F.col("started_at") - F.lag("ended_at").over(by_time) <= F.lit(self.gap), F.lit(False))
-        numbered = marked.withColumn("absorbed", absorbed).withColumn("run", F.count_if(~F.col("absorbed")).over(by_time))
+        run = F.count_if(~F.col("absorbed")).over(by_time)
+        numbered = marked.withColumn("absorbed", absorbed).withColumn("run", run)
 
         session = Window.partitionBy(*self.HOST, "run")
         totals = {"ended_at": F.max, "fetches": F.sum, "usable": F.sum, "changed": F.bool_or}

@@ -22,8 +22,8 @@ class FetchQueue:
 
     def feed(self, requests: DataFrame, sites: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Append the requests that are neither off-site nor repeats. Off-site ones go first and suppress nothing."""
-        passing = with_url_key(filter_domains(requests, sites)).select("site_id", "url_key", "stage", "request_id", "url")
-        fresh = drop_repeats(passing, ["site_id", "url_key", "stage"])
+        passing, key = with_url_key(filter_domains(requests, sites)), ["site_id", "url_key", "stage"]
+        fresh = drop_repeats(passing.select(*key, "request_id", "url"), key)
         return start(fresh, self.path, checkpoint, every)
 
     def read(self) -> DataFrame:
@@ -42,7 +42,9 @@ class RequestAnswers:
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = timedelta(minutes=10)):
         self.spark, self.path, self.patience = spark, path, patience
 
-    def feed(self, requests: DataFrame, fetches: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def feed(
+        self, requests: DataFrame, fetches: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         """Join the two streams, whichever delivers first."""
         page = ["site_id", "url_key"]
         asked = drop_repeats(with_url_key(requests).select("request_id", *page, "requested_at"), ["request_id"])

@@ -90,9 +90,10 @@ def run_stages(world):
 
         starts = world.start_pages(site_id)
         postings = {posting for page in starts for posting in onward(page, '//*[@class="results_title"]/a/@href')}
-        companies = Counter(company for page in postings for company in set(onward(page, '//a[@class="company"]/@href')))
+        companies = Counter(to for page in postings for to in set(onward(page, '//a[@class="company"]/@href')))
         for company, count in companies.items():
-            for email in set(terms.find_all(terms.PATTERNS["full"], select(company.html, '//*[@id="profile"]//text()'))):
+            profile = select(company.html, '//*[@id="profile"]//text()')
+            for email in set(terms.find_all(terms.PATTERNS["full"], profile)):
                 yield site_id, company.url, email, count
 
 
@@ -184,7 +185,8 @@ def extract_rows(world):
 
 def extract_records(world):
     paths = ("//title/text()", "//article/h1/text()", "//nav/ul/li/a/@href", '//div[@class="ad"]/text()')
-    return [(page.page_id, page.url, *(select(page.html or "", path) for path in paths)) for page in world.rows("pages")]
+    for page in world.rows("pages"):
+        yield page.page_id, page.url, *(select(page.html or "", path) for path in paths)
 
 
 def extract_links(world):
@@ -238,7 +240,8 @@ def expand_searches(world):
 
 
 def classified_pages(world, marker):
-    return [page for page in world.current.values() if world.layout(page.site_id) == "classifieds" and marker in page.url]
+    pages = [page for page in world.current.values() if world.layout(page.site_id) == "classifieds"]
+    return [page for page in pages if marker in page.url]
 
 
 def route_by_count(world):
@@ -265,9 +268,10 @@ def paginate_offset(world):
 def merge_requests(world):
     for site_id in world.sites_of("classifieds"):
         requests = world.classified_requests(site_id, DAY)
-        for key, wanting in grouped((url_key(url), via) for via, url in requests if world.allowed(site_id, url)).items():
+        branches = grouped((url_key(url), branch) for branch, url in requests if world.allowed(site_id, url))
+        for key, wanting in branches.items():
             page = world.current.get(key)
-            yield site_id, key, *(branch in wanting for branch in ("inline", "paged", "recovery")), page and page.page_id
+            yield site_id, key, *(via in wanting for via in ("inline", "paged", "recovery")), page and page.page_id
 
 
 def classified_listing_rows(world):
@@ -351,7 +355,8 @@ def posting_catalog(world):
         page = world.current.get(key)
         html = page.html if page else ""
         email = first(email for email in terms.addresses(html, "full") if not world.blocked(site_id, email))
-        yield site_id, key, len(dict(rows)), rows[-1][1], page and page.page_id, first(select(html, "//title/text()")), email
+        title = first(select(html, "//title/text()"))
+        yield site_id, key, len(dict(rows)), rows[-1][1], page and page.page_id, title, email
 
 
 def posting_lifetimes(world):
@@ -371,7 +376,8 @@ def pairing_audit(world):
             for href in (by_position.keys() | by_row.keys()) - {None}:
                 paired, own = terms.row_date(layout, by_position.get(href)), terms.row_date(layout, by_row.get(href))
                 if paired != own:
-                    yield page.page_id, href, paired, own, "lost" if own == DAY else "gained" if paired == DAY else "none"
+                    effect = "lost" if own == DAY else "gained" if paired == DAY else "none"
+                    yield page.page_id, href, paired, own, effect
 
 
 def keyword_yield(world):
@@ -496,5 +502,6 @@ def stream_inline_board(world):
 
 
 def stream_request_queue(world):
-    passing = [row for row in world.rows("crawl_requests") if row.parent_url is None or world.allowed(row.site_id, row.url)]
+    requests = world.rows("crawl_requests")
+    passing = [row for row in requests if row.parent_url is None or world.allowed(row.site_id, row.url)]
     return {(row.site_id, url_key(row.url), row.stage, row.request_id) for row in passing}

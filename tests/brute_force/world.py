@@ -46,12 +46,16 @@ class World:
 
     def allowed(self, site_id, url):
         host = terms.host(url)
-        domains = [name.lower() for name in self.sites[site_id].allowed_domains if name] if site_id in self.sites else []
+        listed = self.sites[site_id].allowed_domains if site_id in self.sites else []
+        domains = [name.lower() for name in listed if name]
         return host is not None and any(host == name or host.endswith("." + name) for name in domains)
 
+    def open_allowed(self, site_id, urls):
+        keys = [url_key(url) for url in urls if self.allowed(site_id, url)]
+        return [self.current[key] for key in keys if key in self.current]
+
     def follow(self, site_id, base, *links):
-        urls = [resolve(base, link) for link in links if link is not None]
-        return [self.current[url_key(url)] for url in urls if self.allowed(site_id, url) and url_key(url) in self.current]
+        return self.open_allowed(site_id, [resolve(base, link) for link in links if link is not None])
 
     def start_urls(self, site_id):
         """Pairs of a keyword, or None, and the URL it gives."""
@@ -110,9 +114,6 @@ class World:
                 hrefs = select(page.html, '//*[@class="results_title"]/a/@href')
             yield from (resolve(page.url, href) for href in hrefs)
 
-    def open_allowed(self, site_id, urls):
-        return [self.current[url_key(url)] for url in urls if self.allowed(site_id, url) and url_key(url) in self.current]
-
     def page_values(self, site_id, page):
         """What the last hop of a link-following job takes from a page."""
         if self.layout(site_id) == "classifieds":
@@ -138,7 +139,8 @@ class World:
         return [row for row in every if row[:2] not in self.ledger]
 
     def offices(self, site_id):
-        links = [resolve(page.url, href) for page in self.start_pages(site_id) for href in select(page.html, "//a/@href")]
+        indexes = self.start_pages(site_id)
+        links = [resolve(page.url, href) for page in indexes for href in select(page.html, "//a/@href")]
         return set(self.open_allowed(site_id, [link for link in links if "/jur_detail.aspx?id" in link]))
 
     def contact_of(self, page):

@@ -117,9 +117,9 @@ class OddCrawl:
         (9, "idle", "paged_board", ["idle.test"], None),
     ]
     DATES = {
-        1: ["Feb 28", " FEB\xa0 28\n", "Feb 29", "Feb 27", "feb 5", "Feb 30", "28 févr.", "Feb 028", "February 28", " "],
-        2: ["Posted 2/28/2024", "02/28/2024", "2/29/2024, until 3/1/2024", "2/30/2024", "2/28/2023", "112/2/20245", "new"],
-        3: ["Posted: 28-Feb-2024", "On:\xa028-FEB-2024", "Posted: 1-Mar-2024", "Posted:28-Feb-2024", "At: 028-Feb-2024"],
+        1: "Feb 28| FEB\xa0 28\n|Feb 29|Feb 27|feb 5|Feb 30|28 févr.|Feb 028|February 28| ".split("|"),
+        2: "Posted 2/28/2024|02/28/2024|2/29/2024, until 3/1/2024|2/30/2024|2/28/2023|112/2/20245|new".split("|"),
+        3: "Posted: 28-Feb-2024|On:\xa028-FEB-2024|Posted: 1-Mar-2024|Posted:28-Feb-2024|At: 028-Feb-2024".split("|"),
     }
 
     def __init__(self, seed):
@@ -254,7 +254,8 @@ class OddCrawl:
 
     def directory(self):
         def texts():
-            return self.pick(None, [], ["Permits"], ["Permits"], ["\xa0Film Office\n", None, " "], ["/a", "../a", "é\t"])
+            padded = ["\xa0Film Office\n", None, " "]
+            return self.pick(None, [], ["Permits"], ["Permits"], padded, ["/a", "../a", "é\t"])
 
         def index():
             hrefs = [self.href("offices.test", f"/jur_detail.aspx?id={number}&b=1") for number in range(10)]
@@ -282,7 +283,7 @@ class OddCrawl:
         odd_urls = ["mailto:a@ads.test", "http://u:p@A.ADS.test:80/x", "http://notads.test/?ads.test", "", "x?b&&a#?"]
         for page_id, site_id, url, _, _, _, fetched_at in self.random.sample(self.tables["crawl_pages"], 150):
             for _ in range(self.pick(1, 2)):
-                asked = fetched_at - self.pick(*(timedelta(seconds=wait) for wait in (0, 5.000001, 600, 600.000001, -1)))
+                asked = fetched_at - timedelta(seconds=self.pick(0, 5.000001, 600, 600.000001, -1))
                 wanted, parent = self.pick(url, url, url + "#z", *odd_urls), self.pick(None, url, "http://a.test/")
                 self.add("crawl_requests", (next(self.ids), site_id, wanted, self.pick("a", "b", None), parent, asked))
             self.add("posting_labels", (page_id, self.pick(0, 1, 1, None, 7)))

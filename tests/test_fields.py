@@ -52,7 +52,8 @@ def test_plain_paths_give_what_spark_xpath_gives(spark):
     paths += ["/html/@lang", "html/*/text()", "//p[@class='a b']/a[@href]/text()", "//*[@id='x']//@id", "//LI/text()"]
     choose = random.Random(3)
     pages = [("".join(choose.choices(PIECES[:17] * 3 + PIECES, k=40)),) for _ in range(400)]
-    read = extract.normalize_html(spark.createDataFrame(pages, "html string"), **{f"p{at}": path for at, path in enumerate(paths)})
+    fields = {f"p{at}": path for at, path in enumerate(paths)}
+    read = extract.normalize_html(spark.createDataFrame(pages, "html string"), **fields)
     both = read.select(*(F.array(f"p{at}", F.xpath("xml", F.lit(path))) for at, path in enumerate(paths))).collect()
     for path, results in zip(paths, zip(*both)):
         assert [plain for plain, _ in results] == [general for _, general in results], path
@@ -90,7 +91,8 @@ def test_invalid_fields_are_rejected_without_any_page(spark, make):
 
 
 def test_a_missing_cell_shifts_no_other_row(spark):
-    pages = spark.createDataFrame([(1, "<li><a href=x></a><li><li><a href=z></a><i>3</i><i>4</i>")], "id int, html string")
+    html = "<li><a href=x></a><li><li><a href=z></a><i>3</i><i>4</i>"
+    pages = spark.createDataFrame([(1, html)], "id int, html string")
     rows = extract.extract_rows(pages, "//li", {"href": "a/@href", "shown": "i/text()"})
     assert rows_of(rows) == [(1, 1, "x", None), (1, 2, None, None), (1, 3, "z", "3")]
 

@@ -102,7 +102,8 @@ def test_very_long_words_are_searched_to_the_end(evaluate, pattern):
 @pytest.mark.parametrize(
     ("pattern", "cases"),
     [
-        ("M/d/yyyy", {"1/5/2024": date(2024, 1, 5), "01/05/2024": date(2024, 1, 5), "2/30/2024": None, "1/1/0000": None}),
+        ("M/d/yyyy", {"1/5/2024": date(2024, 1, 5), "01/05/2024": date(2024, 1, 5), "2/30/2024": None}),
+        ("yyyy-M-d", {"2024-2-29": date(2024, 2, 29), "2023-2-29": None, "0000-1-1": None}),
         ("d-MMM-yyyy", {"5-FEB-2024": date(2024, 2, 5), "005-Feb-2024": None, "5-Fev-2024": None, "5-Feb-24": None}),
         ("MMM d", {"Feb 29": date(2000, 2, 29), "February 2": None, "Feb 2\n": None, "": None, None: None}),
     ],
@@ -132,7 +133,8 @@ def test_clock_arithmetic_ignores_the_session_time_zone(evaluate, settings):
     moments = [datetime(2024, 3, 10, 2, 29, 59, 999_999), datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59)]
     texts, moment = [str(each) for each in moments], F.col("a").cast("timestamp_ntz")
     for length in (timedelta(microseconds=1), timedelta(minutes=30)):
-        assert evaluate(time_slot(moment, length), texts) == [(each - datetime(1970, 1, 1)) // length for each in moments]
+        slots = [(each - datetime(1970, 1, 1)) // length for each in moments]
+        assert evaluate(time_slot(moment, length), texts) == slots
     assert evaluate(epoch_micros(moment), texts[2:]) == [-60_000_000]
 
 

@@ -91,7 +91,8 @@ def test_pages_are_grouped_by_template_whatever_their_content(tables_of):
     for row in clustered:
         members[row.template_page_id].add(row.page_id)
     assert sorted(members.values(), key=min) == [{-1}, *(set(range(kind, 120, 4)) for kind in range(4))]
-    assert all(row.template_pages == len(members[row.template_page_id]) and 0 < row.similarity <= 1 for row in clustered)
+    for row in clustered:
+        assert row.template_pages == len(members[row.template_page_id]) and 0 < row.similarity <= 1
 
 
 def test_paths_are_relearned_for_a_rebuilt_page_and_work_on_unseen_ones(tables_of):
@@ -109,9 +110,9 @@ def test_paths_are_relearned_for_a_rebuilt_page_and_work_on_unseen_ones(tables_o
 
     before = [framed(made_up.dated_results(rows())) for _ in range(5)]
     history = [*before, before[0][:40], *(redesigned(rows()) for _ in range(3))]
-    pages = [fetch(day, "http://dated.test/search", html, 3, at=NOON + timedelta(day)) for day, html in enumerate(history)]
+    pages = [fetch(day, "/search", html, 3, at=NOON + timedelta(day)) for day, html in enumerate(history)]
     unharmed = [made_up.undated_results(["/job/1"]), made_up.undated_results([]), ""]
-    pages += [fetch(50 + day, "/search", framed(html), 4, at=NOON + timedelta(day)) for day, html in enumerate(unharmed)]
+    pages += [fetch(50 + day, "/find", framed(html), 4, at=NOON + timedelta(day)) for day, html in enumerate(unharmed)]
     tables = tables_of(crawl_sites=made_up.OddCrawl.SITES, crawl_pages=pages * 2)
 
     learned = relearn_selectors(tables.fetches, tables.sites).collect()

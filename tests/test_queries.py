@@ -2,6 +2,7 @@
 
 import pytest
 
+from crawlsift import layouts
 from crawlsift.cli import QUERIES
 from crawlsift.queries import contacts, estimates, listings, records, requests
 from tests.brute_force import queries as brute_force
@@ -28,7 +29,7 @@ def test_query_equals_brute_force_on_odd_rows(spark, odd_world, name):
     assert_rows(QUERIES[name](spark, odd_world.folder), expected)
 
 
-@pytest.mark.parametrize("name", ["classifieds", "paged_board", "dated_board", "undated_board", "inline_board", "directory"])
+@pytest.mark.parametrize("name", [layouts.CLASSIFIEDS, *layouts.BOARDS, layouts.DIRECTORY])
 def test_job_equals_brute_force_on_the_sample(spark, sample_world, name):
     assert_rows(QUERIES[name](spark, sample_world.folder), getattr(brute_force, name)(sample_world))
 

@@ -50,7 +50,8 @@ def test_sites_run_alone_from_the_command_line_give_their_usual_rows(spark, odd_
     expected = [row for row in brute_force.daily_run(odd_world) if row[0] in (4, 6, 7)]
     assert_rows(read_saved(spark, f"{tmp_path}/reports/2024-02-28"), expected)
     assert_rows(OfficeTable(spark, f"{tmp_path}/offices").read().drop("url_key"), brute_force.directory(odd_world))
-    assert_rows(Ledger(spark, f"{tmp_path}/ledger").read().where("line_id IS NULL").select("site_id").distinct(), [(4,)])
+    new_lines = Ledger(spark, f"{tmp_path}/ledger").read().where("line_id IS NULL")
+    assert_rows(new_lines.select("site_id").distinct(), [(4,)])
 
 
 def test_any_query_runs_from_the_command_line(spark, odd_world, tmp_path):

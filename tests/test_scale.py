@@ -39,7 +39,8 @@ def as_on_a_cluster(settings, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "name", ["select_values", "select_matches", "extract_rows", "extract_links", "first_match", "recover_dates", "pairing_audit"]
+    "name",
+    "select_values select_matches extract_rows extract_links first_match recover_dates pairing_audit".split(),
 )
 def test_pages_are_parsed_once_and_before_any_shuffle(spark, odd_dir, as_on_a_cluster, capsys, name):
     frame = QUERIES[name](spark, odd_dir)
@@ -66,7 +67,8 @@ def test_a_lookup_splits_its_hot_key(spark, settings):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     settings(NO_AUTOMATIC_BROADCAST | tiny_partitions)
-    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id", "sha1(string(id)) AS load", "if(id % 3 = 0, 0, id) AS key")
+    numbers = spark.range(0, 30_000, numPartitions=8)
+    rows = numbers.selectExpr("id", "sha1(string(id)) AS load", "if(id % 3 = 0, 0, id) AS key")
     joined = skew.lookup(rows, rows.groupBy("key").count(), ["key"])
     assert sum(row["count"] for row in joined.collect()) == 10_000**2 + 20_000
     assert "skew=true" in plan_of(joined)
@@ -113,20 +115,22 @@ def test_nothing_beyond_its_limit_is_broadcast(spark, odd_dir, settings, monkeyp
 def test_a_long_pagination_is_complete_and_spread_over_tasks(spark):
     searches = spark.createDataFrame([("/a?q", 250_001), ("/b?q", 0), ("/c?q", None)], "url string, last int")
     pages = paginate_numbered(searches, "last").withColumn("task", F.spark_partition_id())
-    total, distinct, highest, tasks = pages.selectExpr("count(*)", "count(DISTINCT url)", "max(page_no)", "count(DISTINCT task)").first()
+    counts = pages.selectExpr("count(*)", "count(DISTINCT url)", "max(page_no)", "count(DISTINCT task)")
+    total, distinct, highest, tasks = counts.first()
     assert total == distinct == highest == 250_001
     assert tasks > 1 or spark.sparkContext.defaultParallelism == 1
 
 
 def test_a_pager_that_claims_a_billion_pages_costs_a_job_nothing(tables_of):
     search = "http://ads.test" + made_up.SEARCH.format("grip")
+    sixth_page = "http://ads.test/search/sss?s=500&catAbb=sss&query=grip&sort=rel"
     pages = {
         "http://paged.test/s?q=grip": made_up.paged_results([], "Page 1 of 999999999"),
         "http://paged.test/s?page=70000&q=grip": made_up.paged_results([("/job/1", "2/28/2024")]),
         "http://paged.test/job/1": "kim@one.test",
         "http://ads.test/": made_up.city_index(["http://ads.test"]),
         search: made_up.search_page([], "999999999", "1 - 100", "grip"),
-        "http://ads.test/search/sss?s=500&catAbb=sss&query=grip&sort=rel": made_up.search_page([("/7", "Feb 28")], None, "1 - 1"),
+        sixth_page: made_up.search_page([("/7", "Feb 28")], None, "1 - 1"),
         "http://ads.test/reply/7": made_up.reply_form("ann@two.test"),
     }
     tables = tables_of(
@@ -141,7 +145,8 @@ def test_a_pager_that_claims_a_billion_pages_costs_a_job_nothing(tables_of):
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in name for name in scratch.materialize(spark.range(3)).inputFiles())
+    written = scratch.materialize(spark.range(3)).inputFiles()
+    assert written and all(spark.conf.get("spark.checkpoint.dir") in name for name in written)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -116,7 +116,8 @@ def test_pages_are_read_as_a_table_or_a_stream(spark, tmp_path):
 
 def test_the_snapshot_keeps_the_highest_usable_fetch_in_any_order(spark, tmp_path):
     early = datetime(2024, 2, 1)
-    loads = [[fetch(5, "/a?x&y", "new")] * 2, [fetch(9, "/a?x&y", "error", status=500), fetch(2, "/a?y&x#z", "old", at=early)]]
+    failed, older = fetch(9, "/a?x&y", "error", status=500), fetch(2, "/a?y&x#z", "old", at=early)
+    loads = [[fetch(5, "/a?x&y", "new")] * 2, [failed, older]]
     snapshot = PageSnapshot(spark, str(tmp_path))
     for load in (*loads, loads[0]):
         snapshot.upsert(spark.createDataFrame(load, SCHEMAS["crawl_pages"]))

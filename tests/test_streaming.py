@@ -61,8 +61,8 @@ def test_arriving_pages_add_each_contact_once(spark, inbox, sites):
         fetch(5, "/reply/2", made_up.reply_form("call us", "other")),
         fetch(6, "/news/1", "c@one.test", 3),
     )
-    expected = [(2, "old@one.test", None), (2, "a@one.test", 1), (2, "b@one.test", 3), (3, "a@one.test", 4), (1, "call us", 5)]
-    assert_rows(ledger.read().select("site_id", "value", "page_id"), expected)
+    added = [(2, "a@one.test", 1), (2, "b@one.test", 3), (3, "a@one.test", 4), (1, "call us", 5)]
+    assert_rows(ledger.read().select("site_id", "value", "page_id"), [(2, "old@one.test", None), *added])
 
 
 def test_an_inline_board_gives_the_blocks_of_the_day_it_was_fetched(spark, inbox, sites):
@@ -93,7 +93,8 @@ def test_requests_meet_their_answers_whichever_comes_first(spark, inbox):
     answers = RequestAnswers(spark, inbox.output)
 
     def run(urls, fetches):
-        requests = inbox.deliver("crawl_requests", [(number, 1, url, None, None, after(minutes=7)) for number, url in urls])
+        asked = [(number, 1, url, None, None, after(minutes=7)) for number, url in urls]
+        requests = inbox.deliver("crawl_requests", asked)
         answers.feed(requests, inbox.deliver("crawl_pages", fetches), inbox.progress).awaitTermination()
 
     early = fetch(20, "/b", "", at=after(minutes=7))
@@ -106,7 +107,8 @@ def test_requests_meet_their_answers_whichever_comes_first(spark, inbox):
 
 def test_an_older_or_failed_fetch_never_overwrites_an_office(spark, inbox, sites):
     offices, url = LiveOffices(spark, inbox.output), "/jur_detail.aspx?id=1"
-    deliveries = [[fetch(5, url, made_up.office("new"), 6)], [fetch(2, url, made_up.office("old"), 6), fetch(9, url, "", 6, 500)]]
+    older, failed = fetch(2, url, made_up.office("old"), 6), fetch(9, url, "", 6, 500)
+    deliveries = [[fetch(5, url, made_up.office("new"), 6)], [older, failed]]
     for fetches in deliveries:
         offices.feed(inbox.deliver("crawl_pages", fetches), sites, inbox.progress).awaitTermination()
         inbox.forget_that_the_last_batch_finished()
