@@ -47,17 +47,15 @@ def target_date(as_of: date | Column | None = None, days_back: int = 0) -> Colum
 
 
 def month_day(day: ColumnOrName) -> Column:
-    """A date without its year, for comparing: ``02-28``."""
-    return format_date(day, "MM-dd")
+    """A date without its year, as a number to compare: 228 for February 28."""
+    return F.month(day) * 100 + F.dayofmonth(day)
 
 
 def anniversaries(day: ColumnOrName, first: Column, last: Column) -> Column:
     """The days from ``first`` to ``last`` that have the month and day of ``day``."""
-    in_each_year = F.transform(
-        F.sequence(F.year(first), F.year(last)),
-        lambda year: F.concat(year.cast("string"), F.lit("-"), month_day(day)).try_cast("date"),
-    )
-    return F.filter(in_each_year, lambda candidate: candidate.between(first, last))
+    years = F.sequence(F.year(first), F.year(last))
+    moved = F.transform(years, lambda year: F.add_months(day, (year - F.year(day)) * 12))
+    return F.filter(moved, lambda each: each.between(first, last) & (F.dayofmonth(each) == F.dayofmonth(day)))
 
 
 def epoch_micros(moment: ColumnOrName) -> Column:

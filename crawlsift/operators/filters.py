@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from crawlsift.functions.dates import DateStyle, month_day
 from crawlsift.functions.text import ColumnOrName, as_column, first_of
-from crawlsift.operators.sites import is_blocked, with_allowed, with_site
+from crawlsift.operators.sites import ListSource, is_blocked, with_allowed, with_list
 
 Styles = DateStyle | Mapping[str, DateStyle]
 
 
-def filter_domains(requests: DataFrame, sites: DataFrame) -> DataFrame:
-    """Keep the requests that stay on their site's domains, adding ``host``.
+def filter_domains(requests: DataFrame, domains: ListSource) -> DataFrame:
+    """Keep the requests that stay on their site's domains, or on those in a plain list, adding ``host``.
 
     Start requests, which have a null ``parent_url``, are always kept.
     """
     is_start = F.col("parent_url").isNull() if "parent_url" in requests.columns else F.lit(False)
-    return with_allowed(requests, sites).where(is_start | F.col("allowed")).drop("allowed")
+    return with_allowed(requests, domains).where(is_start | F.col("allowed")).drop("allowed")
 
 
 def falls_on(column: str, style: Styles, target: Column, compare: str = "date") -> Column:
@@ -45,9 +45,9 @@ def by_layout(choices: Mapping[str, Column]) -> Column:
     return case
 
 
-def exclude_values(rows: DataFrame, column: str, sites: DataFrame) -> DataFrame:
-    """Drop the rows whose value is on their site's block list, such as the site's own press address."""
-    return with_site(rows, sites, "blocked_values").where(~is_blocked(column)).drop("blocked_values")
+def exclude_values(rows: DataFrame, column: str, blocked: ListSource) -> DataFrame:
+    """Drop the rows whose value is on their site's block list, or on a plain list: a press address, for example."""
+    return with_list(rows, blocked, "blocked_values").where(~is_blocked(column)).drop("blocked_values")
 
 
 def candidate_hits(hits: DataFrame, sites: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Apply each site's settings to rows that carry a ``site_id``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,20 +9,30 @@ from crawlsift.functions.text import ColumnOrName, as_column
 from crawlsift.functions.urls import host_in_domains, url_host
 from crawlsift.operators.skew import lookup_small
 
+# The site definitions, or one plain list that holds for all rows.
+ListSource = DataFrame | Sequence[str]
+
 
 def with_site(rows: DataFrame, sites: DataFrame, *settings: str) -> DataFrame:
     """Add columns of the row's site definition; they are null for an unknown site."""
     return lookup_small(rows, sites.select("site_id", *settings), ["site_id"])
 
 
+def with_list(rows: DataFrame, source: ListSource, setting: str) -> DataFrame:
+    """Add a list setting, such as ``allowed_domains``, from the row's site or from a plain list."""
+    if isinstance(source, DataFrame):
+        return with_site(rows, source, setting)
+    return rows.withColumn(setting, F.lit(list(source)).cast("array<string>"))
+
+
 def of_layout(rows: DataFrame, sites: DataFrame, *layouts: str) -> DataFrame:
     """The rows of sites with one of the layouts, with that ``layout`` added."""
     return with_site(rows, sites, "layout").where(F.col("layout").isin(*layouts))
 
 
-def with_allowed(rows: DataFrame, sites: DataFrame, url: ColumnOrName = "url") -> DataFrame:
+def with_allowed(rows: DataFrame, domains: ListSource, url: ColumnOrName = "url") -> DataFrame:
     """Add a URL's ``host`` and whether it is ``allowed``: on one of the site's domains or a subdomain."""
-    hosted = with_site(rows.withColumn("host", url_host(url)), sites, "allowed_domains")
+    hosted = with_list(rows.withColumn("host", url_host(url)), domains, "allowed_domains")
     return hosted.withColumn("allowed", host_in_domains("host", "allowed_domains")).drop("allowed_domains")
 
 

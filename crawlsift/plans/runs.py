@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from crawlsift.plans.boards import DatedBoard, InlineBoard, PagedBoard, UndatedB
 from crawlsift.plans.classifieds import Classifieds
 from crawlsift.plans.crawl import ContactJob, Crawl, Days, Job
 from crawlsift.plans.directory import Directory
-from crawlsift.scratch import materialize
+from crawlsift.scratch import materialize_all
 from crawlsift.sources.ledger import Ledger
 from crawlsift.sources.records import OfficeTable
 from crawlsift.sources.store import save
@@ -35,7 +35,10 @@ def read_for(inputs: CrawlInputs, jobs: Sequence[Job], days: Days) -> Crawl:
 
 def find_contacts(crawl: Crawl, jobs: Sequence[ContactJob]) -> DataFrame:
     """The sightings of all the jobs: ``site_id``, ``email``, ``day`` and ``url``."""
-    return reduce(DataFrame.unionByName, (job.contacts(crawl) for job in jobs))
+    if len(jobs) == 1:
+        return jobs[0].contacts(crawl)
+    sightings = materialize_all(crawl.pages.sparkSession, [partial(job.contacts, crawl) for job in jobs])
+    return reduce(DataFrame.unionByName, sightings)
 
 
 def record_contacts(inputs: CrawlInputs, ledger: Ledger, jobs: Sequence[ContactJob], days: Days) -> DataFrame:
@@ -93,14 +96,18 @@ def run_day(
     known_layouts = [job.layout for job in jobs]
     crawl = read_for(replace(tables.crawl_inputs, sites=sites), jobs, Days.only(day))
 
-    found = materialize(first_seen(find_contacts(crawl, contact_jobs), "email", ["day", "url"]))
+    results = [
+        lambda: first_seen(find_contacts(crawl, contact_jobs), "email", ["day", "url"]),
+        lambda: directory.records(crawl),
+        lambda: crawl.start_pages(*known_layouts).select("site_id"),
+    ]
+    found, records, start_pages = materialize_all(tables.spark, results)
     added = Ledger(tables.spark, f"{output_dir}/ledger").start_from(tables.ledger).add(found)
-    records = materialize(directory.records(crawl))
     OfficeTable(tables.spark, f"{output_dir}/offices").upsert(records)
 
     offices = records.select("site_id")
     counted = {
-        "start_pages": crawl.start_pages(*known_layouts),
+        "start_pages": start_pages,
         "found": found.select("site_id").union(offices),
         "added": added.select("site_id").union(offices),
     }

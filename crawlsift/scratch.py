@@ -4,10 +4,13 @@ Everything goes to the shared folder named by ``spark.checkpoint.dir``. Only a l
 """
 
 import tempfile
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlsift import files
@@ -45,6 +48,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(spark: SparkSession, builders: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Build and materialize independent results side by side, so that one's planning overlaps with another's tasks."""
+
+    def run(build: Callable[[], DataFrame]) -> DataFrame:
+        return materialize(build())
+
+    with ThreadPoolExecutor(len(builders)) as pool:
+        # Wrapped anew for each thread, which so gets a copy of its own of the caller's job group and other properties.
+        running = [pool.submit(inheritable_thread_target(spark)(run), build) for build in builders]
+        return [future.result() for future in running]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into a reliable checkpoint: cheaper than a table for the narrow state of a loop."""
     spark = rows.sparkSession

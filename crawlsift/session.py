@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Leave ``master`` out under ``spark-submit``, which sets it."""
     builder = SparkSession.builder.appName("crawlsift").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those of the settings that the user has left open."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -40,9 +40,20 @@ class Ledger:
         """All lines. A ledger that was never written is empty."""
         return self.store.read()
 
+    def additions(self) -> DataFrame:
+        """The lines of a Parquet ledger that jobs added, each ``email`` with what is known of its origin."""
+        return self.read().where(F.col("line_id").isNull()).drop("line_id").withColumnRenamed("value", "email")
+
+    def line_counts(self) -> DataFrame:
+        """Each value of a Parquet ledger with its ``line_count``, and whether it ``is_new`` since the import."""
+        by_value = self.read().groupBy("site_id", "value")
+        return by_value.agg(F.count("*").alias("line_count"), (F.count("line_id") == 0).alias("is_new"))
+
     def start_from(self, lines: DataFrame) -> "Ledger":
         """Copy in the lines that were kept elsewhere so far. Only the first call on a ledger does anything."""
         if not self.store.has(IMPORT_LABEL):
+            if "line_id" not in lines.columns:
+                lines = lines.withColumn("line_id", F.monotonically_increasing_id())
             self._append(lines, IMPORT_LABEL, line_break="\n")
         return self
 

@@ -5,12 +5,12 @@ in RocksDB. Every sink tolerates a repeated batch, which makes a restart from th
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from crawlsift.session import defaults
 from crawlsift.sources.tables import SCHEMAS
 
 STATE_SETTINGS = {
@@ -58,20 +58,8 @@ def start(
     """
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(rows.sparkSession):
+    # A query copies the session's settings as it starts.
+    with defaults(rows.sparkSession, STATE_SETTINGS):
         if isinstance(sink, str):
             return writer.format("parquet").start(sink)
         return writer.foreachBatch(lambda batch, _: sink(batch)).start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the user left open. A query copies the session's settings as it starts."""
-    unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -40,7 +40,7 @@ def test_a_stopped_run_resumes_with_the_jobs_that_are_left(spark, odd_world, tmp
     both = [UndatedBoard(), InlineBoard()]
     assert runs.run_resumably(tables.crawl_inputs, Ledger(spark, str(tmp_path)), DAY, both) == ["inline_board"]
     assert runs.run_resumably(tables.crawl_inputs, ledger, DAY, both) == []
-    new_lines = ledger.read().where("line_id IS NULL").select("site_id", "value", "url")
+    new_lines = ledger.additions().select("site_id", "email", "url")
     assert_rows(new_lines, odd_world.added(["undated_board", "inline_board"], DAY))
 
 
@@ -50,7 +50,7 @@ def test_sites_run_alone_from_the_command_line_give_their_usual_rows(spark, odd_
     expected = [row for row in brute_force.daily_run(odd_world) if row[0] in (4, 6, 7)]
     assert_rows(read_saved(spark, f"{tmp_path}/reports/2024-02-28"), expected)
     assert_rows(OfficeTable(spark, f"{tmp_path}/offices").read().drop("url_key"), brute_force.directory(odd_world))
-    new_lines = Ledger(spark, f"{tmp_path}/ledger").read().where("line_id IS NULL")
+    new_lines = Ledger(spark, f"{tmp_path}/ledger").additions()
     assert_rows(new_lines.select("site_id").distinct(), [(4,)])
 
 

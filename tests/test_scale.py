@@ -55,8 +55,9 @@ def test_addresses_urls_and_dates_need_no_python(spark, odd_dir, name):
 
 
 def test_the_hops_of_a_crawl_are_equi_joins_that_never_touch_the_fetches(spark, odd_dir, as_on_a_cluster):
-    plan = plan_of(find_contacts(read_for(Tables(spark, odd_dir).crawl_inputs, CONTACT_JOBS, DAY), CONTACT_JOBS))
-    assert not re.search("Cartesian|NestedLoop|Python|html#|SinglePartition", plan)
+    crawl = read_for(Tables(spark, odd_dir).crawl_inputs, CONTACT_JOBS, DAY)
+    for job in CONTACT_JOBS:
+        assert not re.search("Cartesian|NestedLoop|Python|html#|SinglePartition", plan_of(job.contacts(crawl)))
 
 
 def test_a_lookup_splits_its_hot_key(spark, settings):

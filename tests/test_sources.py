@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from crawlsift.operators.pages import current_pages, usable_fetches
 from crawlsift.operators.skew import pick_per_key
 from crawlsift.sources.ledger import Ledger, describe_ledger_files, read_ledger
 from crawlsift.sources.pages import PageIntake, PageSnapshot, read_pages
@@ -122,6 +123,7 @@ def test_the_snapshot_keeps_the_highest_usable_fetch_in_any_order(spark, tmp_pat
     for load in (*loads, loads[0]):
         snapshot.upsert(spark.createDataFrame(load, SCHEMAS["crawl_pages"]))
     assert_rows(snapshot.read(), [("/a?x&y", 5, 1, "/a?x&y", "new", NOON, early)])
+    assert_rows(current_pages(usable_fetches(snapshot.as_fetches())).select("page_id"), [(5,)])
 
 
 def test_inputs_with_other_columns_are_refused(spark, tmp_path):

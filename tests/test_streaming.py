@@ -36,7 +36,8 @@ class Inbox:
 
 
 @pytest.fixture
-def inbox(spark, tmp_path):
+def inbox(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
     return Inbox(spark, tmp_path)
 
 
@@ -120,8 +121,10 @@ def test_late_fetches_correct_their_own_hour(spark, inbox):
     first = [fetch(1, "/", ""), fetch(2, "/", None, status=429, at=after(days=400))]
     late = [first[0], fetch(3, "/", None, at=after(minutes=59)), fetch(4, "/", None, status=302)]
     for fetches in (first, late):
-        health.feed(inbox.deliver("crawl_pages", fetches), inbox.progress).awaitTermination()
+        query = health.feed(inbox.deliver("crawl_pages", fetches), inbox.progress)
+        query.awaitTermination()
         inbox.forget_that_the_last_batch_finished()
+    assert "rocksdb" in query.lastProgress.json
     assert_rows(health.read(), [(1, NOON, 3, 1, 1, 0, 1), (1, after(days=400), 1, 0, 0, 1, 0)])
 
 
