@@ -32,6 +32,7 @@ def daily(spark: SparkSession, args: Namespace) -> DataFrame:
 def resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one day's contact jobs one by one, skipping those that an earlier attempt finished."""
     tables = Tables(spark, args.input)
+    tables.check()
     ledger = Ledger(spark, f"{args.output}/ledger").start_from(tables.ledger)
     run_resumably(tables.crawl_inputs, ledger, args.day - timedelta(args.days_back))
     return ledger.read().groupBy("site_id").count()
@@ -39,11 +40,13 @@ def resume(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the contacts of a range of missed days to the ledger."""
+    Tables(spark, args.input).check()
     return jobs.backfill_days(spark, args.input, args.output, args.first, args.last).groupBy("target_day").count()
 
 
 def replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild what past daily runs would have added, leaving the ledger as it is."""
+    Tables(spark, args.input).check()
     return jobs.replay_daily_runs(spark, args.input, args.output, args.first, args.last).groupBy("run_day").count()
 
 

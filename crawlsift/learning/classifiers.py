@@ -57,7 +57,8 @@ def posting_relevance(fetches: DataFrame, verdicts: DataFrame, model_dir: str, d
 def predict_page_stage(fetches: DataFrame, requests: DataFrame, model_dir: str, dimensions: int = 2**11) -> Predictions:
     """Predict the stage of every current page, learning from those that the request log gives exactly one."""
     logged = _unanimous(with_url_key(requests).withColumnRenamed("stage", "logged_stage"), "url_key", "logged_stage")
-    tokens = current_pages(usable_fetches(fetches).select("url_key", "page_id", markup_shape("html").alias("tokens")))
+    shape = markup_shape("html", with_neighbours=True).alias("tokens")
+    tokens = current_pages(usable_fetches(fetches).select("url_key", "page_id", shape))
     labelled = tokens.join(logged, "url_key", "left").drop("url_key")
     pages = materialize(labelled.withColumn("split", _split("logged_stage")))
 

@@ -17,11 +17,15 @@ def visible_words(html: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}++"), 0))
 
 
-def markup_shape(html: ColumnOrName) -> Column:
-    """The sorted set of neighbouring start tags, each with its id or class: ``div=results h2``.
+def markup_shape(html: ColumnOrName, with_neighbours: bool = False) -> Column:
+    """The sorted set of a page's start tags, each with its id or class, such as ``div=results``.
 
-    Text, links, numbers in ids and how often a row repeats leave it unchanged.
+    Text, links, numbers in ids and how often a row repeats leave it unchanged. ``with_neighbours`` adds the pairs
+    of tags that follow one another.
     """
     spaced = F.lower(F.regexp_replace(html, _UP_TO_TAG, " $1$2$3"))
     tags = F.regexp_replace(spaced, r"( ) ++|\d(?<=[a-z_-]{2}\d)\d*+", "$1")
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(tags, F.lit(r" (?=(\S++(?: \S++)?))"), 1)))
+    shape = F.array_distinct(F.regexp_extract_all(tags, F.lit(r"\S++"), 0))
+    if with_neighbours:
+        shape = F.array_union(shape, F.regexp_extract_all(tags, F.lit(r" (?=(\S++ \S++))"), 1))
+    return F.sort_array(shape)

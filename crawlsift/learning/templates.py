@@ -10,7 +10,7 @@ from crawlsift.operators.skew import lookup, pick_per_key
 from crawlsift.scratch import materialize
 
 
-def cluster_layouts(fetches: DataFrame, min_similarity: float = 0.7) -> DataFrame:
+def cluster_layouts(fetches: DataFrame, min_similarity: float = 0.6) -> DataFrame:
     """Assign each current page to a template, named by the ``template_page_id`` of a typical page.
 
     Pages of the same shape are counted together first. Each shape is then compared with the most common shape that

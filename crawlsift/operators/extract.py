@@ -35,25 +35,25 @@ def normalize_html(pages: DataFrame, **fields: Field | str) -> DataFrame:
     return read_fields(pages, {"xml": Document(), **fields})
 
 
-def extract_records(pages: DataFrame, fields: Mapping[str, Field | str], *, current_only=False) -> DataFrame:
+def extract_records(pages: DataFrame, fields: Mapping[str, Field | str], *, current_only: bool = False) -> DataFrame:
     """One record per page, with a list column for each field in place of the markup."""
     records = read_fields(pages, fields).drop("html")
     return current_pages(records) if current_only else records
 
 
-def select_values(pages: DataFrame, paths: Mapping[str, str], *, current_only=False) -> DataFrame:
+def select_values(pages: DataFrame, paths: Mapping[str, str], *, current_only: bool = False) -> DataFrame:
     """One row per attribute value or text node that a named path selects: ``field``, ``pos`` and ``value``."""
     records = extract_records(pages, paths, current_only=current_only)
     return _stack(records, {name: F.col(name) for name in paths})
 
 
-def select_markup(pages: DataFrame, paths: Mapping[str, str], *, current_only=False) -> DataFrame:
+def select_markup(pages: DataFrame, paths: Mapping[str, str], *, current_only: bool = False) -> DataFrame:
     """One row per selected element: ``field``, ``pos``, ``markup``, ``inner_text`` and ``child_count``."""
     records = extract_records(pages, {name: Markup(path) for name, path in paths.items()}, current_only=current_only)
     return _stack(records, {name: F.col(name) for name in paths}).select("*", "value.*").drop("value")
 
 
-def select_matches(pages: DataFrame, extractions: Mapping[str, Extraction], *, current_only=False) -> DataFrame:
+def select_matches(pages: DataFrame, extractions: Mapping[str, Extraction], *, current_only: bool = False) -> DataFrame:
     """One row per match of each named extraction: ``field``, ``pos`` and ``value``."""
     paths = {name: extraction.path for name, extraction in extractions.items()}
     records = extract_records(pages, paths, current_only=current_only)
@@ -61,7 +61,7 @@ def select_matches(pages: DataFrame, extractions: Mapping[str, Extraction], *, c
 
 
 def select_fallback(
-    pages: DataFrame, name: str, paths: Sequence[str], pattern: str, *, current_only=False
+    pages: DataFrame, name: str, paths: Sequence[str], pattern: str, *, current_only: bool = False
 ) -> DataFrame:
     """Add the first match of a pattern under the first of several paths that has one; null if none has."""
     choices = {f"_choice{index}": path for index, path in enumerate(paths)}
@@ -74,7 +74,7 @@ def first_match_among(text_lists: Sequence[ColumnOrName], pattern: str) -> Colum
     return first_of(matches(F.concat(*text_lists), pattern))
 
 
-def extract_rows(pages: DataFrame, row_path: str, cells: Mapping[str, str], *, current_only=False) -> DataFrame:
+def extract_rows(pages: DataFrame, row_path: str, cells: Mapping[str, str], *, current_only: bool = False) -> DataFrame:
     """One row per repeated element, with its ``pos`` and the first result of each cell's path inside it.
 
     Cells are read within their own element, so one that is missing is null and shifts nothing.
@@ -88,7 +88,7 @@ def explode_rows(pages: DataFrame, column: str) -> DataFrame:
     return _numbered(pages, column, "_row").select("*", "_row.*").drop("_row")
 
 
-def extract_links(pages: DataFrame, allow: Sequence[str] = (), *, current_only=False) -> DataFrame:
+def extract_links(pages: DataFrame, allow: Sequence[str] = (), *, current_only: bool = False) -> DataFrame:
     """Each page's web links that match any ``allow`` pattern, or all of them without one.
 
     ``link`` is the URL key of the resolved link, given once per page, and ``pos`` the place of its first occurrence.

@@ -247,9 +247,9 @@ def _check_element_path(path: str) -> None:
 
 
 def _check_xpath(path: str) -> None:
+    if not path:
+        raise ValueError("a path cannot be empty")
     try:
         SparkSession.active().sql("SELECT xpath('<html/>', ?)", args=[path]).first()
     except (Py4JJavaError, PySparkException) as error:
         raise ValueError(f"{path!r} is not an XPath 1.0 expression that selects nodes") from error
-    if not path:
-        raise ValueError("a path cannot be empty")

@@ -13,10 +13,10 @@ from crawlsift.functions.text import first_of, matches
 from crawlsift.functions.urls import absolute_url
 from crawlsift.operators.extract import explode_rows
 from crawlsift.operators.fields import Addresses, Rows, Values
-from crawlsift.operators.filters import exclude_values, limit_rows
+from crawlsift.operators.filters import exclude_values, limit_rows, require_match
 from crawlsift.operators.paginate import numbered_url, paginate_numbered, with_highest_stored
 from crawlsift.operators.pairs import last_per_key, zip_columns
-from crawlsift.plans.crawl import TRAIL, ContactJob, Crawl, posted_on, requests_for, sightings
+from crawlsift.plans.crawl import TRAIL, ContactJob, Crawl, first_sightings, posted_on, requests_for, sightings
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,9 @@ class PagedBoard(ContactJob):
     def searches(self, crawl: Crawl) -> DataFrame:
         """Each start ``url`` that has a page, with that page's ``stored_url`` and ``last_page``."""
         starts = crawl.start_requests(self.layout).select(*TRAIL, "url", F.col("url").alias("start_url"))
-        pages = crawl.open(starts, pager=self.pager).withColumnsRenamed({"url": "stored_url", "start_url": "url"})
-        return pages.select(*TRAIL, "url", "stored_url", pager_count("pager", "last").alias("last_page"))
+        pages = require_match(crawl.open(starts, pager=self.pager), "pager")
+        renamed = pages.withColumnsRenamed({"url": "stored_url", "start_url": "url"})
+        return renamed.select(*TRAIL, "url", "stored_url", pager_count("pager", "last").alias("last_page"))
 
     def result_requests(self, crawl: Crawl, beyond_stored: bool = False) -> DataFrame:
         """Requests for the numbered pages: up to the last one stored, or else all that the pager claims."""
@@ -70,7 +71,7 @@ class DatedBoard(ContactJob):
     def contacts(self, crawl: Crawl) -> DataFrame:
         results = crawl.start_pages(self.layout, href=self.links, date_text=self.dates)
         postings = crawl.follow(_dated_requests(results, self.date_style), addresses=self.addresses)
-        return sightings(postings, F.slice("addresses", 1, 1))
+        return first_sightings(postings, "addresses")
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ class UndatedBoard(ContactJob):
     def contacts(self, crawl: Crawl) -> DataFrame:
         listed = crawl.start_pages(self.layout, hrefs=self.links).withColumn("href", F.explode("hrefs"))
         postings = crawl.follow(requests_for(listed, "href"), addresses=self.addresses)
-        return sightings(postings, F.slice("addresses", 1, 1))
+        return first_sightings(postings, "addresses")
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ class InlineBoard(ContactJob):
 
     def leading_blocks(self, boards: DataFrame) -> DataFrame:
         """One row per leading block of the ``blocks`` column, with its ``posted`` date and ``addresses``."""
-        blocks = limit_rows(explode_rows(boards, "blocks"), self.block_limit)
+        blocks = limit_rows(explode_rows(require_match(boards, "blocks"), "blocks"), self.block_limit)
         addresses = matches("texts", ADDRESS_REGEXES[self.address_pattern])
         return blocks.withColumns({"posted": self._block_date(), "addresses": addresses})
 
@@ -113,6 +114,6 @@ class InlineBoard(ContactJob):
 
 def _dated_requests(results: DataFrame, style: DateStyle) -> DataFrame:
     """Pair each page's links and dates by position. A link listed twice counts with its last date."""
-    pairs = zip_columns(results.select(*TRAIL, "page_id", "url", "href", "date_text"), "href", "date_text")
-    links = last_per_key(pairs, "href", within=[*TRAIL, "page_id"])
+    listings = require_match(results, "href").select(*TRAIL, "page_id", "url", "href", "date_text")
+    links = last_per_key(zip_columns(listings, "href", "date_text"), "href", within=[*TRAIL, "page_id"])
     return requests_for(posted_on(links, style.date("date_text")), "href")

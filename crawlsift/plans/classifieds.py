@@ -12,11 +12,11 @@ from crawlsift.functions.text import first_of
 from crawlsift.functions.urls import absolute_url, encode_keyword, format_url, reply_url, url_host
 from crawlsift.operators.extract import explode_rows, first_match_among
 from crawlsift.operators.fields import Field, Rows, Values
-from crawlsift.operators.filters import limit_rows, route_by_count, route_by_date
+from crawlsift.operators.filters import limit_rows, require_match, route_by_count, route_by_date
 from crawlsift.operators.links import expand_searches, follow_links
 from crawlsift.operators.paginate import paginate_offset, with_highest_stored
 from crawlsift.operators.sites import with_allowed
-from crawlsift.plans.crawl import ContactJob, Crawl, on_days, requests_for, sightings
+from crawlsift.plans.crawl import ContactJob, Crawl, first_sightings, on_days, requests_for
 
 
 @dataclass(frozen=True)
@@ -72,22 +72,23 @@ class Classifieds(ContactJob):
         paged = searches.where(F.col("route") == "paged")
         return paginate_offset(paged, "total", self.later_page_url, _later_page_slots(), self.page_size)
 
-    def listed_rows(self, crawl: Crawl) -> DataFrame:
-        """The rows that the pagers vouch for, with ``href``, ``date_text`` and their search's ``route``."""
-        requests = requests_for(self.city_searches(crawl), "url", base="index_url")
-        searches = self.read_pagers(crawl.follow(requests, rows=self.rows, **self.search_fields))
-
+    def later_pages(self, crawl: Crawl, searches: DataFrame) -> DataFrame:
+        """The stored result pages after the first of each paged search, with their ``rows`` and ``range_length``."""
         any_later_url = format_url(self.later_page_url, offset=F.lit(0), **_later_page_slots())
         stored = with_highest_stored(searches, crawl.pages, self.offset_parameter, absolute_url("url", any_later_url))
-        reachable = stored.withColumn("total", F.least("total", F.coalesce("highest_stored", F.lit(0)) + 1))
+        reachable = stored.withColumn("total", F.least("total", F.zeroifnull("highest_stored") + 1))
         offsets = self.offset_requests(reachable).where("row_offset > 0")
-        later = crawl.follow(
-            requests_for(offsets, "url", "route", base="parent_url"), rows=self.rows, range_length=self.shown_range
-        ).withColumn("range_length", pager_count("range_length", "range"))
+        requests = requests_for(offsets, "url", "route", base="parent_url")
+        pages = require_match(crawl.follow(requests, rows=self.rows, range_length=self.shown_range), "rows")
+        return pages.withColumn("range_length", pager_count("range_length", "range"))
 
-        results = searches.unionByName(later, allowMissingColumns=True)
-        limit = F.expr("CASE route WHEN 'inline' THEN total WHEN 'paged' THEN range_length END")
-        rows = limit_rows(explode_rows(results, "rows"), limit)
+    def listed_rows(self, crawl: Crawl) -> DataFrame:
+        """The rows that the pagers vouch for, with ``href``, ``date_text`` and their search's ``route``."""
+        requests = requests_for(self.city_searches(crawl), "url", base="index_url")
+        first_pages = require_match(crawl.follow(requests, rows=self.rows, **self.search_fields), "total")
+        searches = self.read_pagers(first_pages)
+        results = searches.unionByName(self.later_pages(crawl, searches), allowMissingColumns=True)
+        rows = limit_rows(explode_rows(results, "rows"), stated_rows())
         cells = ["href", "date_text"]
         return rows.withColumns({cell: first_of(cell) for cell in cells}).dropna(subset=cells)
 
@@ -107,7 +108,7 @@ class Classifieds(ContactJob):
         return on_days(dated, F.when(F.col("branch") == "recovery", _target_days("posted")))
 
     def contacts(self, crawl: Crawl) -> DataFrame:
-        return sightings(self.contact_pages(crawl, form_values=self.form_values), F.slice("form_values", 1, 1))
+        return first_sightings(self.contact_pages(crawl, form_values=self.form_values), "form_values")
 
     def route_rows(self, rows: DataFrame, target: Column) -> DataFrame:
         """Give listing rows that have a link and a date text their ``route`` and the ``next_url`` to read."""
@@ -118,6 +119,11 @@ class Classifieds(ContactJob):
         return route_by_date(shown, F.col("shown"), target).withColumn("next_url", next_url).drop("shown")
 
 
+def stated_rows() -> Column:
+    """How many of a search page's rows count, from the columns of :meth:`Classifieds.read_pagers`."""
+    return F.expr("CASE route WHEN 'inline' THEN total WHEN 'paged' THEN range_length ELSE 0 END")
+
+
 def posted_date() -> Column:
     """The date that a posting states for itself, from :attr:`Classifieds.posting_fields`."""
     return parse_date(first_match_among(["posted_time", "posted_time_fallback"], ISO_DATE), "yyyy-M-d")

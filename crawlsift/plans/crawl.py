@@ -19,7 +19,7 @@ from crawlsift.functions.text import ColumnOrName
 from crawlsift.functions.urls import absolute_url, url_host
 from crawlsift.layouts import keyword_space
 from crawlsift.operators.fields import Field, read_fields
-from crawlsift.operators.filters import filter_domains
+from crawlsift.operators.filters import filter_domains, first_match
 from crawlsift.operators.links import keyword_urls
 from crawlsift.operators.pages import current_pages, page_versions, usable_fetches, with_url_key
 from crawlsift.operators.sites import with_allowed
@@ -62,7 +62,9 @@ class Crawl:
     columns: Mapping[Field, str]
 
     @classmethod
-    def read(cls, inputs: CrawlInputs, fields: Iterable[Field], days: Days = UNDATED, all_hosts=False) -> "Crawl":
+    def read(
+        cls, inputs: CrawlInputs, fields: Iterable[Field], days: Days = UNDATED, all_hosts: bool = False
+    ) -> "Crawl":
         """Scan the fetches and store the fields of the current pages in the shared folder.
 
         Unless ``all_hosts`` is set, pages on hosts that none of the given sites can reach are skipped unread.
@@ -70,6 +72,8 @@ class Crawl:
         templates = lookup_small(inputs.start_urls, inputs.sites.select("site_id", "layout"), ["site_id"], "inner")
         starts = keyword_urls(templates, inputs.keywords, keyword_space())
         fetches = inputs.fetches if all_hosts else inputs.fetches.where(_may_be_reached(inputs.sites, starts))
+        if days.as_fetched:
+            fetches = fetches.where(F.to_date("fetched_at") <= days.last)
 
         columns = {field: f"field_{index}" for index, field in enumerate(dict.fromkeys(fields))}
         named = {name: field for field, name in columns.items()}
@@ -98,7 +102,8 @@ class Crawl:
         """Replace each request's ``url`` by its page's ``url_key``, ``page_id``, stored ``url`` and ``fields``.
 
         Requests that agree in URL key and all other columns are merged first, so a link that is on every page
-        reaches the join once per site.
+        reaches the join once per site. A filter on the fields, such as ``require_match``, is pushed to the pages'
+        side and keeps all other kinds of page out of the join.
         """
         wanted = with_url_key(requests).drop("url").distinct()
         named = (F.col(self.columns[field]).alias(name) for name, field in fields.items())
@@ -168,6 +173,11 @@ class ContactJob(Job):
         raise NotImplementedError
 
 
-def sightings(pages: DataFrame, values: ColumnOrName) -> DataFrame:
-    """The result of :meth:`ContactJob.contacts`, from a list of values on each page."""
+def sightings(pages: DataFrame, values: str) -> DataFrame:
+    """The result of :meth:`ContactJob.contacts`, from all values in a list column."""
     return pages.select("site_id", F.explode(values).alias("email"), F.col("from_day").alias("day"), "url")
+
+
+def first_sightings(pages: DataFrame, values: str) -> DataFrame:
+    """The same from only the first value on each page, even if the ledger holds that one."""
+    return sightings(first_match(pages, values).withColumn(values, F.array(values)), values)

@@ -10,7 +10,7 @@ from crawlsift.operators.extract import explode_rows, extract_records
 from crawlsift.operators.fields import Field, Values
 from crawlsift.operators.filters import by_layout
 from crawlsift.operators.sites import with_site
-from crawlsift.plans.classifieds import Classifieds
+from crawlsift.plans.classifieds import Classifieds, stated_rows
 
 CELLS = ("href", "date_text")
 
@@ -54,8 +54,7 @@ def listing_rows(fetches: DataFrame, sites: DataFrame) -> DataFrame:
     """Every row of every current listing page, and whether it is ``within_limit`` of what its job reads."""
     job = Classifieds()
     pages = job.read_pagers(extract_records(fetches, {**row_fields(), **job.search_fields}, current_only=True))
-    stated = F.expr("CASE route WHEN 'inline' THEN total WHEN 'paged' THEN range_length ELSE 0 END")
-    limit = by_layout({layouts.CLASSIFIEDS: stated, layouts.INLINE_BOARD: F.lit(layouts.INLINE_BLOCK_LIMIT)})
+    limit = by_layout({layouts.CLASSIFIEDS: stated_rows(), layouts.INLINE_BOARD: F.lit(layouts.INLINE_BLOCK_LIMIT)})
     listed = with_site(pages, sites, "layout").select("page_id", own_rows().alias("rows"), limit.alias("row_limit"))
     within_limit = F.coalesce(F.col("pos") <= F.col("row_limit"), F.lit(True))
     return explode_rows(listed, "rows").withColumn("within_limit", within_limit).drop("row_limit")

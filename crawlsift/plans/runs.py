@@ -90,7 +90,7 @@ def run_day(
     ``output_dir/offices`` and the report to ``output_dir/reports/<day>``. A site whose layout no job knows is
     reported as ``rejected`` and does not stop the others.
     """
-    tables.check("crawl_sites", "keywords", "start_urls", "crawl_pages", "ledger_lines")
+    tables.check()
     sites = tables.sites if site_names is None else _named(tables.sites, site_names)
     jobs = [*contact_jobs, directory]
     known_layouts = [job.layout for job in jobs]

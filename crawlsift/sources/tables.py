@@ -35,6 +35,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "documents": "doc_id bigint, text string",
 }
+CRAWL_TABLES = ("crawl_sites", "keywords", "start_urls", "crawl_pages", "ledger_lines")
 
 
 @dataclass(frozen=True)
@@ -93,12 +94,12 @@ class Tables:
         return CrawlInputs(self.sites, self.read("keywords"), self.read("start_urls"), self.fetches)
 
     def check(self, *names: str) -> None:
-        """Raise ``ValueError`` unless the stored tables have all declared columns, with the declared types.
+        """Raise ``ValueError`` unless some tables, by default a crawl's, have the declared columns and types.
 
         A declared schema alone would read a missing column as nulls, and the job would quietly find nothing.
         """
         problems = []
-        for name in names:
+        for name in names or CRAWL_TABLES:
             if not files.exists(self.spark, self.path(name)):
                 problems += [] if name == "ledger_lines" else [f"{name} is missing"]
                 continue

@@ -2,7 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -301,6 +301,8 @@ class OddCrawl:
         for _ in range(120):
             value = self.pick(*[self.address()] * 5, "", "call us\r", "a\rb") + self.pick("", "", "", "\r", " ")
             self.tables["ledger_lines"].append((next(self.ids), self.pick(1, 2, 3, 5, 8, 99), value))
+        for site_id, cut_short in product((2, 5), ("ann@one.test", "b@two.test", "ann@s9.test", "kim@x.exampl")):
+            self.tables["ledger_lines"].append((next(self.ids), site_id, cut_short))
 
     def other_texts(self):
         article = '<nav><ul><li><a href=/a>A<li><a href="/b?x&copy=1">B</a></ul></nav><div class="ad">1<br>2</div>'
