@@ -55,7 +55,7 @@ def materialize_all(spark: SparkSession, builders: Sequence[Callable[[], DataFra
         return materialize(build())
 
     with ThreadPoolExecutor(len(builders)) as pool:
-        # Wrapped anew for each thread, which so gets a copy of its own of the caller's job group and other properties.
+        # Wrapping once per thread gives each its own copy of the caller's job group and other local properties.
         running = [pool.submit(inheritable_thread_target(spark)(run), build) for build in builders]
         return [future.result() for future in running]
 
