@@ -47,9 +47,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_hash")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table's files are small enough to broadcast."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
+
+
 def lookup_small(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a stored table of settings: by broadcast if its files are small, else as :func:`lookup` does."""
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES:
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how)
 
