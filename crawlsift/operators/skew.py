@@ -47,9 +47,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_hash")
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a stored table, as the planner knows it from its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether a stored table's files are small enough to broadcast."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
+    """Whether a stored table is small enough to broadcast."""
+    return stored_bytes(table) <= BROADCAST_BYTES
 
 
 def lookup_small(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
