@@ -1,11 +1,16 @@
 """Reading, storing and wrapping the tables that the operators work on."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crawlsift.operators.skew import lookup, stored_bytes
 from crawlsift.scratch import materialize
 from crawlsift.session import defaults
 
+# Adaptive execution would give a table of this size to one task after every shuffle anyway. Declaring it one
+# partition spares those shuffles, and the job that each takes.
+ONE_TASK_BYTES = 2 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -20,7 +25,23 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, where they outlive any executor, and free the shuffle files that made them."""
     with defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+        table = materialize(rows)
+    return table.coalesce(1) if fits_one_task(table) else table
+
+
+def fits_one_task(table: DataFrame) -> bool:
+    return stored_bytes(table) <= ONE_TASK_BYTES
+
+
+def with_aggregate(rows: DataFrame, key: str, name: str, aggregate: Column, in_one_task: bool) -> DataFrame:
+    """Give each row an aggregate over all rows with its key, which must not be null.
+
+    Rows from a table that :func:`fits_one_task` take a window. All others are aggregated and joined, which splits hot keys.
+    """
+    if in_one_task:
+        return rows.withColumn(name, aggregate.over(Window.partitionBy(key)))
+    rows = stored(rows)
+    return lookup(rows, rows.groupBy(key).agg(aggregate.alias(name)), [key], "inner")
 
 
 def wrapped(rows: DataFrame, *working: Column) -> DataFrame:

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from crawlsift.llm import minhash
 from crawlsift.llm.arrays import as_lists, in_chunks
 from crawlsift.llm.columns import document_id, record, text_or_empty
-from crawlsift.llm.frames import stored, unwrapped, wrapped
+from crawlsift.llm.components import connected_components
+from crawlsift.llm.frames import fits_one_task, stored, unwrapped, with_aggregate, wrapped
 from crawlsift.llm.minhash import MinHash
-from crawlsift.operators.graph import connected_components
 from crawlsift.operators.skew import lookup, lookup_small
 
 # A block weighs this much, a node its shingles plus NODE_WEIGHT: that bounds both the sets and the matrix in a task.
@@ -80,9 +80,10 @@ def _grouped(docs: DataFrame, settings: MinHash, block_weight: int) -> DataFrame
 def _components(texts: DataFrame, nodes: DataFrame, settings: MinHash, block_weight: int) -> DataFrame:
     """The ``root`` of every ``node`` that is not its component's smallest."""
     members = stored(_in_mixed_buckets(nodes.select("node", F.explode("bands").alias("bucket")), "node"))
-    candidates = nodes.join(members.select("node").distinct(), "node").select(F.col("node").alias("doc_id"), "text_hash")
-    sets = stored(_sets(lookup_small(texts, stored(candidates), ROW_KEY, "left_semi"), settings))
-    roots = connected_components(_confirmed(_promising_pairs(members, nodes, settings), sets, settings))
+    candidates = stored(nodes.select("node", "text_hash", "signature").join(members.select("node").distinct(), "node"))
+    wanted = candidates.select(F.col("node").alias("doc_id"), "text_hash")
+    sets = stored(_sets(lookup_small(texts, wanted, ROW_KEY, "left_semi"), settings))
+    roots = connected_components(_confirmed(_promising_pairs(members, candidates, settings), sets, settings))
 
     labelled = lookup_small(members, roots, ["node"]).select("bucket", "node", F.coalesce("root", "node").alias("root"))
     unsettled = stored(_in_mixed_buckets(labelled, "root"))
@@ -91,7 +92,7 @@ def _components(texts: DataFrame, nodes: DataFrame, settings: MinHash, block_wei
         unsettled = stored(_in_mixed_buckets(lookup_small(unsettled.drop("leader"), able, ["node"], "left_semi"), "root"))
     if unsettled.isEmpty():
         return roots
-    links = stored(_compare_blocks(_blocks(unsettled, sets, block_weight), settings))
+    links = stored(_compare_blocks(_blocks(unsettled, sets, block_weight), sets, settings))
     return roots if links.isEmpty() else connected_components(links.union(roots))
 
 
@@ -134,7 +135,7 @@ def _promising_pairs(members: DataFrame, nodes: DataFrame, settings: MinHash) ->
 def _confirmed(pairs: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
     shared, sizes = F.size(F.array_intersect("of_node", "of_leader")), F.size("of_node") + F.size("of_leader")
     similar = _similar(shared.cast("long"), sizes.cast("long"), settings.percent)
-    return _with_both(pairs, sets.select("node", "shingles")).where(similar).select("node", "leader").toDF("a", "b")
+    return _with_both(pairs, sets.select("node", "shingles")).where(similar).select("node", "leader")
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -157,32 +158,32 @@ def _able_to_match(sets: DataFrame, settings: MinHash) -> DataFrame:
 
 
 def _blocks(unsettled: DataFrame, sets: DataFrame, block_weight: int) -> DataFrame:
-    """Each node's set, ``root`` and ``block``. Buckets that overlap form an ``area``, so no pair is compared twice.
+    """Each node's ``root`` and ``block``. Buckets that overlap form an ``area``, so no pair is compared twice.
 
     A component that fills a block gets blocks of its own, of which it is the ``owner``. The others share blocks.
     """
-    areas = connected_components(unsettled.select("node", "leader").toDF("a", "b")).toDF("node", "area")
+    areas = connected_components(unsettled.select("node", "leader").distinct()).toDF("node", "area")
     nodes = stored(
         lookup_small(unsettled.select("node", "root").distinct(), areas, ["node"])
         .join(sets.select("node", (F.col("size") + NODE_WEIGHT).alias("weight")), "node")
         .withColumn("area", F.coalesce("area", "node"))
     )
-    components = nodes.groupBy("area", "root").agg(F.sum("weight").alias("weight"))
-    components = stored(components.withColumn("owner", F.struct(F.when(F.col("weight") > block_weight, F.col("root")))))
-    shares = components.groupBy("area", "owner").agg(F.ceil(F.sum("weight") / block_weight).alias("block_count"))
-    placed = lookup(nodes, lookup(components.drop("weight"), shares, ["area", "owner"]), ["area", "root"])
-    block = record(area=F.col("area"), owner=F.col("owner"), number=F.pmod(F.xxhash64("node"), "block_count"))
-    return stored(placed.select("node", "root", block.alias("block")).join(sets, "node"))
+    in_one_task, weight = fits_one_task(nodes), F.sum("weight")
+    nodes = with_aggregate(nodes, "root", "component_weight", weight, in_one_task)
+    pool = record(area=F.col("area"), owner=F.when(F.col("component_weight") > block_weight, F.col("root")))
+    nodes = with_aggregate(nodes.withColumn("pool", pool), "pool", "pool_weight", weight, in_one_task)
+    number = F.pmod(F.xxhash64("node"), F.ceil(F.col("pool_weight") / block_weight))
+    return stored(nodes.select("node", "root", F.col("pool").withField("number", number).alias("block")))
 
 
-def _compare_blocks(nodes: DataFrame, settings: MinHash) -> DataFrame:
+def _compare_blocks(nodes: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
     """Links between components, ``a`` and ``b``, from every two blocks of an area that are not of one component."""
     blocks = nodes.groupBy("block").agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
     blocks = blocks.withColumn("area", F.col("block.area"))
     others = blocks.toDF("other", "other_lowest", "other_highest", "area")
     apart = F.least("lowest", "other_lowest") < F.greatest("highest", "other_highest")
     meetings = stored(blocks.join(others, "area").where(apart).select("block", "other"))
-    tiles = lookup_small(nodes, meetings, ["block"], "inner").select(
+    tiles = lookup_small(nodes.join(sets, "node"), meetings, ["block"], "inner").select(
         F.sort_array(F.array("block", "other")).cast("string").alias("tile"),
         (F.col("block") <= F.col("other")).alias("is_left"),
         (F.col("block") >= F.col("other")).alias("is_right"),
@@ -199,4 +200,4 @@ def _compare_blocks(nodes: DataFrame, settings: MinHash) -> DataFrame:
         links = minhash.spanning_links(linked, left["root"].to_numpy(), right["root"].to_numpy())
         return pa.table(list(links), ["a", "b"])
 
-    return tiles.groupBy("tile").applyInArrow(compare, "a long, b long")
+    return tiles.repartition("tile").groupBy("tile").applyInArrow(compare, "a long, b long")
