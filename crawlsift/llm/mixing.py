@@ -6,6 +6,7 @@ with its cell's probability. The cells stay a DataFrame throughout, and texts ar
 many to broadcast.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -13,9 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift.llm.columns import bind, fields_of, find_all, record, text_or_empty, uniform
-from crawlsift.llm.frames import stored, unwrapped, wrapped
-from crawlsift.operators.skew import is_small, lookup, lookup_small
+from crawlsift.llm.frames import fits_one_task, stored, unwrapped, with_aggregate, wrapped
+from crawlsift.operators.skew import lookup_small
 
+log = logging.getLogger(__name__)
+
+# Sweeps between two tests for convergence, where the cells are so few that sweeps need no shuffle.
+SWEEPS_IN_ONE_TASK = 5
 TOKEN = r"[\p{L}\p{N}]+"
 OTHER_TOPIC = "general"
 # Words that hint at a topic.
@@ -108,30 +113,32 @@ def _describe(text: Column, topic_words: Mapping[str, Sequence[str]]) -> Column:
 
 def _rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """Add to stored cells the ``probability`` under which their expected ``tokens`` meet all marginals."""
-    small = is_small(cells)
+    in_one_task, tokens, probability = fits_one_task(cells), F.col("tokens"), F.col("probability")
 
-    def with_marginal(rows: DataFrame, key: str, aggregate: Column) -> DataFrame:
-        marginal = rows.groupBy(key).agg(aggregate)
-        return rows.join(F.broadcast(marginal), key) if small else lookup(rows, marginal, [key], "inner")
+    def with_sum(rows: DataFrame, key: str, name: str, amount: Column) -> DataFrame:
+        return with_aggregate(rows, key, name, F.sum(amount), in_one_task)
 
-    fitted = cells.withColumn("probability", F.lit(float(mixture.token_share)))
+    # Each cell carries its tokens' part of its value's weight, so that one sum over the cells totals the weights.
     for key, target in zip(mixture.keys, mixture.targets.values()):
-        weight = _weight(F.col(key), F.sum("tokens"), target)
-        marginal = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"), weight.alias("weight"))
-        tokens_per_weight = marginal.agg(F.try_divide(F.sum("tokens"), F.sum("weight"))).first()[0] or 0.0
-        fitted = with_marginal(fitted, key, (weight * tokens_per_weight * mixture.token_share).alias(f"{key}_goal"))
-
-    fitted = stored(fitted)
-    for _ in range(mixture.max_sweeps):
-        fitted = fitted.withColumn("before", F.col("probability"))
-        for key in mixture.keys:
-            goal, expected = F.col(f"{key}_goal"), F.sum(F.col("tokens") * F.col("probability")).alias("expected")
-            scaled = F.least(F.col("probability") * F.coalesce(F.try_divide(goal, "expected"), F.lit(0)), F.lit(1.0))
-            fitted = with_marginal(fitted, key, expected).withColumn("probability", scaled).drop("expected")
-        fitted = stored(fitted)
-        if fitted.where(F.abs(F.col("probability") - F.col("before")) > mixture.tolerance * F.col("before")).isEmpty():
-            break
-    return fitted
+        weight, marginal = _weight(F.col(key), F.col("marginal"), target), F.col("marginal")
+        weights = {f"{key}_weight": weight, f"{key}_part": F.try_divide(weight * tokens, marginal)}
+        cells = with_sum(cells, key, "marginal", tokens).withColumns(weights).drop("marginal")
+    budget = F.sum(tokens) * mixture.token_share
+    per_weight = cells.agg(*(F.zeroifnull(F.try_divide(budget, F.sum(f"{key}_part"))) for key in mixture.keys)).first()
+
+    cells = cells.withColumn("probability", F.lit(float(mixture.token_share)))
+    for sweep in range(1, mixture.max_sweeps + 1):
+        cells = cells.withColumn("before", probability)
+        for key, tokens_per_weight in zip(mixture.keys, per_weight):
+            factor = F.zeroifnull(F.try_divide(F.col(f"{key}_weight") * tokens_per_weight, "expected"))
+            cells = with_sum(cells, key, "expected", tokens * probability)
+            cells = cells.withColumn("probability", F.least(probability * factor, F.lit(1.0))).drop("expected")
+        if not in_one_task or sweep % SWEEPS_IN_ONE_TASK == 0 or sweep == mixture.max_sweeps:
+            cells = stored(cells)
+            if cells.where(F.abs(probability - F.col("before")) > mixture.tolerance * F.col("before")).isEmpty():
+                return cells
+    log.warning("Raking has not settled after %d sweeps; the targets may contradict each other", mixture.max_sweeps)
+    return cells
 
 
 def _weight(value: Column, tokens: Column, target: Tempered | Mapping[str, float]) -> Column:
