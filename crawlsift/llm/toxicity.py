@@ -27,8 +27,8 @@ from crawlsift.operators.skew import lookup, lookup_small
 # A word is written between spaces. Its features are its first and last so many bytes; the longest is all of most words.
 PREFIX_BYTES = (4, 5, 6, 7, 8, 10, 32)
 SUFFIX_BYTES = (4, 5, 6)
-# Counts are divided by (words + LENGTH_OFFSET) ** LENGTH_POWER: chance hits add up in long texts, and mean less there.
-LENGTH_OFFSET, LENGTH_POWER = 50, 0.75
+# Chance hits add up in long texts, so counts are divided by the square root of 1 + words / SHORT_TEXT_WORDS.
+SHORT_TEXT_WORDS = 50
 
 
 @dataclass(frozen=True)
@@ -172,7 +172,7 @@ def _design_matrix(texts: pa.Array, features: pa.Array) -> tuple[np.ndarray, np.
         amounts.append(counts[used])
     cells, places = np.unique(np.concatenate(cells), return_inverse=True)
     lengths = np.bincount(rows, counts, len(texts))[cells >> 32]
-    values = np.bincount(places, np.concatenate(amounts)) / (1 + lengths / LENGTH_OFFSET) ** LENGTH_POWER
+    values = np.bincount(places, np.concatenate(amounts)) / np.sqrt(1 + lengths / SHORT_TEXT_WORDS)
     return cells >> 32, cells & 0xFFFFFFFF, values
 
 
