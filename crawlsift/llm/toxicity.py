@@ -27,8 +27,9 @@ from crawlsift.operators.skew import lookup, lookup_small
 # A word is written between spaces. Its features are its first and last so many bytes; the longest is all of most words.
 PREFIX_BYTES = (4, 5, 6, 7, 8, 10, 32)
 SUFFIX_BYTES = (4, 5, 6)
-# Chance hits add up in long texts, so counts are divided by the square root of 1 + words / SHORT_TEXT_WORDS.
-SHORT_TEXT_WORDS = 50
+# Chance hits add up with length. Counts stand as they are in short texts, are divided by the square root of the length
+# in middling ones, and become rates in long ones.
+SHORT_TEXT_WORDS, LONG_TEXT_WORDS = 50, 2_000
 
 
 @dataclass(frozen=True)
@@ -172,8 +173,8 @@ def _design_matrix(texts: pa.Array, features: pa.Array) -> tuple[np.ndarray, np.
         amounts.append(counts[used])
     cells, places = np.unique(np.concatenate(cells), return_inverse=True)
     lengths = np.bincount(rows, counts, len(texts))[cells >> 32]
-    values = np.bincount(places, np.concatenate(amounts)) / np.sqrt(1 + lengths / SHORT_TEXT_WORDS)
-    return cells >> 32, cells & 0xFFFFFFFF, values
+    scales = np.sqrt((1 + lengths / SHORT_TEXT_WORDS) * (1 + lengths / LONG_TEXT_WORDS))
+    return cells >> 32, cells & 0xFFFFFFFF, np.bincount(places, np.concatenate(amounts)) / scales
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
