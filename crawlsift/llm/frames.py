@@ -10,6 +10,7 @@ from crawlsift.session import defaults
 # Adaptive execution would give a table of this size to one task after every shuffle anyway. Declaring it one
 # partition spares those shuffles, and the job that each takes.
 ONE_TASK_BYTES = 2 * 1024 * 1024
+SPLIT_BYTES = 32 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,9 +18,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of a data folder. A table with too few splits to occupy the cores is dealt out to all of them."""
+    """The documents of a data folder. A small table in too few files to occupy the cores is dealt out to them."""
     docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    return docs.repartition(cores) if 2 * docs.rdd.getNumPartitions() <= cores else docs
+    is_lumpy = stored_bytes(docs) < cores * SPLIT_BYTES and 2 * len(docs.inputFiles()) <= cores
+    return docs.repartition(cores) if is_lumpy else docs
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def fits_one_task(table: DataFrame) -> bool:
 def with_aggregate(rows: DataFrame, key: str, name: str, aggregate: Column, in_one_task: bool) -> DataFrame:
     """Give each row an aggregate over all rows with its key, which must not be null.
 
-    Rows from a table that :func:`fits_one_task` take a window. All others are aggregated and joined, which splits hot keys.
+    Rows from a table that :func:`fits_one_task` take a window. Others are aggregated and joined, which splits hot keys.
     """
     if in_one_task:
         return rows.withColumn(name, aggregate.over(Window.partitionBy(key)))
