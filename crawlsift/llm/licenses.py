@@ -6,7 +6,8 @@ among those of known wordings. So are those of its paragraphs and lines, which f
 text. A wording that differs in a single word is a different licence, and is not recognised.
 """
 
-import pyarrow as pa
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,8 +80,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
     """The built-in wordings. Add rows to recognise more, such as the full texts of the long licences."""
-    identifiers, texts = zip(*known_wordings())
-    return spark.createDataFrame(pa.table({"license_id": identifiers, "text": texts}))
+    wordings = json.dumps([{"license_id": identifier, "text": text} for identifier, text in known_wordings()])
+    rows = F.from_json(F.lit(wordings), "array<struct<license_id: string, text: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 
 def _canonical_lines(text: Column) -> Column:
