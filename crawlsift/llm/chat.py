@@ -30,8 +30,8 @@ def format_conversations(
     """One example per ``conv_id`` and ``part``: its ``formatted`` text, ``turns``, ``loss_spans`` and ``rewritten_at``.
 
     The input has ``conv_id``, ``turn``, ``role`` and ``text``. Spans are code points of the formatted text, end
-    exclusive. The loss spans are the escaped contents of the trained roles. ``rewritten_at`` is null unless the template
-    changed earlier output when that turn, counted from 0, was added.
+    exclusive. The loss spans are the escaped contents of the trained roles. ``rewritten_at`` is null unless the
+    template changed earlier output when that turn, counted from 0, was added.
 
     Rendering all prefixes takes time quadratic in the turns, so a conversation of more than ``max_turns`` becomes
     ``n_parts`` consecutive examples, each rendered as a conversation of its own, in different tasks. No turn is lost.
@@ -71,9 +71,10 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
 
     whole = lookup_small(messages, long_ones, ["conversation"], "left_anti").withColumns(single)
     to_cut = lookup_small(messages, long_ones, ["conversation"], "inner")
-    ordered = in_order(stored(to_cut.withColumn("copy", F.monotonically_increasing_id())), ["conversation"], ["message", "copy"])
-    numbered = ordered.with_running_total("number", F.lit(1)).rows
-    return whole.unionByName(numbered.withColumn("part", F.floor((F.col("number") - 1) / max_turns)).drop("copy", "number"))
+    to_cut = stored(to_cut.withColumn("copy", F.monotonically_increasing_id()))
+    numbered = in_order(to_cut, ["conversation"], ["message", "copy"]).with_running_total("number", F.lit(1)).rows
+    cut = numbered.withColumn("part", F.floor((F.col("number") - 1) / max_turns))
+    return whole.unionByName(cut.drop("copy", "number"))
 
 
 def _example(rows: list[dict], template: ChatTemplate, trained_roles: Collection[str]) -> dict:

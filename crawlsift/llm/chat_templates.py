@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -78,10 +79,10 @@ def render_incrementally(template: ChatTemplate, messages: Sequence[Message]) ->
 
 def _locate_content(template: ChatTemplate, messages: Sequence[Message], turn: int, rendered: str) -> Span | None:
     """Render again with a probe for one content: what stays the same is not that content. None unless it shows once."""
-    probe = "probe"
-    while probe in rendered:
-        probe = f"{probe[1:-1] * 2}"
-    around = template.render([*messages[:turn], messages[turn] | {"content": probe}, *messages[turn + 1 :]]).split(probe)
+    # Digits survive trimming and changes of case, and a probe of this form cannot overlap itself.
+    probe = next(digits for power in count(3) if (digits := f"7{'0' * 2**power}3") not in rendered)
+    probed = [*messages[:turn], messages[turn] | {"content": probe}, *messages[turn + 1 :]]
+    around = template.render(probed).split(probe)
     if len(around) != 2:
         return None
     start, end = len(around[0]), len(rendered) - len(around[1])
