@@ -17,7 +17,7 @@ from crawlsift.llm.sharding import shuffle_into_shards
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules, calibrated on ``labels``, reject. Null and empty texts go; repeated rows share their fate."""
+    """Drop what the rules, calibrated on ``labels``, reject. Null and empty texts go; repeated rows fare alike."""
     return keep_good(docs, calibrate(docs, read_table(spark, sf_dir, "labels")))
 
 
