@@ -6,11 +6,13 @@ standard library, so it can be sent to the workers by value.
 """
 
 import re
-from collections import Counter
-from collections.abc import Callable, Container, Mapping
-from html import unescape
+from collections import Counter, defaultdict
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
+from hashlib import sha256
+from html import escape, unescape
 from html.entities import html5
-from xml.etree.ElementTree import Comment, Element, TreeBuilder, tostring
+from typing import NamedTuple
+from xml.etree.ElementTree import Comment, Element, TreeBuilder
 
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK_ELEMENTS = (
@@ -32,10 +34,10 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
 }
 
-# As in browsers, elements nested deeper than this become siblings; no element or text is lost.
-MAX_DEPTH = 512
-# XML readers refuse very long names, so those count as invalid.
-MAX_NAME_LENGTH = 256
+# Java's XML reader refuses names of 1,000 characters. Only the documents made for it have theirs shortened.
+JAVA_NAME_LENGTH = 900
+# An outline starts afresh from an element's name after this many steps, or deep pages would make it quadratic.
+STEPS_PER_ANCHOR = 32
 
 # Characters that XML forbids: control characters other than tab, LF and CR, and two non-characters.
 CONTROL_CHARACTER = "[" + "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in "\t\n\r") + "]"
@@ -57,9 +59,10 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/\Z)""", re.ASCII)
 _REFERENCE = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)", re.ASCII)
-_ATTRIBUTE_NAME = re.compile(rf"(?!xmlns\Z)(?=[a-z_])[a-z0-9_.-]{{1,{MAX_NAME_LENGTH}}}")
+_ATTRIBUTE_NAME = re.compile(r"(?!xmlns\Z)[a-z_][a-z0-9_.-]*")
 _NOT_IN_NAME = re.compile(r"[^a-z0-9_.-]")
 _ILLEGAL = re.compile("|".join([CONTROL_CHARACTER, *NON_CHARACTERS]))
+_IN_QUOTES = str.maketrans({"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\n": "&#10;", "\t": "&#9;"})
 
 
 class _StartTags(dict):
@@ -83,31 +86,39 @@ def parse(html: str) -> Element:
     tree = TreeBuilder(insert_comments=True)
     root = tree.start("html", {})
     opened: list[str] = []
+    depths: dict[str, list[int]] = defaultdict(list)
     is_clean = html.replace("\n", "").isprintable() or not _ILLEGAL.search(html)
 
+    def innermost(names: Iterable[str]) -> int:
+        return max([depths[name][-1] for name in names if depths.get(name)], default=-1)
+
+    def close_from(depth: int) -> None:
+        while len(opened) > depth:
+            depths[opened[-1]].pop()
+            tree.end(opened.pop())
+
     for text, end, raw_start, raw_inside, raw_text, start, inside, comment, stray in _TOKEN.findall(html):
         if text:
             tree.data(text if is_clean and "&" not in text else _legal(_decode(text)))
         if end:
-            if opened and opened[-1] == end:
-                tree.end(opened.pop())
-            elif (name := _element_name(end)) in opened:
-                _close(tree, opened, {name}, ())
+            if open_at := depths.get(end) or depths.get(_element_name(end)):
+                close_from(open_at[-1])
         elif start or raw_start:
             name, attributes, is_empty = _START_TAGS[start or raw_start, inside or raw_inside]
             if name == "html":
                 root.attrib = attributes | root.attrib
                 continue
-            if name in IMPLIED_ENDS and not IMPLIED_ENDS[name][0].isdisjoint(opened):
-                _close(tree, opened, *IMPLIED_ENDS[name])
-            if len(opened) == MAX_DEPTH:
-                tree.end(opened.pop())
+            if name in IMPLIED_ENDS:
+                ended, shields = IMPLIED_ENDS[name]
+                if (depth := innermost(ended)) >= 0 and depth >= innermost(shields):
+                    close_from(depth)
             tree.start(name, attributes)
             if raw_text:
                 tree.data(_legal(raw_text if name in ("script", "style") else _decode(raw_text)))
             if is_empty:
                 tree.end(name)
             else:
+                depths[name].append(len(opened))
                 opened.append(name)
         elif comment:
             tree.comment(re.sub(r"-(?=-|\Z)", "- ", _legal(comment[2:].removesuffix("--"))))
@@ -132,21 +143,10 @@ def _decode(text: str) -> str:
 
 
 def _element_name(written: str) -> str:
-    name = written.lower() if len(written) <= MAX_NAME_LENGTH else "_"
+    name = written.lower()
     return name if name.isascii() and name.isalnum() else _NOT_IN_NAME.sub("_", name)
 
 
-def _close(tree: TreeBuilder, opened: list[str], names: Container[str], shields: Container[str]) -> None:
-    """End the innermost open element among ``names``, and all inside it, unless a shield comes first."""
-    for depth, name in enumerate(reversed(opened), 1):
-        if name in names:
-            for _ in range(depth):
-                tree.end(opened.pop())
-            return
-        if name in shields:
-            return
-
-
 def _attributes(inside: str) -> tuple[dict[str, str], bool]:
     """The first value of each attribute that XML can name, and whether the tag closes itself."""
     attributes, slash = {}, ""
@@ -169,63 +169,139 @@ def document(html: str) -> Element:
     return top
 
 
-def elements(scope: Element, path: str) -> list[Element]:
-    """The elements that an ElementTree path selects, once each and in document order."""
-    found = scope.findall(path)
-    if len(found) > 1:
-        chosen = set(found)
-        found = [element for element in scope.iter() if element in chosen]
+class Step(NamedTuple):
+    """To the children with a ``name``, or ``*``: of an element or, if ``descend``, of its descendants too."""
+
+    descend: bool
+    name: str
+    position: int | None
+    attributes: Sequence[tuple[str, str | None]]
+
+
+# Sequences of steps. A path selects what any of them does.
+Path = Sequence[Sequence[Step]]
+
+
+class Leaf(NamedTuple):
+    """An ``attribute``, or else the text nodes, of the elements after some steps and, if ``descend``, all below."""
+
+    steps: Sequence[Step]
+    descend: bool
+    attribute: str | None
+
+
+def _follow(scope: Element, steps: Sequence[Step]) -> list[Element]:
+    found = [scope]
+    for descend, name, position, attributes in steps:
+        if descend and not position:
+            found = _descendants(found, name)
+        else:
+            parents = dict.fromkeys([*found, *_descendants(found, "*")]) if descend else found
+            place = slice(position and position - 1, position)
+            found = [child for parent in parents for child in parent.findall(name)[place]]
+        for key, value in attributes:
+            found = [element for element in found if key in element.attrib and value in (None, element.attrib[key])]
     return [element for element in found if element.tag is not Comment]
 
 
-def values(scope: Element, path: str, attribute: str | None, descend: bool) -> list[str]:
-    """One attribute, or else the text nodes, of the selected elements and optionally their descendants."""
-    owners = elements(scope, path)
-    if descend:
-        owners = list(dict.fromkeys(inner for owner in owners for inner in owner.iter() if inner.tag is not Comment))
+def _descendants(ancestors: Sequence[Element], name: str) -> list[Element]:
+    """Each descendant once. An ancestor that lies within an earlier one is not searched again."""
+    if len(ancestors) == 1:
+        return [element for element in ancestors[0].iter(name) if element is not ancestors[0]]
+    below: dict[Element, None] = {}
+    for ancestor in ancestors:
+        if ancestor not in below:
+            below |= dict.fromkeys(_descendants([ancestor], "*"))
+    return [element for element in below if name in ("*", element.tag)]
+
+
+def _walk(scope: Element, skipped: Container[str] = ()) -> Iterator[tuple[Element, Element | None, bool]]:
+    """Each element with its parent, as it starts (true) and ends (false). ``skipped`` names are not entered."""
+    pending = [(scope, None, True)]
+    while pending:
+        element, parent, starts = event = pending.pop()
+        yield event
+        if starts:
+            pending.append((element, parent, False))
+            pending += [] if element.tag in skipped else [(child, element, True) for child in reversed(element)]
+
+
+def elements(scope: Element, path: Path) -> list[Element]:
+    """The elements that a path selects, once each and in document order."""
+    found = [element for steps in path for element in _follow(scope, steps)]
+    if len(found) < 2 or len(path) == 1 and not any(step.descend for step in path[0]):
+        return found
+    chosen = set(found)
+    return [element for element in scope.iter() if element in chosen]
+
+
+def values(scope: Element, leaves: Sequence[Leaf]) -> list[str]:
+    """What some leaves select, once each and in document order. They must agree in their attribute."""
+    owners = [owner for leaf in leaves for owner in _owners(scope, leaf)]
+    chosen, attribute = set(owners), leaves[0].attribute
+    may_nest = len(leaves) > 1 or any(step.descend for step in (leaves[0], *leaves[0].steps))
+    if len(owners) > 1 and may_nest:
+        if not attribute:
+            return [text for owner, text in _text_nodes(scope) if owner in chosen]
+        owners = [element for element in scope.iter() if element in chosen]
     if attribute:
         return [owner.attrib[attribute] for owner in owners if attribute in owner.attrib]
-    if len(owners) < 2:
-        return [text for owner in owners for text in (owner.text, *(child.tail for child in owner)) if text]
-    return _texts_in_order(scope, set(owners), [])
-
-
-def _texts_in_order(element: Element, owners: set[Element], found: list[str]) -> list[str]:
-    if element.text and element in owners:
-        found.append(element.text)
-    for child in element:
-        _texts_in_order(child, owners, found)
-        if child.tail and element in owners:
-            found.append(child.tail)
-    return found
+    return [text for owner in owners for text in _own_texts(owner)]
+
+
+def _owners(scope: Element, leaf: Leaf) -> list[Element]:
+    found = _follow(scope, leaf.steps)
+    return found + [inner for inner in _descendants(found, "*") if inner.tag is not Comment] if leaf.descend else found
+
+
+def _own_texts(element: Element) -> list[str]:
+    return [text for text in (element.text, *(child.tail for child in element)) if text]
+
 
+def _text_nodes(scope: Element, skipped: Container[str] = ()) -> Iterator[tuple[Element, str]]:
+    for element, parent, starts in _walk(scope, skipped):
+        owner, text = (element, element.text) if starts else (parent, element.tail)
+        if text and owner is not None and owner.tag is not Comment and owner.tag not in skipped:
+            yield owner, text
 
-def rows(scope: Element, path: str, fields: Mapping[str, Callable]) -> list[dict]:
+
+def rows(scope: Element, path: Path, fields: Mapping[str, Callable]) -> list[dict]:
     """Each field's values inside each selected element."""
     return [{name: read(row) for name, read in fields.items()} for row in elements(scope, path)]
 
 
-def fragments(scope: Element, path: str) -> list[dict]:
+def fragments(scope: Element, path: Path) -> list[dict]:
     """The markup, text and number of child elements of each selected element."""
     return [
         {
             "markup": to_xml(element),
-            "inner_text": "".join(values(element, ".", None, descend=True)),
+            "inner_text": "".join(text for _, text in _text_nodes(element)),
             "child_count": sum(child.tag is not Comment for child in element),
         }
         for element in elements(scope, path)
     ]
 
 
+def prose(scope: Element, path: Path, skipped: Container[str]) -> list[str]:
+    """Each selected element's text nodes that lie in no element of the ``skipped`` names, joined by spaces."""
+    hidden = set(_descendants([element for element in scope.iter() if element.tag in skipped], "*"))
+    return [
+        "" if element in hidden else " ".join(text for _, text in _text_nodes(element, skipped))
+        for element in elements(scope, path)
+    ]
+
+
 def outline(scope: Element, attributes: tuple[str, ...]) -> list[dict]:
     """Each non-blank text and listed attribute, with the steps to it from the nearest id and the nearest class."""
     found, pending = [], [(scope, {"id": ("", [])})]
     while pending:
         element, routes = pending.pop()
+        afresh = f"//{element.tag}", []
+        routes = {name: route if len(route[1]) < STEPS_PER_ANCHOR else afresh for name, route in routes.items()}
         for name in ("id", "class"):
             if element.get(name) and '"' not in element.attrib[name]:
                 routes = {**routes, name: (f'//*[@{name}="{element.attrib[name]}"]', [])}
-        leaves = [("text()", text) for text in values(element, ".", None, descend=False) if text.strip()]
+        leaves = [("text()", text) for text in _own_texts(element) if text.strip()]
         leaves += [(f"@{name}", element.attrib[name]) for name in attributes if name in element.attrib]
         for anchor, steps in routes.values():
             found += [{"anchor": anchor, "steps": steps, "leaf": leaf, "value": value} for leaf, value in leaves]
@@ -238,9 +314,23 @@ def outline(scope: Element, attributes: tuple[str, ...]) -> list[dict]:
     return found
 
 
-def to_xml(element: Element) -> str:
-    """The element as well-formed XML, without the text that follows it."""
-    tail, element.tail = element.tail, None
-    xml = tostring(element, encoding="unicode")
-    element.tail = tail
-    return xml.replace("\r", "&#13;")
+def to_xml(root: Element, spell: Callable[[str], str] = str) -> str:
+    """An element as well-formed XML, without the text that follows it. ``spell`` may change the names."""
+    parts = []
+    for element, parent, starts in _walk(root):
+        is_comment, is_empty = element.tag is Comment, not (element.text or len(element))
+        if starts and is_comment:
+            parts.append(f"<!--{element.text}-->")
+        elif starts:
+            attributes = "".join([f' {spell(key)}="{value.translate(_IN_QUOTES)}"' for key, value in element.items()])
+            parts.append(f"<{spell(element.tag)}{attributes}{' /' * is_empty}>{escape(element.text or '', False)}")
+        else:
+            parts.append("" if is_comment or is_empty else f"</{spell(element.tag)}>")
+            if element.tail and parent is not None:
+                parts.append(escape(element.tail, False))
+    return "".join(parts).replace("\r", "&#13;")
+
+
+def fit_for_java(name: str) -> str:
+    """The name, or a shorter one that no other shares."""
+    return name if len(name) <= JAVA_NAME_LENGTH else name[:JAVA_NAME_LENGTH] + sha256(name.encode()).hexdigest()

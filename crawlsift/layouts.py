@@ -42,8 +42,7 @@ INLINE_BLOCKS = Rows('//*[@id="mainContent"]/div', {"date_text": "span/text()",
 INLINE_BLOCK_LIMIT = 30
 
 # Directories: an index that links to one detail page per office.
-DETAIL_PAGE = "jur_detail.aspx"
-DETAIL_URL = f"/{DETAIL_PAGE}?id"
+DETAIL_URL = "/jur_detail.aspx?id"
 RECORD_FIELDS = {
     "description": Values('//span[@id="lblDescription"]/text()'),
     "jurisdictiontype": Markup('//span[@id="lblJurisdictionType"]'),
@@ -52,8 +51,9 @@ RECORD_FIELDS = {
     "links": Values('//span[@id="lblContacts"]/p/a/@href'),
 }
 
-# What the URL of a board posting and of a classifieds reply form contains.
+# What the URL of a board posting, a classified posting and a classifieds reply form contains.
 POSTING_URL = "/job/"
+CLASSIFIED_POSTING_URL = "/tlg/"
 REPLY_URL = "/reply/"
 
 # The rows of a listing page, with each row's link and date where the layout has them.

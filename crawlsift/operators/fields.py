@@ -7,7 +7,7 @@ A field is a small, hashable description that is checked when it is made, before
 * A path can only match on a page that mentions its id, class or element name. Spark tests that first, and only
   pages that pass for some field are sent to Python.
 * Such a page is parsed once, whatever the number of fields. Plain paths (names, ``*``, ``//``, ``[n]`` and
-  ``[@name="value"]``, ending in ``text()`` or ``@name``) are answered by ElementTree from that tree. Any other
+  ``[@name="value"]``, ending in ``text()`` or ``@name``, and unions of such) are answered from that tree. Any other
   XPath 1.0 expression goes to Spark's ``xpath`` function on the repaired document.
 """
 
@@ -16,6 +16,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -39,6 +40,9 @@ _NAME = r"[A-Za-z_][\w-]*"
 _STEP = rf"""(?:{_NAME}\[[1-9]\d*\]|(?:{_NAME}|\*)(?:\[@{_NAME}(?:="[^"]*"|='[^']*')?\])*)"""
 _ELEMENT_PATH = re.compile(rf"(?:\.?//?)?{_STEP}(?://?{_STEP})*")
 _VALUE_PATH = re.compile(rf"(?:(?P<owners>{_ELEMENT_PATH.pattern}|\.?)(?P<axis>//?))?(?:text\(\)|@(?P<name>{_NAME}))")
+_QUOTED = r""""[^"]*"|'[^']*'"""
+_ATTRIBUTE_TEST = re.compile(rf"\[@({_NAME})(?:=({_QUOTED}))?\]")
+_STEP_PARTS = re.compile(rf"(//)?({_NAME}|\*)(?:\[(\d+)\]|((?:{_ATTRIBUTE_TEST.pattern})*))")
 
 
 class Field:
@@ -72,12 +76,15 @@ class TreeField(Field):
 
 @dataclass(frozen=True)
 class Document(TreeField):
-    """The whole page as well-formed XML."""
+    """The whole page as well-formed XML. ``for_java`` shortens the names that Java's XML reader would refuse."""
+
+    for_java: bool = False
 
     data_type = StringType()
 
     def reader(self) -> Callable:
-        return lambda top: markup.to_xml(top[0])
+        spell = markup.fit_for_java if self.for_java else str
+        return lambda top: markup.to_xml(top[0], spell)
 
 
 @dataclass(frozen=True)
@@ -96,24 +103,19 @@ class Outline(TreeField):
 
 @dataclass(frozen=True)
 class PathField(TreeField):
-    """A field that selects nodes by a path.
-
-    ``only_with`` narrows a path that would match almost anywhere: pages that have none of these words in their URL
-    or markup may be left unread.
-    """
+    """A field that selects nodes by a path."""
 
     path: str
-    only_with: tuple[str, ...] = field(default=(), kw_only=True)
 
     def may_match(self, text: Column, is_garbled: Column) -> Column:
-        if self.only_with:
-            mentions = [place.contains(word) for word in self.only_with for place in (F.col("url"), text)]
-            return reduce(operator.or_, mentions, is_garbled)
-        if tested_values := re.findall(r"""\[@[\w-]+=["']([A-Za-z0-9_.-]+)""", self.path):
-            return text.contains(tested_values[0]) | is_garbled
-        steps = re.sub(r"""\[(?:[^]"']|"[^"]*"|'[^']*')*]""", "", self.path).split("/")
-        names = [step for step in steps if step.isalnum() and step != "html"]
-        return text.rlike(f"<(?i){names[-1]}") if names else text.isNotNull()
+        def mentioned(branch: str) -> Column:
+            if tested_values := re.findall(r"""\[@[\w-]+=["']([A-Za-z0-9_.-]+)""", branch):
+                return text.contains(tested_values[0]) | is_garbled
+            steps = re.sub(r"""\[(?:[^]"']|"[^"]*"|'[^']*')*]""", "", branch).split("/")
+            names = [step for step in steps if step.isalnum() and step != "html"]
+            return text.rlike(f"<(?i){names[-1]}") if names else text.isNotNull()
+
+        return reduce(operator.or_, map(mentioned, split_outside_quotes(self.path, "|")))
 
 
 @dataclass(frozen=True)
@@ -123,19 +125,35 @@ class Values(PathField):
     data_type = TEXTS
 
     def __post_init__(self):
-        if _ELEMENT_PATH.fullmatch(self.path):
-            raise ValueError(f"{self.path!r} selects elements: end it in text() or @name, or read it as Markup")
         if not self.is_plain:
             _check_xpath(self.path)
 
     @property
     def is_plain(self) -> bool:
-        return _VALUE_PATH.fullmatch(self.path) is not None
+        branches = self._branches()
+        return all(branches) and len({branch["name"] for branch in branches}) == 1
+
+    def reader(self) -> Callable:
+        leaves = [markup.Leaf(_steps(b["owners"] or ""), b["axis"] == "//", b["name"]) for b in self._branches()]
+        return partial(markup.values, leaves=leaves)
+
+    def _branches(self) -> list[re.Match | None]:
+        return [_VALUE_PATH.fullmatch(branch) for branch in split_outside_quotes(self.path, "|")]
+
+
+@dataclass(frozen=True)
+class Prose(PathField):
+    """The text of each element that a plain path selects: its text nodes outside ``skipped``, joined by spaces."""
+
+    skipped: tuple[str, ...] = ("title", "script", "style", "nav", "footer")
+
+    data_type = TEXTS
+
+    def __post_init__(self):
+        _element_path(self.path)
 
     def reader(self) -> Callable:
-        parts = _VALUE_PATH.fullmatch(self.path)
-        owners = _from_scope(parts["owners"] or ".")
-        return partial(markup.values, path=owners, attribute=parts["name"], descend=parts["axis"] == "//")
+        return partial(markup.prose, path=_element_path(self.path), skipped=self.skipped)
 
 
 @dataclass(frozen=True)
@@ -147,10 +165,10 @@ class Markup(PathField):
     )
 
     def __post_init__(self):
-        _check_element_path(self.path)
+        _element_path(self.path)
 
     def reader(self) -> Callable:
-        return partial(markup.fragments, path=_from_scope(self.path))
+        return partial(markup.fragments, path=_element_path(self.path))
 
 
 @dataclass(frozen=True)
@@ -160,7 +178,7 @@ class Rows(PathField):
     cells: Mapping[str, str] = field(hash=False)
 
     def __post_init__(self):
-        _check_element_path(self.path)
+        _element_path(self.path)
         if not self.cells:
             raise ValueError("rows need at least one cell")
         for path in self.cells.values():
@@ -173,13 +191,16 @@ class Rows(PathField):
 
     def reader(self) -> Callable:
         readers = {name: Values(path).reader() for name, path in self.cells.items()}
-        return partial(markup.rows, path=_from_scope(self.path), fields=readers)
+        return partial(markup.rows, path=_element_path(self.path), fields=readers)
 
 
-def read_fields(pages: DataFrame, fields: Mapping[str, Field | str]) -> DataFrame:
+def read_fields(
+    pages: DataFrame, fields: Mapping[str, Field | str], only_on: Mapping[Field, Column] | None = None
+) -> DataFrame:
     """Add a column for each field, read from ``html``. A string stands for :class:`Values` of that path.
 
-    Lists are empty, never null, where nothing is found. No page can fail the job.
+    Lists are empty, never null, where nothing is found. No page can fail the job. A field in ``only_on`` is needed
+    only on the rows that meet its condition, and may be left empty on others.
     """
     fields = {name: Values(wanted) if isinstance(wanted, str) else wanted for name, wanted in fields.items()}
     sources = {name: _source(wanted) for name, wanted in fields.items() if isinstance(wanted, TreeField)}
@@ -192,7 +213,7 @@ def read_fields(pages: DataFrame, fields: Mapping[str, Field | str]) -> DataFram
 
     distinct_sources = list(dict.fromkeys(sources.values()))
     if distinct_sources:
-        read = _with_parsed(read, distinct_sources)
+        read = _with_parsed(read, distinct_sources, only_on or {})
 
     def column(name: str) -> Column:
         if name in addresses:
@@ -207,10 +228,10 @@ def read_fields(pages: DataFrame, fields: Mapping[str, Field | str]) -> DataFram
 
 def _source(wanted: TreeField) -> TreeField:
     """What Python has to supply for a field: the document, if Spark evaluates the path."""
-    return Document() if isinstance(wanted, Values) and not wanted.is_plain else wanted
+    return Document(for_java=True) if isinstance(wanted, Values) and not wanted.is_plain else wanted
 
 
-def _with_parsed(pages: DataFrame, fields: Sequence[TreeField]) -> DataFrame:
+def _with_parsed(pages: DataFrame, fields: Sequence[TreeField], only_on: Mapping[Field, Column]) -> DataFrame:
     result_type = StructType([StructField(f"_{index}", wanted.data_type) for index, wanted in enumerate(fields)])
     arrow_type = to_arrow_type(result_type)
     readers = [wanted.reader() for wanted in fields]
@@ -232,24 +253,47 @@ def _with_parsed(pages: DataFrame, fields: Sequence[TreeField]) -> DataFrame:
     text, is_garbled = F.col("_text"), F.col("_garbled")
     has_illegal = reduce(operator.or_, map(text.contains, markup.NON_CHARACTERS), text.rlike(markup.CONTROL_CHARACTER))
     garbled = pages.withColumn("_garbled", has_illegal)
-    mask = F.array(*(wanted.may_match(text, is_garbled) for wanted in fields))
+    mask = F.array(*(only_on.get(wanted, True) & wanted.may_match(text, is_garbled) for wanted in fields))
     body = F.when(F.array_contains("_mask", True), F.make_valid_utf8("html"))
     return garbled.withColumn("_mask", mask).withColumn("_parsed", parse(body, "_mask"))
 
 
-def _from_scope(path: str) -> str:
-    return f".{path}" if path.startswith("/") else path
+def split_outside_quotes(path: str, separator: str) -> list[str]:
+    """The branches (``|``) or steps (``/``) of a path."""
+    cuts = [found.start() for found in re.finditer(rf"{_QUOTED}|{re.escape(separator)}", path) if found[0] == separator]
+    return [path[start + 1 : end].strip() for start, end in pairwise([-1, *cuts, len(path)])]
 
 
-def _check_element_path(path: str) -> None:
-    if not _ELEMENT_PATH.fullmatch(path):
+def _steps(branch: str) -> list[markup.Step]:
+    def tests(written: str) -> list[tuple[str, str | None]]:
+        return [(name, quoted[1:-1] if quoted else None) for name, quoted in _ATTRIBUTE_TEST.findall(written)]
+
+    return [
+        markup.Step(bool(axis), name, int(position) if position else None, tests(written))
+        for axis, name, position, written, *_ in _STEP_PARTS.findall(branch)
+    ]
+
+
+def _element_path(path: str) -> markup.Path:
+    branches = split_outside_quotes(path, "|")
+    if not all(map(_ELEMENT_PATH.fullmatch, branches)):
         raise ValueError(f"{path!r} is not a plain path to elements")
+    return [_steps(branch) for branch in branches]
 
 
 def _check_xpath(path: str) -> None:
-    if not path:
-        raise ValueError("a path cannot be empty")
+    if not _selects_values(path):
+        raise ValueError(f"{path!r} must end in text() or @name; read elements as Markup")
     try:
         SparkSession.active().sql("SELECT xpath('<html/>', ?)", args=[path]).first()
     except (Py4JJavaError, PySparkException) as error:
         raise ValueError(f"{path!r} is not an XPath 1.0 expression that selects nodes") from error
+
+
+def _selects_values(path: str) -> bool:
+    """Whether every branch ends in an attribute, text or comment. For an element, Spark's ``xpath`` gives null."""
+    path = re.sub(r"(?:text|comment)\(\s*\)|attribute::", "@", re.sub(_QUOTED, "", path))
+    if inner := re.search(r"\[[^][]*]", path) or re.search(r"\([^()]*\)", path):
+        stand_in = "" if inner[0][0] == "[" else "@" if _selects_values(inner[0][1:-1]) else "*"
+        return _selects_values(path[: inner.start()] + stand_in + path[inner.end() :])
+    return all("@" in branch.rpartition("/")[2] for branch in path.split("|"))

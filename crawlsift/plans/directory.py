@@ -21,7 +21,7 @@ class Directory(Job):
     """
 
     layout: str = layouts.DIRECTORY
-    links: Values = Values(ALL_LINKS, only_with=(layouts.DETAIL_PAGE,))
+    links: Values = Values(ALL_LINKS)
     detail_url: str = layouts.DETAIL_URL
     record_fields: Mapping[str, Field] = field(default_factory=layouts.RECORD_FIELDS.copy)
     steps: Sequence[Step] = ()

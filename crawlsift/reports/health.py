@@ -89,7 +89,7 @@ def selector_health(inputs: CrawlInputs) -> DataFrame:
     main_paths = {
         **layouts.LISTING_ROWS,
         layouts.CLASSIFIEDS: Values(layouts.CITY_LINKS),
-        layouts.DIRECTORY: Values(ALL_LINKS, only_with=(layouts.DETAIL_PAGE,)),
+        layouts.DIRECTORY: Values(ALL_LINKS),
     }
     start = ["site_id", "url_key"]
     templates = of_layout(inputs.start_urls, inputs.sites, *main_paths)

@@ -1,6 +1,7 @@
 """Reading broken markup. Every page here is made up, and damaged on purpose."""
 
 import random
+import time
 from xml.etree.ElementTree import fromstring
 
 import pytest
@@ -50,6 +51,7 @@ def test_any_text_becomes_one_well_formed_document(html):
 def test_plain_paths_give_what_spark_xpath_gives(spark):
     paths = ["//div/text()", "//div//text()", '//*[@id="x"]/div[2]/text()', "//div/ul//a/@href", "//@href", "//text()"]
     paths += ["/html/@lang", "html/*/text()", "//p[@class='a b']/a[@href]/text()", "//*[@id='x']//@id", "//LI/text()"]
+    paths += ["//div[2]//a[1]/@href", "//div//div/text()", "//p/text() | //div/text()", "//li//@href | //p/a/@href"]
     choose = random.Random(3)
     pages = [("".join(choose.choices(PIECES[:17] * 3 + PIECES, k=40)),) for _ in range(400)]
     fields = {f"p{at}": path for at, path in enumerate(paths)}
@@ -67,6 +69,41 @@ def test_other_xpath_goes_to_spark_and_survives_hostile_pages(spark):
     assert rows_of(read.drop("html")) == [(["/job/1"], ["/job/1", "/about"])] * len(hostile) + [([], [])] * 2
 
 
+def test_deep_pages_lose_nothing(spark):
+    def pages(html):
+        return spark.createDataFrame([(html,)], "html string")
+
+    hrefs, row = [(f"/job/{number}",) for number in range(600)], '//*[@class="results_title"]'
+    in_fonts = pages("".join(f'<font><div class="results_title"><a href="{href}">x</a></div>' for [href] in hrefs))
+    assert rows_of(extract.select_values(in_fonts, {"links": f"{row}/a/@href"}).select("value")) == hrefs
+    unclosed = pages("".join(f'<div class="results_title"><a href="{href}">x</a>' for [href] in hrefs))
+    assert rows_of(extract.extract_rows(unclosed, row, {"href": "a/@href"}).select("href")) == hrefs
+
+    fragment = '<span id="s">a<b>b</b></span>'
+    buried = pages("<div>" * 20_000 + fragment + "</div>" * 20_000)
+    assert rows_of(extract.select_markup(buried, {"span": "//div/span"})) == [("span", 1, fragment, "ab", 1)]
+    assert rows_of(extract.extract_records(buried, {"bold": "(//span[@id])[1]/b/text()"})) == [(["b"],)]
+
+
+@pytest.mark.parametrize(
+    ("html", "path", "count"),
+    [
+        ("<li><ul>" + "<div>x</i><li></li>" * 20_000, "//div//div/text()", 19_999),
+        ("<div><a>x</a></div>" * 16_000, "//div[9]/a/text()", 1),
+    ],
+    ids=["deep", "wide"],
+)
+def test_huge_pages_take_linear_time(html, path, count):
+    began = time.process_time()
+    assert len(Values(path).reader()(markup.document(html))) == count
+    assert time.process_time() - began < 3
+
+
+def test_long_names_survive():
+    element = f'<{"e" * 2000} {"a" * 257}="1" />'
+    assert markup.to_xml(markup.parse(element)) == f"<html>{element}</html>"
+
+
 def test_bytes_that_are_not_text_do_not_fail_the_job(spark):
     pages = spark.range(1).select(F.concat(F.lit("<b>a"), F.unhex(F.lit("ff")).cast("string")).alias("html"))
     assert rows_of(extract.extract_records(pages, {"bold": "//b/text()"})) == [(["a\N{REPLACEMENT CHARACTER}"],)]
@@ -78,6 +115,9 @@ def test_bytes_that_are_not_text_do_not_fail_the_job(spark):
         lambda: Values("//a[@href"),
         lambda: Values("count(//a)"),
         lambda: Values("//a"),
+        lambda: Values('//a[contains(@href, "job")]'),
+        lambda: Values("//a/@href | //b[text()]"),
+        lambda: Values("(//a/@href)[1]/.."),
         lambda: Values(""),
         lambda: Markup("//a/@href"),
         lambda: Rows("//li", {"href": "//a/@href"}),
