@@ -15,6 +15,7 @@ from crawlsift.functions.text import ColumnOrName, first_of, matches
 from crawlsift.functions.urls import absolute_url, url_key
 from crawlsift.operators.fields import Document, Field, Markup, Rows, read_fields
 from crawlsift.operators.pages import current_pages
+from crawlsift.operators.skew import narrow_to
 
 ALL_LINKS = "//a/@href"
 
@@ -41,6 +42,12 @@ def extract_records(pages: DataFrame, fields: Mapping[str, Field | str], *, curr
     return current_pages(records) if current_only else records
 
 
+def extract_from(chosen: DataFrame, fetches: DataFrame, fields: Mapping[str, Field | str]) -> DataFrame:
+    """Add fields to stored rows that each name one ``page_id``, without parsing the other fetches."""
+    wanted = narrow_to(fetches.select("page_id", "html"), chosen, ["page_id"])
+    return chosen.join(extract_records(wanted, fields).dropDuplicates(["page_id"]), "page_id")
+
+
 def select_values(pages: DataFrame, paths: Mapping[str, str], *, current_only: bool = False) -> DataFrame:
     """One row per attribute value or text node that a named path selects: ``field``, ``pos`` and ``value``."""
     records = extract_records(pages, paths, current_only=current_only)

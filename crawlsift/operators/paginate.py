@@ -37,6 +37,12 @@ def paginate_offset(
     return offsets.withColumns({"parent_url": F.col("url"), "url": url})
 
 
+def offset_parameter(template: str) -> str | None:
+    """The query parameter whose whole value is a template's only ``{offset}``, if no other slot can disturb it."""
+    found = re.fullmatch(r"(?:[^?#{]|\{host})*\?(?:[^#{]*&)?([\w.-]+)=\{offset}(?:[&#].*)?", template)
+    return found[1] if found and template.count("{offset}") == 1 else None
+
+
 def with_highest_stored(searches: DataFrame, pages: DataFrame, parameter: str, any_page_url: Column) -> DataFrame:
     """Add ``highest_stored``: the greatest value of a paging parameter among each search's stored pages.
 

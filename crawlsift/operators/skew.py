@@ -1,18 +1,22 @@
 """Joins, picks and fan-outs that stay balanced when one key holds a large share of the rows."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from crawlsift.functions.text import ColumnOrName
+from crawlsift.scratch import materialize
 
 # Limits up to which data is copied to every executor. Each use has a shuffled alternative beyond its limit.
 BROADCAST_BYTES = 8 * 1024 * 1024
 BROADCAST_ROWS = 2_000_000
 INLINE_VALUES = 1_000
+MAX_RANGES = 32
 
 
 def pick_per_key(
@@ -47,6 +51,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_hash")
 
 
+def lookup_if_present(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left :func:`lookup` for stored rows of which many have a null key. Those go around the join."""
+    found = lookup(rows.where(F.col(key).isNotNull()), table, [key])
+    return found.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size of a stored table, as the planner knows it from its files."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -81,6 +91,30 @@ def narrow_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return history.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def near_values(history: DataFrame, batch: DataFrame, column: str, reach: int = 0) -> DataFrame:
+    """Skip the rows, and so the files, of a history whose time slot is over ``reach`` from all of a stored batch.
+
+    Beyond ``MAX_RANGES`` separate stretches of slots, the closest ones are joined. That only keeps more rows.
+    """
+    slots = batch.select(column).distinct().agg(F.sort_array(F.collect_list(column))).first()[0]
+    gaps = sorted(pairwise(slots), key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    edges = sorted([*slots[:1], *(edge for gap in gaps if gap[1] - gap[0] > 1 for edge in gap), *slots[-1:]])
+    ranges = (F.col(column).between(first - reach, last + reach) for first, last in batched(edges, 2))
+    return history.where(reduce(operator.or_, ranges, F.lit(False)))
+
+
+def drop_copies(table: DataFrame, key: str) -> DataFrame:
+    """One of each set of wide rows that are equal in an integer key.
+
+    The repeated keys come from a scan of that column alone. If they are few, only their rows are shuffled.
+    """
+    repeated = materialize(table.groupBy(key).count().where("count > 1").select(key))
+    if (repeated_count := repeated.count()) > BROADCAST_ROWS:
+        return table.dropDuplicates([key])
+    single, copies = (table.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.dropDuplicates([key])) if repeated_count else table
+
+
 def fan_out(rows: DataFrame, choices: DataFrame, column: str, only_if: Column | None = None) -> DataFrame:
     """Repeat each row once for every distinct value in a short list, such as the search keywords.
 

@@ -9,14 +9,16 @@ from crawlsift import layouts
 from crawlsift.functions.dates import ISO_DATE, DateStyle, anniversaries, month_day, parse_date
 from crawlsift.functions.pagers import pager_count
 from crawlsift.functions.text import first_of
-from crawlsift.functions.urls import absolute_url, encode_keyword, format_url, reply_url, url_host
+from crawlsift.functions.urls import absolute_url, encode_keyword, format_url, reply_url, url_host, url_key
 from crawlsift.operators.extract import explode_rows, first_match_among
 from crawlsift.operators.fields import Field, Rows, Values
 from crawlsift.operators.filters import limit_rows, require_match, route_by_count, route_by_date
-from crawlsift.operators.links import expand_searches, follow_links
-from crawlsift.operators.paginate import paginate_offset, with_highest_stored
+from crawlsift.operators.links import expand_searches
+from crawlsift.operators.paginate import offset_parameter, paginate_offset, with_highest_stored
 from crawlsift.operators.sites import with_allowed
+from crawlsift.operators.skew import lookup_if_present
 from crawlsift.plans.crawl import ContactJob, Crawl, first_sightings, on_days, requests_for
+from crawlsift.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -35,11 +37,10 @@ class Classifieds(ContactJob):
     rows: Rows = layouts.LISTING_ROWS[layouts.CLASSIFIEDS]
     posted_time: Values = Values(layouts.POSTED_TIME)
     posted_time_fallback: Values = Values(layouts.POSTED_TIME_FALLBACK)
-    form_values: Values = Values(layouts.FORM_VALUES, only_with=("reply", "pagecontainer"))
+    form_values: Values = Values(layouts.FORM_VALUES)
     date_style: DateStyle = layouts.DATE_STYLES[layouts.CLASSIFIEDS]
     search_url: str = layouts.SEARCH_URL
     later_page_url: str = layouts.LATER_PAGE_URL
-    offset_parameter: str = "s"
     page_size: int = layouts.RESULTS_PER_PAGE
 
     @property
@@ -74,10 +75,11 @@ class Classifieds(ContactJob):
 
     def later_pages(self, crawl: Crawl, searches: DataFrame) -> DataFrame:
         """The stored result pages after the first of each paged search, with their ``rows`` and ``range_length``."""
-        any_later_url = format_url(self.later_page_url, offset=F.lit(0), **_later_page_slots())
-        stored = with_highest_stored(searches, crawl.pages, self.offset_parameter, absolute_url("url", any_later_url))
-        reachable = stored.withColumn("total", F.least("total", F.zeroifnull("highest_stored") + 1))
-        offsets = self.offset_requests(reachable).where("row_offset > 0")
+        if parameter := offset_parameter(self.later_page_url):
+            any_later_url = absolute_url("url", format_url(self.later_page_url, offset=F.lit(0), **_later_page_slots()))
+            stored = with_highest_stored(searches, crawl.pages, parameter, any_later_url)
+            searches = stored.withColumn("total", F.least("total", F.zeroifnull("highest_stored") + 1))
+        offsets = self.offset_requests(searches).where("row_offset > 0")
         requests = requests_for(offsets, "url", "route", base="parent_url")
         pages = require_match(crawl.follow(requests, rows=self.rows, range_length=self.shown_range), "rows")
         return pages.withColumn("range_length", pager_count("range_length", "range"))
@@ -136,8 +138,9 @@ def recover_dates(routed: DataFrame, postings: DataFrame, sites: DataFrame, targ
     ``other_day``.
     """
     unparsed = with_allowed(routed.where(F.col("route") == "unparsed"), sites, "next_url")
-    requests = unparsed.withColumn("url", F.when(F.col("allowed"), F.col("next_url")))
-    reached = follow_links(requests, postings.select("url_key", "page_id", posted_date().alias("posted_date")), "left")
+    requests = materialize(unparsed.withColumn("url_key", F.when(F.col("allowed"), url_key("next_url"))))
+    dated = postings.select("url_key", "page_id", posted_date().alias("posted_date"))
+    reached = lookup_if_present(requests, dated, "url_key")
     outcome = (
         F.when(F.col("page_id").isNull(), "no_page")
         .when(F.col("posted_date").isNull(), "no_date")

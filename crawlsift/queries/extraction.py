@@ -15,6 +15,7 @@ from crawlsift.operators.extract import ALL_LINKS, Extraction
 from crawlsift.operators.fields import Addresses
 from crawlsift.operators.pages import is_usable, usable_fetches
 from crawlsift.operators.sites import of_layout, with_allowed
+from crawlsift.operators.skew import drop_copies
 from crawlsift.plans import listings
 from crawlsift.sources.tables import Tables
 
@@ -48,12 +49,12 @@ CONTENT_LINKS = (r"/jur_detail\.aspx\?id", r"/job/\d+", r"/tlg/\d+\.html")
 def normalize_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored page as well-formed XML, with its title and its number of distinct links."""
     tables = Tables(spark, data_dir)
-    crawled, others = (
-        tables.read(source).select(F.lit(source).alias("source"), "page_id", "html")
-        for source in ("crawl_pages", "pages")
-    )
-    once = crawled.union(others).dropDuplicates(["source", "page_id"])
-    documents = extract.normalize_html(once, titles=TITLE, links=ALL_LINKS)
+
+    def once(source: str) -> DataFrame:
+        pages = drop_copies(tables.read_for_parsing(source).select("page_id", "html"), "page_id")
+        return pages.withColumn("source", F.lit(source))
+
+    documents = extract.normalize_html(once("crawl_pages").union(once("pages")), titles=TITLE, links=ALL_LINKS)
     distinct_links = F.when(F.col("xml").isNotNull(), F.size(F.array_distinct("links"))).alias("distinct_links")
     return documents.select("source", "page_id", "xml", first_of("titles").alias("title"), distinct_links)
 

@@ -1,5 +1,6 @@
 """Queries that make requests, filter and merge them, and match them to stored pages."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from crawlsift import layouts
 from crawlsift.functions import urls
 from crawlsift.operators import filters, links, paginate
-from crawlsift.operators.extract import extract_records
-from crawlsift.operators.pages import usable_fetches
+from crawlsift.operators.extract import extract_from
+from crawlsift.operators.fields import Field
+from crawlsift.operators.pages import current_pages, usable_fetches
 from crawlsift.operators.sites import of_layout, with_allowed, with_site
 from crawlsift.operators.skew import fan_out
 from crawlsift.plans.boards import PagedBoard
@@ -53,8 +55,8 @@ def expand_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each current classifieds search page, what its pager says and so how its results are to be read."""
     tables, job = Tables(spark, data_dir), Classifieds()
-    read = extract_records(usable_fetches(tables.fetches), {**job.search_fields, "rows": job.rows}, current_only=True)
-    searches = job.read_pagers(of_layout(read, tables.sites, job.layout).where(F.col("url").contains("/search/")))
+    pages = current_pages(usable_fetches(tables.read("crawl_pages")))
+    searches = job.read_pagers(_searches(tables, pages, "/search/", {**job.search_fields, "rows": job.rows}))
     return searches.select("page_id", "total", "route", "range_length", F.size("rows").alias("rows_present"))
 
 
@@ -69,11 +71,18 @@ def paginate_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
 def paginate_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """A request for every result page of each classifieds search that has several, and whether it is stored."""
     tables, job = Tables(spark, data_dir), Classifieds()
-    pages = materialize(extract_records(usable_fetches(tables.fetches), job.search_fields, current_only=True))
-    searches = job.read_pagers(of_layout(pages, tables.sites, job.layout).where(F.col("url").contains("/search/ggg")))
+    pages = materialize(current_pages(usable_fetches(tables.read("crawl_pages"))))
+    searches = job.read_pagers(_searches(tables, pages, "/search/ggg", job.search_fields))
     return links.with_stored(job.offset_requests(searches), pages).select("page_id", "row_offset", "url", "stored")
 
 
+def _searches(tables: Tables, pages: DataFrame, marker: str, fields: Mapping[str, Field]) -> DataFrame:
+    """Those current pages of classifieds sites whose URL contains a marker, with their fields."""
+    is_search = F.col("url").contains(marker)
+    chosen = materialize(of_layout(pages.where(is_search), tables.sites, layouts.CLASSIFIEDS))
+    return extract_from(chosen, tables.fetches.where(is_search), fields)
+
+
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged requests that start a crawl or stay on their site's domains."""
     tables = Tables(spark, data_dir)

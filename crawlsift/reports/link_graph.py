@@ -11,7 +11,7 @@ from crawlsift.operators.graph import breadth_first, follow_chains, page_rank
 from crawlsift.operators.links import follow_links, keyword_urls
 from crawlsift.operators.pages import usable_fetches, with_url_key
 from crawlsift.operators.sites import with_site
-from crawlsift.operators.skew import lookup, lookup_small, pick_per_key
+from crawlsift.operators.skew import lookup, lookup_if_present, lookup_small, pick_per_key
 from crawlsift.scratch import materialize
 from crawlsift.sources.tables import CrawlInputs
 
@@ -63,7 +63,7 @@ def resolve_redirects(fetches: DataFrame) -> DataFrame:
     chains = follow_chains(pointed.select(F.col("url_key").alias("node"), url_key("url").alias("next")))
 
     finals = last.select(F.col("url_key").alias("end"), "page_id", "http_status")
-    ends = lookup(chains.withColumn("end", F.when(~F.col("loops"), F.col("end"))), finals, ["end"])
+    ends = lookup_if_present(chains.withColumn("end", F.when(~F.col("loops"), F.col("end"))), finals, "end")
     has_ended = F.col("page_id").isNotNull()
     return ends.select(
         F.col("node").alias("url_key"),

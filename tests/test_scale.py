@@ -13,6 +13,7 @@ from crawlsift.cli import QUERIES
 from crawlsift.operators import skew
 from crawlsift.operators.ordered import in_order
 from crawlsift.operators.paginate import paginate_numbered
+from crawlsift.operators.seen import label_seen
 from crawlsift.plans.crawl import Days
 from crawlsift.plans.runs import CONTACT_JOBS, find_contacts, read_for
 from crawlsift.sources.tables import Tables
@@ -49,11 +50,23 @@ def test_pages_are_parsed_once_and_before_any_shuffle(spark, odd_dir, as_on_a_cl
     assert shuffled and "html#" not in shuffled
 
 
-@pytest.mark.parametrize("name", ["extract_emails", "require_match", "route_by_date", "follow_links", "label_seen"])
+@pytest.mark.parametrize("name", ["extract_emails", "require_match", "route_by_date", "follow_links"])
 def test_addresses_urls_and_dates_need_no_python(spark, odd_dir, name):
     assert "Python" not in plan_of(QUERIES[name](spark, odd_dir))
 
 
+def test_labelling_needs_neither_python_nor_a_window(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    plan = plan_of(label_seen(tables.read("contact_hits"), tables.ledger, "email", ["hit_id"]))
+    assert "Aggregate" in plan and not re.search("Python|Window", plan)
+
+
+def test_only_repeated_pages_are_shuffled_to_normalize_them(spark, odd_dir, as_on_a_cluster):
+    plan = plan_of(QUERIES["normalize_html"](spark, odd_dir))
+    below_shuffles = [part.partition("FileScan")[0] for part in plan.split("Exchange hashpartitioning")[1:]]
+    assert below_shuffles and all(re.search("BroadcastHashJoin.*LeftSemi", part) for part in below_shuffles)
+
+
 def test_the_hops_of_a_crawl_are_equi_joins_that_never_touch_the_fetches(spark, odd_dir, as_on_a_cluster):
     crawl = read_for(Tables(spark, odd_dir).crawl_inputs, CONTACT_JOBS, DAY)
     for job in CONTACT_JOBS:
