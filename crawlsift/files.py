@@ -24,8 +24,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def has_data(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark would find any file to read in a folder or its partitions."""
-    return exists(spark, folder) and bool(spark.read.format("binaryFile").load(folder).inputFiles())
+    """Whether Spark would find any file to read in a folder or its partitions. It stops at the first."""
+    file_system, located = _locate(spark, folder)
+    entries = file_system.listStatusIterator(located) if file_system.exists(located) else None
+    while entries is not None and entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if not name.startswith(("_", ".")) and (entry.isFile() or has_data(spark, f"{folder}/{name}")):
+            return True
+    return False
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

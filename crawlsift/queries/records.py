@@ -10,6 +10,7 @@ from crawlsift.operators.records import Step
 from crawlsift.plans.directory import Directory
 from crawlsift.queries import sql_terms as sql
 from crawlsift.queries.defaults import output_folder
+from crawlsift.scratch import materialize
 from crawlsift.sources import records as stored
 from crawlsift.sources.store import save
 from crawlsift.sources.tables import RECORD_LISTS, Tables
@@ -33,9 +34,10 @@ WRITE_RECORDS_SQL = "SELECT DISTINCT unnest(['json', 'parquet']) AS file_format,
 def upsert_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge a fresh directory crawl into the table of offices, which starts from the latest exported records."""
     tables, job = Tables(spark, data_dir), Directory()
+    fresh = materialize(job.records(job.read(tables.crawl_inputs)))
     offices = stored.OfficeTable(spark, f"{output_folder(spark, out_dir)}/offices")
     offices.start_from(records.latest_records(tables.read("office_records")))
-    return offices.upsert(job.records(job.read(tables.crawl_inputs)))
+    return offices.upsert(fresh)
 
 
 def process_records(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlsift import files
 from crawlsift.operators.filters import exclude_values
+from crawlsift.operators.ordered import in_order
 from crawlsift.operators.seen import new_values
 from crawlsift.operators.skew import pick_per_key
 from crawlsift.scratch import materialize
@@ -18,6 +19,7 @@ LINE_SCHEMA = "site_id bigint, value string"
 TABLE_SCHEMA = f"{LINE_SCHEMA}, line_id bigint, day date, url string, page_id bigint"
 
 IMPORT_LABEL = "import"
+ANY_LINE_BREAK = "[\r\n]"
 
 
 class Ledger:
@@ -49,12 +51,29 @@ class Ledger:
         by_value = self.read().groupBy("site_id", "value")
         return by_value.agg(F.count("*").alias("line_count"), (F.count("line_id") == 0).alias("is_new"))
 
-    def start_from(self, lines: DataFrame) -> "Ledger":
-        """Copy in the lines that were kept elsewhere so far. Only the first call on a ledger does anything."""
+    def numbered_lines(self) -> DataFrame:
+        """All lines of a text ledger. Imported ones have their place in their site's list, ``old_line_no``."""
+        commits = self.store.live_commits()
+        added = self.store.load([commit for commit in commits if commit.label != IMPORT_LABEL])
+        # Files are numbered in the order of their lines, and a task reads each piece of a file from its start.
+        part = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("int")
+        place = {"part": part, "piece": F.input_file_block_start(), "row": F.monotonically_increasing_id()}
+        old = self.store.load([commit for commit in commits if commit.label == IMPORT_LABEL]).withColumns(place)
+        numbered = in_order(old, ["site_id"], list(place)).with_running_total("old_line_no", F.lit(1)).rows
+        return numbered.select("site_id", "value", "old_line_no").unionByName(added, allowMissingColumns=True)
+
+    def start_from(self, lines: DataFrame, line_break: str = "\n") -> "Ledger":
+        """Copy in, in their order, the lines that were kept elsewhere so far. Only the first call does anything.
+
+        A text ledger sets aside the lines that contain the pattern ``line_break``.
+        """
         if not self.store.has(IMPORT_LABEL):
             if "line_id" not in lines.columns:
                 lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-            self._append(lines, IMPORT_LABEL, line_break="\n")
+            if self.store.format == "text":
+                order = ["site_id", "line_id"]
+                lines = self._without_broken(lines, line_break).repartitionByRange(*order).sortWithinPartitions(*order)
+            self.store.append(lines, IMPORT_LABEL)
         return self
 
     def add(self, found: DataFrame, label: str = "", known: DataFrame | None = None) -> DataFrame:
@@ -66,8 +85,8 @@ class Ledger:
         values = found.withColumnRenamed("email", "value")
         fresh = new_values(values, self.read() if known is None else known, "value")
         if self.store.format == "text":
-            fresh = materialize(fresh)
-        appended = self._append(fresh, label, line_break="[\r\n]").withColumnRenamed("value", "email")
+            fresh = self._without_broken(materialize(fresh), ANY_LINE_BREAK).hint("rebalance", "site_id")
+        appended = self.store.append(fresh, label).withColumnRenamed("value", "email")
         return appended.select(*(name for name in found.columns if name in appended.columns))
 
     def compact(self, sites: DataFrame) -> DataFrame:
@@ -86,14 +105,12 @@ class Ledger:
         self.store.replace(kept)
         return kept
 
-    def _append(self, lines: DataFrame, label: str, line_break: str) -> DataFrame:
-        if self.store.format == "text":
-            is_broken = F.col("value").rlike(line_break)
-            broken = lines.where(is_broken).select("site_id", "value")
-            if not broken.isEmpty():
-                self.quarantine.append(new_values(broken, self.quarantine.read(), "value"))
-            lines = lines.where(~is_broken).hint("rebalance", "site_id")
-        return self.store.append(lines, label)
+    def _without_broken(self, lines: DataFrame, line_break: str) -> DataFrame:
+        is_broken = F.col("value").rlike(line_break)
+        broken = lines.where(is_broken).select("site_id", "value")
+        if not broken.isEmpty():
+            self.quarantine.append(new_values(broken, self.quarantine.read(), "value"))
+        return lines.where(~is_broken)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,8 +127,10 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_ledger_files(sites: DataFrame, folder: str) -> DataFrame:
     """For each site, whether it has a text ledger and how many of its lines are blank, distinct or repeated."""
-    lines = read_ledger(sites.sparkSession, folder)
-    with_files = {int(site_id) for name in lines.inputFiles() for site_id in re.findall(r"/site_id=(-?\d+)/", name)}
+    spark = sites.sparkSession
+    lines = read_ledger(spark, folder)
+    names = (name for name in files.list_names(spark, folder) if re.fullmatch(r"site_id=-?\d+", name))
+    with_files = {int(name.removeprefix("site_id=")) for name in names if files.has_data(spark, f"{folder}/{name}")}
     is_blank = F.col("value") == ""
     counts = (
         lines.groupBy("site_id", "value")

@@ -1,11 +1,13 @@
 """Stored directory records: exports, and the table of known offices."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crawlsift.operators.records import merge_records
+from crawlsift.operators.records import OFFICE, merge_records
+from crawlsift.operators.skew import narrow_to, pick_per_key
 from crawlsift.scratch import materialize
-from crawlsift.sources.store import JSON_OPTIONS, Store, save
-from crawlsift.sources.tables import RECORD_LISTS_SCHEMA, SCHEMAS
+from crawlsift.sources.store import JSON_OPTIONS, KeyedStore, Store, save
+from crawlsift.sources.tables import RECORD_LISTS, RECORD_LISTS_SCHEMA, SCHEMAS
 
 CRAWLED_SCHEMA = f"site_id bigint, url string, {RECORD_LISTS_SCHEMA}"
 EXPORT_SCHEMA = SCHEMAS["office_records"]
@@ -28,18 +30,25 @@ class OfficeTable:
     """The latest record of every office ever seen, by site and URL key."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, f"url_key string, {CRAWLED_SCHEMA}")
+        store = Store(spark, path, f"url_key string, {CRAWLED_SCHEMA}, version bigint")
+        self.table = KeyedStore(store, lambda records: pick_per_key(records, OFFICE, ["version"]))
 
     def read(self) -> DataFrame:
-        return self.store.read()
+        return self.table.read().select("url_key", "site_id", "url", *RECORD_LISTS)
 
     def start_from(self, records: DataFrame) -> None:
         """Fill the table with records that were kept elsewhere so far, unless it has been written before."""
-        if not self.store.live_commits():
-            self.store.replace(records)
+        if not self.table.store.commit_count():
+            self.table.store.append(records.withColumn("version", F.lit(0)))
 
     def upsert(self, fresh: DataFrame) -> DataFrame:
-        """Insert new offices and replace known ones. Returns the whole table with what happened to each record."""
-        merged = materialize(merge_records(self.read(), fresh))
-        self.store.replace(merged)
-        return merged
+        """Insert new offices and replace known ones, writing only the records that differ. ``fresh`` must be stored.
+
+        Returns the whole table with what happened to each record. That is computed only if it is used.
+        """
+        before = self.read()
+        known = self.table.read(lambda stored: narrow_to(stored, fresh, OFFICE))
+        changed = fresh.select(before.columns).subtract(known.select(before.columns))
+        if not changed.isEmpty():
+            self.table.upsert(changed.withColumn("version", F.lit(self.table.store.commit_count())))
+        return merge_records(before, fresh)

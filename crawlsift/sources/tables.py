@@ -91,6 +91,8 @@ class Tables:
 
     @property
     def crawl_inputs(self) -> CrawlInputs:
+        """The tables of a crawl, after they have passed :meth:`check`."""
+        self.check()
         return CrawlInputs(self.sites, self.read("keywords"), self.read("start_urls"), self.fetches)
 
     def check(self, *names: str) -> None:

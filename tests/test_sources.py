@@ -10,6 +10,7 @@ from crawlsift.operators.pages import current_pages, usable_fetches
 from crawlsift.operators.skew import pick_per_key
 from crawlsift.sources.ledger import Ledger, describe_ledger_files, read_ledger
 from crawlsift.sources.pages import PageIntake, PageSnapshot, read_pages
+from crawlsift.sources.records import OfficeTable
 from crawlsift.sources.store import KeyedStore, Store
 from crawlsift.sources.tables import SCHEMAS, Tables
 from tests.compare import assert_rows
@@ -50,6 +51,39 @@ def test_upserts_are_folded_once_they_pile_up(spark, tmp_path):
     assert len(store.live_commits()) == 2
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("crawlsift.sources.store.MARKERS_PER_PAGE", 2)
+    store = Store(spark, str(tmp_path), "key bigint, version bigint")
+    table = KeyedStore(store, lambda rows: pick_per_key(rows, ["key"], ["version"]), max_pending=2)
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "0 AS version"))
+    [large] = store.live_commits()
+    for version in range(1, 5):
+        table.upsert(spark.range(1).selectExpr("id AS key", f"{version} AS version"))
+    assert store.live_commits()[0] == large and len(store.live_commits()) == 2
+    assert [int(commit.number) for commit in store.commits(3)] == [3, 4, 5, 6, 7]
+    assert_rows(table.read().groupBy("version").count(), [(0, 49_999), (4, 1)])
+
+
+def test_an_office_table_writes_only_the_records_that_changed(spark, tmp_path):
+    offices = OfficeTable(spark, str(tmp_path))
+    keys = spark.range(100).selectExpr("string(id) AS url_key", "1L AS site_id", "'old' AS url")
+    records = keys.to(offices.read().schema)
+    offices.start_from(records)
+    fresh = records.withColumn("url", F.expr("if(url_key = '7', 'new', url)"))
+    offices.upsert(fresh)
+    offices.upsert(fresh)
+    store = offices.table.store
+    assert [store.load([commit]).count() for commit in store.commits()] == [100, 1]
+    assert_rows(offices.read().groupBy("url").count(), [("old", 99), ("new", 1)])
+
+
+def test_a_text_list_keeps_its_order_across_files_and_splits(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "1000"})
+    lines = spark.range(3000).selectExpr("id AS line_id", "id % 2 AS site_id", "string(id) AS value").repartition(5)
+    numbered = Ledger(spark, str(tmp_path), "text").start_from(lines).numbered_lines()
+    assert_rows(numbered, [(line % 2, str(line), line // 2 + 1) for line in range(3000)])
+
+
 @pytest.mark.parametrize("format", ["parquet", "text"])
 def test_a_ledger_takes_each_new_value_once_and_keeps_its_old_lines(spark, tmp_path, tables_of, format):
     old = [(1, 2, "kim@one.test\r"), (2, 2, "kim@one.test"), (3, 2, ""), (4, 2, "press@paged.test"), (5, 2, "a\rb")]
