@@ -4,6 +4,7 @@ In each table, a key's better row can be told from the rows alone (a higher ``pa
 therefore commute, and neither late rows nor repeated batches need special care.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from crawlsift.functions.urls import url_host
 from crawlsift.operators.extract import extract_records
 from crawlsift.operators.pages import is_usable, usable_fetches
 from crawlsift.operators.sites import of_layout
-from crawlsift.operators.skew import narrow_to, pick_per_key
+from crawlsift.operators.skew import narrow_to, near_values, pick_per_key
 from crawlsift.plans.directory import Directory
 from crawlsift.sources.store import KeyedStore, Store
 from crawlsift.sources.tables import RECORD_LISTS_SCHEMA
@@ -72,13 +73,18 @@ class CrawlSessions:
     ``session_window`` would have to drop late rows or emit every session in every batch, and it sorts all of a
     host's fetches in one task. Here the stream counts fetches per time slot as long as the gap. No session can
     break inside such a slot, so sessions follow exactly from the slots, of which a host has a few dozen a day.
+
+    A batch rebuilds the sessions of only those hosts and periods of ``PERIOD_SLOTS`` that it touches. Sessions that run
+    from one period into the next are stored in pieces, which :meth:`read` joins.
     """
 
     HOST = ("site_id", "host")
+    PERIOD = ("period", *HOST)
+    PERIOD_SLOTS = 48
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
         span = "started_at timestamp_ntz, ended_at timestamp_ntz, fetches bigint, usable bigint"
-        schema, key = f"site_id bigint, host string, slot bigint, {span}", [*self.HOST, "slot"]
+        schema, key = f"period bigint, site_id bigint, host string, slot bigint, {span}", [*self.PERIOD, "slot"]
         self.slots = _keyed(spark, f"{path}/slots", schema, key, ["fetches"])
         # A session is kept under its first slot, until a late fetch lets an earlier session absorb it for good.
         self.sessions = _keyed(spark, f"{path}/sessions", f"{schema}, absorbed boolean", key, ["absorbed", "fetches"])
@@ -96,24 +102,29 @@ class CrawlSessions:
         return start(slots, self._update, checkpoint, every, mode="update")
 
     def read(self) -> DataFrame:
-        return self.sessions.read().where("NOT absorbed").drop("slot", "absorbed")
+        pieces = self._in_runs(self.sessions.read().where("NOT absorbed"), self.HOST)
+        totals = {"started_at": F.min, "ended_at": F.max, "fetches": F.sum, "usable": F.sum}
+        joined = pieces.groupBy(*self.HOST, "run").agg(*(total(name).alias(name) for name, total in totals.items()))
+        return joined.drop("run")
 
     def _update(self, changed_slots: DataFrame) -> None:
-        changed = self.slots.upsert(changed_slots)
-        slots = self.slots.read(lambda stored: narrow_to(stored, changed, self.HOST))
-        key = [*self.HOST, "slot"]
+        changed = self.slots.upsert(changed_slots.withColumn("period", F.floor(F.col("slot") / self.PERIOD_SLOTS)))
+        slots = self.slots.read(lambda stored: narrow_to(near_values(stored, changed, "period"), changed, self.PERIOD))
+        key = [*self.PERIOD, "slot"]
         marked = slots.join(changed.select(*key, F.lit(True).alias("changed")), key, "left")
 
-        by_time = Window.partitionBy(*self.HOST).orderBy("slot")
-        absorbed = F.coalesce(F.col("started_at") - F.lag("ended_at").over(by_time) <= F.lit(self.gap), F.lit(False))
-        run = F.count_if(~F.col("absorbed")).over(by_time)
-        numbered = marked.withColumn("absorbed", absorbed).withColumn("run", run)
-
-        session = Window.partitionBy(*self.HOST, "run")
+        session = Window.partitionBy(*self.PERIOD, "run")
         totals = {"ended_at": F.max, "fetches": F.sum, "usable": F.sum, "changed": F.bool_or}
+        numbered = self._in_runs(marked, self.PERIOD)
         summed = numbered.withColumns({name: total(name).over(session) for name, total in totals.items()})
         self.sessions.upsert(summed.where("changed").drop("changed", "run"))
 
+    def _in_runs(self, spans: DataFrame, within: Sequence[str]) -> DataFrame:
+        """Say which spans are ``absorbed`` by the one before, and give those that hang together the same ``run``."""
+        by_time = Window.partitionBy(*within).orderBy("slot")
+        absorbed = F.coalesce(F.col("started_at") - F.lag("ended_at").over(by_time) <= F.lit(self.gap), F.lit(False))
+        return spans.withColumn("absorbed", absorbed).withColumn("run", F.count_if(~F.col("absorbed")).over(by_time))
+
 
 def _keyed(spark: SparkSession, path: str, schema: str, key: list[str], order: list[str]) -> KeyedStore:
     return KeyedStore(Store(spark, path, schema), lambda rows: pick_per_key(rows, key, order))

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from crawlsift.functions.dates import epoch_micros, time_slot
 from crawlsift.operators.filters import filter_domains
 from crawlsift.operators.pages import usable_fetches, with_url_key
+from crawlsift.operators.skew import lookup, narrow_to, near_values
+from crawlsift.sources.store import KeyedStore, Store
 from crawlsift.streaming.core import drop_repeats, start
 
 
@@ -31,39 +33,51 @@ class FetchQueue:
 
 
 class RequestAnswers:
-    """A Parquet folder that pairs each request with the usable fetches that answered it in time.
+    """A table that pairs each request with the usable fetches that answered it in time.
 
-    An outer stream join needs a watermark, and would then miss late answers. So each request is written as
-    unanswered when it arrives, each answer when it is found, and :meth:`read` lets answers supersede that first row.
+    A join of two streams would need a watermark and miss late answers, or else hold every row in its state for ever.
+    Here both sides are stored in the order of their time slot, and each batch is joined to the slots near its own. A
+    request is written as unanswered when it arrives, and :meth:`read` lets answers supersede that first row.
     """
 
-    SCHEMA = "request_id bigint, page_id bigint, wait_micros bigint"
+    PAGE = ("site_id", "url_key")
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = timedelta(minutes=10)):
-        self.spark, self.path, self.patience = spark, path, patience
+        ids, self.patience = "request_id bigint, page_id bigint", patience
+        events = Store(spark, f"{path}/events", f"{ids}, site_id bigint, url_key string, micros bigint, slot bigint")
+        self.events = KeyedStore(events, lambda rows: rows.distinct().sortWithinPartitions("slot"))
+        self.answers = KeyedStore(Store(spark, f"{path}/answers", f"{ids}, wait_micros bigint"), lambda rows: rows.distinct())
 
     def feed(
         self, requests: DataFrame, fetches: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
-        """Join the two streams, whichever delivers first."""
-        page = ["site_id", "url_key"]
-        asked = drop_repeats(with_url_key(requests).select("request_id", *page, "requested_at"), ["request_id"])
-        fetched = drop_repeats(usable_fetches(fetches).select("page_id", *page, "fetched_at"), ["page_id"])
-
-        # An answer lies in its request's time slot or the next. With the slot in the join key, a URL that is asked
-        # for all day spreads over many tasks, and a request meets only the fetches near it.
-        own_slot = time_slot("requested_at", self.patience)
-        near = asked.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1))).join(
-            fetched.withColumn("slot", time_slot("fetched_at", self.patience)), [*page, "slot"]
-        )
-        wait = epoch_micros("fetched_at") - epoch_micros("requested_at")
-        in_time = near.where(wait.between(0, self.patience // timedelta(microseconds=1)))
-        answers = in_time.select("request_id", "page_id", wait.alias("wait_micros"))
-        rows = answers.unionByName(requests.select("request_id"), allowMissingColumns=True)
-        return start(rows, self.path, checkpoint, every)
+        """Match the two streams, whichever delivers first."""
+
+        def events(rows: DataFrame, key: str, time: str) -> DataFrame:
+            moment = epoch_micros(time).alias("micros"), time_slot(time, self.patience).alias("slot")
+            return rows.select(key, *self.PAGE, *moment)
+
+        asked = events(with_url_key(requests), "request_id", "requested_at")
+        fetched = events(usable_fetches(fetches), "page_id", "fetched_at")
+        return start(asked.unionByName(fetched, allowMissingColumns=True), self._match, checkpoint, every)
 
     def read(self) -> DataFrame:
         """One row per request and answer, and one with nulls for each request that has none so far."""
-        rows = self.spark.read.schema(self.SCHEMA).parquet(self.path)
-        asked = rows.where(F.col("page_id").isNull()).select("request_id").distinct()
-        return asked.join(rows.where(F.col("page_id").isNotNull()), "request_id", "left")
+        rows = self.answers.read()
+        asked = rows.where(F.col("page_id").isNull()).select("request_id")
+        return lookup(asked, rows.where(F.col("page_id").isNotNull()), ["request_id"])
+
+    def _match(self, batch: DataFrame) -> None:
+        arrived = self.events.upsert(batch)
+        near = narrow_to(near_values(self.events.store.read(), arrived, "slot", reach=1), arrived, self.PAGE)
+        answers = self._answers(arrived, near).union(self._answers(near, arrived))
+        self.answers.upsert(answers.unionByName(arrived.select("request_id").dropna(), allowMissingColumns=True))
+
+    def _answers(self, requests: DataFrame, fetches: DataFrame) -> DataFrame:
+        """An answer lies in its request's slot or the next, so a request meets only the fetches near it."""
+        slots = F.explode(F.array("slot", F.col("slot") + 1))
+        asked = requests.where("page_id IS NULL").drop("page_id").withColumn("slot", slots)
+        fetched = fetches.where("request_id IS NULL").drop("request_id").withColumnRenamed("micros", "answered")
+        pairs = lookup(asked, fetched, [*self.PAGE, "slot"], "inner")
+        waits = pairs.selectExpr("request_id", "page_id", "answered - micros AS wait_micros")
+        return waits.where(F.col("wait_micros").between(0, self.patience // timedelta(microseconds=1)))

@@ -5,6 +5,7 @@ from itertools import count
 
 import pytest
 
+from crawlsift.operators.skew import narrow_to
 from crawlsift.sources.ledger import Ledger
 from crawlsift.streaming import contacts
 from crawlsift.streaming.core import read_arrivals
@@ -140,3 +141,58 @@ def test_a_late_fetch_joins_two_sessions(spark, inbox):
     inbox.forget_that_the_last_batch_finished()
     joined = run(first[0], fetch(5, url, None, at=after(minutes=30)))
     assert_rows(joined, [(NOON, after(minutes=60), 3, 2), (apart, apart, 1, 1)])
+
+
+@pytest.fixture
+def history_read(monkeypatch):
+    """How many stored rows each batch has had to look through."""
+    sizes = []
+
+    def counting(history, batch, keys):
+        sizes.append(history.count())
+        return narrow_to(history, batch, keys)
+
+    for module in ("memory", "fetches", "requests"):
+        monkeypatch.setattr(f"crawlsift.streaming.{module}.narrow_to", counting)
+    return sizes
+
+
+def one_batch_each(inbox, table, deliveries):
+    for rows in deliveries:
+        inbox.deliver(table, rows)
+    return read_arrivals(inbox.spark, f"{inbox.folder}/{table}", table, files_per_batch=1)
+
+
+def written_rows(store):
+    return [store.load([commit]).count() for commit in store.commits()]
+
+
+def test_the_ledger_is_read_once_and_then_only_where_others_added(spark, inbox, history_read):
+    ledger = Ledger(spark, inbox.output).start_from(spark.range(500).selectExpr("1L AS site_id", "string(id) AS value"))
+
+    def run(*batches):
+        hits = [[(0, 1, value, "/", 1, NOON) for value in values] for values in batches]
+        found = one_batch_each(inbox, "contact_hits", hits).select("site_id", "email")
+        contacts.stream_new_values(found, ledger, inbox.progress).awaitTermination()
+
+    run(["0", "a"], ["1", "b"], ["2"])
+    ledger.add(spark.range(1).selectExpr("1L AS site_id", "'by hand' AS email"))
+    run(["3", "a", "b", "by hand", "c"], ["4", "by hand", "d"])
+    assert history_read == [500, 2] and written_rows(ledger.store) == [500, 1, 1, 1, 1, 1]
+    assert_rows(ledger.additions().select("email"), [("a",), ("b",), ("by hand",), ("c",), ("d",)])
+
+
+def test_sessions_and_answers_cost_the_same_however_long_the_history(spark, inbox, history_read):
+    times = [[(day * 72 + n, after(days=day, minutes=720 + 20 * n)) for n in range(72)] for day in (0, 1, 2, 4)]
+    fetches = one_batch_each(inbox, "crawl_pages", [[fetch(n, "http://a.test", "", at=at) for n, at in day] for day in times])
+    sessions = CrawlSessions(spark, inbox.output)
+    sessions.feed(fetches, inbox.progress).awaitTermination()
+    assert history_read == written_rows(sessions.sessions.store) == [48] * 4
+    assert_rows(sessions.read().select("fetches"), [(216,), (72,)])
+
+    history_read.clear()
+    asked = [[(n, 1, "http://a.test", None, None, at) for n, at in day] for day in times]
+    answers = RequestAnswers(spark, f"{inbox.output}/answers")
+    answers.feed(one_batch_each(inbox, "crawl_requests", asked), fetches, f"{inbox.progress}-2").awaitTermination()
+    assert history_read == written_rows(answers.answers.store) == [144] * 4
+    assert_rows(answers.read(), [(n, n, 0) for day in times for n, _ in day])
