@@ -1,20 +1,24 @@
 """The command line: ``python -m crawlsift COMMAND --input FOLDER --output FOLDER ...``."""
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlsift.plans.runs import run_resumably
+from crawlsift import files
+from crawlsift.plans.runs import publish_contact_lists, run_day, run_resumably
+from crawlsift.plans.site_paths import SitePaths
 from crawlsift.queries import contacts, estimates, extraction, jobs, listings, records, reports, requests
 from crawlsift.session import build_session
 from crawlsift.sources.ledger import Ledger, describe_ledger_files, read_ledger
 from crawlsift.sources.pages import PageIntake
 from crawlsift.sources.store import save
-from crawlsift.sources.tables import Tables
+from crawlsift.sources.tables import SCHEMAS, Tables
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -26,27 +30,31 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 def daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run all sites, or some, for one day; store new contacts, office records and a report."""
-    return jobs.daily_run(spark, args.input, args.output, args.day - timedelta(args.days_back), args.sites)
+    return run_day(Tables(spark, args.input), args.output, _target_day(args), args.sites, site_paths=args.paths)
+
+
+def publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append one day's new contacts to each site's plain text list, one value per line."""
+    tables, folder = Tables(spark, args.input), f"{args.output}/lists"
+    return publish_contact_lists(tables, folder, _target_day(args), args.sites, args.paths).groupBy("site_id").count()
 
 
 def resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one day's contact jobs one by one, skipping those that an earlier attempt finished."""
     tables = Tables(spark, args.input)
-    tables.check()
+    inputs = tables.crawl_inputs
     ledger = Ledger(spark, f"{args.output}/ledger").start_from(tables.ledger)
-    run_resumably(tables.crawl_inputs, ledger, args.day - timedelta(args.days_back))
+    run_resumably(inputs, ledger, _target_day(args), site_paths=args.paths)
     return ledger.read().groupBy("site_id").count()
 
 
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the contacts of a range of missed days to the ledger."""
-    Tables(spark, args.input).check()
     return jobs.backfill_days(spark, args.input, args.output, args.first, args.last).groupBy("target_day").count()
 
 
 def replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild what past daily runs would have added, leaving the ledger as it is."""
-    Tables(spark, args.input).check()
     return jobs.replay_daily_runs(spark, args.input, args.output, args.first, args.last).groupBy("run_day").count()
 
 
@@ -63,12 +71,21 @@ def import_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one ready-made query with its default parameters and store its result."""
-    function = QUERIES[args.name]
+    function, tables = QUERIES[args.name], Tables(spark, args.input)
+    tables.check(*(name for name in SCHEMAS if files.exists(spark, tables.path(name))))
     stores_more = "out_dir" in inspect.signature(function).parameters
     result = function(spark, args.input, **({"out_dir": args.output} if stores_more else {}))
     return save(result, f"{args.output}/results/{args.name}")
 
 
+def _target_day(args: Namespace) -> date:
+    return args.day - timedelta(args.days_back)
+
+
+def _read_site_paths(path: str) -> SitePaths:
+    return {int(site_id): paths for site_id, paths in json.loads(Path(path).read_text()).items()}
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="crawlsift", description="Turn stored web pages into contacts and records.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -80,9 +97,11 @@ def build_parser() -> ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    all_sites, today = command(daily), datetime.now(UTC).date()
-    all_sites.add_argument("--sites", nargs="+", metavar="NAME", help="default: all")
-    for options in (all_sites, command(resume)):
+    by_site, today = [command(daily), command(publish)], datetime.now(UTC).date()
+    for options in by_site:
+        options.add_argument("--sites", nargs="+", metavar="NAME", help="default: all")
+    for options in (*by_site, command(resume)):
+        options.add_argument("--paths", type=_read_site_paths, help="a JSON file of own paths by site id and field")
         options.add_argument("--day", type=date.fromisoformat, default=today, help="default: today, in UTC")
         options.add_argument("--days-back", type=int, default=0, help="look at postings this many days earlier")
     for options in (command(backfill), command(replay)):

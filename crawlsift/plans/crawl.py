@@ -9,7 +9,7 @@ of history are the same plan, and none loops over days.
 """
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -54,20 +54,30 @@ UNDATED = Days.only(date(1970, 1, 1))
 
 @dataclass(frozen=True)
 class Crawl:
-    """The inputs of one or more jobs, with their fields already read. Make one with :meth:`read`."""
+    """The inputs of one or more jobs, with their fields already read. Make one with :meth:`read`.
+
+    ``own_fields`` says, for a job's field, which sites use which other one in its place.
+    """
 
     inputs: CrawlInputs
     starts: DataFrame
     pages: DataFrame
     columns: Mapping[Field, str]
+    own_fields: Mapping[Field, Mapping[Field, list[int]]] = field(default_factory=dict)
 
     @classmethod
     def read(
-        cls, inputs: CrawlInputs, fields: Iterable[Field], days: Days = UNDATED, all_hosts: bool = False
+        cls,
+        inputs: CrawlInputs,
+        fields: Iterable[Field],
+        days: Days = UNDATED,
+        all_hosts: bool = False,
+        used_only_by: Mapping[Field, str] | None = None,
     ) -> "Crawl":
         """Scan the fetches and store the fields of the current pages in the shared folder.
 
-        Unless ``all_hosts`` is set, pages on hosts that none of the given sites can reach are skipped unread.
+        Unless ``all_hosts`` is set, pages on hosts that none of the given sites can reach are skipped unread. A field
+        that is ``used_only_by`` one layout is likewise read only on the hosts that its sites can reach.
         """
         templates = lookup_small(inputs.start_urls, inputs.sites.select("site_id", "layout"), ["site_id"], "inner")
         starts = keyword_urls(templates, inputs.keywords, keyword_space())
@@ -75,9 +85,13 @@ class Crawl:
         if days.as_fetched:
             fetches = fetches.where(F.to_date("fetched_at") <= days.last)
 
-        columns = {field: f"field_{index}" for index, field in enumerate(dict.fromkeys(fields))}
-        named = {name: field for field, name in columns.items()}
-        readings = read_fields(usable_fetches(fetches).drop("site_id"), named)
+        columns = {wanted: f"field_{index}" for index, wanted in enumerate(dict.fromkeys(fields))}
+        named = {name: wanted for wanted, name in columns.items()}
+        only_on = {
+            wanted: _may_be_reached(inputs.of_layouts(layout).sites, starts.where(F.col("layout") == layout))
+            for wanted, layout in (used_only_by or {}).items()
+        }
+        readings = read_fields(usable_fetches(fetches).drop("site_id"), named, only_on)
         if days.as_fetched:
             pages = materialize(page_versions(readings, days.first, days.last))
         else:
@@ -106,11 +120,17 @@ class Crawl:
         side and keeps all other kinds of page out of the join.
         """
         wanted = with_url_key(requests).drop("url").distinct()
-        named = (F.col(self.columns[field]).alias(name) for name, field in fields.items())
-        pages = self.pages.select(F.col("url_key").alias("_key"), "page_id", "url", "valid_from", "valid_to", *named)
+        pages = self.pages.withColumnRenamed("url_key", "_key").drop("fetched_at")
         joined = wanted.join(pages, F.expr("url_key = _key AND valid_from <= to_day AND from_day <= valid_to"), how)
         shared_days = {"from_day": F.greatest("from_day", "valid_from"), "to_day": F.least("to_day", "valid_to")}
-        return joined.withColumns(shared_days).drop("_key", "valid_from", "valid_to")
+        named = {name: self._reading(wanted) for name, wanted in fields.items()}
+        return joined.withColumns(shared_days | named).drop("_key", "valid_from", "valid_to", *self.columns.values())
+
+    def _reading(self, wanted: Field) -> Column:
+        """What a field found on a page, or the field that the row's site has in its place."""
+        own = self.own_fields.get(wanted, {}).items()
+        instead = [F.when(F.col("site_id").isin(site_ids), F.col(self.columns[other])) for other, site_ids in own]
+        return F.coalesce(*instead, self.columns[wanted])
 
     def follow(self, requests: DataFrame, how: str = "inner", **fields: Field) -> DataFrame:
         """Open the requests that stay on their site's domains."""

@@ -15,8 +15,9 @@ from crawlsift.plans.boards import DatedBoard, InlineBoard, PagedBoard, UndatedB
 from crawlsift.plans.classifieds import Classifieds
 from crawlsift.plans.crawl import ContactJob, Crawl, Days, Job
 from crawlsift.plans.directory import Directory
+from crawlsift.plans.site_paths import SitePaths, own_fields
 from crawlsift.scratch import materialize_all
-from crawlsift.sources.ledger import Ledger
+from crawlsift.sources.ledger import ANY_LINE_BREAK, Ledger
 from crawlsift.sources.records import OfficeTable
 from crawlsift.sources.store import save
 from crawlsift.sources.tables import CrawlInputs, Tables
@@ -27,10 +28,15 @@ DATED_JOBS = (Classifieds(), PagedBoard(), DatedBoard(), InlineBoard())
 CONTACT_JOBS = (*DATED_JOBS, UndatedBoard())
 
 
-def read_for(inputs: CrawlInputs, jobs: Sequence[Job], days: Days) -> Crawl:
-    """Read the fields of all the jobs in one scan."""
-    fields = [field for job in jobs for field in job.fields]
-    return Crawl.read(inputs.of_layouts(*(job.layout for job in jobs)), fields, days)
+def read_for(inputs: CrawlInputs, jobs: Sequence[Job], days: Days, site_paths: SitePaths | None = None) -> Crawl:
+    """Read the fields of all the jobs, and those that some sites have in their place, in one scan."""
+    own = own_fields(inputs.sites, jobs, site_paths or {})
+    fields = [field for job in jobs for field in job.fields] + [field for others in own.values() for field in others]
+    # A directory asks for all links. Nearly every page has some, and would be parsed for no other job's sake.
+    directories = [job for job in jobs if isinstance(job, Directory) and len(jobs) > 1]
+    confined = {job.links: job.layout for job in directories if fields.count(job.links) == 1}
+    crawl = Crawl.read(inputs.of_layouts(*(job.layout for job in jobs)), fields, days, used_only_by=confined)
+    return replace(crawl, own_fields=own)
 
 
 def find_contacts(crawl: Crawl, jobs: Sequence[ContactJob]) -> DataFrame:
@@ -41,13 +47,44 @@ def find_contacts(crawl: Crawl, jobs: Sequence[ContactJob]) -> DataFrame:
     return reduce(DataFrame.unionByName, sightings)
 
 
-def record_contacts(inputs: CrawlInputs, ledger: Ledger, jobs: Sequence[ContactJob], days: Days) -> DataFrame:
+def record_contacts(
+    inputs: CrawlInputs, ledger: Ledger, jobs: Sequence[ContactJob], days: Days, site_paths: SitePaths | None = None
+) -> DataFrame:
     """Run jobs for a day or a range of days, append their new values in one step, and return those.
 
     Each value comes with the first ``day`` that gives it and the smallest ``url`` on that day, as if the days had
     run one after the other.
     """
-    return ledger.add(find_contacts(read_for(inputs, jobs, days), jobs))
+    return ledger.add(find_contacts(read_for(inputs, jobs, days, site_paths), jobs))
+
+
+def record_gains(
+    inputs: CrawlInputs, ledger: Ledger, day: date, site_paths: SitePaths, jobs: Sequence[ContactJob] = CONTACT_JOBS
+) -> DataFrame:
+    """Like :func:`record_contacts`, and say of each value if it was ``gained``: its layout's paths would miss it."""
+    crawl = read_for(inputs, jobs, Days.only(day), site_paths)
+    has_own = F.col("site_id").isin(list(site_paths))
+    as_before = replace(crawl, own_fields={}, starts=crawl.starts.where(has_own))
+    found, found_before = materialize_all(
+        crawl.pages.sparkSession, [partial(find_contacts, variant, jobs) for variant in (crawl, as_before)]
+    )
+    before = found_before.select("site_id", "email").distinct().withColumn("gained", F.lit(False))
+    added = ledger.add(found).join(before, ["site_id", "email"], "left")
+    return added.withColumn("gained", F.coalesce("gained", has_own))
+
+
+def publish_contact_lists(
+    tables: Tables, folder: str, day: date, site_names: Sequence[str] | None = None, site_paths: SitePaths | None = None
+) -> DataFrame:
+    """Append a day's new contacts of the named sites, or all, to the plain text lists in a folder; return all lines.
+
+    The lists start as a copy of the input's ledger, and from then on they themselves decide what is new.
+    """
+    inputs = _inputs_of(tables, site_names)
+    found = find_contacts(read_for(inputs, CONTACT_JOBS, Days.only(day), site_paths), CONTACT_JOBS)
+    lists = Ledger(tables.spark, folder, "text").start_from(tables.ledger, line_break=ANY_LINE_BREAK)
+    lists.add(found.select("site_id", "email"))
+    return lists.numbered_lines()
 
 
 def replay_contacts(
@@ -59,7 +96,11 @@ def replay_contacts(
 
 
 def run_resumably(
-    inputs: CrawlInputs, ledger: Ledger, day: date, jobs: Sequence[ContactJob] = CONTACT_JOBS
+    inputs: CrawlInputs,
+    ledger: Ledger,
+    day: date,
+    jobs: Sequence[ContactJob] = CONTACT_JOBS,
+    site_paths: SitePaths | None = None,
 ) -> list[str]:
     """Run the jobs that have not yet finished for a day, one append each, and return their layouts.
 
@@ -69,7 +110,7 @@ def run_resumably(
     labelled = {f"{day}-{job.layout}": job for job in jobs}
     pending = {label: job for label, job in labelled.items() if not ledger.store.has(label)}
     if pending:
-        crawl = read_for(inputs, list(pending.values()), Days.only(day))
+        crawl = read_for(inputs, list(pending.values()), Days.only(day), site_paths)
         for label, job in pending.items():
             ledger.add(job.contacts(crawl), label)
             log.info("Finished %s for %s", job.layout, day)
@@ -83,6 +124,7 @@ def run_day(
     site_names: Sequence[str] | None = None,
     contact_jobs: Sequence[ContactJob] = CONTACT_JOBS,
     directory: Directory = Directory(),
+    site_paths: SitePaths | None = None,
 ) -> DataFrame:
     """Run the named sites, or all, for one day, and report what each gave.
 
@@ -90,11 +132,9 @@ def run_day(
     ``output_dir/offices`` and the report to ``output_dir/reports/<day>``. A site whose layout no job knows is
     reported as ``rejected`` and does not stop the others.
     """
-    tables.check()
-    sites = tables.sites if site_names is None else _named(tables.sites, site_names)
-    jobs = [*contact_jobs, directory]
+    inputs, jobs = _inputs_of(tables, site_names), [*contact_jobs, directory]
     known_layouts = [job.layout for job in jobs]
-    crawl = read_for(replace(tables.crawl_inputs, sites=sites), jobs, Days.only(day))
+    crawl = read_for(inputs, jobs, Days.only(day), site_paths)
 
     results = [
         lambda: first_seen(find_contacts(crawl, contact_jobs), "email", ["day", "url"]),
@@ -113,13 +153,16 @@ def run_day(
     }
     counts = count_each("site_id", counted)
     outcome = F.when(F.col("layout").isin(known_layouts), "done").otherwise("rejected").alias("outcome")
-    report = sites.select("site_id", "layout", outcome).join(counts, "site_id", "left").fillna(0)
+    report = inputs.sites.select("site_id", "layout", outcome).join(counts, "site_id", "left").fillna(0)
     return save(report, f"{output_dir}/reports/{day}")
 
 
-def _named(sites: DataFrame, names: Sequence[str]) -> DataFrame:
-    chosen = sites.where(F.col("site_name").isin(list(names)))
+def _inputs_of(tables: Tables, names: Sequence[str] | None) -> CrawlInputs:
+    inputs = tables.crawl_inputs
+    if names is None:
+        return inputs
+    chosen = inputs.sites.where(F.col("site_name").isin(list(names)))
     unknown = set(names) - {row.site_name for row in chosen.select("site_name").distinct().take(len(names))}
     if unknown:
         raise ValueError(f"no such sites: {sorted(unknown)}")
-    return chosen
+    return replace(inputs, sites=chosen)

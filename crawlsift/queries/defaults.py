@@ -1,9 +1,14 @@
-"""What the ready-made queries assume where the caller names no day or output folder."""
+"""What the ready-made queries assume where the caller names no day, output folder or paths."""
 
+import re
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crawlsift.plans.crawl import Job
+from crawlsift.plans.site_paths import SitePaths, paths_of
 from crawlsift.scratch import new_folder
 
 RUN_DATE = date(2024, 3, 1)
@@ -11,7 +16,29 @@ DAYS_BACK = 2
 TARGET_DAY = RUN_DATE - timedelta(DAYS_BACK)
 FIRST_DAY = date(2024, 2, 17)
 
+# Sites that have moved to the second edition of their layout, and sites whose pages are of either edition.
+MOVED_SITES = (8, 16, 43)
+MOVING_SITES = (1, 2, 10, 29, 33)
+
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The given folder, or else a new one in the shared folder that lasts as long as the application."""
     return out_dir or new_folder(spark, "output")
+
+
+def second_edition(path: str) -> str:
+    """A path for the second edition of a layout, which renamed all ids but the search box's, and one class."""
+    return re.sub(r'@id="(?!query")', '@id="v2-', path).replace("results_title", "result-head")
+
+
+def second_edition_paths(sites: DataFrame, jobs: Sequence[Job]) -> SitePaths:
+    """The own paths of the sites that have moved or are moving."""
+    affected, paths = [*MOVED_SITES, *MOVING_SITES], {job.layout: paths_of(job) for job in jobs}
+    return {
+        site_id: {
+            name: second_edition(path) if site_id in MOVED_SITES else f"{path} | {second_edition(path)}"
+            for name, path in paths.get(layout, {}).items()
+            if second_edition(path) != path
+        }
+        for site_id, layout in sites.where(F.col("site_id").isin(affected)).select("site_id", "layout").collect()
+    }

@@ -13,7 +13,8 @@ from crawlsift.plans.boards import DatedBoard, InlineBoard, PagedBoard, UndatedB
 from crawlsift.plans.classifieds import Classifieds
 from crawlsift.plans.crawl import ContactJob, Days
 from crawlsift.plans.directory import Directory
-from crawlsift.queries.defaults import DAYS_BACK, FIRST_DAY, RUN_DATE, TARGET_DAY, output_folder
+from crawlsift.plans.site_paths import SitePaths
+from crawlsift.queries.defaults import DAYS_BACK, FIRST_DAY, RUN_DATE, TARGET_DAY, output_folder, second_edition_paths
 from crawlsift.sources.ledger import Ledger
 from crawlsift.sources.records import CRAWLED_SCHEMA, write_records
 from crawlsift.sources.store import save
@@ -75,6 +76,27 @@ def daily_run(
     return runs.run_day(Tables(spark, data_dir), output_folder(spark, out_dir), day, site_names)
 
 
+def publish_contact_lists(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date = TARGET_DAY
+) -> DataFrame:
+    """Append a day's new contacts to each site's plain text list, and return all lines as read back."""
+    return runs.publish_contact_lists(Tables(spark, data_dir), f"{output_folder(spark, out_dir)}/lists", day)
+
+
+def site_paths_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    day: date = TARGET_DAY,
+    site_paths: SitePaths | None = None,
+) -> DataFrame:
+    """Add a day's contacts to the ledger with some sites' own paths, and show which are owed to those paths."""
+    tables = Tables(spark, data_dir)
+    inputs = tables.crawl_inputs
+    paths = second_edition_paths(inputs.sites, runs.CONTACT_JOBS) if site_paths is None else site_paths
+    return runs.record_gains(inputs, _ledger(tables, out_dir), day, paths).drop("day")
+
+
 def backfill_days(
     spark: SparkSession,
     data_dir: str,
@@ -110,5 +132,8 @@ def _record(
     spark: SparkSession, data_dir: str, out_dir: str | None, jobs: Sequence[ContactJob], days: Days
 ) -> DataFrame:
     tables = Tables(spark, data_dir)
-    ledger = Ledger(spark, f"{output_folder(spark, out_dir)}/ledger").start_from(tables.ledger)
-    return runs.record_contacts(tables.crawl_inputs, ledger, jobs, days)
+    return runs.record_contacts(tables.crawl_inputs, _ledger(tables, out_dir), jobs, days)
+
+
+def _ledger(tables: Tables, out_dir: str | None) -> Ledger:
+    return Ledger(tables.spark, f"{output_folder(tables.spark, out_dir)}/ledger").start_from(tables.ledger)
