@@ -1,6 +1,7 @@
 """The learning jobs, judged on held-out pages and on made-up sites whose templates and redesigns are known."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from crawlsift.learning import classifiers
 from crawlsift.learning.selectors import relearn_selectors
 from crawlsift.learning.templates import cluster_layouts
+from crawlsift.queries.defaults import second_edition
 from crawlsift.sources.tables import Tables
 from tests import made_up
 from tests.brute_force.dom import select
@@ -119,6 +121,33 @@ def test_paths_are_relearned_for_a_rebuilt_page_and_work_on_unseen_ones(tables_o
     assert sorted((row.site_id, row.field, row.broken_pages, row.repaired_pages) for row in learned) == [
         (3, "dates", 4, 3),
         (3, "links", 4, 3),
+        (4, "links", 2, 0),
     ]
-    unseen, paths = rows() + rows(), {row.field: row.new_path for row in learned}
+    unseen, paths = rows() + rows(), {row.field: row.new_path for row in learned if row.new_path}
     assert list(zip(select(redesigned(unseen), paths["links"]), select(redesigned(unseen), paths["dates"]))) == unseen
+
+
+def test_learned_paths_recover_the_true_values_of_the_sample(spark, sample_world):
+    tables = Tables(spark, sample_world.folder)
+    learned, repaired = relearn_selectors(tables.fetches, tables.sites).collect(), set()
+    for case in learned:
+        own = [page for page in set(sample_world.usable) if page.site_id == case.site_id]
+        broken = [page.html for page in own if path_kind(page.url) == case.page_kind and not select(page.html, case.old_path)]
+        true = Counter(value for html in broken for value in select(html, second_edition(case.old_path)))
+        if true:
+            found = Counter(value for html in broken for value in select(html, case.new_path))
+            assert (found & true).total() >= 0.95 * max(true.total(), found.total()), case
+            repaired.add(case.field)
+    assert {"links", "dates", "texts"} <= repaired
+
+
+def path_kind(url):
+    return re.sub(r"\d+", "N", re.match("(?:[^/?#]*//[^/?#]*)?([^?#]*)", url)[1])
+
+
+def test_templates_of_the_sample_are_pure(spark, sample_world):
+    marks = ("toc_rows", "main-content", "resultswrapper", "results_title", "mainContent", "lblDescription", "pagecontainer")
+    kinds = {page.page_id: next((mark for mark in marks if mark in page.html), None) for page in sample_world.usable}
+    clustered = cluster_layouts(Tables(spark, sample_world.folder).fetches).collect()
+    groups = grouped((row.template_page_id, kinds[row.page_id]) for row in clustered)
+    assert sum(max(Counter(group).values()) for group in groups.values()) >= 0.95 * len(clustered) > 20 * len(groups)
