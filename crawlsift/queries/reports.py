@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crawlsift import layouts
 from crawlsift.plans.crawl import Days
 from crawlsift.queries.defaults import TARGET_DAY, output_folder
-from crawlsift.reports import health, link_graph, postings
+from crawlsift.reports import health, link_graph, postings, search
 from crawlsift.sources.store import save
 from crawlsift.sources.tables import Tables
 
@@ -19,6 +19,12 @@ def posting_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return save(postings.posting_catalog(tables.fetches, tables.sites), f"{output_folder(spark, out_dir)}/catalog")
 
 
+def search_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keywords occur how often in each stored posting, with the posting's addresses."""
+    tables = Tables(spark, data_dir)
+    return search.search_postings(tables.fetches, tables.sites, tables.read("keywords"))
+
+
 def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each posting stayed listed, how high it ranked and how many dates it showed."""
     tables = Tables(spark, data_dir)

@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter, defaultdict
+from copy import copy
 from datetime import date, timedelta
+from itertools import groupby
 
 from tests.brute_force import terms
 from tests.brute_force.dom import select
@@ -65,6 +67,54 @@ def resume_run(world):
     yield from ((site_id, value, 1, True) for site_id, value, _ in world.added(CONTACT, DAY))
 
 
+def publish_contact_lists(world):
+    old = [(line.site_id, line.value.removesuffix("\r")) for line in sorted(table(world.folder, "ledger_lines"))]
+    for site_id, values in grouped(line for line in old if not re.search("[\r\n]", line[1])).items():
+        yield from ((site_id, value, number) for number, value in enumerate(values, 1))
+    yield from ((*row[:2], None) for row in world.added(CONTACT, DAY) if not re.search("[\r\n]", row[1]))
+
+
+def site_paths_run(world):
+    """Instead of changing the paths, this changes the pages back."""
+
+    def first_edition(html, reads_both):
+        an_id = r"""(?i)(\sid *= *["']?+)"""
+        if not reads_both:
+            html = re.sub("results(_|&lowbar;)title", "unread", re.sub(f"{an_id}(?!v2-|query)", r"\1unread-", html))
+        return re.sub(f"{an_id}v2-(?!query)", r"\1", html).replace("result-head", "results_title")
+
+    for site_id in world.sites_of(*CONTACT):
+        own, reads_both = copy(world), site_id in (1, 2, 10, 29, 33)
+        if reads_both or site_id in (8, 16, 43):
+            own.current = {key: p._replace(html=first_edition(p.html, reads_both)) for key, p in world.current.items()}
+        usual = world.found(site_id, DAY)
+        for value, url in own.found(site_id, DAY).items():
+            if (site_id, value) not in world.ledger:
+                yield site_id, value, url, value not in usual
+
+
+def search_postings(world):
+    def texts(node):
+        shown = [child for child in node.children if child.tag not in ("title", "script", "style", "nav", "footer")]
+        return [node.text] if node.text else [text for child in shown for text in texts(child)]
+
+    def words(text):
+        return ["".join(run).lower() for kept, run in groupby(text, lambda c: c.isalpha() or c.isdecimal()) if kept]
+
+    for page in world.current.values():
+        postings = [(0, select(page.html, "/html")[0])] if "/job/" in page.url or "/tlg/" in page.url else []
+        if world.layout(page.site_id) == "inline_board":
+            postings += enumerate(select(page.html, '//*[@id="mainContent"]/div'), 1)
+        for pos, node in postings:
+            text = " ".join(texts(node))
+            shown = {email for email in terms.text_addresses(text, "full") if not world.blocked(page.site_id, email)}
+            spelled = words(text)
+            for keyword in world.keywords:
+                wanted = words(keyword)
+                if mentions := wanted and sum(spelled[at : at + len(wanted)] == wanted for at in range(len(spelled))):
+                    yield page.page_id, pos, keyword, page.site_id, mentions, sorted(shown)
+
+
 def day_by_day(layouts, world_on):
     seen = set()
     for day in FORTNIGHT:

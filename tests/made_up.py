@@ -130,6 +130,7 @@ class OddCrawl:
         self.tables["keywords"] += [(keyword,) for keyword in self.KEYWORDS * 2]
         for add in (self.classifieds, self.boards, self.directory, self.redirects, self.logs, self.other_texts):
             add()
+        self.keyword_mentions()
 
     def pick(self, *choices):
         return self.random.choice(choices)
@@ -252,6 +253,13 @@ class OddCrawl:
                 profile = f'<div id="profile">{self.address()}<p><b>{self.address()}</b> a@b<i>.test</i></div>z@z.test'
                 self.store(site_id, f"http://{host}/company/{number}", lambda: profile)
 
+    def keyword_mentions(self):
+        text = "FILM-<b>editor</b>, film editors, decor crew, DÉCOR crew, a b c a.b.c x<!---->y z@a.test press@paged.test"
+        hidden = "<nav>film editor nav@one.test</nav><style>x y</style>"
+        self.add("crawl_pages", fetch(next(self.ids), "http://paged.test/job/77", hidden + text, 2))
+        blocks = inline_blocks([(None, hidden), ("x", f"y {text}")])
+        self.add("crawl_pages", fetch(next(self.ids), "http://inline.test/job/all", blocks, 5))
+
     def directory(self):
         def texts():
             padded = ["\xa0Film Office\n", None, " "]
