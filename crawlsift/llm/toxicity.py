@@ -57,12 +57,14 @@ class ToxicityModel:
 
 
 def toxic_share(labels: DataFrame) -> float:
-    """The prior, from the ``toxic`` verdicts, 0 or 1, on a random sample. Smoothed, so it is never 0, 1 or undefined."""
+    """The prior, from the ``toxic`` verdicts, 0 or 1, on a random sample. Smoothed, so never 0, 1 or undefined."""
     toxic, judged = labels.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic").isin(0, 1))).first()
     return (toxic + 0.1) / (judged + 1)
 
 
-def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, settings: Training = Training()) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, confirmed: DataFrame, prior: float, settings: Training = Training()
+) -> ToxicityModel:
     """Fit a model to documents of which those with a ``doc_id`` in ``confirmed`` are known to be toxic.
 
     Only texts are read. Null is empty, copies of a text count once, and rows without an id are not learnt from.
@@ -115,7 +117,10 @@ def _sample(docs: DataFrame, confirmed: DataFrame, settings: Training) -> DataFr
     draws = stored(docs.select("doc_id", "draw"))
 
     def smallest(rows: DataFrame, count: int, toxic: bool) -> DataFrame:
-        distinct = rows.groupBy("draw").agg(F.min("doc_id").alias("doc_id"))
+        # Draws are uniform, so a bound that lets a few times too many pass keeps the final sort small.
+        share = (4 * count + 100) / max(rows.agg(F.approx_count_distinct("draw")).first()[0], 1)
+        low = rows.where(F.col("draw") < (share - 0.5) * 2**64)
+        distinct = low.groupBy("draw").agg(F.min("doc_id").alias("doc_id"))
         return distinct.orderBy("draw").limit(count).withColumn("toxic", F.lit(toxic))
 
     toxic = smallest(lookup(draws, confirmed.distinct(), ["doc_id"], "left_semi"), settings.max_toxic, True)
