@@ -108,7 +108,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _scan(docs: DataFrame, windows: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """A row per verified hit, from ``start`` to ``end``, and some without a ``phrase_id`` so that no document is lost."""
+    """A row per verified hit, from ``start`` to ``end``, and for every document one, hit or not, at word 0."""
     phrases = windows.select("hash", "words", "phrase_id").distinct()
     row_bytes = 96 + 16 * F.size("words") + F.octet_length(F.array_join("words", ""))
     size, lengths = phrases.agg(F.sum(row_bytes), F.collect_set(F.size("words"))).first()
@@ -177,7 +177,8 @@ def _spans(found: DataFrame) -> DataFrame:
 def _without(text: Column, spans: Column) -> Column:
     def between_spans(pieces: Column) -> Column:
         starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.size(pieces))
-        return F.array_join(F.flatten(F.zip_with(starts, ends, lambda start, end: _run(pieces, start, end - start))), "")
+        stretches = F.zip_with(starts, ends, lambda start, end: _run(pieces, start, end - start))
+        return F.array_join(F.flatten(stretches), "")
 
     opening = F.regexp_extract(text, f"^[{SEPARATORS}]*", 0)
     return F.concat(opening, bind(find_all(text, f"[^{SEPARATORS}]+[{SEPARATORS}]*"), between_spans))

@@ -34,7 +34,7 @@ ROW_KEY = ["doc_id", "text_hash"]
 
 
 def find_near_duplicates(docs: DataFrame, settings: MinHash = MinHash(), block_weight: int = BLOCK_WEIGHT) -> DataFrame:
-    """Per ``doc_id``: ``n_shingles``, the smallest id that links reach (``component_id``), and if that is its own (``kept``).
+    """Per ``doc_id``: ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``kept`` (it is that).
 
     Words lie between ASCII white space, with A to Z lower-cased. A text that is null or has no words has no shingles
     and is linked with nothing; long ones are used whole. Rows that share an id are one document, and should their texts
@@ -89,7 +89,8 @@ def _components(texts: DataFrame, nodes: DataFrame, settings: MinHash, block_wei
     unsettled = stored(_in_mixed_buckets(labelled, "root"))
     if not unsettled.isEmpty():
         able = _able_to_match(sets.join(unsettled.select("node").distinct(), "node"), settings)
-        unsettled = stored(_in_mixed_buckets(lookup_small(unsettled.drop("leader"), able, ["node"], "left_semi"), "root"))
+        remaining = lookup_small(unsettled.drop("leader"), able, ["node"], "left_semi")
+        unsettled = stored(_in_mixed_buckets(remaining, "root"))
     if unsettled.isEmpty():
         return roots
     links = stored(_compare_blocks(_blocks(unsettled, sets, block_weight), sets, settings))
@@ -154,7 +155,8 @@ def _able_to_match(sets: DataFrame, settings: MinHash) -> DataFrame:
     holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     own = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
     counted = sets.select("node", "size").join(own.groupBy("node").count(), "node", "left").fillna(0)
-    return stored(counted.where(100 * (F.col("size") - F.col("count")) >= settings.percent * F.col("size")).select("node"))
+    shared = F.col("size") - F.col("count")
+    return stored(counted.where(100 * shared >= settings.percent * F.col("size")).select("node"))
 
 
 def _blocks(unsettled: DataFrame, sets: DataFrame, block_weight: int) -> DataFrame:

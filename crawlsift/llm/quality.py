@@ -47,7 +47,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """With probability ``confidence``, the rules reject at most ``risk`` of the good documents in every stratum at once.
+    """With probability ``confidence``, in no stratum do the rules reject more than ``risk`` of the good documents.
 
     The guarantee is about documents that pass the fixed base rules: ``min_words`` words or more, and no more than
     ``max_repeat_percent`` of them in repeated three-word windows. Labelled documents must be a random sample.
@@ -106,10 +106,10 @@ def _judged(docs: DataFrame, policies: DataFrame, settings: QualityRules) -> Dat
 def calibrate(docs: DataFrame, labels: DataFrame, settings: QualityRules = QualityRules()) -> DataFrame:
     """Each ``stratum``'s policy: ``cutoffs`` by rule (null: off), and how many good and bad documents it rejected.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; other values and null ids are ignored. Copies of
-    a text are no independent evidence, so they count once, and as good if any label says so. Where too few good
-    documents are labelled to prove anything, or none is, every rule stays off. Of equally good policies the one with
-    the fewest rules, then the loosest, wins.
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; other values and null ids are ignored. Copies
+    of a text are no independent evidence, so they count once, and as good if any label says so. Where too few good
+    documents are labelled to prove anything (about 180 with the defaults), every rule stays off. Of equally good
+    policies the one with the fewest rules, then the loosest, wins.
     """
     holdout = stored(_holdout(docs, labels, settings))
     strata = holdout.groupBy("stratum").agg(F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"))

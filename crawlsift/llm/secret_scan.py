@@ -51,7 +51,7 @@ BINS_PER_HALVING, LAST_BIN = 4, 256
 
 @dataclass(frozen=True)
 class SecretScan:
-    """``miss_rate`` bounds the share of truly random strings dismissed, ``false_discovery_rate`` that of false alarms."""
+    """``miss_rate`` bounds the share of random strings dismissed, ``false_discovery_rate`` that of false alarms."""
 
     min_length: int = 20
     miss_rate: float = 0.01
@@ -189,7 +189,7 @@ def randomness_tests(value: Column, encoding: Column) -> Column:
             return F.pow(length - F.length(F.replace(value, character)), 2).cast("long")
 
         def over_neighbours(measure: Callable[[Column, Column], Column]) -> Column:
-            return total(F.transform(F.sequence(F.lit(1), length - 1), lambda at: measure(symbols[at - 1], symbols[at])))
+            return total(F.zip_with(F.slice(symbols, 1, length - 1), F.slice(symbols, 2, length - 1), measure))
 
         by_symbol = total(F.transform(F.split(encoding.alphabet, ""), squared_count)) / length * base - length
         by_class = -length + sum(
@@ -206,7 +206,8 @@ def randomness_tests(value: Column, encoding: Column) -> Column:
         )
 
     # Symbols become odd numbers around 0, whose variance is (base * base - 1) / 3.
-    return bind(F.transform(F.split(value, ""), lambda symbol: 2 * F.instr(encoding.alphabet, symbol) - base - 1), tests)
+    centred = F.transform(F.split(value, ""), lambda symbol: 2 * F.instr(encoding.alphabet, symbol) - base - 1)
+    return bind(centred, tests)
 
 
 def simes(p_values: Column) -> Column:

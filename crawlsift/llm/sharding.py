@@ -58,7 +58,7 @@ def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0) -> None
 
 
 def _send(permuted: DataFrame, matrix: DataFrame, stride: int) -> DataFrame:
-    """Give each row the ``shard`` whose range of ranks it falls in. Cutting ranks into strides makes it an equi-join."""
+    """Give each row the ``shard`` whose range of ranks it falls in. Strides of ranks make this an equi-join."""
     first, last = F.col("first"), F.col("first") + F.col("n_rows") - 1
     ranges = stored(matrix.withColumn("stride", F.explode(F.sequence(F.floor(first / stride), F.floor(last / stride)))))
     near = lookup_small(permuted.withColumn("stride", F.floor(F.col("rank") / stride)), ranges, ["block", "stride"])

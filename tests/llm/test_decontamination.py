@@ -41,8 +41,8 @@ def plain_finder(items):
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 6_000])
 def test_hits_equal_plain_ones_however_the_benchmark_is_cut(spark, broadcast_bytes):
     chance, passage = random.Random(1), prose("item", 40)
-    items = [(2, passage), (10, passage[:100]), (3, "Short, ITEM!"), (4, "été"), (None, "no name"), (5, None), (6, "?!")]
-    items += [items[0], (7, "la " * 12)]
+    items = [(2, passage), (10, passage[:100]), (3, "Short, ITEM!"), (4, "été"), (None, "no name")]
+    items += [items[0], (5, None), (6, "?!"), (7, "la " * 12)]
     texts = [f"{prose(at, at)} {passage.upper()[: chance.randrange(40, 240)]}; x" for at in range(235, 262)]
     texts += [*ODD_TEXTS, "short_item", "short", "ÉTÉ", "no name", "la " * 3000, f"{prose(1, 60_000)} {passage}"]
     docs = documents(spark, [*enumerate(texts), (0, texts[0])]).withColumns({"hash": F.lit(1), "spans": F.lit(1)})

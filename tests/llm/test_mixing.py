@@ -29,7 +29,11 @@ def test_three_correlated_marginals_are_met_at_once(spark):
     mixed = mix(documents(spark, rows), Mixture(targets, token_share=0.3)).collect()
 
     budget = 0.3 * sum(len(row[1].split()) for row in rows)
-    shares = {"source": dict.fromkeys("abc", 1 / 3), "lang": {"en": 0.5, "de": 0.5}, "topic": {"law": 0.4, "general": 0.6}}
+    shares = {
+        "source": dict.fromkeys("abc", 1 / 3),
+        "lang": {"en": 0.5, "de": 0.5},
+        "topic": {"law": 0.4, "general": 0.6},
+    }
     for name, wanted in shares.items():
         goals = {value: share * budget for value, share in wanted.items()}
         assert tokens_by(mixed, name, lambda row: row.probability) == pytest.approx(goals, rel=2e-3)

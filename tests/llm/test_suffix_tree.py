@@ -46,7 +46,8 @@ def plain_scorer(texts, settings):
         rest = visits - sum(listed.values()), 1 - sum(parent[symbol] for symbol in listed)
         cells = [rest, *((n, parent[symbol]) for symbol, n in listed.items())]
         statistic = 2 * sum(n * math.log(n / visits / share) for n, share in cells if n)
-        smoothed = {x: (listed.get(x, rest[0] * p / rest[1]) + weight * p) / (visits + weight) for x, p in parent.items()}
+        seen = {symbol: listed.get(symbol, rest[0] * p / rest[1]) for symbol, p in parent.items()}
+        smoothed = {symbol: (seen[symbol] + weight * p) / (visits + weight) for symbol, p in parent.items()}
         assert sum(smoothed.values()) == pytest.approx(1)
         return smoothed, bool(listed) and statistic > len(listed) * math.log(counts.total())
 

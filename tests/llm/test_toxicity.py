@@ -41,8 +41,8 @@ def test_unconfirmed_and_unseen_toxic_texts_are_found(spark):
 
     rows = [(number, made_up_text(number)) for number in range(1000, 2000)]
     odd = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 100_000, vocabulary=400)]
-    scored = score_toxicity(documents(spark, rows + [(None, text) for text in odd]).withColumn("score", F.lit("x")), model)
-    results = scored.select("doc_id", "score", "predicted").collect()
+    tested = documents(spark, rows + [(None, text) for text in odd]).withColumn("score", F.lit("x"))
+    results = score_toxicity(tested, model).select("doc_id", "score", "predicted").collect()
     assert len(results) == len(rows) + len(odd) and all(0 <= row.score <= 1 for row in results)
     assert {row.doc_id for row in results if row.predicted} == set(range(1000, 2000, 5))
 
