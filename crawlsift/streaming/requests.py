@@ -46,7 +46,8 @@ class RequestAnswers:
         ids, self.patience = "request_id bigint, page_id bigint", patience
         events = Store(spark, f"{path}/events", f"{ids}, site_id bigint, url_key string, micros bigint, slot bigint")
         self.events = KeyedStore(events, lambda rows: rows.distinct().sortWithinPartitions("slot"))
-        self.answers = KeyedStore(Store(spark, f"{path}/answers", f"{ids}, wait_micros bigint"), lambda rows: rows.distinct())
+        answers = Store(spark, f"{path}/answers", f"{ids}, wait_micros bigint")
+        self.answers = KeyedStore(answers, lambda rows: rows.distinct())
 
     def feed(
         self, requests: DataFrame, fetches: DataFrame, checkpoint: str, every: str | None = None

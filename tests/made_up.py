@@ -254,7 +254,8 @@ class OddCrawl:
                 self.store(site_id, f"http://{host}/company/{number}", lambda: profile)
 
     def keyword_mentions(self):
-        text = "FILM-<b>editor</b>, film editors, decor crew, DÉCOR crew, a b c a.b.c x<!---->y z@a.test press@paged.test"
+        text = "FILM-<b>editor</b>, film editors, decor crew, DÉCOR crew, a b c a.b.c x<!---->y"
+        text += " z@a.test press@paged.test"
         hidden = "<nav>film editor nav@one.test</nav><style>x y</style>"
         self.add("crawl_pages", fetch(next(self.ids), "http://paged.test/job/77", hidden + text, 2))
         blocks = inline_blocks([(None, hidden), ("x", f"y {text}")])

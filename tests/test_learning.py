@@ -131,8 +131,8 @@ def test_learned_paths_recover_the_true_values_of_the_sample(spark, sample_world
     tables = Tables(spark, sample_world.folder)
     learned, repaired = relearn_selectors(tables.fetches, tables.sites).collect(), set()
     for case in learned:
-        own = [page for page in set(sample_world.usable) if page.site_id == case.site_id]
-        broken = [page.html for page in own if path_kind(page.url) == case.page_kind and not select(page.html, case.old_path)]
+        own = [page for page in set(sample_world.usable) if (page.site_id, path_kind(page.url)) == case[:2]]
+        broken = [page.html for page in own if not select(page.html, case.old_path)]
         true = Counter(value for html in broken for value in select(html, second_edition(case.old_path)))
         if true:
             found = Counter(value for html in broken for value in select(html, case.new_path))
@@ -146,7 +146,7 @@ def path_kind(url):
 
 
 def test_templates_of_the_sample_are_pure(spark, sample_world):
-    marks = ("toc_rows", "main-content", "resultswrapper", "results_title", "mainContent", "lblDescription", "pagecontainer")
+    marks = "toc_rows main-content resultswrapper results_title mainContent lblDescription pagecontainer".split()
     kinds = {page.page_id: next((mark for mark in marks if mark in page.html), None) for page in sample_world.usable}
     clustered = cluster_layouts(Tables(spark, sample_world.folder).fetches).collect()
     groups = grouped((row.template_page_id, kinds[row.page_id]) for row in clustered)

@@ -184,7 +184,8 @@ def test_the_ledger_is_read_once_and_then_only_where_others_added(spark, inbox,
 
 def test_sessions_and_answers_cost_the_same_however_long_the_history(spark, inbox, history_read):
     times = [[(day * 72 + n, after(days=day, minutes=720 + 20 * n)) for n in range(72)] for day in (0, 1, 2, 4)]
-    fetches = one_batch_each(inbox, "crawl_pages", [[fetch(n, "http://a.test", "", at=at) for n, at in day] for day in times])
+    fetched = [[fetch(n, "http://a.test", "", at=at) for n, at in day] for day in times]
+    fetches = one_batch_each(inbox, "crawl_pages", fetched)
     sessions = CrawlSessions(spark, inbox.output)
     sessions.feed(fetches, inbox.progress).awaitTermination()
     assert history_read == written_rows(sessions.sessions.store) == [48] * 4
