@@ -160,9 +160,10 @@ def _able_to_match(sets: DataFrame, settings: MinHash) -> DataFrame:
 
 
 def _blocks(unsettled: DataFrame, sets: DataFrame, block_weight: int) -> DataFrame:
-    """Each node's ``root`` and ``block``. Buckets that overlap form an ``area``, so no pair is compared twice.
+    """Each node's ``root``, its ``pool``, and its ``block`` among the pool's ``block_count``.
 
-    A component that fills a block gets blocks of its own, of which it is the ``owner``. The others share blocks.
+    Buckets that overlap form an ``area``, so that no pair is compared twice. In an area, each component that fills a
+    block is the ``owner`` of a pool, and all others share one.
     """
     areas = connected_components(unsettled.select("node", "leader").distinct()).toDF("node", "area")
     nodes = stored(
@@ -174,21 +175,23 @@ def _blocks(unsettled: DataFrame, sets: DataFrame, block_weight: int) -> DataFra
     nodes = with_aggregate(nodes, "root", "component_weight", weight, in_one_task)
     pool = record(area=F.col("area"), owner=F.when(F.col("component_weight") > block_weight, F.col("root")))
     nodes = with_aggregate(nodes.withColumn("pool", pool), "pool", "pool_weight", weight, in_one_task)
-    number = F.pmod(F.xxhash64("node"), F.ceil(F.col("pool_weight") / block_weight))
-    return stored(nodes.select("node", "root", F.col("pool").withField("number", number).alias("block")))
+    counted = nodes.select("node", "root", "pool", F.ceil(F.col("pool_weight") / block_weight).alias("block_count"))
+    return stored(counted.withColumn("block", F.pmod(F.xxhash64("node"), "block_count")))
 
 
 def _compare_blocks(nodes: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
     """Links between components, ``a`` and ``b``, from every two blocks of an area that are not of one component."""
-    blocks = nodes.groupBy("block").agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
-    blocks = blocks.withColumn("area", F.col("block.area"))
-    others = blocks.toDF("other", "other_lowest", "other_highest", "area")
-    apart = F.least("lowest", "other_lowest") < F.greatest("highest", "other_highest")
-    meetings = stored(blocks.join(others, "area").where(apart).select("block", "other"))
-    tiles = lookup_small(nodes.join(sets, "node"), meetings, ["block"], "inner").select(
-        F.sort_array(F.array("block", "other")).cast("string").alias("tile"),
-        (F.col("block") <= F.col("other")).alias("is_left"),
-        (F.col("block") >= F.col("other")).alias("is_right"),
+    pools = nodes.groupBy(F.col("pool.area").alias("area"), "pool", "block_count")
+    pools = pools.agg((F.min("root") < F.max("root")).alias("mixed"))
+    meetings = pools.select("area", "pool").join(pools.withColumnRenamed("pool", "other_pool"), "area")
+    meetings = stored(meetings.where("mixed OR pool != other_pool"))
+    visits = lookup_small(nodes.drop("block_count").join(sets, "node"), meetings, ["pool"], "inner")
+    visits = visits.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("block_count") - 1)))
+    own, other = (F.struct(f"{side}pool", f"{side}block").cast("string") for side in ("", "other_"))
+    tiles = visits.select(
+        F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
+        (own <= other).alias("is_left"),
+        (own >= other).alias("is_right"),
         "root",
         "size",
         "shingles",

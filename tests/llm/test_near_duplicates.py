@@ -81,6 +81,7 @@ def test_blocks_are_compared_exactly_and_their_links_spanned():
     left, right = ([chance.sample(range(2000), chance.randrange(200)) for _ in range(40)] for _ in range(2))
     sizes = minhash.intersection_sizes(pa.array(left), pa.array(right))
     assert sizes.tolist() == [[len(set(one) & set(other)) for other in right] for one in left]
+    assert minhash.intersection_sizes(pa.array(left), pa.array(right)[:0]).shape == (40, 0)
 
     labels = np.array(chance.sample(range(80), 80))
     spanning = list(zip(*minhash.spanning_links(sizes > 18, labels[:40], labels[40:])))
