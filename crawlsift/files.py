@@ -56,3 +56,9 @@ def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     file_system.mkdirs(located)
     file_system.deleteOnExit(located)
     return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application made."""
+    file_system, located = _locate(spark, path)
+    file_system.delete(located, True)

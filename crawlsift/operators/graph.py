@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crawlsift.operators.skew import broadcast_if_few, lookup
-from crawlsift.scratch import checkpoint, materialize
+from crawlsift.scratch import checkpoint, materialize, supersede
 
 # The levels of a search are merged this often, to keep the union of visited nodes short.
 LEVELS_PER_MERGE = 8
@@ -69,7 +69,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
         jumped = lookup(chains.where("open"), onward, ["next"], "inner").select(
             "node", "onward.next", "onward.open", (F.col("hops") + F.col("onward.hops")).alias("hops")
         )
-        chains, open_before = materialize(chains.where("NOT open").unionByName(jumped)), open_now
+        chains, open_before = supersede(chains, chains.where("NOT open").unionByName(jumped)), open_now
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     pairs = materialize(pairs.distinct())
     while True:
-        pairs = materialize(_small_star(_large_star(pairs.select("high", "low"))))
+        pairs = supersede(pairs, _small_star(_large_star(pairs.select("high", "low"))))
         if pairs.where("moved").isEmpty():
             return pairs.select(F.col("high").alias("node"), F.col("low").alias("root"))
 

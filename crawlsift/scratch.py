@@ -9,12 +9,16 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlsift import files
 
+# The folder behind each table that this application has materialized.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach."""
@@ -45,7 +49,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize a loop's next state, then remove the files of the previous one, which :func:`materialize` made."""
+    table = materialize(rows)
+    files.remove_folder(rows.sparkSession, _FOLDERS.pop(previous))
+    return table
 
 
 def materialize_all(spark: SparkSession, builders: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
