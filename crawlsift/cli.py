@@ -16,7 +16,7 @@ from crawlsift.plans.site_paths import SitePaths
 from crawlsift.queries import contacts, estimates, extraction, jobs, listings, records, reports, requests
 from crawlsift.session import build_session
 from crawlsift.sources.ledger import Ledger, describe_ledger_files, read_ledger
-from crawlsift.sources.pages import PageIntake
+from crawlsift.sources.pages import PageIntake, PageSnapshot, SnapshotTables
 from crawlsift.sources.store import save
 from crawlsift.sources.tables import SCHEMAS, Tables
 
@@ -30,18 +30,18 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 def daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run all sites, or some, for one day; store new contacts, office records and a report."""
-    return run_day(Tables(spark, args.input), args.output, _target_day(args), args.sites, site_paths=args.paths)
+    return run_day(_tables(spark, args), args.output, _target_day(args), args.sites, site_paths=args.paths)
 
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append one day's new contacts to each site's plain text list, one value per line."""
-    tables, folder = Tables(spark, args.input), f"{args.output}/lists"
+    tables, folder = _tables(spark, args), f"{args.output}/lists"
     return publish_contact_lists(tables, folder, _target_day(args), args.sites, args.paths).groupBy("site_id").count()
 
 
 def resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one day's contact jobs one by one, skipping those that an earlier attempt finished."""
-    tables = Tables(spark, args.input)
+    tables = _tables(spark, args)
     inputs = tables.crawl_inputs
     ledger = Ledger(spark, f"{args.output}/ledger").start_from(tables.ledger)
     run_resumably(inputs, ledger, _target_day(args), site_paths=args.paths)
@@ -63,6 +63,14 @@ def load_pages(spark: SparkSession, args: Namespace) -> DataFrame:
     return PageIntake(spark, f"{args.output}/pages").load(args.input)
 
 
+def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the input's fetches into the snapshot of current pages, which --from-snapshot reads."""
+    tables, pages = Tables(spark, args.input), PageSnapshot(spark, f"{args.output}/snapshot")
+    tables.check("crawl_pages")
+    pages.upsert(tables.read("crawl_pages"))
+    return pages.describe().groupBy("site_id").count()
+
+
 def import_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
     """Start the stored ledger from text files in site_id=N folders, and report their state."""
     Ledger(spark, f"{args.output}/ledger").start_from(read_ledger(spark, args.files))
@@ -78,6 +86,12 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return save(result, f"{args.output}/results/{args.name}")
 
 
+def _tables(spark: SparkSession, args: Namespace) -> Tables:
+    if args.from_snapshot:
+        return SnapshotTables(spark, args.input, PageSnapshot(spark, f"{args.output}/snapshot"))
+    return Tables(spark, args.input)
+
+
 def _target_day(args: Namespace) -> date:
     return args.day - timedelta(args.days_back)
 
@@ -101,6 +115,7 @@ def build_parser() -> ArgumentParser:
     for options in by_site:
         options.add_argument("--sites", nargs="+", metavar="NAME", help="default: all")
     for options in (*by_site, command(resume)):
+        options.add_argument("--from-snapshot", action="store_true", help="read the output's snapshot of pages")
         options.add_argument("--paths", type=_read_site_paths, help="a JSON file of own paths by site id and field")
         options.add_argument("--day", type=date.fromisoformat, default=today, help="default: today, in UTC")
         options.add_argument("--days-back", type=int, default=0, help="look at postings this many days earlier")
@@ -108,6 +123,7 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--first", type=date.fromisoformat, required=True)
         options.add_argument("--last", type=date.fromisoformat, required=True)
     command(load_pages)
+    command(snapshot)
     command(import_ledger).add_argument("--files", required=True, help="the folder of text ledgers")
     command(query).add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     return parser

@@ -1,5 +1,7 @@
 """Stored pages: reading them, loading raw dumps, and keeping a snapshot of the current ones."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from crawlsift.functions.urls import url_host
 from crawlsift.operators.pages import usable_fetches
 from crawlsift.operators.skew import pick_per_key
 from crawlsift.sources.store import JSON_OPTIONS, KeyedStore, Store
-from crawlsift.sources.tables import SCHEMAS
+from crawlsift.sources.tables import CRAWL_TABLES, SCHEMAS, CrawlInputs, Tables
 
 PAGE_SCHEMA = SCHEMAS["crawl_pages"]
 SNAPSHOT_SCHEMA = (
@@ -92,6 +94,20 @@ class PageSnapshot:
         return self.table.read(lambda pages: pages.withColumn("html_chars", F.length("html")).drop("html"))
 
 
+@dataclass(frozen=True)
+class SnapshotTables(Tables):
+    """A data folder whose crawls read a snapshot in place of all fetches, and so parse few superseded pages."""
+
+    snapshot: PageSnapshot
+
+    @property
+    def crawl_inputs(self) -> CrawlInputs:
+        self.check(*(name for name in CRAWL_TABLES if name != "crawl_pages"))
+        if not self.snapshot.table.store.commit_count():
+            raise ValueError(f"There is no snapshot at {self.snapshot.table.store.path}")
+        return CrawlInputs(self.sites, self.read("keywords"), self.read("start_urls"), self.snapshot.as_fetches())
+
+
 def _newest_pages(pages: DataFrame) -> DataFrame:
     newest = pick_per_key(pages, ["url_key"], ["page_id"], F.min("first_fetched_at").alias("_earliest"))
     return newest.withColumn("first_fetched_at", F.col("_earliest")).drop("_earliest")

@@ -62,9 +62,10 @@ def test_a_learned_path_gives_one_site_its_contacts_back_as_text_lines(tables_of
     assert paths == {4: {"links": '//*[@class="hit"]/a/@href'}}
 
     (tmp_path / "paths.json").write_text(json.dumps(paths))
-    options = f"--input {tables.folder} --output {tmp_path} --day 2024-02-28 --paths {tmp_path}/paths.json"
+    folders = ["--input", tables.folder, "--output", str(tmp_path)]
+    cli.main(["snapshot", *folders])
     for _ in range(2):
-        cli.main(["publish", *options.split()])
+        cli.main(["publish", *folders, "--from-snapshot", "--day", "2024-02-28", "--paths", f"{tmp_path}/paths.json"])
     files = [sorted(tmp_path.glob(f"lists/*/site_id={site_id}/*.txt")) for site_id in (4, 8)]
     written = ["".join(file.read_text() for file in of_site) for of_site in files]
     assert written == ["old@one.test\njob2@undated.test\n", "job1@mirror.test\n"]
