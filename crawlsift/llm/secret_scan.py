@@ -61,10 +61,10 @@ class SecretScan:
 def scan_secrets(docs: DataFrame, settings: SecretScan = SecretScan()) -> DataFrame:
     """The ``doc_id`` and ``spans`` of every row: structs of ``kind``, ``start``, ``end``, ``encoding`` and ``p_value``.
 
-    Positions are code points, end exclusive. Spans are ordered by start, then as in ``KINDS``; those of different kinds
-    may overlap. The last two fields are set for the kind "random" alone. Null and empty texts have no spans, and long
-    ones are scanned whole. Every input row gives a row, whatever its id, but a string counts once towards the
-    thresholds however often it occurs. Other columns are ignored.
+    Positions are code points, end exclusive, and an assignment's span is its value. Spans are ordered by start, then
+    as in ``KINDS``; those of different kinds may overlap. The last two fields are set for the kind "random" alone. Null
+    and empty texts have no spans, and long ones are scanned whole. Every input row gives a row, whatever its id, but a
+    string counts once towards the thresholds however often it occurs. Other columns are ignored.
     """
     text = text_or_empty()
     candidates = _candidates(text, settings.min_length)
@@ -141,11 +141,13 @@ def _span(kind: str, match: Column, encoding: Column | None = None, p_value: Col
 
 
 def _shaped_spans(text: Column) -> Column:
-    def long_enough(match: Column) -> Column:
-        return F.length(F.regexp_extract(match.value, ASSIGNMENT, 2)) >= MIN_ASSIGNED_LENGTH
+    def assigned_value(match: Column) -> Column:
+        length = F.length(F.regexp_extract(match.value, ASSIGNMENT, 2))
+        return _span("assign", record(start=match.end - length, end=match.end))
 
+    assigned = F.transform(_matches(text, ASSIGNMENT), assigned_value)
     return F.concat(
-        F.transform(F.filter(_matches(text, ASSIGNMENT), long_enough), lambda match: _span("assign", match)),
+        F.filter(assigned, lambda span: span.end - span.start >= MIN_ASSIGNED_LENGTH),
         F.transform(_matches(text, ACCESS_KEY), lambda match: _span("access", match)),
         F.transform(_matches(text, HEX_RUN), lambda match: _span("hex", match)),
     )
