@@ -169,7 +169,7 @@ def _spans(found: DataFrame) -> DataFrame:
         lasts = F.filter(covered, lambda word, index: ~F.get(covered, index + 1).eqNullSafe(word + 1))
         return F.zip_with(starts, lasts, lambda start, last: record(start=start, end=last + 1))
 
-    hits = F.collect_list(F.when(F.col("phrase_id").isNotNull(), F.struct("start", "end")))
+    hits = F.collect_set(F.when(F.col("phrase_id").isNotNull(), F.struct("start", "end")))
     covered = F.array_distinct(F.flatten(F.transform(hits, lambda hit: F.sequence(hit.start, hit.end - 1))))
     return found.groupBy(DOCUMENT, "n_words").agg(bind(F.sort_array(covered), merged).alias("spans"))
 
