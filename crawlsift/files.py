@@ -3,6 +3,8 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_TEMPORARY_FOLDERS: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -55,10 +57,13 @@ def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
         raise FileExistsError(path)
     file_system.mkdirs(located)
     file_system.deleteOnExit(located)
+    _TEMPORARY_FOLDERS.add(path)
     return path
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that this application made."""
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove a folder ahead of time. It must lie directly in one that :func:`create_temporary_folder` made."""
+    if path.rpartition("/")[0] not in _TEMPORARY_FOLDERS or path.endswith(("/", ".")):
+        raise ValueError(f"{path} is not in a temporary folder of this application")
     file_system, located = _locate(spark, path)
     file_system.delete(located, True)

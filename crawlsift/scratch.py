@@ -57,7 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
     """Materialize a loop's next state, then remove the files of the previous one, which :func:`materialize` made."""
     table = materialize(rows)
-    files.remove_folder(rows.sparkSession, _FOLDERS.pop(previous))
+    files.remove_temporary(rows.sparkSession, _FOLDERS.pop(previous))
     return table
 
 

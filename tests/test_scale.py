@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from crawlsift import scratch
+from crawlsift import files, scratch
 from crawlsift.cli import QUERIES
 from crawlsift.operators import skew
 from crawlsift.operators.ordered import in_order
@@ -167,3 +167,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_loop_frees_its_previous_state_and_nothing_else(spark, tmp_path):
+    first = scratch.materialize(spark.range(3))
+    second = scratch.supersede(first, first.where("id > 0"))
+    assert second.count() == 2 and not files.exists(spark, first.inputFiles()[0])
+    with pytest.raises(ValueError):
+        files.remove_temporary(spark, str(tmp_path))
