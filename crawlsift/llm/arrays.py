@@ -15,10 +15,10 @@ def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return zip(firsts.tolist(), [*firsts[1:].tolist(), len(sizes)])
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whole rows, with about ``CHUNK_BYTES`` of ``text`` at a time: this is what bounds a task's memory."""
+def in_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Whole rows, with about ``size`` bytes of ``text`` at a time: this is what bounds a task's memory."""
     for batch in batches:
-        for first, end in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
+        for first, end in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch.slice(first, end - first)
 
 

@@ -11,6 +11,11 @@ from crawlsift.session import defaults
 # partition spares those shuffles, and the job that each takes.
 ONE_TASK_BYTES = 2 * 1024 * 1024
 SPLIT_BYTES = 32 * 1024 * 1024
+STORING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches are held outside the heap, on both sides of the pipe.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,7 +31,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, where they outlive any executor, and free the shuffle files that made them."""
-    with defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with defaults(rows.sparkSession, STORING_SETTINGS):
         table = materialize(rows)
     return table.coalesce(1) if fits_one_task(table) else table
 

@@ -29,7 +29,9 @@ from crawlsift.operators.skew import lookup, lookup_small
 
 # A block weighs this much, a node its shingles plus NODE_WEIGHT: that bounds both the sets and the matrix in a task.
 BLOCK_WEIGHT = 2_000_000
-NODE_WEIGHT = 1_000
+NODE_WEIGHT = 2_000
+# Shingling takes some twenty times the memory of its text.
+CHUNK_BYTES = 2 * 1024 * 1024
 ROW_KEY = ["doc_id", "text_hash"]
 
 
@@ -99,7 +101,7 @@ def _components(texts: DataFrame, nodes: DataFrame, settings: MinHash, block_wei
 
 def _sketches(texts: DataFrame, settings: MinHash) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
+        for chunk in in_chunks(batches, CHUNK_BYTES):
             yield pa.record_batch({name: chunk[name] for name in ROW_KEY} | minhash.sketch(chunk["text"], settings))
 
     schema = "doc_id long, text_hash long, n_shingles long, digest binary, bands array<long>, signature binary"
@@ -108,7 +110,7 @@ def _sketches(texts: DataFrame, settings: MinHash) -> DataFrame:
 
 def _sets(texts: DataFrame, settings: MinHash) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
+        for chunk in in_chunks(batches, CHUNK_BYTES):
             shingles, sizes = minhash.shingle_sets(chunk["text"], settings.shingle_words)
             lists = as_lists(shingles.view(np.int64), sizes)
             yield pa.record_batch({"node": chunk["doc_id"], "size": sizes, "shingles": lists})
