@@ -1,5 +1,6 @@
 """The streaming jobs, restarted from their checkpoints between deliveries. All rows are made up."""
 
+import time
 from datetime import timedelta
 from itertools import count
 
@@ -160,6 +161,8 @@ def history_read(monkeypatch):
 def one_batch_each(inbox, table, deliveries):
     for rows in deliveries:
         inbox.deliver(table, rows)
+        # Files are taken in the order of their modification times, which must therefore differ.
+        time.sleep(0.05)
     return read_arrivals(inbox.spark, f"{inbox.folder}/{table}", table, files_per_batch=1)
 
 
