@@ -39,10 +39,16 @@ def as_lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+def as_blobs(rows: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """The bytes of consecutive runs of a matrix's rows."""
+    offsets = (offsets_of(sizes) * rows.shape[1] * rows.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
+
+
 def positions_in(values: pa.Array | np.ndarray, known: pa.Array | np.ndarray) -> np.ndarray:
     """The index of each value among the known ones, or -1."""
     values, known = (pa.array(part) if isinstance(part, np.ndarray) else part for part in (values, known))
-    return pc.index_in(values, value_set=known).fill_null(-1).to_numpy().astype(np.int64)
+    return pc.index_in(values, value_set=known).fill_null(-1).to_numpy()
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:

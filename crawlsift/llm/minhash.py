@@ -11,7 +11,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from crawlsift.llm.arrays import as_lists, bounded_runs, hash_words, offsets_of, positions_in, scramble, split_words
+from crawlsift.llm.arrays import (
+    as_blobs,
+    as_lists,
+    bounded_runs,
+    hash_words,
+    offsets_of,
+    positions_in,
+    scramble,
+    split_words,
+)
 
 # Shingles whose minima are taken together, few enough to stay in the processor's cache.
 CACHED_SHINGLES = 1 << 15
@@ -72,9 +81,9 @@ def sketch(texts: pa.Array, settings: MinHash) -> dict[str, pa.Array | np.ndarra
         bands = scramble(bands + minima[:, row :: settings.rows])
     return {
         "n_shingles": sizes,
-        "digest": pa.array([digest.tobytes() for digest in digests], pa.binary()),
+        "digest": as_blobs(digests, np.ones_like(sizes)),
         "bands": as_lists(bands.view(np.int64).ravel(), np.full(len(sizes), settings.bands)),
-        "signature": pa.array([signature.tobytes() for signature in minima.astype(np.uint8)], pa.binary()),
+        "signature": as_blobs(minima.astype(np.uint8), np.ones_like(sizes)),
     }
 
 

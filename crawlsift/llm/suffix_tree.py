@@ -4,7 +4,7 @@ Tokens are the words between ASCII white space, A to Z lower-cased, and one end
 the smoothed distribution of all training tokens. Its vocabulary grows with the corpus, so it stays a table, and is
 joined to. Deeper nodes are contexts of up to ``max_depth`` tokens. As in the paper, a sequence is considered only if it
 makes up ``min_probability`` of the corpus, so there are at most 1 / ``min_probability`` of each length, whatever the
-corpus: that part of the tree is broadcast. In it all rarer words are one symbol, within which the root tells them apart.
+corpus: that part of the tree is broadcast. In it all rarer words are one symbol, and the root tells them apart.
 
 Fitting scans the corpus once per length and counts exactly, skipping sequences that have a rare part.
 """
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlsift.llm.arrays import as_lists, in_chunks, offsets_of, positions_in, split_words
+from crawlsift.llm.arrays import as_blobs, as_lists, in_chunks, positions_in, scramble, split_words
 from crawlsift.llm.columns import text_or_empty
 from crawlsift.llm.frames import stored
 from crawlsift.operators.skew import lookup
@@ -29,6 +29,8 @@ from crawlsift.operators.skew import lookup
 START, END, RARE, FIRST_WORD = range(4)
 # Longer words count as rare however often they occur, which bounds the bytes of the broadcast.
 MAX_SYMBOL_BYTES = 48
+# Counts of sequences are summed in one hash bucket for every so many tokens, which bounds the size of each.
+TOKENS_PER_BUCKET = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -83,8 +85,9 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     tokens = (word_count or 0) + text_count
     denominator = tokens + settings.additive * (distinct_words + (text_count > 0) + 1)
 
-    frequent = F.col("count") >= max(settings.min_count, settings.min_probability * tokens)
-    alphabet = vocabulary.where(frequent & (F.octet_length("word") <= MAX_SYMBOL_BYTES)).toArrow().sort_by("word")
+    least = max(settings.min_count, math.ceil(settings.min_probability * tokens))
+    frequent = vocabulary.where((F.col("count") >= least) & (F.octet_length("word") <= MAX_SYMBOL_BYTES))
+    alphabet = frequent.toArrow().sort_by("word")
     words, word_counts = alphabet["word"].combine_chunks(), alphabet["count"].to_numpy()
     counts = [np.concatenate([[text_count, text_count, tokens - text_count - word_counts.sum()], word_counts])]
     root = (counts[0] + settings.additive) / denominator
@@ -92,8 +95,7 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
 
     sequences = [np.arange(len(root))]
     while len(sequences) <= settings.max_depth and len(sequences[-1]):
-        longer = _count_extensions(texts, words, sequences).where(frequent)
-        longer = stored(longer).toArrow().sort_by("key")
+        longer = stored(_frequent_extensions(texts, words, sequences, least, tokens)).toArrow().sort_by("key")
         sequences.append(longer["key"].to_numpy())
         counts.append(longer["count"].to_numpy())
     log_next, log_escape = _grow(sequences, counts, root, math.log(max(tokens, 2)), settings)
@@ -134,36 +136,51 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pc.value_counts(split_words(chunk["text"])[0]).flatten(), ["word", "count"])
 
 
-def _count_extensions(texts: DataFrame, words: pa.Array, sequences: list[np.ndarray]) -> DataFrame:
-    """The ``key`` and ``count`` of each sequence one symbol longer than the longest, if both its ends are frequent."""
-    model = texts.sparkSession.sparkContext.broadcast((words, sequences))
+def _frequent_extensions(
+    texts: DataFrame, words: pa.Array, sequences: list[np.ndarray], least: int, tokens: int
+) -> DataFrame:
+    """The ``key`` and ``count`` of the sequences, one symbol longer than the longest, that occur ``least`` times.
+
+    A chunk's counts travel as one packed array per bucket, since a row per sequence would cost more than counting it.
+    """
+    context = texts.sparkSession.sparkContext
+    model = context.broadcast((words, sequences))
+    bucket_count = max(math.ceil(tokens / TOKENS_PER_BUCKET), 16 * context.defaultParallelism)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet, known = model.value
         for chunk in in_chunks(batches):
-            symbols, _, _ = _encode(chunk["text"], alphabet)
+            symbols = _encode(chunk["text"], alphabet)[0]
             *_, longest = _sequences_ending(symbols, known)
-            _, keys = _extend(longest, symbols, len(known[0]))
-            yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
+            keys, counts = np.unique(_extend(longest, symbols, len(known[0]))[1], return_counts=True)
+            buckets = scramble(keys.view(np.uint64)) % bucket_count
+            order = np.argsort(buckets.astype(np.min_scalar_type(bucket_count)), kind="stable")
+            used, sizes = np.unique(buckets[order].view(np.int64), return_counts=True)
+            packed = as_blobs(np.stack([keys[order], counts[order]], axis=1), sizes)
+            yield pa.record_batch([used, packed], ["bucket", "packed"])
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        keys, counts = np.frombuffer(b"".join(bucket["packed"].to_pylist()), np.int64).reshape(-1, 2).T
+        distinct = pa.array(keys).dictionary_encode()
+        sums = np.bincount(distinct.indices.to_numpy(), counts).astype(np.int64)
+        return pa.table([distinct.dictionary, sums], ["key", "count"]).filter(sums >= least)
 
-    return texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    counted = texts.mapInArrow(count, "bucket long, packed binary")
+    return counted.groupBy("bucket").applyInArrow(add_up, "key long, count long")
 
 
-def _encode(texts: pa.Array, alphabet: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-    """The symbols of all texts in a row, each from START to END; each text's number of words; and its rare words."""
+def _encode(texts: pa.Array, alphabet: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The symbols of all texts in a row, each from START to END, and the words among them."""
     words, owners = split_words(texts)
-    found, word_counts = positions_in(words, alphabet), np.bincount(owners, minlength=len(texts))
-    symbols = np.full(len(words) + 2 * len(texts), END)
-    symbols[offsets_of(word_counts + 2)[:-1]] = START
-    symbols[np.arange(len(words)) + 2 * owners + 1] = np.where(found < 0, RARE, found + FIRST_WORD)
-    rare = as_lists(words.filter(found < 0), np.bincount(owners[found < 0], minlength=len(texts)))
-    return symbols, word_counts, rare
+    found, bounds = positions_in(words, alphabet), np.searchsorted(owners, np.arange(len(texts) + 1))
+    # RARE is the symbol just before the first word, and so what a word that is not found becomes.
+    return np.insert(found + FIRST_WORD, np.repeat(bounds, 2)[1:-1], np.tile([START, END], len(texts))), words
 
 
 def _extend(ending: np.ndarray, symbols: np.ndarray, symbol_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where one frequent sequence follows another, and the keys of the sequences that span both."""
-    places = 1 + np.flatnonzero((ending[:-1] >= 0) & (ending[1:] >= 0) & (symbols[1:] != START))
-    return places, ending[places - 1] * symbol_count + symbols[places]
+    """From the second place on, whether one frequent sequence follows another, and the key of what spans both."""
+    follows = (ending[:-1] >= 0) & (ending[1:] >= 0) & (symbols[1:] != START)
+    return follows, ending[:-1][follows] * np.int64(symbol_count) + symbols[1:][follows]
 
 
 def _sequences_ending(symbols: np.ndarray, sequences: list[np.ndarray]) -> Iterator[np.ndarray]:
@@ -171,9 +188,9 @@ def _sequences_ending(symbols: np.ndarray, sequences: list[np.ndarray]) -> Itera
     ending = symbols
     yield ending
     for known in sequences[1:]:
-        places, keys = _extend(ending, symbols, len(sequences[0]))
-        ending = np.full(len(symbols), -1)
-        ending[places] = positions_in(keys, known)
+        follows, keys = _extend(ending, symbols, len(sequences[0]))
+        ending = np.full_like(symbols, -1)
+        ending[1:][follows] = positions_in(keys, known)
         yield ending
 
 
@@ -192,7 +209,8 @@ def _grow(
         other_seen = visits - np.bincount(context, seen, len(visits))
         other_expected = np.maximum(1 - np.bincount(context, expected, len(visits)), 1e-15)
         divergence = np.bincount(context, seen * np.log(seen / (visits[context] * expected)), len(visits))
-        divergence = divergence + other_seen * np.log(np.maximum(other_seen, 1) / np.maximum(visits, 1) / other_expected)
+        other_share = np.maximum(other_seen, 1) / np.maximum(visits, 1)
+        divergence = divergence + other_seen * np.log(other_share / other_expected)
         freedom = np.bincount(context, minlength=len(visits))
         retained.append((freedom > 0) & (2 * divergence > settings.penalty * log_tokens * freedom))
 
@@ -215,24 +233,26 @@ def _score_symbols(
     log_escape: list[np.ndarray],
 ) -> pa.RecordBatch:
     """Predict each symbol from the longest retained suffix of what precedes it."""
-    symbols, word_counts, rare = _encode(chunk["text"], alphabet)
-    by_root = np.where(symbols == START, 0, log_next[0][symbols])
-    by_tree, depths = by_root.copy(), np.zeros(len(symbols))
+    symbols, words = _encode(chunk["text"], alphabet)
+    starts = np.flatnonzero(symbols == START)
+    token_counts = np.diff(starts, append=len(symbols)) - 1
+    logs, depths = log_next[0][symbols], np.zeros(len(starts))
+    logs[starts] = 0
+    by_root = np.add.reduceat(logs, starts)
     for depth, (contexts, extended) in enumerate(pairwise(_sequences_ending(symbols, sequences))):
-        escape = np.append(log_escape[depth], np.nan)[contexts[:-1]]
-        places = 1 + np.flatnonzero(~np.isnan(escape))
+        places = 1 + np.flatnonzero(np.append(~np.isnan(log_escape[depth]), False)[contexts[:-1]])
         listed = places[extended[places] >= 0]
-        by_tree[places] += escape[places - 1]
-        by_tree[listed] = log_next[depth + 1][extended[listed]]
-        depths[places] += 1
-    starts = offsets_of(word_counts + 2)[:-1]
+        logs[places] += log_escape[depth][contexts[places - 1]]
+        logs[listed] = log_next[depth + 1][extended[listed]]
+        depths += np.diff(np.searchsorted(places, starts), append=len(places))
+    rare = words.filter(symbols[symbols >= RARE] == RARE)
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],
-            "n_tokens": word_counts + 1,
-            "base_score": np.add.reduceat(by_root, starts),
-            "score": np.add.reduceat(by_tree, starts),
-            "mean_depth": np.add.reduceat(depths, starts) / (word_counts + 1),
-            "rare": rare,
+            "n_tokens": token_counts,
+            "base_score": by_root,
+            "score": np.add.reduceat(logs, starts),
+            "mean_depth": depths / token_counts,
+            "rare": as_lists(rare, np.add.reduceat(symbols == RARE, starts)),
         }
     )
