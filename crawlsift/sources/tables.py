@@ -1,5 +1,6 @@
 """The input tables and their declared schemas. Each is ``<name>.parquet``, a file or a folder, in one data folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,12 +101,13 @@ class Tables:
 
         A declared schema alone would read a missing column as nulls, and the job would quietly find nothing.
         """
-        problems = []
-        for name in names or CRAWL_TABLES:
-            if not files.exists(self.spark, self.path(name)):
+        names, problems = names or CRAWL_TABLES, []
+        with ThreadPoolExecutor(len(names)) as pool:
+            schemas = list(pool.map(self._stored_types, names))
+        for name, stored in zip(names, schemas):
+            if stored is None:
                 problems += [] if name == "ledger_lines" else [f"{name} is missing"]
                 continue
-            stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
             for column in StructType.fromDDL(SCHEMAS[name]):
                 declared, found = column.dataType.simpleString(), stored.get(column.name, "missing")
                 if found != declared:
@@ -113,6 +115,10 @@ class Tables:
         if problems:
             raise ValueError(f"Unusable input in {self.folder}: {'; '.join(problems)}")
 
+    def _stored_types(self, name: str) -> dict[str, str] | None:
+        path = self.path(name)
+        return dict(self.spark.read.parquet(path).dtypes) if files.exists(self.spark, path) else None
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
