@@ -314,6 +314,27 @@ def outline(scope: Element, attributes: tuple[str, ...]) -> list[dict]:
     return found
 
 
+def surroundings(scope: Element) -> list[dict]:
+    """Each non-blank text and attribute, with the steps that name its element and that one's parent.
+
+    With either come its anchors: a path for each distinct attribute of the elements around it.
+    """
+    found, pending = [], [(scope, None, {})]
+    while pending:
+        element, parent, anchors = pending.pop()
+        seen, around = Counter(), list(anchors)
+        for child in (child for child in element if child.tag is not Comment):
+            seen[child.tag] += 1
+            tests = [f'[@{name}="{value}"]' for name, value in child.items() if '"' not in value]
+            owner = dict(spellings=[child.tag + test for test in ("", f"[{seen[child.tag]}]", *tests)], anchors=around)
+            leaves = [("text()", text) for text in _own_texts(child)]
+            leaves += [(f"@{name}", value) for name, value in child.items()]
+            found += [dict(leaf=leaf, value=text, owner=owner, parent=parent) for leaf, text in leaves if text.strip()]
+            if len(child):
+                pending.append((child, owner, anchors | dict.fromkeys(f"//*{test}" for test in tests)))
+    return found
+
+
 def to_xml(root: Element, spell: Callable[[str], str] = str) -> str:
     """An element as well-formed XML, without the text that follows it. ``spell`` may change the names."""
     parts = []

@@ -101,6 +101,19 @@ class Outline(TreeField):
         return partial(markup.outline, attributes=self.attributes)
 
 
+@dataclass(frozen=True)
+class Surroundings(TreeField):
+    """Every ``leaf`` and its ``value``, with the ``spellings`` and ``anchors`` of its ``owner`` and ``parent``."""
+
+    _element = StructType().add("spellings", TEXTS).add("anchors", TEXTS)
+    data_type = ArrayType(
+        StructType().add("leaf", StringType()).add("value", StringType()).add("owner", _element).add("parent", _element)
+    )
+
+    def reader(self) -> Callable:
+        return markup.surroundings
+
+
 @dataclass(frozen=True)
 class PathField(TreeField):
     """A field that selects nodes by a path."""

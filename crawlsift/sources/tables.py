@@ -12,6 +12,10 @@ from crawlsift.functions.text import without_trailing_cr
 
 RECORD_LISTS = ("description", "jurisdictiontype", "agency", "contactinfo", "links")
 RECORD_LISTS_SCHEMA = ", ".join(f"{name} array<string>" for name in RECORD_LISTS)
+FETCH_SCHEMA = (
+    "page_id bigint, site_id bigint, url string, html string, http_status int, redirect_to string, "
+    "fetched_at timestamp_ntz"
+)
 
 SCHEMAS = {
     "crawl_sites": (
@@ -19,10 +23,8 @@ SCHEMAS = {
     ),
     "keywords": "keyword string",
     "start_urls": "site_id bigint, url_template string",
-    "crawl_pages": (
-        "page_id bigint, site_id bigint, url string, html string, http_status int, redirect_to string, "
-        "fetched_at timestamp_ntz"
-    ),
+    "crawl_pages": FETCH_SCHEMA,
+    "redesign_pages": FETCH_SCHEMA,
     "crawl_requests": (
         "request_id bigint, site_id bigint, url string, stage string, parent_url string, requested_at timestamp_ntz"
     ),
