@@ -1,6 +1,5 @@
 """Column expressions that the operators share."""
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -17,11 +16,6 @@ def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def find_all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 

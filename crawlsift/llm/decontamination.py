@@ -9,12 +9,14 @@ A benchmark of more than ``broadcast_bytes`` is cut into parts of that size, and
 """
 
 import math
+import re
+import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlsift.llm.columns import ascii_lower, bind, document_id, find_all, record, text_or_empty, total
+from crawlsift.llm.columns import bind, document_id, find_all, record, text_or_empty, total
 from crawlsift.llm.frames import stored, unwrapped, wrapped
 from crawlsift.operators.skew import lookup, lookup_small
 
@@ -82,7 +84,10 @@ def _document_key() -> Column:
 
 
 def _words() -> Column:
-    return find_all(ascii_lower(text_or_empty()), f"[^{SEPARATORS}]+")
+    """One pass lower-cases the text and turns its separators into spaces, several times faster than a pattern."""
+    separators = "".join(filter(re.compile(f"[{SEPARATORS}]").match, map(chr, range(128))))
+    written, normal = string.ascii_uppercase + separators, string.ascii_lowercase + " " * len(separators)
+    return F.array_remove(F.split(F.translate(text_or_empty(), written, normal), " "), "")
 
 
 def _window_hash(words: Column, start: Column, length: int) -> Column:
@@ -158,7 +163,8 @@ def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
 
 def _run(items: Column, start: Column, length: Column) -> Column:
     """Like ``slice`` from 0, which inside an array function would copy the whole array for every call."""
-    return F.array_compact(F.transform(F.array_repeat(start, length), lambda at, step: F.get(items, at + step)))
+    last = F.least(start + length, F.size(items)) - 1
+    return F.when(start <= last, F.transform(F.sequence(start, last), lambda at: F.get(items, at))).otherwise(F.array())
 
 
 def _spans(found: DataFrame) -> DataFrame:

@@ -80,3 +80,11 @@ def test_overlap_of_the_sample(spark, sample_dir):
         n_words, hit, items = expected(document["text"])
         digest = sha256(",".join(items).encode()).hexdigest()
         assert overlap[document["doc_id"]][1:] == (n_words, len(hit), len(items), digest, bool(hit))
+
+
+def test_exactly_the_ascii_characters_that_are_no_letter_or_digit_part_words(spark):
+    codes = [*range(0x180), 0x212A, 0x1F600]
+    docs = documents(spark, [(code, f"{chr(code)}Left{chr(code) * 2}RIGHT{chr(code)}") for code in codes])
+    found = by_id(find_contamination(docs, spark.createDataFrame([(1, "left right")], "item_id long, text string")))
+    expected = {code: (2, 2) if code < 128 and not chr(code).isalnum() else (1, 0) for code in codes}
+    assert {code: (row.n_words, row.n_hit) for code, row in found.items()} == expected
