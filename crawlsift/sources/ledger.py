@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift import files
@@ -71,8 +71,10 @@ class Ledger:
             if "line_id" not in lines.columns:
                 lines = lines.withColumn("line_id", F.monotonically_increasing_id())
             if self.store.format == "text":
-                order = ["site_id", "line_id"]
-                lines = self._without_broken(lines, line_break).repartitionByRange(*order).sortWithinPartitions(*order)
+                order, is_broken = ["site_id", "line_id"], F.col("value").rlike(line_break)
+                if not lines.where(is_broken).isEmpty():
+                    self._set_aside(lines.where(is_broken))
+                lines = lines.where(~is_broken).repartitionByRange(*order).sortWithinPartitions(*order)
             self.store.append(lines, IMPORT_LABEL)
         return self
 
@@ -85,7 +87,11 @@ class Ledger:
         values = found.withColumnRenamed("email", "value")
         fresh = new_values(values, self.read() if known is None else known, "value")
         if self.store.format == "text":
-            fresh = self._without_broken(materialize(fresh), ANY_LINE_BREAK).hint("rebalance", "site_id")
+            counted, is_broken = Observation(), F.col("value").rlike(ANY_LINE_BREAK)
+            fresh = materialize(fresh.observe(counted, F.count_if(is_broken).alias("broken")))
+            if counted.get["broken"]:
+                self._set_aside(fresh.where(is_broken))
+            fresh = fresh.where(~is_broken).hint("rebalance", "site_id")
         appended = self.store.append(fresh, label).withColumnRenamed("value", "email")
         return appended.select(*(name for name in found.columns if name in appended.columns))
 
@@ -105,12 +111,8 @@ class Ledger:
         self.store.replace(kept)
         return kept
 
-    def _without_broken(self, lines: DataFrame, line_break: str) -> DataFrame:
-        is_broken = F.col("value").rlike(line_break)
-        broken = lines.where(is_broken).select("site_id", "value")
-        if not broken.isEmpty():
-            self.quarantine.append(new_values(broken, self.quarantine.read(), "value"))
-        return lines.where(~is_broken)
+    def _set_aside(self, broken: DataFrame) -> None:
+        self.quarantine.append(new_values(broken.select("site_id", "value"), self.quarantine.read(), "value"))
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:

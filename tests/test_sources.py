@@ -109,6 +109,13 @@ def test_a_text_ledger_quarantines_line_breaks_once(spark, tmp_path):
     assert_rows(ledger.quarantine.read(), broken)
 
 
+@pytest.mark.parametrize("found", [[], [(1, "a")]])
+def test_a_text_ledger_writes_no_quarantine_without_line_breaks(spark, tmp_path, found):
+    ledger = Ledger(spark, str(tmp_path), "text")
+    assert_rows(ledger.add(spark.createDataFrame(found, "site_id bigint, email string").limit(len(found))), found)
+    assert ledger.quarantine.commit_count() == 0
+
+
 def test_text_ledgers_are_imported_with_any_line_ending(spark, tmp_path):
     for site_id, text in ((1, b"a\r\nb\ra\n\nA "), (2, b"")):
         (tmp_path / f"site_id={site_id}").mkdir()
