@@ -1,36 +1,44 @@
 """Score texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
 Tokens are the words between ASCII white space, A to Z lower-cased, and one end token per text. The root of the tree is
-the smoothed distribution of all training tokens. Its vocabulary grows with the corpus, so it stays a table, and is
-joined to. Deeper nodes are contexts of up to ``max_depth`` tokens. As in the paper, a sequence is considered only if it
-makes up ``min_probability`` of the corpus, so there are at most 1 / ``min_probability`` of each length, whatever the
-corpus: that part of the tree is broadcast. In it all rarer words are one symbol, and the root tells them apart.
+the smoothed distribution of all training tokens. Deeper nodes are contexts of up to ``max_depth`` tokens. Every
+sequence that occurs ``min_count`` times is considered, however large the corpus. In sequences all rarer words are one
+symbol, and the root tells them apart.
 
-Fitting scans the corpus once per length and counts exactly, skipping sequences that have a rare part.
+Words, sequences and contexts grow with the corpus, so they stay tables. The most frequent rows of a table, its *head*,
+are broadcast, and its *tail* is joined to. Where the head ends changes the plan, never the model.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlsift.llm.arrays import as_blobs, as_lists, in_chunks, positions_in, scramble, split_words
-from crawlsift.llm.columns import text_or_empty
+from crawlsift.llm.arrays import as_blobs, as_lists, in_chunks, offsets_of, positions_in, scramble, split_words
+from crawlsift.llm.columns import document_id, record, text_or_empty
 from crawlsift.llm.frames import stored
-from crawlsift.operators.skew import lookup
+from crawlsift.operators.skew import lookup, lookup_small
+from crawlsift.scratch import discard
 
-# The symbols of the tree. Frequent words are numbered from FIRST_WORD.
+# The symbols of the tree. Frequent words are numbered from FIRST_WORD. A sequence is the bytes of its symbols.
 START, END, RARE, FIRST_WORD = range(4)
-# Longer words count as rare however often they occur, which bounds the bytes of the broadcast.
-MAX_SYMBOL_BYTES = 48
+SYMBOL = np.dtype(">u4")
+# The most rows in a head, and the longest word in one.
+HEAD_ROWS, HEAD_WORD_BYTES = 500_000, 48
+# The largest size, in blocks of 64 bits, of a sieve that spares most sequences outside a table the shuffle.
+SIEVE_BLOCKS = 2**21
 # Counts of sequences are summed in one hash bucket for every so many tokens, which bounds the size of each.
-TOKENS_PER_BUCKET = 1_000_000
+TOKENS_PER_BUCKET = 500_000
+SYMBOL_CHUNK_BYTES = 3 * 1024 * 1024
+# So many sequences are sieved at a time, which keeps their hashes in the processor's cache.
+CACHED_ROWS = 8192
 
 
 @dataclass(frozen=True)
@@ -42,34 +50,30 @@ class TreeSettings:
     """
 
     max_depth: int = 3
-    min_probability: float = 1e-6
     min_count: int = 5
     penalty: float = 1.0
     prior_weight: float = 2.0
     additive: float = 0.1
 
     def __post_init__(self) -> None:
-        if min(self.min_probability, self.prior_weight, self.additive) <= 0:
-            raise ValueError("The least probability and both smoothing weights must be positive")
+        if min(self.prior_weight, self.additive) <= 0:
+            raise ValueError("Both smoothing weights must be positive")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. A sequence of k + 1 symbols is known by its index in the k-th array of each list.
+    """A fitted model. ``vocabulary`` has every ``word`` and its ``count``; ``alphabet`` adds a frequent one's symbol.
 
-    ``sequences`` holds the sorted keys (index of all but the last symbol) * symbols + last symbol. ``log_next`` is the
-    log10 probability of the last symbol after the others. ``log_escape`` is what a sequence, as a context, adds to
-    its parent's log10 probability of a symbol that it does not list; NaN marks a context that was not retained.
+    ``gains`` has what each occurrence of a ``sequence`` adds to a text's log10 probability under the root, its
+    ``gain``, and whether it is a ``retained`` context, as 1 or 0.
     """
 
     vocabulary: DataFrame
+    alphabet: DataFrame
+    gains: DataFrame
     train_tokens: int
     denominator: float
-    additive: float
-    words: pa.Array
-    sequences: list[np.ndarray]
-    log_next: list[np.ndarray]
-    log_escape: list[np.ndarray]
+    settings: TreeSettings
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -80,26 +84,37 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     texts = docs.select(text_or_empty().alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, count long")
     vocabulary = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    distinct_words, word_count = vocabulary.agg(F.count("*"), F.sum("count")).first()
+    is_rare = F.col("count") < settings.min_count
+    sums = (F.zeroifnull(F.sum(count)) for count in ("count", F.when(is_rare, F.col("count"))))
+    distinct, distinct_rare, word_count, rare_count = vocabulary.agg(F.count("*"), F.count_if(is_rare), *sums).first()
     text_count = docs.count()
-    tokens = (word_count or 0) + text_count
-    denominator = tokens + settings.additive * (distinct_words + (text_count > 0) + 1)
-
-    least = max(settings.min_count, math.ceil(settings.min_probability * tokens))
-    frequent = vocabulary.where((F.col("count") >= least) & (F.octet_length("word") <= MAX_SYMBOL_BYTES))
-    alphabet = frequent.toArrow().sort_by("word")
-    words, word_counts = alphabet["word"].combine_chunks(), alphabet["count"].to_numpy()
-    counts = [np.concatenate([[text_count, text_count, tokens - text_count - word_counts.sum()], word_counts])]
-    root = (counts[0] + settings.additive) / denominator
-    root[RARE] += settings.additive * (distinct_words - len(words)) / denominator
-
-    sequences = [np.arange(len(root))]
-    while len(sequences) <= settings.max_depth and len(sequences[-1]):
-        longer = stored(_frequent_extensions(texts, words, sequences, least, tokens)).toArrow().sort_by("key")
-        sequences.append(longer["key"].to_numpy())
-        counts.append(longer["count"].to_numpy())
-    log_next, log_escape = _grow(sequences, counts, root, math.log(max(tokens, 2)), settings)
-    return SuffixTree(vocabulary, tokens, denominator, settings.additive, words, sequences, log_next, log_escape)
+    tokens = word_count + text_count
+    denominator = tokens + settings.additive * (distinct + (text_count > 0) + 1)
+
+    def of_root(symbol: Column, count: Column, words: int = 1) -> Column:
+        sequence = F.unhex(F.lpad(F.hex(symbol), 2 * SYMBOL.itemsize, "0"))
+        probability = (count + settings.additive * words) / denominator
+        return record(sequence=sequence, count=count.cast("long"), probability=probability)
+
+    alphabet = _numbered(vocabulary.where(~is_rare))
+    marks = [of_root(F.lit(mark), F.lit(text_count)) for mark in (START, END)]
+    marks.append(of_root(F.lit(RARE), F.lit(rare_count), distinct_rare + 1))
+    level = alphabet.select(F.inline(F.array(of_root(F.col("symbol"), F.col("count")))))
+    level = level.union(docs.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*marks))))
+
+    encoded = _encoded(texts, alphabet)
+    symbols = stored(_with_tail_symbols(encoded, alphabet).select("text", "late"))
+    discard(encoded)
+    # An empty level comes first, for a tree that is only its root.
+    levels = [_smoothed(level.drop("probability").limit(0), level, settings)]
+    for length in range(2, settings.max_depth + 2):
+        shorter = _sieve(level) if length > 2 else None
+        counts = stored(_frequent_sequences(symbols, length, shorter, settings.min_count, tokens))
+        levels.append(level := stored(_smoothed(counts, level, settings)))
+        discard(counts)
+    gains = stored(_gains(reduce(DataFrame.unionByName, levels), math.log(max(tokens, 2)), settings))
+    discard(symbols, *levels)
+    return SuffixTree(vocabulary, alphabet, gains, tokens, denominator, settings)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -109,26 +124,38 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     null or empty text is one end token, and long ones are scored whole. Every input row gives a row, whatever its id.
     Other columns are ignored.
     """
-    model = docs.sparkSession.sparkContext.broadcast((tree.words, tree.sequences, tree.log_next, tree.log_escape))
 
-    def walk_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_score_symbols(chunk, *model.value) for chunk in in_chunks(batches))
-
-    schema = "doc_id long, n_tokens long, base_score double, score double, mean_depth double, rare array<string>"
-    walked = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(walk_tree, schema)
-    walked = stored(walked.withColumn("row_id", F.monotonically_increasing_id()))
-
-    smoothed = F.coalesce("count", F.lit(0)) + tree.additive
-    within_rare = F.log10(smoothed / tree.denominator) - float(tree.log_next[0][RARE])
-    rare_words = (
-        lookup(walked.select("row_id", F.explode("rare").alias("word")), tree.vocabulary, ["word"])
+    def by_root(count: Column) -> Column:
+        return F.log10((F.zeroifnull(count) + tree.settings.additive) / tree.denominator)
+
+    texts = docs.select(document_id(), text_or_empty().alias("text"))
+    encoded = _encoded(texts, tree.alphabet, by_root(F.col("count")))
+    in_head = _in_head(tree.gains)
+    tail = tree.gains.where(~in_head)
+    walked = stored(_walk_head(_with_tail_symbols(encoded, tree.alphabet), tree.gains.where(in_head), tree))
+
+    words = lookup_small(encoded.select("row_id", F.explode("others").alias("word")), tree.vocabulary, ["word"])
+    sequences = lookup(walked.select("row_id", F.explode("others").alias("sequence")), tail, ["sequence"], "inner")
+    shares = [
+        encoded.select("row_id", "doc_id", "n_tokens", "base_score"),
+        words.select("row_id", by_root(F.col("count")).alias("base_score"), F.isnull("count").alias("unknown")),
+        *(found.select("row_id", "gain", "retained") for found in (walked, sequences)),
+    ]
+    text_count = tree.train_tokens - tree.vocabulary.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    base_score = F.sum("base_score") + by_root(F.lit(text_count))
+    return (
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), shares)
         .groupBy("row_id")
-        .agg(F.sum(within_rare).alias("within_rare"), F.count_if(F.isnull("count")).alias("n_unknown"))
+        .agg(
+            F.max("doc_id").alias("doc_id"),
+            F.max("n_tokens").alias("n_tokens"),
+            (F.max("n_tokens") - F.count_if("unknown") - int(not text_count)).alias("n_known"),
+            base_score.alias("base_score"),
+            (base_score + F.sum("gain")).alias("score"),
+            (F.sum("retained") / F.max("n_tokens")).alias("mean_depth"),
+        )
+        .drop("row_id")
     )
-    scored = walked.join(rare_words, "row_id", "left").fillna(0, ["within_rare", "n_unknown"])
-    known = F.col("n_tokens") - F.col("n_unknown") - int(not tree.train_tokens)
-    scores = ((F.col(name) + F.col("within_rare")).alias(name) for name in ("base_score", "score"))
-    return scored.select("doc_id", "n_tokens", known.alias("n_known"), *scores, "mean_depth")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,123 +163,262 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pc.value_counts(split_words(chunk["text"])[0]).flatten(), ["word", "count"])
 
 
-def _frequent_extensions(
-    texts: DataFrame, words: pa.Array, sequences: list[np.ndarray], least: int, tokens: int
+def _numbered(words: DataFrame) -> DataFrame:
+    """Give each word a ``symbol``: its place in its partition, after the words of the partitions before."""
+    place = F.monotonically_increasing_id() % 2**33
+    placed = stored(words.withColumns({"part": F.spark_partition_id(), "place": place}))
+    sizes = dict(placed.groupBy("part").count().collect())
+    firsts = FIRST_WORD + offsets_of(np.array([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)]))
+    symbol = F.lit(firsts.tolist())[F.col("part")] + F.col("place")
+    return placed.select("word", "count", symbol.cast("int").alias("symbol"))
+
+
+def _in_head(table: DataFrame) -> Column:
+    """True for the rows with the highest ``count``, ``HEAD_ROWS`` of them at most."""
+    rows = 0
+    for count, size in sorted(table.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        if (rows := rows + size) > HEAD_ROWS:
+            return F.col("count") > count
+    return F.lit(True)
+
+
+def _is_head_word(alphabet: DataFrame) -> Column:
+    return _in_head(alphabet) & (F.octet_length("word") <= HEAD_WORD_BYTES)
+
+
+def _encoded(texts: DataFrame, alphabet: DataFrame, word_score: Column | float = 0.0) -> DataFrame:
+    """Each ``text`` as its symbols from START to END, with a ``row_id`` and the ``base_score`` of its head words.
+
+    The ``others`` among its words are listed in order, and stand as RARE.
+    """
+    head = alphabet.where(_is_head_word(alphabet)).select("word", "symbol", F.lit(word_score).alias("score"))
+    model = texts.sparkSession.sparkContext.broadcast(head.toArrow())
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = model.value["word"].combine_chunks()
+        # A word that is not found has the position -1, and so gets what is appended here.
+        numbers, scores = np.append(model.value["symbol"], RARE), np.append(model.value["score"], 0.0)
+        for chunk in in_chunks(batches):
+            words, owners = split_words(chunk["text"])
+            found, bounds = positions_in(words, known), np.searchsorted(owners, np.arange(len(chunk) + 1))
+            symbols = np.insert(numbers[found], np.repeat(bounds, 2)[1:-1], np.tile([START, END], len(chunk)))
+            columns = {name: chunk[name] for name in chunk.schema.names if name != "text"} | {
+                "text": as_blobs(symbols.astype(SYMBOL)[:, None], np.diff(bounds) + 2),
+                "n_tokens": np.diff(bounds) + 1,
+                "base_score": np.bincount(owners, scores[found], len(chunk)).astype(float),
+                "others": as_lists(words.filter(found < 0), np.bincount(owners[found < 0], minlength=len(chunk))),
+            }
+            yield pa.record_batch(columns)
+
+    kept = "".join(f"{name} {kind}, " for name, kind in texts.drop("text").dtypes)
+    encoded = texts.mapInArrow(encode, f"{kept}text binary, n_tokens long, base_score double, others array<string>")
+    return stored(encoded.withColumn("row_id", F.monotonically_increasing_id()))
+
+
+def _with_tail_symbols(encoded: DataFrame, alphabet: DataFrame) -> DataFrame:
+    """Each ``row_id`` and ``text`` with its ``late`` symbols: those of tail words, by place among its other words."""
+    tail = alphabet.where(~_is_head_word(alphabet))
+    if tail.isEmpty():
+        return encoded.select("row_id", "text", F.array().cast("array<struct<place: int, symbol: int>>").alias("late"))
+    others = encoded.select("row_id", F.posexplode("others").alias("place", "word"))
+    found = lookup_small(others, tail, ["word"], "inner")
+    late = found.groupBy("row_id").agg(F.collect_list(F.struct("place", "symbol")).alias("late"))
+    return lookup_small(encoded.select("row_id", "text"), stored(late), ["row_id"])
+
+
+def _symbols_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all encoded texts in a row, the late ones put in, and for each the number of its text."""
+    symbols = np.frombuffer(bytearray().join(chunk["text"].to_pylist()), SYMBOL)
+    owners = np.cumsum(symbols == START) - 1
+    rare = np.flatnonzero(symbols == RARE)
+    places, numbers = (field.to_numpy() for field in chunk["late"].flatten().flatten())
+    symbols[rare[np.searchsorted(owners[rare], pc.list_parent_indices(chunk["late"]).to_numpy()) + places]] = numbers
+    return symbols, owners
+
+
+def _windows(symbols: np.ndarray, length: int) -> np.ndarray:
+    """A view with the sequence of a length that starts at each place as a row. Some span two texts."""
+    return sliding_window_view(symbols, length) if len(symbols) >= length else np.empty((0, length), SYMBOL)
+
+
+def _within_text(owners: np.ndarray, length: int) -> np.ndarray:
+    ends = owners[length - 1 :]
+    return owners[: len(ends)] == ends
+
+
+def _as_sequences(windows: np.ndarray) -> pa.BinaryArray:
+    return as_blobs(windows, np.ones(len(windows), np.int64))
+
+
+def _as_windows(sequences: pa.BinaryArray, length: int) -> np.ndarray:
+    joined = pc.binary_join(as_lists(sequences, np.array([len(sequences)])), pa.scalar(b""))[0].as_py()
+    return np.frombuffer(joined, SYMBOL).reshape(-1, length)
+
+
+def _hashes(windows: np.ndarray) -> np.ndarray:
+    """They only choose buckets and bits: sequences are always told apart by their symbols."""
+    hashes = np.ones(len(windows), np.uint64)
+    for symbols in windows.T:
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += symbols
+    return scramble(hashes)
+
+
+def _combined(windows: np.ndarray, bucket_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequences in order of their hash, each followed by how often it stands there in a row, and their buckets."""
+    place_mask = np.uint64(2 ** len(windows).bit_length() - 1)
+    keys = np.sort(_hashes(windows) & ~place_mask | np.arange(len(windows), dtype=np.uint64))
+    ordered = windows.take((keys & place_mask).view(np.int64), axis=0)
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = reduce(np.logical_or, (symbols[1:] != symbols[:-1] for symbols in ordered.T))
+    firsts = np.flatnonzero(is_first)
+    counts = np.diff(firsts, append=len(keys)).astype(SYMBOL)
+    buckets = (keys[firsts] >> 32) * bucket_count >> 32
+    return np.hstack([ordered.take(firsts, axis=0), counts[:, None]], dtype=SYMBOL), buckets.view(np.int64)
+
+
+def _frequent_sequences(
+    texts: DataFrame, length: int, shorter: np.ndarray | None, least: int, tokens: int
 ) -> DataFrame:
-    """The ``key`` and ``count`` of the sequences, one symbol longer than the longest, that occur ``least`` times.
+    """Each ``sequence`` of a length that occurs ``least`` times in some encoded texts, with its ``count``.
 
-    A chunk's counts travel as one packed array per bucket, since a row per sequence would cost more than counting it.
+    One with a part that fails the sieve of the ``shorter`` frequent sequences cannot be frequent, and is skipped. A
+    chunk's counts travel as one packed array per bucket, since a row per sequence would cost more than counting it.
     """
     context = texts.sparkSession.sparkContext
-    model = context.broadcast((words, sequences))
+    sieve = context.broadcast(shorter)
     bucket_count = max(math.ceil(tokens / TOKENS_PER_BUCKET), 16 * context.defaultParallelism)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alphabet, known = model.value
-        for chunk in in_chunks(batches):
-            symbols = _encode(chunk["text"], alphabet)[0]
-            *_, longest = _sequences_ending(symbols, known)
-            keys, counts = np.unique(_extend(longest, symbols, len(known[0]))[1], return_counts=True)
-            buckets = scramble(keys.view(np.uint64)) % bucket_count
-            order = np.argsort(buckets.astype(np.min_scalar_type(bucket_count)), kind="stable")
-            used, sizes = np.unique(buckets[order].view(np.int64), return_counts=True)
-            packed = as_blobs(np.stack([keys[order], counts[order]], axis=1), sizes)
-            yield pa.record_batch([used, packed], ["bucket", "packed"])
+        for chunk in in_chunks(batches, SYMBOL_CHUNK_BYTES):
+            symbols, owners = _symbols_of(chunk)
+            possible = _within_text(owners, length)
+            if sieve.value is not None:
+                parts = _passes(_windows(symbols, length - 1), sieve.value)
+                possible &= parts[:-1] & parts[1:]
+            counted, buckets = _combined(_windows(symbols, length).compress(possible, axis=0), bucket_count)
+            used, sizes = np.unique(buckets, return_counts=True)
+            yield pa.record_batch([used, as_blobs(counted, sizes)], ["bucket", "packed"])
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        keys, counts = np.frombuffer(b"".join(bucket["packed"].to_pylist()), np.int64).reshape(-1, 2).T
-        distinct = pa.array(keys).dictionary_encode()
-        sums = np.bincount(distinct.indices.to_numpy(), counts).astype(np.int64)
-        return pa.table([distinct.dictionary, sums], ["key", "count"]).filter(sums >= least)
+        counted = _as_windows(bucket["packed"].combine_chunks(), length + 1)
+        distinct = _as_sequences(counted[:, :-1]).dictionary_encode()
+        sums = np.bincount(distinct.indices.to_numpy(), counted[:, -1]).astype(np.int64)
+        return pa.table([distinct.dictionary, sums], ["sequence", "count"]).filter(sums >= least)
 
     counted = texts.mapInArrow(count, "bucket long, packed binary")
-    return counted.groupBy("bucket").applyInArrow(add_up, "key long, count long")
-
-
-def _encode(texts: pa.Array, alphabet: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The symbols of all texts in a row, each from START to END, and the words among them."""
-    words, owners = split_words(texts)
-    found, bounds = positions_in(words, alphabet), np.searchsorted(owners, np.arange(len(texts) + 1))
-    # RARE is the symbol just before the first word, and so what a word that is not found becomes.
-    return np.insert(found + FIRST_WORD, np.repeat(bounds, 2)[1:-1], np.tile([START, END], len(texts))), words
-
-
-def _extend(ending: np.ndarray, symbols: np.ndarray, symbol_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """From the second place on, whether one frequent sequence follows another, and the key of what spans both."""
-    follows = (ending[:-1] >= 0) & (ending[1:] >= 0) & (symbols[1:] != START)
-    return follows, ending[:-1][follows] * np.int64(symbol_count) + symbols[1:][follows]
-
-
-def _sequences_ending(symbols: np.ndarray, sequences: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """For each length, the index of the frequent sequence that ends at each place, or -1."""
-    ending = symbols
-    yield ending
-    for known in sequences[1:]:
-        follows, keys = _extend(ending, symbols, len(sequences[0]))
-        ending = np.full_like(symbols, -1)
-        ending[1:][follows] = positions_in(keys, known)
-        yield ending
-
-
-def _grow(
-    sequences: list[np.ndarray], counts: list[np.ndarray], root: np.ndarray, log_tokens: float, settings: TreeSettings
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Smooth every context's next-symbol distribution towards its parent's, and test how far the two diverge."""
-    following, escapes, retained, suffixes = [root], [], [], [None]
-    for depth in range(1, len(sequences)):
-        context, symbol = np.divmod(sequences[depth], len(root))
-        shorter = symbol if depth == 1 else suffixes[-1][context] * len(root) + symbol
-        suffixes.append(np.searchsorted(sequences[depth - 1], shorter))
-        seen, expected, visits = counts[depth], following[-1][suffixes[-1]], counts[depth - 1]
-
-        # The symbols that a context does not list are one more cell of the test.
-        other_seen = visits - np.bincount(context, seen, len(visits))
-        other_expected = np.maximum(1 - np.bincount(context, expected, len(visits)), 1e-15)
-        divergence = np.bincount(context, seen * np.log(seen / (visits[context] * expected)), len(visits))
-        other_share = np.maximum(other_seen, 1) / np.maximum(visits, 1)
-        divergence = divergence + other_seen * np.log(other_share / other_expected)
-        freedom = np.bincount(context, minlength=len(visits))
-        retained.append((freedom > 0) & (2 * divergence > settings.penalty * log_tokens * freedom))
-
-        weight = settings.prior_weight
-        following.append((seen + weight * expected) / (visits[context] + weight))
-        escapes.append((other_seen / other_expected + weight) / (visits + weight))
+    return counted.groupBy("bucket").applyInArrow(add_up, "sequence binary, count long")
+
+
+def _without_first(name: str, symbols: int = 1) -> Column:
+    return F.substr(name, F.lit(symbols * SYMBOL.itemsize + 1))
+
+
+def _smoothed(counts: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The ``probability`` of each sequence's last symbol after its ``context``, which had so many ``visits``.
+
+    It is smoothed towards what the context's parent ``expected``. The parts of a frequent sequence are frequent too, so
+    all are found among the ``shorter`` ones.
+    """
+    context = F.substr("sequence", F.lit(1), F.length("sequence") - SYMBOL.itemsize)
+    parts = counts.withColumns({"context": context, "suffix": _without_first("sequence")})
+    parts = lookup_small(parts, shorter.selectExpr("sequence AS context", "count AS visits"), ["context"], "inner")
+    parents = shorter.selectExpr("sequence AS suffix", "probability AS expected")
+    weight = settings.prior_weight
+    probability = (F.col("count") + weight * F.col("expected")) / (F.col("visits") + weight)
+    return lookup_small(parts, parents, ["suffix"], "inner").drop("suffix").withColumn("probability", probability)
+
+
+def _gains(sequences: DataFrame, log_tokens: float, settings: TreeSettings) -> DataFrame:
+    """Test how far every context diverges from its parent, and spread the retained ones over their sequences.
+
+    A context adds its ``escape`` to its parent's log10 probability of whatever follows. A sequence that it lists takes
+    that back and adds its own ratio. So the gains along a path sum to the prediction of the longest retained context.
+    """
+    seen, expected, visits, weight = F.col("count"), F.col("expected"), F.col("visits"), settings.prior_weight
+    # The symbols that a context does not list are one more cell of the test.
+    other_seen, other_expected = visits - F.sum(seen), F.greatest(1 - F.sum(expected), F.lit(1e-15))
+    other_share = F.greatest(other_seen, F.lit(1)) / visits
+    divergence = F.sum(seen * F.log(seen / (visits * expected))) + other_seen * F.log(other_share / other_expected)
+    tested = stored(
+        sequences.groupBy("context", "visits").agg(
+            (2 * divergence > settings.penalty * log_tokens * F.count("*")).alias("diverges"),
+            F.log10((other_seen / other_expected + weight) / (visits + weight)).alias("escape"),
+        )
+    )
 
     # The path to a retained context stays too, even through contexts that failed the test themselves.
-    for depth in range(len(retained) - 1, 0, -1):
-        retained[depth - 1][suffixes[depth][retained[depth]]] = True
-    log_escape = [np.where(kept, np.log10(escape), np.nan) for kept, escape in zip(retained, escapes)]
-    return [np.log10(probabilities) for probabilities in following], log_escape
-
-
-def _score_symbols(
-    chunk: pa.RecordBatch,
-    alphabet: pa.Array,
-    sequences: list[np.ndarray],
-    log_next: list[np.ndarray],
-    log_escape: list[np.ndarray],
-) -> pa.RecordBatch:
-    """Predict each symbol from the longest retained suffix of what precedes it."""
-    symbols, words = _encode(chunk["text"], alphabet)
-    starts = np.flatnonzero(symbols == START)
-    token_counts = np.diff(starts, append=len(symbols)) - 1
-    logs, depths = log_next[0][symbols], np.zeros(len(starts))
-    logs[starts] = 0
-    by_root = np.add.reduceat(logs, starts)
-    for depth, (contexts, extended) in enumerate(pairwise(_sequences_ending(symbols, sequences))):
-        places = 1 + np.flatnonzero(np.append(~np.isnan(log_escape[depth]), False)[contexts[:-1]])
-        listed = places[extended[places] >= 0]
-        logs[places] += log_escape[depth][contexts[places - 1]]
-        logs[listed] = log_next[depth + 1][extended[listed]]
-        depths += np.diff(np.searchsorted(places, starts), append=len(places))
-    rare = words.filter(symbols[symbols >= RARE] == RARE)
-    return pa.record_batch(
-        {
-            "doc_id": chunk["doc_id"],
-            "n_tokens": token_counts,
-            "base_score": by_root,
-            "score": np.add.reduceat(logs, starts),
-            "mean_depth": depths / token_counts,
-            "rare": as_lists(rare, np.add.reduceat(symbols == RARE, starts)),
-        }
+    path = F.array("context", *(_without_first("context", symbols) for symbols in range(1, settings.max_depth)))
+    on_paths = tested.where("diverges").select(F.explode(path).alias("context")).distinct()
+    contexts = stored(tested.join(on_paths, "context", "left_semi"))
+    listed = lookup_small(sequences, contexts.select("context", "escape"), ["context"], "inner")
+    return (
+        listed.select("sequence", "count", F.log10(F.col("probability") / expected) - F.col("escape"), F.lit(0))
+        .union(contexts.select("context", "visits", "escape", F.lit(1)))
+        .toDF("sequence", "count", "gain", "retained")
+        .groupBy("sequence", "count")
+        .agg(F.sum("gain").alias("gain"), F.sum("retained").alias("retained"))
     )
+
+
+def _sieve(table: DataFrame) -> np.ndarray:
+    """Blocks of bits, two of them set for each ``sequence``. All of those pass it, and a few others."""
+    block_count = min(table.count() // 4 + 1, SIEVE_BLOCKS)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.binary_length(batch["sequence"]).to_numpy() // SYMBOL.itemsize
+            for length in np.unique(lengths).tolist():
+                windows = _as_windows(batch["sequence"].filter(lengths == length), length)
+                yield pa.record_batch(list(_sieve_places(windows, block_count)), ["block", "bit"])
+
+    bits = table.select("sequence").mapInArrow(place, "block long, bit long")
+    filled = bits.groupBy("block").agg(F.bit_or("bit").alias("bits")).toArrow()
+    sieve = np.zeros(block_count, np.int64)
+    sieve[filled["block"].to_numpy()] = filled["bits"].to_numpy()
+    return sieve
+
+
+def _sieve_places(windows: np.ndarray, block_count: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes = _hashes(windows)
+    bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63)
+    return ((hashes >> 32) * block_count >> 32).view(np.int64), bits.view(np.int64)
+
+
+def _passes(windows: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    passed = np.empty(len(windows), bool)
+    for start in range(0, len(windows), CACHED_ROWS):
+        blocks, bits = _sieve_places(windows[start : start + CACHED_ROWS], len(sieve))
+        passed[start : start + CACHED_ROWS] = sieve[blocks] & bits == bits
+    return passed
+
+
+def _walk_head(texts: DataFrame, head: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Per encoded text, the sums of ``gain`` and ``retained`` over the head, and ``others`` that may be in the tail."""
+    rows, lengths = head.drop("count").toArrow(), range(1, tree.settings.max_depth + 2)
+    sizes = pc.binary_length(rows["sequence"])
+    heads = {length: rows.filter(pc.equal(sizes, length * SYMBOL.itemsize)) for length in lengths}
+    model = texts.sparkSession.sparkContext.broadcast((heads, _sieve(tree.gains)))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_walk_chunk(chunk, *model.value) for chunk in in_chunks(batches, SYMBOL_CHUNK_BYTES))
+
+    return texts.mapInArrow(walk, "row_id long, gain double, retained double, others array<binary>")
+
+
+def _walk_chunk(chunk: pa.RecordBatch, heads: dict[int, pa.Table], sieve: np.ndarray) -> pa.RecordBatch:
+    symbols, symbol_owners = _symbols_of(chunk)
+    sums, others, other_owners = {name: np.zeros(len(chunk)) for name in ("gain", "retained")}, [], []
+    for length, head in heads.items():
+        windows = _windows(symbols, length)
+        starts = np.flatnonzero(_within_text(symbol_owners, length) & _passes(windows, sieve))
+        sequences, owners = _as_sequences(windows.take(starts, axis=0)), symbol_owners[starts]
+        found = positions_in(sequences, head["sequence"].combine_chunks())
+        for name, values in sums.items():
+            values += np.bincount(owners, np.append(head[name], 0.0)[found], len(chunk))
+        others.append(sequences.filter(found < 0))
+        other_owners.append(owners[found < 0])
+    owners = np.concatenate(other_owners)
+    by_owner = pa.concat_arrays(others).take(np.argsort(owners, kind="stable"))
+    listed = as_lists(by_owner, np.bincount(owners, minlength=len(chunk)))
+    return pa.record_batch({"row_id": chunk["row_id"], **sums, "others": listed})

@@ -61,6 +61,13 @@ def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
     return table
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialize` returned and nothing will read again. Others are left."""
+    for table in tables:
+        if table in _FOLDERS:
+            files.remove_temporary(table.sparkSession, _FOLDERS.pop(table))
+
+
 def materialize_all(spark: SparkSession, builders: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
     """Build and materialize independent results side by side, so that one's planning overlaps with another's tasks."""
 

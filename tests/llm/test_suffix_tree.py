@@ -7,6 +7,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from crawlsift.llm import suffix_tree
 from crawlsift.llm.queries import suffix_tree_scores
 from crawlsift.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, sample_rows, words_of
@@ -82,6 +83,32 @@ def test_scores_equal_a_plain_tree_and_beat_the_root_on_new_text(spark):
     assert scored[len(tested) - 1].mean_depth > 1
 
 
+def test_a_phrase_seen_five_times_keeps_its_contexts_among_millions_of_tokens(spark):
+    phrase = f"quartz {'w' * 60} zephyr"
+    text = F.when(F.col("id") < 5, phrase).otherwise(F.repeat(F.lit("a "), 1000))
+    tree = fit_suffix_tree(spark.range(6000).select(text.alias("text")))
+    scored = score_texts(documents(spark, [(1, phrase)]), tree).first()
+    assert tree.train_tokens > 5_000_000
+    assert scored.mean_depth >= 1 and scored.score > -4 and scored.base_score < -20
+
+
+def test_joined_words_and_contexts_score_as_broadcast_ones_do(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "HEAD_ROWS", 4)
+    monkeypatch.setattr(suffix_tree, "SIEVE_BLOCKS", 2)
+    chance = random.Random(2)
+    training = [patterned_text(chance) for _ in range(150)] + ODD_TEXTS
+    tested = [patterned_text(chance) for _ in range(20)] + ODD_TEXTS
+    tree = fit_suffix_tree(documents(spark, enumerate(training)))
+    joined = by_id(score_texts(documents(spark, enumerate(tested)), tree))
+    monkeypatch.undo()
+    broadcast = by_id(score_texts(documents(spark, enumerate(tested)), tree))
+
+    expected = plain_scorer(training, TreeSettings())
+    for at, text in enumerate(tested):
+        assert joined[at].score == pytest.approx(expected(text))
+        assert tuple(joined[at]) == pytest.approx(tuple(broadcast[at]))
+
+
 def test_root_scores_of_the_sample(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_dir, "documents")}
     held_out = {key for key in texts if zlib.crc32(str(key).encode()) % 10 == 0}
