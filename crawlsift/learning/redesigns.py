@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlsift import layouts
 from crawlsift.functions.text import trim_space
 from crawlsift.learning.selectors import WATCHED_PATHS, read_watched_paths
 from crawlsift.operators.extract import extract_from
@@ -25,6 +26,11 @@ from crawlsift.operators.sites import of_layout
 from crawlsift.operators.skew import lookup_small, pick_per_key
 from crawlsift.scratch import materialize
 
+# Surviving values are found in any attribute, so the reply form, which holds a posting's contact, is watched too.
+REDESIGN_PATHS = WATCHED_PATHS | {
+    layouts.CLASSIFIEDS: WATCHED_PATHS[layouts.CLASSIFIEDS] | {"form_values": layouts.FORM_VALUES}
+}
+
 CASE = ["site_id", "field"]
 # New postings are no true values, so even the right path is not fully precise. Recall counts this much more.
 RECALL_WEIGHT = 4
@@ -33,7 +39,7 @@ RECALL_WEIGHT = 4
 def relearn_redesigns(
     fetches: DataFrame,
     sites: DataFrame,
-    paths: Mapping[str, Mapping[str, str]] = WATCHED_PATHS,
+    paths: Mapping[str, Mapping[str, str]] = REDESIGN_PATHS,
     min_recall: float = 0.5,
 ) -> DataFrame:
     """A ``new_path`` for each site and ``field`` whose ``old_path`` broke on some URLs, the ``broken_pages``.
