@@ -1,8 +1,10 @@
 """The standard wording of common licences and of the notices that apply them, by SPDX identifier."""
 
+from importlib.resources import files
 from itertools import product
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
@@ -132,6 +134,13 @@ NAMES = {
 }
 
 
+def long_texts() -> list[tuple[str, str]]:
+    """The entire texts in ``long_licenses``, and each without its appendix on how to apply it, where it has one."""
+    found = (file for file in (files(__package__) / "long_licenses").iterdir() if file.name.endswith(".txt"))
+    texts = sorted((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in found)
+    return texts + [(key, text.split(_END_OF_TERMS)[0] + _END_OF_TERMS) for key, text in texts if _END_OF_TERMS in text]
+
+
 def known_wordings() -> list[tuple[str, str]]:
     """Pairs of identifier and text: each licence with and without a title, and the one-line notices that name it."""
     subjects = ("", "This work is", "This project is", "This software is")
@@ -139,4 +148,4 @@ def known_wordings() -> list[tuple[str, str]]:
     openings = ["SPDX-License-Identifier:", *map(" ".join, phrases)]
     titled = [(key, f"{name}\n\n{text}") for key, text in TEXTS.items() for name in NAMES.get(key, ())]
     notices = [(key, f"{opening} {name}") for key in NAMES for name in (key, *NAMES[key]) for opening in openings]
-    return [*TEXTS.items(), *titled, *notices]
+    return [*TEXTS.items(), *long_texts(), *titled, *notices]

@@ -2,8 +2,9 @@
 
 The canonical form follows the SPDX matching guidelines: it ignores case, white space, punctuation, list numbering and
 copyright lines, and spells equivalent words one way. The SHA-256 of a document's entire canonical text is looked up
-among those of known wordings. So are those of its paragraphs and lines, which finds a notice that stands in a longer
-text. A wording that differs in a single word is a different licence, and is not recognised.
+among those of known wordings. So are those of its paragraphs, its lines, and every run of lines that begins like a
+known wording and is as long, which finds a licence or notice that stands in a longer text. A wording that differs in a
+single word is a different licence, and is not recognised.
 """
 
 import json
@@ -11,7 +12,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsift.llm.columns import bind, record, text_or_empty
+from crawlsift.llm.columns import bind, record, running_totals, text_or_empty
 from crawlsift.llm.frames import stored
 from crawlsift.llm.license_texts import known_wordings
 from crawlsift.operators.skew import lookup_small
@@ -43,26 +44,29 @@ _SIGN, _YEAR = r"(?:©|\(c\))", r"(?:\d{4}|[<\[{](?:year|yyyy))"
 _COPYRIGHT_LINE = rf"(?:copyright[ \t:]*+(?:{_SIGN}|{_YEAR})|©|\(c\)[ \t]*+(?:copyright|{_YEAR}))[^\n]*+"
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})\)|\d{1,2}\.(?=[ \t]++\p{L})"
 _RIGHTS_RESERVED = "allrightsreserved"
+# So many bytes, or those of the shortest wording, decide whether a run of lines is worth digesting.
+OPENING_BYTES = 16
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per document: ``canonical_sha256``, the ``text_license`` that its entire text is, ``matches`` and ``licenses``.
 
     ``known`` has ``license_id`` and ``text``, and defaults to :func:`standard_licenses`. A match names its ``scope``
-    (text, paragraph or line), that part's ``number`` from 0, and the ``license_id``; ``licenses`` lists the distinct
-    ids. Of known licences with one canonical form the smallest id is given. Null and empty texts have the digest of
-    nothing and match nothing; long ones are read whole. Rows equal in id, null included, and text give one row. Other
-    columns are ignored. Only digests are shuffled.
+    (text, paragraph, line, or lines for any other run of them), the ``number`` from 0 of that part or of the run's
+    first line, and the ``license_id``; ``licenses`` lists the distinct ids. Of known licences with one canonical form
+    the smallest id is given. Null and empty texts have the digest of nothing and match nothing; long ones are read
+    whole. Rows equal in id, null included, and text give one row. Other columns are ignored. Only digests are shuffled;
+    the distinct openings and lengths of the known wordings travel in the plan.
     """
     known = standard_licenses(docs.sparkSession) if known is None else known
-    digests = stored(
-        known.select("license_id", F.inline(F.slice(_parts(text_or_empty()), 1, 1)))
-        .where("NOT empty")
-        .groupBy("digest")
-        .agg(F.min("license_id").alias("license_id"))
-    )
+    wordings = known.select("license_id", _canonical(_canonical_lines(text_or_empty())).cast("binary").alias("text"))
+    wordings = stored(wordings).where(F.length("text") > 0)
+    digests = stored(wordings.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license_id").alias("license_id")))
+    width = wordings.agg(F.least(F.min(F.length("text")), F.lit(OPENING_BYTES))).first()[0]
+    openings = wordings.groupBy(F.hex(F.substring("text", 1, width))).agg(F.collect_set(F.length("text"))).collect()
+    lengths = F.create_map(*(F.lit(value) for row in openings for value in row)).cast("map<string,array<int>>")
     parts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), "text")
-    parts = parts.select("doc_id", "text_hash", F.inline(_parts(text_or_empty())))
+    parts = parts.select("doc_id", "text_hash", F.inline(_parts(text_or_empty(), lengths, width)))
     whole, matched = F.col("scope") == "text", F.col("license_id").isNotNull()
     return (
         lookup_small(parts, digests, ["digest"])
@@ -79,7 +83,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in wordings. Add rows to recognise more, such as the full texts of the long licences."""
+    """The built-in wordings. Add rows to recognise more."""
     wordings = json.dumps([{"license_id": identifier, "text": text} for identifier, text in known_wordings()])
     rows = F.from_json(F.lit(wordings), "array<struct<license_id: string, text: string>>")
     return spark.range(1, numPartitions=1).select(F.inline(rows))
@@ -94,13 +98,17 @@ def _canonical_lines(text: Column) -> Column:
     return F.regexp_replace(F.substr(lines, F.lit(2)), r"[^\p{L}\p{N}\n]+", "")
 
 
-def _parts(text: Column) -> Column:
-    """The ``digest`` of the entire text, then those of its paragraphs and lines that are not ``empty``."""
+def _canonical(lines: Column) -> Column:
+    # Above a licence the reservation of rights belongs to the copyright line. Alone it is a notice.
+    return F.regexp_replace(F.replace(lines, F.lit("\n")), f"^{_RIGHTS_RESERVED}(?=.)", "")
+
+
+def _parts(text: Column, lengths: Column, width: int) -> Column:
+    """The ``digest`` of the entire text, then those of its paragraphs, lines and runs that are not ``empty``."""
 
     def part(scope: str, lines: Column, number: Column) -> Column:
-        # Above a licence the reservation of rights belongs to the copyright line. Alone it is a notice.
-        canonical = F.regexp_replace(F.replace(lines, F.lit("\n")), f"^{_RIGHTS_RESERVED}(?=.)", "")
-        return record(scope=F.lit(scope), number=number, digest=F.sha2(canonical, 256), empty=~lines.rlike(r"[^\n]"))
+        digest = F.sha2(_canonical(lines), 256)
+        return record(scope=F.lit(scope), number=number, digest=digest, empty=~lines.rlike(r"[^\n]"))
 
     def cut(scope: str, lines: Column, separator: str) -> Column:
         pieces = F.transform(F.split(lines, separator), lambda piece, number: part(scope, piece, number))
@@ -108,6 +116,42 @@ def _parts(text: Column) -> Column:
 
     def all_parts(lines: Column) -> Column:
         paragraphs = cut("paragraph", F.ltrim(lines, F.lit("\n")), "\n\n+")
-        return F.concat(F.array(part("text", lines, F.lit(0))), paragraphs, cut("line", lines, "\n"))
+        runs = bind(F.split(lines, "\n"), lambda pieces: _runs(pieces, lengths, width))
+        return F.concat(F.array(part("text", lines, F.lit(0))), paragraphs, cut("line", lines, "\n"), runs)
 
     return bind(_canonical_lines(text), all_parts)
+
+
+def _runs(lines: Column, lengths: Column, width: int) -> Column:
+    """The runs of whole lines with one of the ``lengths`` that are listed for their first ``width`` bytes.
+
+    Single lines, single paragraphs and the entire text are parts already, and are left out.
+    """
+
+    def marked(line: Column, number: Column) -> Column:
+        """A mark for each byte: P where a paragraph ends, L where another line does, else a space."""
+        return F.lpad(F.when(F.get(lines, number + 1) != "", "L").otherwise("P"), F.octet_length(line), " ")
+
+    def all_runs(text: Column) -> Column:
+        def from_line(line: Column, number: Column) -> Column:
+            own = F.octet_length(F.when(line.startswith(_RIGHTS_RESERVED), _canonical(line)).otherwise(line))
+            start = text.ends[number] - own + 1
+
+            def is_run(length: Column) -> Column:
+                marks = F.substr(text.marks, start, length).cast("string")
+                ends_line = F.substr(text.marks, start + length - 1, F.lit(1)).cast("string").isin("L", "P")
+                is_paragraph = (F.coalesce(F.get(lines, number - 1), F.lit("")) == "") & (F.instr(marks, "P") == length)
+                return ends_line & (length > own) & (length < F.length(text.joined)) & ~is_paragraph
+
+            def run(length: Column) -> Column:
+                digest = F.sha2(F.substr(text.joined, start, length), 256)
+                return record(scope=F.lit("lines"), number=number, digest=digest, empty=F.lit(False))
+
+            listed = F.try_element_at(lengths, F.hex(F.substr(text.joined, start, F.lit(width))))
+            return F.when(own > 0, F.transform(F.filter(listed, is_run), run))
+
+        return F.flatten(F.filter(F.transform(lines, from_line), lambda runs: runs.isNotNull()))
+
+    joined, marks = (F.array_join(pieces, "").cast("binary") for pieces in (lines, F.transform(lines, marked)))
+    ends = running_totals(F.transform(lines, lambda line: F.octet_length(line)))
+    return bind(record(joined=joined, marks=marks, ends=ends), all_runs)
