@@ -3,7 +3,7 @@
 from collections.abc import Collection
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -33,8 +33,10 @@ def format_conversations(
     exclusive. The loss spans are the escaped contents of the trained roles. ``rewritten_at`` is null unless the
     template changed earlier output when that turn, counted from 0, was added.
 
-    Rendering all prefixes takes time quadratic in the turns, so a conversation of more than ``max_turns`` becomes
-    ``n_parts`` consecutive examples, each rendered as a conversation of its own, in different tasks. No turn is lost.
+    Rendering all prefixes takes time quadratic in the turns, so a conversation of more than ``max_turns`` is rendered
+    in ``n_parts``, in different tasks. Each part is the text that its turns add to all earlier ones, and its spans
+    count from its own start: joined in order, the parts are the uncut example. A conversation whose history the
+    template rewrites has no such parts and stays whole. Only a template that ``concatenates`` is spared the history.
 
     Null roles and texts are empty, bytes that are no UTF-8 become U+FFFD, and long texts stay whole. Null turn numbers
     come last, ties go by role and then text, and a repeated row is a repeated turn. Rows with a null ``conv_id`` are
@@ -46,16 +48,32 @@ def format_conversations(
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def examples(parts: pa.Array) -> pa.Array:
-        return pa.array([_example(part.as_py(), template, trained_roles) for part in parts], arrow_type)
+    def examples(parts: pa.Array, histories: pa.Array) -> pa.Array:
+        pairs = zip(parts, histories.to_pylist())
+        return pa.array([_example(part.as_py(), before, template, trained_roles) for part, before in pairs], arrow_type)
 
-    return (
-        _in_parts(turns, max_turns)
-        .groupBy("conversation", "part", "n_parts")
-        .agg(F.sort_array(F.collect_list("message")).alias("messages"))
-        .select("conversation.conv_id", "part", "n_parts", examples("messages").alias("example"))
-        .select("conv_id", "part", "n_parts", "example.*")
-    )
+    def rendered(messages: DataFrame, history: Column) -> DataFrame:
+        return (
+            messages.groupBy("conversation", "part", "n_parts")
+            .agg(F.sort_array(F.collect_list("message")).alias("messages"))
+            .select("conversation", "part", "n_parts", examples("messages", history).alias("example"))
+        )
+
+    messages, columns = _in_parts(turns, max_turns), ["conversation.conv_id", "part", "n_parts", "example.*"]
+    if template.concatenates:
+        return rendered(messages, F.lit(0)).select(*columns)
+
+    cut = messages.where("n_parts > 1")
+    with_history = cut.withColumn("part", F.explode(F.sequence("part", F.col("n_parts") - 1)))
+    parts = stored(rendered(with_history, F.col("part") * max_turns))
+    rewritten = stored(parts.where("example.rewritten_at IS NOT NULL").select("conversation").distinct())
+    rejoined = lookup_small(cut, rewritten, ["conversation"], "left_semi").withColumns(_only_part())
+    whole = rendered(messages.where("n_parts = 1").unionByName(rejoined), F.lit(0))
+    return whole.unionByName(lookup_small(parts, rewritten, ["conversation"], "left_anti")).select(*columns)
+
+
+def _only_part() -> dict[str, Column]:
+    return {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
@@ -65,7 +83,7 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     messages = turns.select(F.struct("conv_id").alias("conversation"), message.alias("message"))
     lengths = messages.groupBy("conversation").agg(F.ceil(F.count("*") / max_turns).alias("n_parts"))
     long_ones = stored(lengths.where("n_parts > 1"))
-    single = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    single = _only_part()
     if long_ones.isEmpty():
         return messages.withColumns(single)
 
@@ -77,10 +95,10 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     return whole.unionByName(cut.drop("copy", "number"))
 
 
-def _example(rows: list[dict], template: ChatTemplate, trained_roles: Collection[str]) -> dict:
+def _example(rows: list[dict], history: int, template: ChatTemplate, trained_roles: Collection[str]) -> dict:
     messages = [{"role": row["role"], "content": template.escape(row["text"])} for row in rows]
-    rendering = render_incrementally(template, messages)
-    turns = list(zip((row["role"] for row in rows), rendering.turns, rendering.contents))
+    rendering = render_incrementally(template, messages, history)
+    turns = list(zip((row["role"] for row in rows[history:]), rendering.turns, rendering.contents))
     return {
         "formatted": rendering.formatted,
         "turns": turns,

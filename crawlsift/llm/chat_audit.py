@@ -15,6 +15,7 @@ from crawlsift.llm.chat_templates import CHATML, parse_chatml
 _DIGESTS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, rewritten boolean"
 )
+_READINGS = "n_turns long, turns binary, loss_chars long, loss binary, formatted_chars long, rewritten boolean"
 ROWS_PER_BATCH = 4096
 
 
@@ -22,34 +23,51 @@ def audit_chatml(examples: DataFrame) -> DataFrame:
     """Per ``conv_id`` of ChatML examples: its turns and the text under its loss mask, counted and digested.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256`` the masked texts with
-    nothing between them, all unescaped. A digest is sequential, so the parts of a conversation that was cut are
-    streamed through one task in order, one at a time. All others are digested where they were rendered.
+    nothing between them, all unescaped. Every part is parsed and unescaped where it was rendered. A digest is
+    sequential, so the bytes of a conversation in several parts are then streamed through one task, only to be hashed.
     """
     schema = StructType([examples.schema["conv_id"], *StructType.fromDDL(_DIGESTS)]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    read_schema = StructType([*examples.select("conv_id", "part").schema, *StructType.fromDDL(_READINGS)]).toNullable()
+    arrow_schema, arrow_read_schema = to_arrow_schema(schema), to_arrow_schema(read_schema)
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            readings = [_read_back(part.as_py()) for part in batch.to_struct_array()]
+            yield pa.RecordBatch.from_pylist(readings, arrow_read_schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part.as_py() for batch in batches for part in batch.to_struct_array())
-        digests = ({"conv_id": key} | _read_back(group) for key, group in groupby(parts, itemgetter("conv_id")))
+        digests = ({"conv_id": key} | _digested(group) for key, group in groupby(parts, itemgetter("conv_id")))
         return (pa.RecordBatch.from_pylist(list(rows), arrow_schema) for rows in batched(digests, ROWS_PER_BATCH))
 
     examples = examples.drop("turns")
-    cut = examples.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return examples.where("n_parts = 1").mapInArrow(audit, schema).union(cut.mapInArrow(audit, schema))
+    whole = examples.where("n_parts = 1").mapInArrow(lambda batches: digest(read(batches)), schema)
+    cut = examples.where("n_parts > 1").mapInArrow(read, read_schema)
+    return whole.union(cut.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema))
+
+
+def _read_back(part: dict) -> dict:
+    formatted = part["formatted"]
+    turns = parse_chatml(formatted)
+    loss = "".join(CHATML.unescape(formatted[span["start"] : span["end"]]) for span in part["loss_spans"])
+    return {
+        "conv_id": part["conv_id"],
+        "part": part["part"],
+        "n_turns": len(turns),
+        "turns": "".join(f"{role}\n{text}\n" for role, text in turns).encode(),
+        "loss_chars": len(loss),
+        "loss": loss.encode(),
+        "formatted_chars": len(formatted),
+        "rewritten": part["rewritten_at"] is not None,
+    }
 
 
-def _read_back(parts: Iterable[dict]) -> dict:
-    turns, loss = sha256(), sha256()
-    counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewritten": False}
+def _digested(parts: Iterable[dict]) -> dict:
+    turns, loss, rewritten = sha256(), sha256(), False
+    counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
     for part in parts:
-        formatted = part["formatted"]
-        for role, text in parse_chatml(formatted):
-            turns.update(f"{role}\n{text}\n".encode())
-            counts["n_turns"] += 1
-        for span in part["loss_spans"]:
-            text = CHATML.unescape(formatted[span["start"] : span["end"]])
-            loss.update(text.encode())
-            counts["loss_chars"] += len(text)
-        counts["formatted_chars"] += len(formatted)
-        counts["rewritten"] |= part["rewritten_at"] is not None
-    return counts | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+        turns.update(part["turns"])
+        loss.update(part["loss"])
+        counts = {name: count + part[name] for name, count in counts.items()}
+        rewritten |= part["rewritten"]
+    return counts | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), "rewritten": rewritten}

@@ -17,10 +17,13 @@ class ChatTemplate:
 
     ``markers`` are what its control strings begin with. In contents, a backslash is put after a marker's first
     character, and one more where there are some already, so that texts cannot forge a turn and can be restored.
+
+    ``concatenates`` promises that ``render(a + b) == render(a) + render(b)``, so that no turn needs those before it.
     """
 
     render: Callable[[Sequence[Message]], str]
     markers: tuple[str, ...] = ("<|",)
+    concatenates: bool = False
 
     def __post_init__(self) -> None:
         reserved = {marker[:1] for marker in self.markers} | {"\\"}
@@ -41,7 +44,7 @@ def render_chatml(messages: Sequence[Message]) -> str:
     return "".join(f"<|im_start|>{quote(turn['role'])}\n{turn['content']}<|im_end|>\n" for turn in messages)
 
 
-CHATML = ChatTemplate(render_chatml)
+CHATML = ChatTemplate(render_chatml, concatenates=True)
 
 
 def parse_chatml(formatted: str) -> list[tuple[str, str]]:
@@ -57,14 +60,16 @@ class Rendering(NamedTuple):
     rewritten_at: int | None
 
 
-def render_incrementally(template: ChatTemplate, messages: Sequence[Message]) -> Rendering:
+def render_incrementally(template: ChatTemplate, messages: Sequence[Message], history: int = 0) -> Rendering:
     """Render ever longer prefixes of a conversation: what one adds to the one before is its last turn's span.
 
     If a prefix's output does not begin with the previous output, the template rewrites history. ``rewritten_at`` is
     the first turn that made it do so. Turns then have no spans, and contents are located in the final output instead.
+    Otherwise the result has only what the later messages add to the first ``history`` ones, and spans count from there.
     """
-    previous, turns, contents = "", [], []
-    for number in range(len(messages)):
+    previous, turns, contents = template.render(messages[:history]) if history else "", [], []
+    origin = len(previous)
+    for number in range(history, len(messages)):
         prefix = messages[: number + 1]
         current = template.render(prefix)
         if not current.startswith(previous):
@@ -74,7 +79,8 @@ def render_incrementally(template: ChatTemplate, messages: Sequence[Message]) ->
         turns.append((len(previous), len(current)))
         contents.append(_locate_content(template, prefix, number, current))
         previous = current
-    return Rendering(previous, turns, contents, None)
+    moved = ([span and (span[0] - origin, span[1] - origin) for span in spans] for spans in (turns, contents))
+    return Rendering(previous[origin:], *moved, None)
 
 
 def _locate_content(template: ChatTemplate, messages: Sequence[Message], turn: int, rendered: str) -> Span | None:
