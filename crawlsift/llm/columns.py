@@ -1,5 +1,6 @@
 """Column expressions that the operators share."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -38,12 +39,12 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 
 
-def running_totals(numbers: Column) -> Column:
+def running_totals(numbers: Column, add: Callable[[Column, Column], Column] = operator.add) -> Column:
     """The sum up to and including each element, in log2(n) passes that each double the distance covered."""
 
     def add_earlier(sums: Column, step: Column) -> Column:
         distance = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda value, index: value + F.coalesce(F.get(sums, index - distance), F.lit(0)))
+        return F.transform(sums, lambda value, index: add(value, F.coalesce(F.get(sums, index - distance), F.lit(0))))
 
     def scan(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, add_earlier)

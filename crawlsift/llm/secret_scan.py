@@ -4,6 +4,7 @@ A *candidate* is a long run of the characters that keys are written in. Its enco
 whether it could be a uniform random string in that encoding: chi-squared on its symbols and on their classes (digits,
 small letters, capitals), the number of runs above and below the alphabet's middle, and the correlation of neighbours.
 Simes' rule combines them. A key's p-value is then roughly uniform, while names and prose have values near 0.
+A run that fits no encoding, such as a path with a key in it, is split at its separators, and long pieces are tested.
 
 The tests have less power on short strings, so the p-value that a finding needs is set for each encoding and band of
 lengths, from all candidates of the corpus; see :func:`discovery_thresholds`. Texts are read once and never shuffled.
@@ -44,6 +45,8 @@ ENCODINGS = ONE_CASE_ENCODINGS | {
     "base64": string.digits + string.ascii_letters + "+/",
     "base64url": string.digits + string.ascii_letters + "-_",
 }
+# A key may hold either pair of separators itself, so a run with both kinds is split in each of these ways.
+PIECE_ENCODINGS = ("base62", "base64", "base64url")
 CHARACTER_CLASSES = ("[0-9]", "[a-z]", "[A-Z]", "[^0-9a-zA-Z]")
 # P-values are counted in bins of a quarter of a halving. The last bin takes all that are smaller.
 BINS_PER_HALVING, LAST_BIN = 4, 256
@@ -64,7 +67,8 @@ def scan_secrets(docs: DataFrame, settings: SecretScan = SecretScan()) -> DataFr
     Positions are code points, end exclusive, and an assignment's span is its value. Spans are ordered by start, then
     as in ``KINDS``; those of different kinds may overlap. The last two fields are set for the kind "random" alone. Null
     and empty texts have no spans, and long ones are scanned whole. Every input row gives a row, whatever its id, but a
-    string counts once towards the thresholds however often it occurs. Other columns are ignored.
+    string counts once towards the thresholds however often it occurs. Of the pieces of a split run, one that lies
+    within another finding is not listed again, but two may overlap in part. Other columns are ignored.
     """
     text = text_or_empty()
     candidates = _candidates(text, settings.min_length)
@@ -74,6 +78,7 @@ def scan_secrets(docs: DataFrame, settings: SecretScan = SecretScan()) -> DataFr
     thresholds = discovery_thresholds(scanned.select(F.inline("candidates")), settings).collect()
     needed = F.create_map(*(F.lit(value) for row in thresholds for value in row)).cast("map<string,double>")
     found = F.filter("candidates", lambda candidate: candidate.p_value > F.try_element_at(needed, candidate.band))
+    found = _outermost(found)
     random = F.transform(found, lambda candidate: _span("random", candidate, candidate.encoding, candidate.p_value))
     ordered = F.sort_array(F.concat("shaped", random))
     return scanned.select("doc_id", F.transform(ordered, lambda span: span.dropFields("order")).alias("spans"))
@@ -155,7 +160,7 @@ def _shaped_spans(text: Column) -> Column:
 
 def _candidates(text: Column, min_length: int) -> Column:
     def tested(match: Column, encoding: Column) -> Column:
-        candidate = record(
+        return record(
             start=match.start,
             end=match.end,
             encoding=encoding.label,
@@ -163,10 +168,42 @@ def _candidates(text: Column, min_length: int) -> Column:
             fingerprint=F.xxhash64(match.value),
             p_value=simes(randomness_tests(match.value, encoding)),
         )
-        return F.when(encoding.isNotNull(), candidate)
 
-    runs = _matches(text, f"[A-Za-z0-9+/_-]{{{max(min_length, 2)},}}")
-    return F.array_compact(F.transform(runs, lambda match: bind(infer_encoding(match.value), partial(tested, match))))
+    def runs(within: Column, alphabet: str) -> Column:
+        return _matches(within, f"[{alphabet}]{{{max(min_length, 2)},}}")
+
+    def pieces(run: Column) -> Column:
+        def in_text(piece: Column) -> Column:
+            return record(start=run.start + piece.start, end=run.start + piece.end, value=piece.value)
+
+        split = F.concat(*(runs(run.value, re.escape(ENCODINGS[label])) for label in PIECE_ENCODINGS))
+        fits_none = run.value.rlike("[+/]") & run.value.rlike("[_-]")
+        return F.when(fits_none, F.transform(_without_repeats(split), in_text)).otherwise(F.array(run))
+
+    strings = F.flatten(F.transform(runs(text, "A-Za-z0-9+/_-"), pieces))
+    return F.transform(strings, lambda match: bind(infer_encoding(match.value), partial(tested, match)))
+
+
+def _without_repeats(structs: Column) -> Column:
+    """By sorting, since ``array_distinct`` compares all pairs of structs."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: ~item.eqNullSafe(F.get(ordered, at - 1)))
+
+    return bind(F.sort_array(structs), firsts)
+
+
+def _outermost(candidates: Column) -> Column:
+    """Those that lie within no other."""
+
+    def reaching_further(ordered: Column) -> Column:
+        def beyond(reached: Column) -> Column:
+            return F.filter(ordered, lambda candidate, at: candidate.end > F.coalesce(F.get(reached, at - 1), F.lit(0)))
+
+        return bind(running_totals(F.transform(ordered, lambda candidate: candidate.end), F.greatest), beyond)
+
+    keyed = F.transform(candidates, lambda found: record(start=found.start, longer=-found.end, candidate=found))
+    return bind(F.transform(F.sort_array(keyed), lambda item: item.candidate), reaching_further)
 
 
 def infer_encoding(value: Column) -> Column:
