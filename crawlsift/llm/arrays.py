@@ -74,3 +74,23 @@ def hash_words(words: pa.Array) -> np.ndarray:
     remaining = (np.repeat(bounds[1:], piece_counts) - starts).astype(np.uint64)
     pieces = eight_bytes_at[starts] << (64 - 8 * np.minimum(remaining, 8))
     return np.add.reduceat(scramble(pieces ^ scramble(remaining)), first_pieces)
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some strings or blobs in a row, and where each starts and the last one ends. None may be null."""
+    if not len(values):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    values = values.cast(pa.large_binary())
+    bounds = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(values.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of an array's elements between each two bounds, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The exact sum of the integers or flags between each two bounds."""
+    return np.diff(offsets_of(values)[bounds])

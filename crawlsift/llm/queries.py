@@ -3,22 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlsift.llm.alignment import TokenizerPair, align_texts, count_links
 from crawlsift.llm.columns import text_or_empty
 from crawlsift.llm.decontamination import find_contamination
+from crawlsift.llm.divergence import audit_sources
 from crawlsift.llm.frames import read_documents, read_table
 from crawlsift.llm.licenses import scan_licenses
 from crawlsift.llm.minhash import MinHash
 from crawlsift.llm.mixing import mix
 from crawlsift.llm.near_duplicates import find_near_duplicates
+from crawlsift.llm.packing import cut_pieces, place_pieces
 from crawlsift.llm.quality import calibrate, judge_quality
 from crawlsift.llm.secret_scan import scan_secrets
 from crawlsift.llm.sharding import shuffle_into_shards
 from crawlsift.llm.suffix_tree import fit_suffix_tree, score_texts
+from crawlsift.llm.tokenizing import JsonTokenizer, PieceTokenizer, tokenizer_file
 from crawlsift.llm.toxicity import score_toxicity, toxic_share, train_toxicity
 
 SHARDS = 40
 # What a stored record takes besides its text.
 RECORD_OVERHEAD_BYTES = 16
+BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _held_out(one_in: int) -> Column:
@@ -115,3 +120,25 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("licenses").cast("long").alias("n_licenses"),
         F.array_join("licenses", ",").alias("licenses"),
     )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every two sources of a language differ in their words, and the ten words that most set each apart."""
+    return audit_sources(read_documents(spark, data_dir))
+
+
+def packing_manifest(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies among sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = cut_pieces(read_documents(spark, data_dir), JsonTokenizer(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def tokenizer_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every text's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    docs = read_documents(spark, data_dir)
+    tokenizers = TokenizerPair(
+        JsonTokenizer(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), plain_specials=True),
+        PieceTokenizer(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir)),
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return align_texts(docs, tokenizers, count_links(docs, tokenizers), keep=digest)
