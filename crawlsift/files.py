@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -7,7 +9,7 @@ _TEMPORARY_FOLDERS: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -17,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     file_system, located = _locate(spark, folder)
@@ -44,9 +52,47 @@ def size_of(spark: SparkSession, folder: str) -> int:
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
+    """Make a name appear in its folder. It may be there already."""
     file_system, located = _locate(spark, path)
-    file_system.create(located, False).close()
+    if not file_system.mkdirs(located):
+        raise OSError(f"cannot create {path}")
+
+
+def claim(spark: SparkSession, path: str, note: str) -> bool:
+    """Put a note at a path, unless there is one. Of several processes that try at once, exactly one succeeds.
+
+    The note is written into a folder of its own, which then takes the path's name. HDFS and POSIX file systems do that
+    in one step and never over a folder that has content, whereas a plain file could be overwritten or seen half full.
+    """
+    token = uuid4().hex
+    draft = f"{path.rpartition('/')[0]}/_draft-{token}"
+    file_system, located = _locate(spark, f"{draft}/{token}")
+    stream = file_system.create(located, False)
+    try:
+        stream.write(note.encode())
+    finally:
+        stream.close()
+    file_system.rename(located.getParent(), _locate(spark, path)[1])
+    if not (winner := _claimant(spark, path)):
+        raise OSError(f"cannot rename {draft} to {path}")
+    return winner == token
+
+
+def read_claim(spark: SparkSession, path: str) -> str:
+    """The note with which a path was claimed."""
+    file_system, located = _locate(spark, f"{path}/{_claimant(spark, path)}")
+    stream = file_system.open(located)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def _claimant(spark: SparkSession, path: str) -> str | None:
+    tokens = [name for name in list_names(spark, path) if not name.startswith(("_", "."))]
+    if len(tokens) > 1:
+        raise OSError(f"{path} was claimed twice: this file system renames folders piecemeal, so allow one writer only")
+    return tokens[0] if tokens else None
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:

@@ -1,9 +1,11 @@
 """Tell new values from those seen before, in this run or in a site's ledger.
 
-Values compare exactly and per site. A ledger is a DataFrame of ``site_id`` and ``value``; repeats do no harm.
+Values compare exactly and per site. A ledger is the ``view()`` of a stored one, which is checked where it lies, or any
+DataFrame of ``site_id`` and ``value``, which is shuffled. Repeats in it do no harm.
 """
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,10 @@ from pyspark.sql import functions as F
 from crawlsift.operators.skew import lookup, pick_per_key
 
 
+class StoredLedger(Protocol):
+    def drop_known(self, values: DataFrame, column: str) -> DataFrame: ...
+
+
 def first_seen(rows: DataFrame, column: str, order: Sequence[str], *extra: Column) -> DataFrame:
     """Each site's first row for every value, along with any ``extra`` aggregates."""
     return pick_per_key(rows, ["site_id", column], order, *extra, last=False)
@@ -22,9 +28,16 @@ def one_per_value(rows: DataFrame, column: str) -> DataFrame:
     return first_seen(rows, column, order) if order else rows.distinct()
 
 
-def new_values(rows: DataFrame, ledger: DataFrame, column: str) -> DataFrame:
-    """The first row of each value that its site's ledger lacks. The anti-join reuses the grouping's shuffle."""
-    return one_per_value(rows, column).join(_known(ledger, column), ["site_id", column], "left_anti")
+def new_values(rows: DataFrame, ledger: DataFrame | StoredLedger, column: str) -> DataFrame:
+    """The first row of each value that its site's ledger lacks."""
+    return drop_known(one_per_value(rows, column), ledger, column)
+
+
+def drop_known(values: DataFrame, ledger: DataFrame | StoredLedger, column: str) -> DataFrame:
+    """Of rows that are already grouped by site and value, those that the ledger lacks."""
+    if isinstance(ledger, DataFrame):
+        return values.join(_known(ledger, column), ["site_id", column], "left_anti")
+    return ledger.drop_known(values, column)
 
 
 def with_in_ledger(values: DataFrame, ledger: DataFrame, column: str) -> DataFrame:
@@ -33,16 +46,16 @@ def with_in_ledger(values: DataFrame, ledger: DataFrame, column: str) -> DataFra
     return values.join(known, ["site_id", column], "left").fillna({"in_ledger": False})
 
 
-def label_seen(rows: DataFrame, ledger: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
+def label_seen(rows: DataFrame, ledger: DataFrame | StoredLedger, column: str, order: Sequence[str]) -> DataFrame:
     """Label every occurrence ``added``, if it is the first of a value not ``in_ledger``, or else ``present``.
 
     ``order`` must have no ties. The first occurrence comes from an aggregate, since a window would sort all
     occurrences of a very common value in one task.
     """
     firsts = rows.groupBy("site_id", column).agg(F.min(F.struct(*order)).alias("_first"))
-    marked = lookup(rows, with_in_ledger(firsts, ledger, column), ["site_id", column])
-    is_added = ~F.col("in_ledger") & (F.struct(*order) == F.col("_first"))
-    return marked.withColumn("label", F.when(is_added, "added").otherwise("present")).drop("_first")
+    marked = lookup(rows, drop_known(firsts, ledger, column), ["site_id", column])
+    label = F.when(F.struct(*order) == F.col("_first"), "added").otherwise("present")
+    return marked.withColumns({"in_ledger": F.col("_first").isNull(), "label": label}).drop("_first")
 
 
 def _known(ledger: DataFrame, column: str) -> DataFrame:

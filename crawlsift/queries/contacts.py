@@ -8,11 +8,13 @@ from crawlsift.operators import filters, seen
 from crawlsift.queries import sql_terms as sql
 from crawlsift.queries.defaults import output_folder
 from crawlsift.reports import contacts
+from crawlsift.sources.buckets import LedgerLayout
 from crawlsift.sources.ledger import Ledger
 from crawlsift.sources.store import save
 from crawlsift.sources.tables import Tables
 
 HIT_ORDER = ("found_at", "url", "pos", "hit_id")
+FOR_BULK_CHECKS = LedgerLayout(loose_bytes=0, max_probes=0)
 
 
 def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +44,14 @@ WHERE NOT coalesce(list_contains(blocked_values, email), false)
 """
 
 
-def new_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unblocked values that their site's ledger lacks, each with the smallest URL it was found on."""
+def new_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The unblocked values that their site's ledger lacks, each with the smallest URL it was found on.
+
+    The first run stores the ledger in buckets. All hits are then joined to it where it lies, and nothing is added.
+    """
     tables = Tables(spark, data_dir)
-    return seen.new_values(_candidates(tables).select("site_id", "email", "url"), tables.ledger, "email")
+    ledger = Ledger(spark, f"{output_folder(spark, out_dir)}/ledger", layout=FOR_BULK_CHECKS).start_from(tables.ledger)
+    return seen.new_values(_candidates(tables).select("site_id", "email", "url"), ledger.view(), "email")
 
 
 NEW_VALUES_SQL = f"""
@@ -56,11 +62,11 @@ GROUP BY ALL
 
 
 def label_seen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write an audit table that labels every hit as added to the ledger or already present."""
-    tables = Tables(spark, data_dir)
-    labelled = seen.label_seen(_candidates(tables).distinct(), tables.ledger, "email", HIT_ORDER)
-    audit = labelled.select("hit_id", "site_id", "email", "label", "in_ledger")
-    return save(audit, f"{output_folder(spark, out_dir)}/audit")
+    """Write an audit table that labels every hit as added to the stored ledger or already present there."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
+    ledger = Ledger(spark, f"{folder}/ledger").start_from(tables.ledger)
+    labelled = seen.label_seen(_candidates(tables).distinct(), ledger.view(), "email", HIT_ORDER)
+    return save(labelled.select("hit_id", "site_id", "email", "label", "in_ledger"), f"{folder}/audit")
 
 
 LABEL_SEEN_SQL = f"""

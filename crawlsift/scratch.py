@@ -6,7 +6,7 @@ Everything goes to the shared folder named by ``spark.checkpoint.dir``. Only a l
 import tempfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -68,16 +68,21 @@ def discard(*tables: DataFrame) -> None:
             files.remove_temporary(table.sparkSession, _FOLDERS.pop(table))
 
 
+def side_by_side[Result](spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent actions at the same time, so that one's planning overlaps with another's tasks."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        # Wrapping once per thread gives each its own copy of the caller's job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
+
+
 def materialize_all(spark: SparkSession, builders: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
-    """Build and materialize independent results side by side, so that one's planning overlaps with another's tasks."""
+    """Build and materialize independent results side by side."""
 
     def run(build: Callable[[], DataFrame]) -> DataFrame:
         return materialize(build())
 
-    with ThreadPoolExecutor(len(builders)) as pool:
-        # Wrapping once per thread gives each its own copy of the caller's job group and other local properties.
-        running = [pool.submit(inheritable_thread_target(spark)(run), build) for build in builders]
-        return [future.result() for future in running]
+    return side_by_side(spark, [partial(run, build) for build in builders])
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ SETTINGS = {
     # A page can be hundreds of kilobytes, so readers and Python workers take fewer rows at a time than usual.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # Let joins rely on the order in which the ledger's buckets were written.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # The jobs build long plans: skip recording a Python call site for each expression, and keep their compiled code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,6 +1,16 @@
-"""Ledgers: each site's append-only list of the contact values recorded so far."""
+"""Ledgers: each site's append-only list of the contact values recorded so far.
 
+Any number of jobs and streams may add to one ledger at the same time. Each checks its values against the ledger as it
+was at one moment and stages the new ones. If others have added lines since, it checks the staged values against just
+those lines before it tries again. So no value is lost or stored twice, and a writer that dies holds nobody up.
+"""
+
+import logging
 import re
+from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,28 +18,86 @@ from pyspark.sql import functions as F
 from crawlsift import files
 from crawlsift.operators.filters import exclude_values
 from crawlsift.operators.ordered import in_order
-from crawlsift.operators.seen import new_values
-from crawlsift.operators.skew import pick_per_key
-from crawlsift.scratch import materialize
-from crawlsift.sources.store import Store
+from crawlsift.operators.seen import drop_known, new_values
+from crawlsift.operators.skew import BROADCAST_BYTES, narrow_to, pick_per_key, stored_bytes
+from crawlsift.scratch import discard, materialize
+from crawlsift.sources import buckets
+from crawlsift.sources.buckets import FINGERPRINT, KEY, LedgerLayout
+from crawlsift.sources.store import FOLD, Commit, Store, attempts, next_number, worth_folding
 from crawlsift.sources.tables import no_rows
 
+log = logging.getLogger(__name__)
+
 LINE_SCHEMA = "site_id bigint, value string"
-# Imported lines keep their line_id; lines added by a job say for which day, or on which page, they were found.
-TABLE_SCHEMA = f"{LINE_SCHEMA}, line_id bigint, day date, url string, page_id bigint"
+# Imported lines keep their line_id; added ones say for which day or on which page they were found, and by whom.
+TABLE_SCHEMA = f"{LINE_SCHEMA}, line_id bigint, day date, url string, page_id bigint, writer string"
 
 IMPORT_LABEL = "import"
 ANY_LINE_BREAK = "[\r\n]"
 
 
+@dataclass(frozen=True)
+class LedgerView:
+    """The lines of some writes, to check values against. The operators in ``operators/seen.py`` take it as a ledger."""
+
+    store: Store
+    commits: Sequence[Commit]
+    layout: LedgerLayout
+
+    @property
+    def has_buckets(self) -> bool:
+        return any(commit.buckets for commit in self.commits)
+
+    def drop_known(self, values: DataFrame, column: str) -> DataFrame:
+        """Of rows that have each site and value once, those that no line holds."""
+        if _size(self.commits) <= BROADCAST_BYTES and not self.has_buckets:
+            lines = self.store.load(self.commits).select("site_id", F.col("value").alias(column))
+            return values.join(F.broadcast(lines), ["site_id", column], "left_anti")
+        batch = values.select("site_id", F.col(column).alias("value"), F.struct("*").alias("row"))
+        return self._drop_in_place(materialize(buckets.with_fingerprints(batch))).select("row.*")
+
+    def lines_among(self, fingerprints: list[int]) -> DataFrame:
+        """The lines with some fingerprints. Buckets and row groups without any are not read."""
+        loose = buckets.with_fingerprints(self.store.load([commit for commit in self.commits if not commit.buckets]))
+        parts = [loose, *(self._buckets_of(commit) for commit in self.commits if commit.buckets)]
+        is_wanted = buckets.is_among(fingerprints)
+        return reduce(DataFrame.union, (lines.where(is_wanted).select(*KEY) for lines in parts))
+
+    def _drop_in_place(self, batch: DataFrame) -> DataFrame:
+        probes = batch.select(FINGERPRINT).take(self.layout.max_probes + 1)
+        if len(probes) <= self.layout.max_probes:
+            return drop_known(batch, self.lines_among([probe[0] for probe in probes]), "value")
+
+        # A batch that would overfill a write's buckets is larger than that write, so there the lines are what moves.
+        least = max(stored_bytes(batch) / self.layout.bucket_bytes, 1)
+        unknown = batch
+        if others := [commit for commit in self.commits if commit.buckets < least]:
+            unknown = drop_known(batch, narrow_to(self.store.load(others), batch, ["value"]), "value")
+        for commit in self.commits:
+            if commit.buckets >= least:
+                unknown = buckets.drop_matches(unknown, self._buckets_of(commit), commit.buckets)
+        return unknown
+
+    def _buckets_of(self, commit: Commit) -> DataFrame:
+        return buckets.read_buckets(self.store.spark, self.store.folder_of(commit), commit.buckets)
+
+
 class Ledger:
     """The stored ledgers of all sites, as a Parquet table or as text files with one value per line.
 
-    Text is kept in a ``site_id=N`` folder per site. It cannot hold a value with a line break, so such values go to
-    the ``quarantine`` table instead.
+    A Parquet ledger records the ``writer`` of each added line, and is folded and put in buckets as its ``layout`` says.
+    Text is kept in a ``site_id=N`` folder per site, and stays as it was written. It cannot hold a value with a line
+    break, so such values go to the ``quarantine`` table instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str, format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        format: str = "parquet",
+        writer: str | None = None,
+        layout: LedgerLayout = LedgerLayout(),
+    ):
         if format == "parquet":
             self.store = Store(spark, path, TABLE_SCHEMA)
         elif format == "text":
@@ -37,19 +105,25 @@ class Ledger:
         else:
             raise ValueError(f"format must be 'parquet' or 'text', not {format!r}")
         self.quarantine = Store(spark, f"{path}/quarantine", LINE_SCHEMA)
+        self.writer, self.layout = writer, layout
+        self._folding: Future | None = None
 
     def read(self) -> DataFrame:
         """All lines. A ledger that was never written is empty."""
         return self.store.read()
 
+    def view(self) -> LedgerView:
+        """The ledger as it is now."""
+        return LedgerView(self.store, self.store.live_commits(), self.layout)
+
     def additions(self) -> DataFrame:
         """The lines of a Parquet ledger that jobs added, each ``email`` with what is known of its origin."""
         return self.read().where(F.col("line_id").isNull()).drop("line_id").withColumnRenamed("value", "email")
 
     def line_counts(self) -> DataFrame:
-        """Each value of a Parquet ledger with its ``line_count``, and whether it ``is_new`` since the import."""
-        by_value = self.read().groupBy("site_id", "value")
-        return by_value.agg(F.count("*").alias("line_count"), (F.count("line_id") == 0).alias("is_new"))
+        """Each value of a Parquet ledger with its ``line_count``, whether it ``is_new``, and its ``writer``."""
+        is_new = (F.count("line_id") == 0).alias("is_new")
+        return self.read().groupBy(*KEY).agg(F.count("*").alias("line_count"), is_new, F.min("writer").alias("writer"))
 
     def numbered_lines(self) -> DataFrame:
         """All lines of a text ledger. Imported ones have their place in their site's list, ``old_line_no``."""
@@ -63,56 +137,147 @@ class Ledger:
         return numbered.select("site_id", "value", "old_line_no").unionByName(added, allowMissingColumns=True)
 
     def start_from(self, lines: DataFrame, line_break: str = "\n") -> "Ledger":
-        """Copy in, in their order, the lines that were kept elsewhere so far. Only the first call does anything.
+        """Copy in, in their order, the lines that were kept elsewhere so far. Of all calls by all jobs, one does so.
 
         A text ledger sets aside the lines that contain the pattern ``line_break``.
         """
-        if not self.store.has(IMPORT_LABEL):
-            if "line_id" not in lines.columns:
-                lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-            if self.store.format == "text":
-                order, is_broken = ["site_id", "line_id"], F.col("value").rlike(line_break)
-                if not lines.where(is_broken).isEmpty():
-                    self._set_aside(lines.where(is_broken))
-                lines = lines.where(~is_broken).repartitionByRange(*order).sortWithinPartitions(*order)
-            self.store.append(lines, IMPORT_LABEL)
-        return self
-
-    def add(self, found: DataFrame, label: str = "", known: DataFrame | None = None) -> DataFrame:
+        staged = None
+        for _ in attempts(self.store.path):
+            number = self.store.commit_count()
+            if self.store.has(IMPORT_LABEL):
+                return self
+            staged = staged or self._stage_import(lines, line_break)
+            if self.store.publish(staged._replace(number=number, label=IMPORT_LABEL)):
+                return self
+
+    def add(self, found: DataFrame, label: str = "") -> DataFrame:
         """Append each ``email`` that its site's ledger lacks, once, and return the new lines as read back.
 
-        Of several rows with one value, the first by the other columns is kept. ``known`` may stand in for the stored
-        lines, if it holds all of them that could match.
+        Of several rows with one value, the first by the other columns is kept. A value that another writer adds first
+        is neither stored nor returned.
         """
-        values = found.withColumnRenamed("email", "value")
-        fresh = new_values(values, self.read() if known is None else known, "value")
+        now = self.view()
+        commit = self.commit(self.prepare(found, now, next_number(now.commits), label))
+        self.fold()
+        appended = self.store.load([commit]).withColumnRenamed("value", "email")
+        return appended.select(*(name for name in found.columns if name in appended.columns))
+
+    def prepare(self, found: DataFrame, known: DataFrame | LedgerView, unseen: int, label: str = "") -> Commit:
+        """Stage the values that are not ``known``. That must hold all of them from the writes before ``unseen``."""
+        fresh = new_values(found.withColumnRenamed("email", "value"), known, "value")
         if self.store.format == "text":
             counted, is_broken = Observation(), F.col("value").rlike(ANY_LINE_BREAK)
             fresh = materialize(fresh.observe(counted, F.count_if(is_broken).alias("broken")))
             if counted.get["broken"]:
                 self._set_aside(fresh.where(is_broken))
             fresh = fresh.where(~is_broken).hint("rebalance", "site_id")
-        appended = self.store.append(fresh, label).withColumnRenamed("value", "email")
-        return appended.select(*(name for name in found.columns if name in appended.columns))
+        elif isinstance(known, LedgerView) and known.has_buckets:
+            # A join to buckets would otherwise leave one small file for each.
+            fresh = fresh.hint("rebalance")
+        signed = fresh.withColumn("writer", F.lit(self.writer).cast("string"))
+        return self.store.stage(signed, label)._replace(number=unseen)
+
+    def commit(self, staged: Commit) -> Commit:
+        """Publish what :meth:`prepare` has staged, less any values that other writers have added since."""
+        return self._publish_new(self.store, staged)
+
+    def fold(self) -> bool:
+        """Copy appends that have piled up into one write, if that is due. Imported lines stay where they are.
+
+        Writers and streams carry on meanwhile. Returns whether this call folded anything: another may be quicker.
+        """
+        chosen = self._due_for_folding()
+        return bool(chosen) and self.store.swap(chosen, self._stage_sized(self.store.load(chosen), _size(chosen)), FOLD)
+
+    def fold_in_background(self) -> Future:
+        """Start :meth:`fold` unless it is running. A fold that fails costs no data, so its error is only logged."""
+        if self._folding is None or self._folding.done():
+            thread = ThreadPoolExecutor(1, "ledger-fold")
+            self._folding = thread.submit(self.fold)
+            self._folding.add_done_callback(_log_failure)
+            thread.shutdown(wait=False)
+        return self._folding
 
     def compact(self, sites: DataFrame) -> DataFrame:
         """Replace the ledger by the first line of each value, without blank or blocked lines.
 
-        Returns the lines kept, each with the number of ``repeats_dropped``.
+        Returns the lines kept, each with the number of ``repeats_dropped``. What is added meanwhile stays as it is.
         """
-        lines = exclude_values(self.read().where(F.col("value") != ""), "value", sites)
         repeats = (F.count("*") - 1).alias("repeats_dropped")
+        for _ in attempts(self.store.path):
+            live = self.store.live_commits()
+            lines = exclude_values(self.store.load(live).where(F.col("value") != ""), "value", sites)
+            if self.store.format == "text":
+                kept = materialize(lines.groupBy(*KEY).agg(repeats))
+            else:
+                order = [F.col("line_id").isNull(), "line_id"]
+                kept = materialize(pick_per_key(lines, KEY, order, repeats, last=False))
+            if self.store.swap(live, self._stage_sized(kept, stored_bytes(kept))):
+                return kept
+            discard(kept)
+
+    def _publish_new(self, store: Store, staged: Commit) -> Commit:
+        for _ in attempts(store.path):
+            if store.publish(staged):
+                return staged
+            end = store.commit_count()
+            if missed := store.missed(staged.number, end):
+                lines = store.load([staged])
+                still_new = LedgerView(store, missed, self.layout).drop_known(lines, "value")
+                if lost := lines.count() - still_new.count():
+                    log.info("Other writers have just added %d of the values for %s", lost, store.path)
+                    staged = store.stage(still_new, staged.label)
+            staged = staged._replace(number=end)
+
+    def _stage_import(self, lines: DataFrame, line_break: str) -> Commit:
+        if "line_id" not in lines.columns:
+            lines = lines.withColumn("line_id", F.monotonically_increasing_id())
         if self.store.format == "text":
-            kept = lines.groupBy("site_id", "value").agg(repeats)
-        else:
-            order = [F.col("line_id").isNull(), "line_id"]
-            kept = pick_per_key(lines, ["site_id", "value"], order, repeats, last=False)
-        kept = materialize(kept)
-        self.store.replace(kept)
-        return kept
+            order, is_broken = ["site_id", "line_id"], F.col("value").rlike(line_break)
+            if not lines.where(is_broken).isEmpty():
+                self._set_aside(lines.where(is_broken))
+            return self.store.stage(lines.where(~is_broken).repartitionByRange(*order).sortWithinPartitions(*order))
+        if stored_bytes(lines) <= self.layout.loose_bytes:
+            return self.store.stage(lines)
+        # The planner overrates what does not come straight from files, and only the true size can choose the buckets.
+        measured = materialize(lines)
+        staged = self._stage_sized(measured, stored_bytes(measured), has_repeats=True)
+        discard(measured)
+        return staged
+
+    def _stage_sized(self, lines: DataFrame, size: int, has_repeats: bool = False) -> Commit:
+        count = self.layout.bucket_count(size) if self.store.format == "parquet" else 0
+        mark = buckets.with_spread_fingerprints if has_repeats else buckets.with_fingerprints
+
+        def write(declared: DataFrame, folder: str) -> None:
+            buckets.write_buckets(mark(declared), folder, count, self.layout)
+
+        if count:
+            return self.store.stage(lines, write=write)._replace(buckets=count)
+        return self.store.stage(lines.hint("rebalance", "site_id"))
+
+    def _due_for_folding(self) -> list[Commit]:
+        if self.store.format == "text":
+            return []
+        added = [commit for commit in self.store.live_commits() if commit.label != IMPORT_LABEL]
+        similar, loose = worth_folding(added), [commit for commit in added if not commit.buckets]
+        if _size(loose) > self.layout.loose_bytes:
+            return [commit for commit in added if commit in similar or commit in loose]
+        return similar if len(similar) >= self.layout.fold_after else []
 
     def _set_aside(self, broken: DataFrame) -> None:
-        self.quarantine.append(new_values(broken.select("site_id", "value"), self.quarantine.read(), "value"))
+        now = LedgerView(self.quarantine, self.quarantine.live_commits(), self.layout)
+        staged = self.quarantine.stage(new_values(broken.select(*KEY), now, "value"))
+        self._publish_new(self.quarantine, staged._replace(number=next_number(now.commits)))
+
+
+def _size(commits: Sequence[Commit]) -> int:
+    return sum(commit.size for commit in commits)
+
+
+def _log_failure(folding: Future) -> None:
+    if error := folding.exception():
+        log.warning("Folding the ledger failed, and is tried again after the next append", exc_info=error)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,8 +51,7 @@ def test_upserts_are_folded_once_they_pile_up(spark, tmp_path):
     assert len(store.live_commits()) == 2
 
 
-def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("crawlsift.sources.store.MARKERS_PER_PAGE", 2)
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
     store = Store(spark, str(tmp_path), "key bigint, version bigint")
     table = KeyedStore(store, lambda rows: pick_per_key(rows, ["key"], ["version"]), max_pending=2)
     table.upsert(spark.range(50_000).selectExpr("id AS key", "0 AS version"))
@@ -60,7 +59,7 @@ def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch)
     for version in range(1, 5):
         table.upsert(spark.range(1).selectExpr("id AS key", f"{version} AS version"))
     assert store.live_commits()[0] == large and len(store.live_commits()) == 2
-    assert [int(commit.number) for commit in store.commits(3)] == [3, 4, 5, 6, 7]
+    assert [commit.number for commit in store.commits(3)] == [3, 4, 5, 6, 7]
     assert_rows(table.read().groupBy("version").count(), [(0, 49_999), (4, 1)])
 
 
