@@ -10,15 +10,18 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlsift import files
+from crawlsift import files, layouts
+from crawlsift.plans.fetching import plan_fetches
+from crawlsift.plans.overlap import record_side_by_side
 from crawlsift.plans.runs import publish_contact_lists, run_day, run_resumably
-from crawlsift.plans.site_paths import SitePaths
+from crawlsift.plans.site_paths import SitePaths, read_site_paths
 from crawlsift.queries import contacts, estimates, extraction, jobs, listings, records, reports, requests
 from crawlsift.session import build_session
 from crawlsift.sources.ledger import Ledger, describe_ledger_files, read_ledger
-from crawlsift.sources.pages import PageIntake, PageSnapshot, SnapshotTables
-from crawlsift.sources.store import save
+from crawlsift.sources.pages import PageIntake, PageSnapshot, StoredPageTables
+from crawlsift.sources.store import read_saved, save
 from crawlsift.sources.tables import SCHEMAS, Tables
+from crawlsift.streaming.core import read_arrivals
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -30,13 +33,13 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 def daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run all sites, or some, for one day; store new contacts, office records and a report."""
-    return run_day(_tables(spark, args), args.output, _target_day(args), args.sites, site_paths=args.paths)
+    return run_day(_tables(spark, args), args.output, _target_day(args), args.sites, site_paths=_paths(spark, args))
 
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append one day's new contacts to each site's plain text list, one value per line."""
-    tables, folder = _tables(spark, args), f"{args.output}/lists"
-    return publish_contact_lists(tables, folder, _target_day(args), args.sites, args.paths).groupBy("site_id").count()
+    tables, folder, paths = _tables(spark, args), f"{args.output}/lists", _paths(spark, args)
+    return publish_contact_lists(tables, folder, _target_day(args), args.sites, paths).groupBy("site_id").count()
 
 
 def resume(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -44,10 +47,30 @@ def resume(spark: SparkSession, args: Namespace) -> DataFrame:
     tables = _tables(spark, args)
     inputs = tables.crawl_inputs
     ledger = Ledger(spark, f"{args.output}/ledger").start_from(tables.ledger)
-    run_resumably(inputs, ledger, _target_day(args), site_paths=args.paths)
+    run_resumably(inputs, ledger, _target_day(args), site_paths=_paths(spark, args))
     return ledger.read().groupBy("site_id").count()
 
 
+def side_by_side(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one day's contact jobs at the same time, each adding its contacts as soon as it has them."""
+    hits = read_arrivals(spark, args.hits, "contact_hits") if args.hits else None
+    tables, paths = _tables(spark, args), _paths(spark, args)
+    return record_side_by_side(tables, args.output, _target_day(args), hits, site_paths=paths).groupBy("writer").count()
+
+
+def plan(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the URLs that one day's jobs still lack, in the order and at the pace at which to fetch them."""
+    inputs, delays = _tables(spark, args).crawl_inputs, layouts.DOWNLOAD_DELAYS_MS | dict(args.delays)
+    planned = plan_fetches(inputs, _target_day(args), delays, site_paths=_paths(spark, args))
+    return save(planned, f"{args.output}/fetch_plan").groupBy("site_id").count()
+
+
+def repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn the paths of rebuilt sites, which --repaired then uses, and report on each site."""
+    estimates.rebuilt_site_rows(spark, args.input, args.output)
+    return read_saved(spark, f"{args.output}/repair/report")
+
+
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the contacts of a range of missed days to the ledger."""
     return jobs.backfill_days(spark, args.input, args.output, args.first, args.last).groupBy("target_day").count()
@@ -88,10 +111,18 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _tables(spark: SparkSession, args: Namespace) -> Tables:
     if args.from_snapshot:
-        return SnapshotTables(spark, args.input, PageSnapshot(spark, f"{args.output}/snapshot"))
+        return StoredPageTables(spark, args.input, PageSnapshot(spark, f"{args.output}/snapshot"))
+    if args.from_loaded:
+        return StoredPageTables(spark, args.input, PageIntake(spark, f"{args.output}/pages"))
     return Tables(spark, args.input)
 
 
+def _paths(spark: SparkSession, args: Namespace) -> SitePaths:
+    """The learned paths, if asked for. A site that the JSON file names takes all its paths from there."""
+    learned = read_site_paths(spark, f"{args.output}/repair/site_paths") if args.repaired else {}
+    return {**learned, **(args.paths or {})}
+
+
 def _target_day(args: Namespace) -> date:
     return args.day - timedelta(args.days_back)
 
@@ -100,6 +131,11 @@ def _read_site_paths(path: str) -> SitePaths:
     return {int(site_id): paths for site_id, paths in json.loads(Path(path).read_text()).items()}
 
 
+def _delay(written: str) -> tuple[str, int]:
+    layout, milliseconds = written.split("=")
+    return layout, int(milliseconds)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="crawlsift", description="Turn stored web pages into contacts and records.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -114,8 +150,14 @@ def build_parser() -> ArgumentParser:
     by_site, today = [command(daily), command(publish)], datetime.now(UTC).date()
     for options in by_site:
         options.add_argument("--sites", nargs="+", metavar="NAME", help="default: all")
-    for options in (*by_site, command(resume)):
-        options.add_argument("--from-snapshot", action="store_true", help="read the output's snapshot of pages")
+    together, planning = command(side_by_side), command(plan)
+    together.add_argument("--hits", help="a folder of arriving contact hits, to stream into the ledger meanwhile")
+    planning.add_argument("--delays", type=_delay, nargs="+", default=[], metavar="LAYOUT=MS", help="other pauses")
+    for options in (*by_site, command(resume), together, planning):
+        source = options.add_mutually_exclusive_group()
+        source.add_argument("--from-snapshot", action="store_true", help="read the output's snapshot of pages")
+        source.add_argument("--from-loaded", action="store_true", help="read the dumps loaded into the output")
+        options.add_argument("--repaired", action="store_true", help="use the paths that repair has learned")
         options.add_argument("--paths", type=_read_site_paths, help="a JSON file of own paths by site id and field")
         options.add_argument("--day", type=date.fromisoformat, default=today, help="default: today, in UTC")
         options.add_argument("--days-back", type=int, default=0, help="look at postings this many days earlier")

@@ -1,18 +1,16 @@
-"""The per-page Python helper: repair HTML into an ElementTree and read nodes from it.
+"""The per-page Python helper: repair HTML into XML, and list its nodes.
 
-Spark has no lenient HTML reader, and its ``xpath`` functions fail on the first ``<br>``. This module
-fills that gap inside one Arrow UDF (see :mod:`crawlsift.operators.extract`). It imports only the
-standard library, so it can be sent to the workers by value.
+Spark has no lenient HTML reader, and its ``xpath`` functions fail on the first ``<br>``. This module fills only that
+gap: it evaluates no path. It imports only the standard library, so it can be sent to the workers by value.
 """
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Container, Iterable
 from hashlib import sha256
 from html import escape, unescape
 from html.entities import html5
-from typing import NamedTuple
-from xml.etree.ElementTree import Comment, Element, TreeBuilder
+from itertools import groupby
 
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK_ELEMENTS = (
@@ -34,10 +32,10 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
 }
 
-# Java's XML reader refuses names of 1,000 characters. Only the documents made for it have theirs shortened.
-JAVA_NAME_LENGTH = 900
-# An outline starts afresh from an element's name after this many steps, or deep pages would make it quadratic.
-STEPS_PER_ANCHOR = 32
+# The attribute that says where an element lies. Repaired names are in lower case, so no page has one like it.
+SPAN = "SPAN"
+# Java's XML reader refuses longer names, and elements with more attributes.
+JAVA_NAME_LENGTH, JAVA_ATTRIBUTES = 900, 9_000
 
 # Characters that XML forbids: control characters other than tab, LF and CR, and two non-characters.
 CONTROL_CHARACTER = "[" + "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in "\t\n\r") + "]"
@@ -62,15 +60,18 @@ _REFERENCE = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)", re.ASCII)
 _ATTRIBUTE_NAME = re.compile(r"(?!xmlns\Z)[a-z_][a-z0-9_.-]*")
 _NOT_IN_NAME = re.compile(r"[^a-z0-9_.-]")
 _ILLEGAL = re.compile("|".join([CONTROL_CHARACTER, *NON_CHARACTERS]))
-_IN_QUOTES = str.maketrans({"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\n": "&#10;", "\t": "&#9;"})
+_NEEDS_CARE = re.compile(f"[&>\r{CONTROL_CHARACTER[1:-1]}{''.join(NON_CHARACTERS)}]")
+_IN_QUOTES = str.maketrans({'"': "&quot;", "\n": "&#10;", "\t": "&#9;"})
+_WRITTEN_ATTRIBUTE = re.compile(r' ([^ =]++)="([^"]*+)"')
+_QUOTED_OR_NAME = re.compile(r""""[^"]*+"|'[^']*+'|([a-z0-9_.-]++)""")
 
 
 class _StartTags(dict):
-    """A bounded memo from a start tag's text to its name, attributes and emptiness. Most tags recur on every page."""
+    """A bounded memo from a start tag as written to its name and its XML. Most tags recur on every page."""
 
-    def __missing__(self, written: tuple[str, str]) -> tuple[str, dict[str, str], bool]:
+    def __missing__(self, written: tuple[str, str]) -> tuple[str, str]:
         name, (attributes, closes_itself) = _element_name(written[0]), _attributes(written[1])
-        tag = name, attributes, closes_itself or name in VOID_ELEMENTS
+        tag = name, _start_tag(name, attributes, closes_itself or name in VOID_ELEMENTS)
         if len(self) > 10_000:
             self.clear()
         if len(written[0]) + len(written[1]) < 200:
@@ -81,53 +82,59 @@ class _StartTags(dict):
 _START_TAGS = _StartTags()
 
 
-def parse(html: str) -> Element:
-    """Read any text as HTML and return its ``html`` root element. Elements may share their attribute dicts."""
-    tree = TreeBuilder(insert_comments=True)
-    root = tree.start("html", {})
-    opened: list[str] = []
+def repair(html: str) -> list[str]:
+    """Any text read as HTML: the tags, texts and comments of a well-formed document with an ``html`` root."""
+    pieces, root_attributes = [""], {}
+    opened: list[tuple[str, int]] = []
     depths: dict[str, list[int]] = defaultdict(list)
-    is_clean = html.replace("\n", "").isprintable() or not _ILLEGAL.search(html)
 
     def innermost(names: Iterable[str]) -> int:
         return max([depths[name][-1] for name in names if depths.get(name)], default=-1)
 
     def close_from(depth: int) -> None:
         while len(opened) > depth:
-            depths[opened[-1]].pop()
-            tree.end(opened.pop())
+            name, content_start = opened.pop()
+            depths[name].pop()
+            pieces.append(f"</{name}>" if len(pieces) > content_start else f"{pieces.pop()[:-1]} />")
 
     for text, end, raw_start, raw_inside, raw_text, start, inside, comment, stray in _TOKEN.findall(html):
-        if text:
-            tree.data(text if is_clean and "&" not in text else _legal(_decode(text)))
+        if text and (not _NEEDS_CARE.search(text) or (text := _escaped(_decode(text)))):
+            pieces.append(text)
         if end:
             if open_at := depths.get(end) or depths.get(_element_name(end)):
                 close_from(open_at[-1])
         elif start or raw_start:
-            name, attributes, is_empty = _START_TAGS[start or raw_start, inside or raw_inside]
+            name, tag = _START_TAGS[start or raw_start, inside or raw_inside]
             if name == "html":
-                root.attrib = attributes | root.attrib
+                root_attributes = _attributes(inside)[0] | root_attributes
                 continue
             if name in IMPLIED_ENDS:
                 ended, shields = IMPLIED_ENDS[name]
                 if (depth := innermost(ended)) >= 0 and depth >= innermost(shields):
                     close_from(depth)
-            tree.start(name, attributes)
-            if raw_text:
-                tree.data(_legal(raw_text if name in ("script", "style") else _decode(raw_text)))
-            if is_empty:
-                tree.end(name)
-            else:
+            pieces.append(tag)
+            if tag[-2] != "/":
                 depths[name].append(len(opened))
-                opened.append(name)
+                opened.append((name, len(pieces)))
+            if raw_text and (text := _escaped(raw_text if name in ("script", "style") else _decode(raw_text))):
+                pieces.append(text)
         elif comment:
-            tree.comment(re.sub(r"-(?=-|\Z)", "- ", _legal(comment[2:].removesuffix("--"))))
+            pieces.append("<!--" + re.sub(r"-(?=-|\Z)", "- ", _legal(comment[2:].removesuffix("--"))) + "-->")
         elif stray:
-            tree.data(stray)
+            pieces.append("&lt;")
 
-    for name in reversed(["html", *opened]):
-        tree.end(name)
-    return root
+    close_from(0)
+    pieces[0] = _start_tag("html", root_attributes, False)
+    return [*pieces, "</html>"]
+
+
+def _start_tag(name: str, attributes: dict[str, str], is_empty: bool) -> str:
+    written = "".join(f' {key}="{_escaped(value).translate(_IN_QUOTES)}"' for key, value in attributes.items())
+    return f"<{name}{written}{' /' * is_empty}>"
+
+
+def _escaped(text: str) -> str:
+    return escape(_legal(text), False).replace("\r", "&#13;")
 
 
 def _legal(text: str) -> str:
@@ -153,7 +160,7 @@ def _attributes(inside: str) -> tuple[dict[str, str], bool]:
     for name, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(inside):
         name, value = name.lower(), double_quoted or single_quoted or bare
         if name not in attributes and _ATTRIBUTE_NAME.fullmatch(name):
-            attributes[name] = _legal(_REFERENCE.sub(_decode_in_attribute, value) if "&" in value else value)
+            attributes[name] = _REFERENCE.sub(_decode_in_attribute, value) if "&" in value else value
     return attributes, bool(slash)
 
 
@@ -162,196 +169,66 @@ def _decode_in_attribute(reference: re.Match) -> str:
     return _decode(reference[0]) if reference[1][0] == "#" else html5.get(reference[1], reference[0])
 
 
-def document(html: str) -> Element:
-    """The node above the root element, where absolute paths start."""
-    top = Element("document")
-    top.append(parse(html))
-    return top
+def with_spans(pieces: list[str]) -> list[str]:
+    """Give every element a ``SPAN``: the place of its first byte in the document, from 1, and its number of bytes."""
+    marked, opened, end = list(pieces), [], 1
+    for index, piece in enumerate(pieces):
+        start, end = end, end + len(piece.encode())
+        if piece[0] == "<" and piece[1] not in "/!":
+            opened.append((index, start))
+        if piece.startswith("</") or piece.endswith("/>"):
+            index, start = opened.pop()
+            cut = -2 if pieces[index].endswith("/>") else -1
+            marked[index] = f'{pieces[index][:cut]} {SPAN}="{start} {end - start}"{pieces[index][cut:]}'
+    return marked
 
 
-class Step(NamedTuple):
-    """To the children with a ``name``, or ``*``: of an element or, if ``descend``, of its descendants too."""
+def for_java(pieces: list[str], wanted_names: Container[str]) -> list[str]:
+    """The pieces in a form that Java's XML reader accepts, padded so that every span stays where it is.
 
-    descend: bool
-    name: str
-    position: int | None
-    attributes: Sequence[tuple[str, str | None]]
+    Overlong names are shortened. An element with too many attributes keeps those that paths ask for by name.
+    """
 
+    def fit(tag: str) -> str:
+        if tag.count('"') > 2 * JAVA_ATTRIBUTES:
+            tag = _WRITTEN_ATTRIBUTE.sub(lambda found: found[0] if found[1] in wanted_names else _blank(found[0]), tag)
+        return with_short_names(tag)
 
-# Sequences of steps. A path selects what any of them does.
-Path = Sequence[Sequence[Step]]
+    return [fit(piece) if len(piece) > JAVA_NAME_LENGTH and re.match("<[^!]", piece) else piece for piece in pieces]
 
 
-class Leaf(NamedTuple):
-    """An ``attribute``, or else the text nodes, of the elements after some steps and, if ``descend``, all below."""
+def with_short_names(tag_or_path: str) -> str:
+    """Each name that is too long for Java as one that no other shares, so that paths and documents still agree."""
 
-    steps: Sequence[Step]
-    descend: bool
-    attribute: str | None
+    def shorten(found: re.Match) -> str:
+        if len(found[1] or "") <= JAVA_NAME_LENGTH:
+            return found[0]
+        return f"{found[0][:100]}{sha256(found[0].encode()).hexdigest()}".ljust(len(found[0]))
 
+    return _QUOTED_OR_NAME.sub(shorten, tag_or_path)
 
-def _follow(scope: Element, steps: Sequence[Step]) -> list[Element]:
-    found = [scope]
-    for descend, name, position, attributes in steps:
-        if descend and not position:
-            found = _descendants(found, name)
-        else:
-            parents = dict.fromkeys([*found, *_descendants(found, "*")]) if descend else found
-            place = slice(position and position - 1, position)
-            found = [child for parent in parents for child in parent.findall(name)[place]]
-        for key, value in attributes:
-            found = [element for element in found if key in element.attrib and value in (None, element.attrib[key])]
-    return [element for element in found if element.tag is not Comment]
-
-
-def _descendants(ancestors: Sequence[Element], name: str) -> list[Element]:
-    """Each descendant once. An ancestor that lies within an earlier one is not searched again."""
-    if len(ancestors) == 1:
-        return [element for element in ancestors[0].iter(name) if element is not ancestors[0]]
-    below: dict[Element, None] = {}
-    for ancestor in ancestors:
-        if ancestor not in below:
-            below |= dict.fromkeys(_descendants([ancestor], "*"))
-    return [element for element in below if name in ("*", element.tag)]
-
-
-def _walk(scope: Element, skipped: Container[str] = ()) -> Iterator[tuple[Element, Element | None, bool]]:
-    """Each element with its parent, as it starts (true) and ends (false). ``skipped`` names are not entered."""
-    pending = [(scope, None, True)]
-    while pending:
-        element, parent, starts = event = pending.pop()
-        yield event
-        if starts:
-            pending.append((element, parent, False))
-            pending += [] if element.tag in skipped else [(child, element, True) for child in reversed(element)]
-
-
-def elements(scope: Element, path: Path) -> list[Element]:
-    """The elements that a path selects, once each and in document order."""
-    found = [element for steps in path for element in _follow(scope, steps)]
-    if len(found) < 2 or len(path) == 1 and not any(step.descend for step in path[0]):
-        return found
-    chosen = set(found)
-    return [element for element in scope.iter() if element in chosen]
-
-
-def values(scope: Element, leaves: Sequence[Leaf]) -> list[str]:
-    """What some leaves select, once each and in document order. They must agree in their attribute."""
-    owners = [owner for leaf in leaves for owner in _owners(scope, leaf)]
-    chosen, attribute = set(owners), leaves[0].attribute
-    may_nest = len(leaves) > 1 or any(step.descend for step in (leaves[0], *leaves[0].steps))
-    if len(owners) > 1 and may_nest:
-        if not attribute:
-            return [text for owner, text in _text_nodes(scope) if owner in chosen]
-        owners = [element for element in scope.iter() if element in chosen]
-    if attribute:
-        return [owner.attrib[attribute] for owner in owners if attribute in owner.attrib]
-    return [text for owner in owners for text in _own_texts(owner)]
-
-
-def _owners(scope: Element, leaf: Leaf) -> list[Element]:
-    found = _follow(scope, leaf.steps)
-    return found + [inner for inner in _descendants(found, "*") if inner.tag is not Comment] if leaf.descend else found
-
-
-def _own_texts(element: Element) -> list[str]:
-    return [text for text in (element.text, *(child.tail for child in element)) if text]
-
-
-def _text_nodes(scope: Element, skipped: Container[str] = ()) -> Iterator[tuple[Element, str]]:
-    for element, parent, starts in _walk(scope, skipped):
-        owner, text = (element, element.text) if starts else (parent, element.tail)
-        if text and owner is not None and owner.tag is not Comment and owner.tag not in skipped:
-            yield owner, text
-
-
-def rows(scope: Element, path: Path, fields: Mapping[str, Callable]) -> list[dict]:
-    """Each field's values inside each selected element."""
-    return [{name: read(row) for name, read in fields.items()} for row in elements(scope, path)]
-
-
-def fragments(scope: Element, path: Path) -> list[dict]:
-    """The markup, text and number of child elements of each selected element."""
-    return [
-        {
-            "markup": to_xml(element),
-            "inner_text": "".join(text for _, text in _text_nodes(element)),
-            "child_count": sum(child.tag is not Comment for child in element),
-        }
-        for element in elements(scope, path)
-    ]
-
-
-def prose(scope: Element, path: Path, skipped: Container[str]) -> list[str]:
-    """Each selected element's text nodes that lie in no element of the ``skipped`` names, joined by spaces."""
-    hidden = set(_descendants([element for element in scope.iter() if element.tag in skipped], "*"))
-    return [
-        "" if element in hidden else " ".join(text for _, text in _text_nodes(element, skipped))
-        for element in elements(scope, path)
-    ]
-
-
-def outline(scope: Element, attributes: tuple[str, ...]) -> list[dict]:
-    """Each non-blank text and listed attribute, with the steps to it from the nearest id and the nearest class."""
-    found, pending = [], [(scope, {"id": ("", [])})]
-    while pending:
-        element, routes = pending.pop()
-        afresh = f"//{element.tag}", []
-        routes = {name: route if len(route[1]) < STEPS_PER_ANCHOR else afresh for name, route in routes.items()}
-        for name in ("id", "class"):
-            if element.get(name) and '"' not in element.attrib[name]:
-                routes = {**routes, name: (f'//*[@{name}="{element.attrib[name]}"]', [])}
-        leaves = [("text()", text) for text in _own_texts(element) if text.strip()]
-        leaves += [(f"@{name}", element.attrib[name]) for name in attributes if name in element.attrib]
-        for anchor, steps in routes.values():
-            found += [{"anchor": anchor, "steps": steps, "leaf": leaf, "value": value} for leaf, value in leaves]
-        seen = Counter()
-        for child in element:
-            if child.tag is not Comment:
-                seen[child.tag] += 1
-                step = f"{child.tag}[{seen[child.tag]}]"
-                pending.append((child, {name: (anchor, [*steps, step]) for name, (anchor, steps) in routes.items()}))
-    return found
-
-
-def surroundings(scope: Element) -> list[dict]:
-    """Each non-blank text and attribute, with the steps that name its element and that one's parent.
-
-    With either come its anchors: a path for each distinct attribute of the elements around it.
-    """
-    found, pending = [], [(scope, None, {})]
-    while pending:
-        element, parent, anchors = pending.pop()
-        seen, around = Counter(), list(anchors)
-        for child in (child for child in element if child.tag is not Comment):
-            seen[child.tag] += 1
-            tests = [f'[@{name}="{value}"]' for name, value in child.items() if '"' not in value]
-            owner = dict(spellings=[child.tag + test for test in ("", f"[{seen[child.tag]}]", *tests)], anchors=around)
-            leaves = [("text()", text) for text in _own_texts(child)]
-            leaves += [(f"@{name}", value) for name, value in child.items()]
-            found += [dict(leaf=leaf, value=text, owner=owner, parent=parent) for leaf, text in leaves if text.strip()]
-            if len(child):
-                pending.append((child, owner, anchors | dict.fromkeys(f"//*{test}" for test in tests)))
-    return found
-
-
-def to_xml(root: Element, spell: Callable[[str], str] = str) -> str:
-    """An element as well-formed XML, without the text that follows it. ``spell`` may change the names."""
-    parts = []
-    for element, parent, starts in _walk(root):
-        is_comment, is_empty = element.tag is Comment, not (element.text or len(element))
-        if starts and is_comment:
-            parts.append(f"<!--{element.text}-->")
-        elif starts:
-            attributes = "".join([f' {spell(key)}="{value.translate(_IN_QUOTES)}"' for key, value in element.items()])
-            parts.append(f"<{spell(element.tag)}{attributes}{' /' * is_empty}>{escape(element.text or '', False)}")
-        else:
-            parts.append("" if is_comment or is_empty else f"</{spell(element.tag)}>")
-            if element.tail and parent is not None:
-                parts.append(escape(element.tail, False))
-    return "".join(parts).replace("\r", "&#13;")
-
-
-def fit_for_java(name: str) -> str:
-    """The name, or a shorter one that no other shares."""
-    return name if len(name) <= JAVA_NAME_LENGTH else name[:JAVA_NAME_LENGTH] + sha256(name.encode()).hexdigest()
+
+def _blank(text: str) -> str:
+    return " " * len(text.encode())
+
+
+def list_nodes(pieces: list[str]) -> list[dict]:
+    """All elements and non-blank texts in document order. ``parent`` and ``last``, a descendant, index this list."""
+    nodes, opened = [], [(-1, Counter())]
+
+    def add(**described: object) -> None:
+        nodes.append(dict(described, parent=opened[-1][0], last=len(nodes), depth=len(opened)))
+
+    for is_markup, run in groupby(pieces, lambda piece: piece[0] == "<"):
+        if not is_markup and (text := unescape("".join(run))).strip():
+            add(text=text)
+        for piece in run if is_markup else ():
+            if piece[1] not in "/!":
+                tag, siblings = piece[1:-1].partition(" ")[0], opened[-1][1]
+                siblings[tag] += 1
+                attributes = [(name, unescape(value)) for name, value in _WRITTEN_ATTRIBUTE.findall(piece)]
+                add(tag=tag, position=siblings[tag], attributes=attributes)
+                opened.append((len(nodes) - 1, Counter()))
+            if piece.startswith("</") or piece.endswith("/>"):
+                nodes[opened.pop()[0]]["last"] = len(nodes) - 1
+    return nodes

@@ -62,3 +62,13 @@ def first_of(values: ColumnOrName) -> Column:
 def or_empty(values: ColumnOrName) -> Column:
     """The list, with null read as empty."""
     return F.coalesce(values, F.array())
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), lambda computed: use(computed)), 0)
+
+
+def filled(values: ColumnOrName) -> Column:
+    """The texts of a list, trimmed, without the blank ones."""
+    return F.array_remove(F.transform(values, lambda value: trim_space(value)), "")

@@ -4,14 +4,13 @@ They work on the text as written and never fail. ``parse_url`` is avoided becaus
 stray characters that stored URLs often contain.
 """
 
-from collections.abc import Callable
 from itertools import count
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlsift.functions.text import ColumnOrName, as_column, built_once, trim_space
+from crawlsift.functions.text import ColumnOrName, as_column, built_once, once, trim_space
 
 # The parts of a URI reference, from RFC 3986 appendix B.
 _SCHEME = r"(?:[^:/?#]++:)"
@@ -84,7 +83,7 @@ def absolute_url(base: ColumnOrName, href: ColumnOrName) -> Column:
         has_path_with_dots = url.rlike(r"\.(?![^/?#])") & link.rlike(r"\A[^?#]")
         return F.when(has_path_with_dots, _without_dot_segments(url)).otherwise(url)
 
-    return _once(F.regexp_replace(both, _BASE, "$1"), tidy)
+    return once(F.regexp_replace(both, _BASE, "$1"), tidy)
 
 
 @built_once
@@ -94,11 +93,6 @@ def reply_url(page_url: ColumnOrName, href: ColumnOrName) -> Column:
     return format_url("http://{}/reply/{}", url_host(absolute_url(page_url, href)), posting_id)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _without_dot_segments(url: Column) -> Column:
     path = F.regexp_replace(F.regexp_extract(url, _PARTS, 2), r"\A(?:\.\.?(?:/|\z))++", "")
     segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/[^/]*|[^/]+"), 0)

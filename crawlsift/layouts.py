@@ -55,6 +55,18 @@ RECORD_FIELDS = {
 POSTING_URL = "/job/"
 CLASSIFIED_POSTING_URL = "/tlg/"
 REPLY_URL = "/reply/"
+# The URL of a search, a result page or an inline board contains one of these.
+LISTING_URLS = ("search", "/jobs.htm")
+
+# How long a fetcher should leave a host alone after getting a page for a site of each layout.
+DOWNLOAD_DELAYS_MS = {
+    CLASSIFIEDS: 1500,
+    PAGED_BOARD: 500,
+    DATED_BOARD: 500,
+    UNDATED_BOARD: 500,
+    INLINE_BOARD: 0,
+    DIRECTORY: 0,
+}
 
 # The rows of a listing page, with each row's link and date where the layout has them.
 LISTING_ROWS = {

@@ -8,32 +8,40 @@ URLs that were fetched both before and after.
 
 A learned path is ``anchor//tail``. The *tail* names the last one or two elements above a value, each by its tag alone,
 its position or an attribute. The *anchor* is an attribute of any element further out, or nothing. Banners, wrappers
-and groups between the two do not matter.
+and groups between the two do not matter. With the paths to a listing's cells known, :mod:`crawlsift.learning.rows` then
+finds where its entries begin.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsift import layouts
-from crawlsift.functions.text import trim_space
+from crawlsift.functions.text import filled, first_of, trim_space
+from crawlsift.learning.rows import induce_rows, plainest_first
 from crawlsift.learning.selectors import WATCHED_PATHS, read_watched_paths
-from crawlsift.operators.extract import extract_from
-from crawlsift.operators.fields import Surroundings
+from crawlsift.learning.trees import surroundings, with_nodes
+from crawlsift.operators.fields import Rows
+from crawlsift.operators.filters import by_layout
 from crawlsift.operators.pages import usable_fetches
 from crawlsift.operators.sites import of_layout
-from crawlsift.operators.skew import lookup_small, pick_per_key
+from crawlsift.operators.skew import lookup_small, narrow_to, pick_per_key
+from crawlsift.plans.site_paths import ONE_PER_ROW, ROWS
 from crawlsift.scratch import materialize
 
 # Surviving values are found in any attribute, so the reply form, which holds a posting's contact, is watched too.
 REDESIGN_PATHS = WATCHED_PATHS | {
     layouts.CLASSIFIEDS: WATCHED_PATHS[layouts.CLASSIFIEDS] | {"form_values": layouts.FORM_VALUES}
 }
+# The rows of each layout's listings, with the cell by which an entry is known again: its link, or else its text.
+ENTRY_ROWS = layouts.LISTING_ROWS | {layouts.INLINE_BOARD: layouts.INLINE_BLOCKS}
 
 CASE = ["site_id", "field"]
 # New postings are no true values, so even the right path is not fully precise. Recall counts this much more.
 RECALL_WEIGHT = 4
+# The weight of a value, which the nodes that show it on one page share. It is divisible by all numbers up to 16.
+VALUE_WEIGHT = 720_720
 
 
 def relearn_redesigns(
@@ -48,33 +56,77 @@ def relearn_redesigns(
     ``precision`` the share of true values among all it selects on pages that have any. Of the paths that reach
     ``min_recall`` the best by both wins, then the one with the fewest positions, then the shortest. If none does, or
     nothing survived, as on a maintenance page, ``new_path`` is null. Repeated fetches count once.
+
+    Listings also get the field ``rows``, whose values are whole entries, and may name a cell as ``one_per_row``.
+    """
+    return learn_paths(find_breaks(read_old_paths(fetches, sites, paths)), fetches, min_recall)
+
+
+def read_old_paths(
+    fetches: DataFrame, sites: DataFrame, paths: Mapping[str, Mapping[str, str]] = REDESIGN_PATHS
+) -> DataFrame:
+    """For each usable fetch and ``field`` of its layout, the distinct ``old_values``, trimmed and without blank ones.
+
+    Those of the field ``rows`` are the entries' keys. It alone has ``old_rows``, each a ``key`` and its ``date_text``.
     """
-    pages = of_layout(usable_fetches(fetches), sites, *paths)
-    breaks = materialize(find_breaks(pages, paths))
-    outlined = extract_from(breaks.select("site_id", "page_id").distinct(), fetches, {"nodes": Surroundings()})
-    nodes = outlined.select("site_id", "page_id", F.inline("nodes"))
-    nodes = materialize(nodes.withColumn("value", trim_space("value")))
+    listings = {f"{layout}_rows": rows for layout, rows in ENTRY_ROWS.items()}
+    read = read_watched_paths(of_layout(usable_fetches(fetches), sites, *paths), paths, **listings)
+    of_rows = by_layout({layout: _row_reading(f"{layout}_rows", rows) for layout, rows in ENTRY_ROWS.items()})
+    of_values = F.transform("readings", lambda reading: reading.withField("old_rows", F.lit(None)))
+    readings = F.inline_outer(F.array_compact(F.concat(of_values, F.array(of_rows))))
+    fields = read.select("site_id", "url_key", "url", "page_id", readings)
+    return fields.withColumn("old_values", F.array_distinct(filled("old_values")))
+
+
+def find_breaks(readings: DataFrame) -> DataFrame:
+    """The last ``page_id`` of each site's URL on which a field broke, and the latest reading that had values."""
+    working_page = F.when(F.size("old_values") > 0, F.col("page_id"))
+    histories = readings.groupBy(*CASE, "old_path", "url_key").agg(
+        F.max("page_id").alias("page_id"),
+        F.max(working_page).alias("last_working"),
+        *(F.max_by(name, working_page).alias(name) for name in ("old_values", "old_rows")),
+    )
+    return histories.where("last_working < page_id").drop("last_working")
+
 
+def learn_paths(breaks: DataFrame, fetches: DataFrame, min_recall: float = 0.5) -> DataFrame:
+    """The result of :func:`relearn_redesigns` for some of the breaks. Only their last fetches are parsed."""
+    breaks = materialize(breaks)
+    nodes = materialize(_nodes_of(breaks, fetches))
+    values = nodes.select("site_id", "page_id", "node", "ways", F.inline("leaves"))
+    values = values.withColumn("value", trim_space("value")).where("value != ''")
     earlier = breaks.select(*CASE, "page_id", F.explode("old_values").alias("value"))
-    examples = materialize(earlier.join(nodes, ["site_id", "page_id", "value"]))
-    survivors = examples.groupBy(*CASE).agg(F.count_distinct("page_id", "value").alias("true_values"))
+    survivors = materialize(earlier.join(values, ["site_id", "page_id", "value"]))
+
+    examples = survivors.where(F.col("field") != ROWS)
+    old_rows = breaks.select(*CASE, "page_id", F.inline("old_rows")).distinct()
+    surviving_keys = survivors.withColumnRenamed("value", "key")
+    known_rows = materialize(old_rows.join(surviving_keys, ["page_id", "key"], "left_semi"))
+    truths = examples.select(*CASE, "page_id", "value").distinct()
+    all_true = truths.select(*CASE).union(known_rows.select(*CASE))
+    true_values = all_true.groupBy(*CASE).agg(F.count("*").alias("true_values"))
     cases = breaks.groupBy(*CASE, "old_path").agg(F.count("*").alias("broken_pages"))
-    cases = materialize(cases.join(survivors, CASE, "left").fillna(0, ["true_values"]))
+    cases = materialize(cases.join(true_values, CASE, "left").fillna(0, ["true_values"]))
 
     def recalling_enough(counted: DataFrame) -> DataFrame:
         with_total = lookup_small(counted, cases.select(*CASE, "true_values"), CASE, "inner")
-        return with_total.where(F.col("found") >= F.greatest(min_recall * F.col("true_values"), F.lit(1)))
+        return with_total.where(f"found >= greatest({min_recall} * true_values, 1)").drop("true_values")
 
     # An anchor only narrows its tail, so a tail that recalls too little need not be tried with any.
     by_tail = _with_tails(examples).groupBy(*CASE, "tail").agg(F.count_distinct("page_id", "value").alias("found"))
     tails = materialize(recalling_enough(by_tail).select(*CASE, "tail"))
+    candidates, anchors = materialize(_candidates(values, tails, truths)), materialize(_anchors(nodes))
+    tried = lookup_small(recalling_enough(_try_anchors(candidates, anchors)), cases, CASE, "inner")
     merit = F.col("found") / (RECALL_WEIGHT * F.col("true_values") + F.col("selected"))
-    order = [merit, -F.regexp_count("new_path", F.lit(r"\[\d+\]")), -F.length("new_path"), "new_path"]
-    best = pick_per_key(recalling_enough(_try_paths(nodes, tails, examples)), CASE, order).drop("true_values")
-    return cases.join(best, CASE, "left").select(
+    best = pick_per_key(tried, CASE, [merit, *plainest_first()]).select(*CASE, "anchor", "tail", "new_path")
+
+    cells = materialize(_selected_by(materialize(best), candidates, anchors))
+    rows = recalling_enough(induce_rows(known_rows, cells, nodes, anchors).withColumn("field", F.lit(ROWS)))
+    return cases.join(_count_values(cells).unionByName(rows, allowMissingColumns=True), CASE, "left").select(
         *CASE,
         "old_path",
         "new_path",
+        ONE_PER_ROW,
         "broken_pages",
         F.zeroifnull("repaired_pages").alias("repaired_pages"),
         "true_values",
@@ -83,54 +135,84 @@ def relearn_redesigns(
     )
 
 
-def find_breaks(pages: DataFrame, paths: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """The last ``page_id`` of each site's URL on which a ``field`` broke, and the latest ``old_values`` that it gave.
+def _row_reading(column: str, rows: Rows) -> Column:
+    key_cell = "href" if "href" in rows.cells else "texts"
 
-    ``pages`` are usable fetches with their ``url_key`` and ``layout``. Values are trimmed, and blank ones are none.
-    """
-    values = F.array_remove(F.array_distinct(F.transform("old_values", lambda value: trim_space(value))), "")
-    readings = read_watched_paths(pages, paths).withColumn("old_values", values)
-    working_page = F.when(F.size("old_values") > 0, F.col("page_id"))
-    histories = readings.groupBy(*CASE, "old_path", "url_key").agg(
-        F.max("page_id").alias("page_id"),
-        F.max(working_page).alias("last_working"),
-        F.max_by("old_values", working_page).alias("old_values"),
-    )
-    return histories.where("last_working < page_id").drop("last_working")
+    def pair(row: Column) -> Column:
+        shown = trim_space(first_of(row.date_text)) if "date_text" in rows.cells else F.lit(None)
+        return F.struct(first_of(filled(row[key_cell])).alias("key"), F.coalesce(shown, F.lit("")).alias("date_text"))
 
+    return F.struct(
+        F.lit(ROWS).alias("field"),
+        F.lit(rows.path).alias("old_path"),
+        F.flatten(f"{column}.{key_cell}").alias("old_values"),
+        F.transform(column, pair).alias("old_rows"),
+    )
 
-def _with_tails(nodes: DataFrame) -> DataFrame:
-    """A row for each ``tail`` that selects a node, with the ``anchors`` under which it does."""
 
-    def below(spellings: Column, tails: Column) -> Column:
-        longer = F.transform(spellings, lambda step: F.transform(tails, lambda tail: F.concat_ws("/", step, tail)))
-        return F.flatten(longer)
+def _nodes_of(breaks: DataFrame, fetches: DataFrame) -> DataFrame:
+    """A row for every node of the broken pages. Those are dealt to all cores, as little markup is much work here."""
+    pages = narrow_to(fetches.select("site_id", "page_id", "html"), breaks, ["page_id"])
+    dealt = pages.join(breaks, "page_id", "left_semi").dropDuplicates(["page_id"])
+    listed = with_nodes(dealt.repartition(fetches.sparkSession.sparkContext.defaultParallelism))
+    return listed.select("site_id", "page_id", F.inline_outer(surroundings()))
 
-    def option(tails: Column, top: str) -> Column:
-        return F.struct(tails.alias("tails"), F.col(f"{top}.anchors").alias("anchors"))
 
-    short = below(F.col("owner.spellings"), F.array("leaf"))
-    options = F.array(option(short, "owner"), option(below(F.col("parent.spellings"), short), "parent"))
-    kept = [name for name in nodes.columns if name not in ("leaf", "owner", "parent")]
-    return nodes.select(*kept, F.inline(options)).select(*kept, "anchors", F.explode("tails").alias("tail"))
+def _with_tails(values: DataFrame) -> DataFrame:
+    """A row for each ``tail`` that selects a value, with the value's ``owner`` and the node at the tail's ``top``."""
+    kept = [name for name in values.columns if name != "ways"]
+    by_way = values.select(*kept, F.col("ways")[0].top.alias("owner"), F.inline("ways"))
+    return by_way.withColumn("tail", F.concat_ws("/", "tail", "leaf")).drop("leaf")
 
 
-def _try_paths(nodes: DataFrame, tails: DataFrame, examples: DataFrame) -> DataFrame:
-    """How many values each tail has ``selected`` and ``found`` true under each anchor, on all pages with examples."""
-    truths = examples.select("page_id", "field", "value", F.lit(True).alias("is_true")).distinct()
-    path = F.concat("anchor", F.lit("//"), "tail").alias("new_path")
-    per_page = (
-        lookup_small(_with_tails(nodes), tails, ["site_id", "tail"], "inner")
-        .join(truths.select("page_id", "field"), ["page_id", "field"], "left_semi")
-        .join(truths, ["page_id", "field", "value"], "left")
-        .withColumn("anchor", F.explode(F.array_append("anchors", "")))
-        .select(*CASE, path, "page_id", "value", "is_true")
-        .distinct()
-        .groupBy(*CASE, "new_path", "page_id")
-        .agg(F.count("*").alias("selected"), F.count("is_true").alias("found"))
+def _candidates(values: DataFrame, tails: DataFrame, truths: DataFrame) -> DataFrame:
+    """What each field's tails select on all pages with true values, and whether it ``is_true``."""
+    return (
+        lookup_small(_with_tails(values), tails, ["site_id", "tail"], "inner")
+        .join(truths, ["page_id", "field"], "left_semi")
+        .join(truths.withColumn("is_true", F.lit(True)), [*CASE, "page_id", "value"], "left")
     )
-    return per_page.groupBy(*CASE, "new_path").agg(
-        F.count_if(F.col("found") > 0).alias("repaired_pages"),
-        F.sum("selected").alias("selected"),
-        F.sum("found").alias("found"),
+
+
+def _anchors(nodes: DataFrame) -> DataFrame:
+    """Each ``anchor`` with the stretches that lie under it, after a node that ``opens`` up to one that ``closes``."""
+    tested = nodes.where("last > node").select("page_id", "node", "last", F.explode("tests").alias("test"))
+    earlier = Window.partitionBy("page_id", "test").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
+    outermost = tested.withColumn("covered", F.max("last").over(earlier)).where("coalesce(covered < node, true)")
+    named = outermost.selectExpr("page_id", "concat('//*', test) AS anchor", "node AS opens", "last AS closes")
+    return named.union(nodes.where("node = 0").selectExpr("page_id", "''", "-1", "last"))
+
+
+def _try_anchors(candidates: DataFrame, anchors: DataFrame) -> DataFrame:
+    """How many values each tail has ``selected`` and ``found`` true under each anchor.
+
+    What lies in a stretch is the difference between the running totals at its ends. So no value is ever paired with the
+    anchors above it, of which a deep page has thousands.
+    """
+    place = [*CASE, "page_id", "tail"]
+    weight = F.ceil(VALUE_WEIGHT / F.count("*").over(Window.partitionBy(*place, "value")))
+    points = candidates.withColumn("selected", weight)
+    points = points.selectExpr(*place, "top AS at", "selected", "if(is_true, selected, 0) AS found")
+    stretches = candidates.select(*place).distinct().join(anchors, "page_id")
+    ends = stretches.selectExpr(*place, "anchor", "stack(2, opens, -1, closes, 1) AS (at, sign)")
+
+    so_far, tallies = Window.partitionBy(*place).orderBy("at"), ("selected", "found")
+    signed = {name: F.col("sign") * F.sum(name).over(so_far) for name in tallies}
+    totals = points.unionByName(ends, allowMissingColumns=True).withColumns(signed).where("sign IS NOT NULL")
+    tried = totals.groupBy(*CASE, "anchor", "tail").agg(*((F.sum(name) / VALUE_WEIGHT).alias(name) for name in tallies))
+    return tried.withColumn("new_path", F.concat_ws("//", "anchor", "tail"))
+
+
+def _selected_by(paths: DataFrame, candidates: DataFrame, anchors: DataFrame) -> DataFrame:
+    stretches = anchors.withColumnsRenamed({"page_id": "anchor_page", "anchor": "its_anchor"})
+    is_under = F.expr("page_id = anchor_page AND anchor = its_anchor AND opens < top AND top <= closes")
+    return lookup_small(candidates, paths, [*CASE, "tail"], "inner").join(stretches, is_under, "left_semi")
+
+
+def _count_values(cells: DataFrame) -> DataFrame:
+    distinct = cells.select(*CASE, "new_path", "page_id", "value", "is_true").distinct()
+    return distinct.groupBy(*CASE, "new_path").agg(
+        F.count_distinct(F.when(F.col("is_true"), F.col("page_id"))).alias("repaired_pages"),
+        F.count("*").alias("selected"),
+        F.count("is_true").alias("found"),
     )

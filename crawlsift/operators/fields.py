@@ -1,21 +1,19 @@
 """What can be read from a page, and the single pass that reads it.
 
 A field is a small, hashable description that is checked when it is made, before any page is read.
-:func:`read_fields` adds one column per field and keeps Python out of the way where it can:
-
-* Addresses are found in the JVM.
-* A path can only match on a page that mentions its id, class or element name. Spark tests that first, and only
-  pages that pass for some field are sent to Python.
-* Such a page is parsed once, whatever the number of fields. Plain paths (names, ``*``, ``//``, ``[n]`` and
-  ``[@name="value"]``, ending in ``text()`` or ``@name``, and unions of such) are answered from that tree. Any other
-  XPath 1.0 expression goes to Spark's ``xpath`` function on the repaired document.
+:func:`read_fields` adds one column per field:
+
+* Addresses are found in the raw markup.
+* Most paths can only match on a page that mentions their id, class or element name. Spark tests that first.
+* A page that passes for some field is repaired once, whatever the number of fields. That is all that Python does.
+* Spark's ``xpath`` function then evaluates the paths for which the page passed. Any XPath 1.0 expression will do.
 """
 
 import operator
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import cache, reduce
 from itertools import pairwise
 
 import pyarrow as pa
@@ -24,25 +22,24 @@ from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
-from crawlsift.functions import markup
+from crawlsift.functions import markup, selections
 from crawlsift.functions.addresses import ADDRESS_PATTERNS, find_addresses, searchable_markup
-from crawlsift.functions.text import or_empty
+from crawlsift.functions.selections import LEADING_CELL, below
+from crawlsift.functions.text import built_once, or_empty
 
 # Workers receive the helper inside the UDF and need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
-TEXTS = ArrayType(StringType())
-
-_NAME = r"[A-Za-z_][\w-]*"
-_STEP = rf"""(?:{_NAME}\[[1-9]\d*\]|(?:{_NAME}|\*)(?:\[@{_NAME}(?:="[^"]*"|='[^']*')?\])*)"""
-_ELEMENT_PATH = re.compile(rf"(?:\.?//?)?{_STEP}(?://?{_STEP})*")
-_VALUE_PATH = re.compile(rf"(?:(?P<owners>{_ELEMENT_PATH.pattern}|\.?)(?P<axis>//?))?(?:text\(\)|@(?P<name>{_NAME}))")
+_NAME = r"[A-Za-z_][\w.-]*+"
 _QUOTED = r""""[^"]*"|'[^']*'"""
-_ATTRIBUTE_TEST = re.compile(rf"\[@({_NAME})(?:=({_QUOTED}))?\]")
-_STEP_PARTS = re.compile(rf"(//)?({_NAME}|\*)(?:\[(\d+)\]|((?:{_ATTRIBUTE_TEST.pattern})*))")
+# Leading steps that test only names, positions and attributes. They are valid XPath and show what a page must mention.
+_SIMPLE_STEPS = re.compile(rf"(?:(?:\A|//?)(?:\*|{_NAME})(?:\[(?:\d+|@{_NAME}(?:=(?:{_QUOTED}))?)])*+(?![^/[]))*")
+_SIMPLE_PATH = re.compile(rf"(?=[^@]){_SIMPLE_STEPS.pattern}(?://?(?:text\(\)|@{_NAME}))?")
+# Leading steps without positions, below which a path searches at any depth.
+_ANY_POSITION = rf"(?:\*|{_NAME})(?:\[@{_NAME}(?:=(?:{_QUOTED}))?])*+"
+_SEARCH_ROOTS = re.compile(rf"\A//({_ANY_POSITION}(?:/{_ANY_POSITION})*+)(?=//)")
+_FORMS = ("xml", "for_java", "spanned")
 
 
 class Field:
@@ -60,13 +57,21 @@ class Addresses(Field):
             raise ValueError(f"pattern must be one of {sorted(ADDRESS_PATTERNS)}, not {self.pattern!r}")
 
 
+@dataclass(frozen=True)
+class Repaired:
+    """A page as well-formed ``xml``, in the form that Java reads, and in that form with the span of every element."""
+
+    xml: Column
+    for_java: Column
+    spanned: Column
+
+
 class TreeField(Field):
-    """A field that is read from the parsed page."""
+    """A field that is read from the repaired page."""
 
-    data_type: DataType
+    needs_spans = False
 
-    def reader(self) -> Callable:
-        """A function from the document node to the field's value. It runs on the workers."""
+    def read(self, page: Repaired) -> Column:
         raise NotImplementedError
 
     def may_match(self, text: Column, is_garbled: Column) -> Column:
@@ -76,56 +81,25 @@ class TreeField(Field):
 
 @dataclass(frozen=True)
 class Document(TreeField):
-    """The whole page as well-formed XML. ``for_java`` shortens the names that Java's XML reader would refuse."""
-
-    for_java: bool = False
-
-    data_type = StringType()
-
-    def reader(self) -> Callable:
-        spell = markup.fit_for_java if self.for_java else str
-        return lambda top: markup.to_xml(top[0], spell)
-
-
-@dataclass(frozen=True)
-class Outline(TreeField):
-    """Every text and listed attribute with the way to it: ``anchor``, ``steps``, ``leaf`` and ``value``."""
+    """The whole page as well-formed XML."""
 
-    attributes: tuple[str, ...] = ("href", "value")
-
-    data_type = ArrayType(
-        StructType([StructField(name, StringType()) for name in ("anchor", "leaf", "value")]).add("steps", TEXTS)
-    )
-
-    def reader(self) -> Callable:
-        return partial(markup.outline, attributes=self.attributes)
-
-
-@dataclass(frozen=True)
-class Surroundings(TreeField):
-    """Every ``leaf`` and its ``value``, with the ``spellings`` and ``anchors`` of its ``owner`` and ``parent``."""
-
-    _element = StructType().add("spellings", TEXTS).add("anchors", TEXTS)
-    data_type = ArrayType(
-        StructType().add("leaf", StringType()).add("value", StringType()).add("owner", _element).add("parent", _element)
-    )
-
-    def reader(self) -> Callable:
-        return markup.surroundings
+    def read(self, page: Repaired) -> Column:
+        return page.xml
 
 
 @dataclass(frozen=True)
 class PathField(TreeField):
-    """A field that selects nodes by a path."""
+    """A field that gives a list, of something about each node that a path selects."""
 
     path: str
 
     def may_match(self, text: Column, is_garbled: Column) -> Column:
         def mentioned(branch: str) -> Column:
-            if tested_values := re.findall(r"""\[@[\w-]+=["']([A-Za-z0-9_.-]+)""", branch):
+            steps = _SIMPLE_STEPS.match(branch)[0]
+            if tested_values := re.findall(r"""\[@[\w-]+=["']([A-Za-z0-9_.-]+)""", steps):
                 return text.contains(tested_values[0]) | is_garbled
-            steps = re.sub(r"""\[(?:[^]"']|"[^"]*"|'[^']*')*]""", "", branch).split("/")
-            names = [step for step in steps if step.isalnum() and step != "html"]
+            names = [step.partition("[")[0] for step in split_outside_quotes(steps, "/")]
+            names = [name for name in names if name.isalnum() and name != "html"]
             return text.rlike(f"<(?i){names[-1]}") if names else text.isNotNull()
 
         return reduce(operator.or_, map(mentioned, split_outside_quotes(self.path, "|")))
@@ -133,78 +107,97 @@ class PathField(TreeField):
 
 @dataclass(frozen=True)
 class Values(PathField):
-    """The attribute values or text nodes that an XPath 1.0 expression selects, in document order."""
-
-    data_type = TEXTS
+    """The attribute values or text nodes that a path selects, in document order."""
 
     def __post_init__(self):
-        if not self.is_plain:
-            _check_xpath(self.path)
+        _check_path(self.path, selects_values=True)
 
-    @property
-    def is_plain(self) -> bool:
-        branches = self._branches()
-        return all(branches) and len({branch["name"] for branch in branches}) == 1
+    def read(self, page: Repaired) -> Column:
+        return selections.values_at(page.for_java, _SEARCH_ROOTS.sub(_outermost, self.path))
+
+
+@dataclass(frozen=True)
+class ElementField(PathField):
+    """A field whose path selects elements."""
 
-    def reader(self) -> Callable:
-        leaves = [markup.Leaf(_steps(b["owners"] or ""), b["axis"] == "//", b["name"]) for b in self._branches()]
-        return partial(markup.values, leaves=leaves)
+    needs_spans = True
 
-    def _branches(self) -> list[re.Match | None]:
-        return [_VALUE_PATH.fullmatch(branch) for branch in split_outside_quotes(self.path, "|")]
+    def __post_init__(self):
+        _check_path(self.path, selects_values=False)
 
 
 @dataclass(frozen=True)
-class Prose(PathField):
-    """The text of each element that a plain path selects: its text nodes outside ``skipped``, joined by spaces."""
+class Prose(ElementField):
+    """The text of each selected element: its text nodes outside ``skipped`` elements, joined by spaces."""
 
     skipped: tuple[str, ...] = ("title", "script", "style", "nav", "footer")
 
-    data_type = TEXTS
+    def read(self, page: Repaired) -> Column:
+        shown = "descendant::text()" + "".join(f"[not(ancestor::{name})]" for name in self.skipped)
+        elements = selections.rows_at(page.for_java, page.spanned, self.path, {"texts": shown})
+        return F.transform(elements, lambda element: F.array_join(element.texts, " "))
 
-    def __post_init__(self):
-        _element_path(self.path)
 
-    def reader(self) -> Callable:
-        return partial(markup.prose, path=_element_path(self.path), skipped=self.skipped)
+@dataclass(frozen=True)
+class Markup(ElementField):
+    """The selected elements as their ``markup``, ``inner_text`` and ``child_count``."""
+
+    def read(self, page: Repaired) -> Column:
+        return selections.markup_at(page.xml, page.spanned, self.path)
 
 
 @dataclass(frozen=True)
-class Markup(PathField):
-    """The elements that a plain path selects, as their ``markup``, ``inner_text`` and ``child_count``."""
+class Rows(ElementField):
+    """One struct per selected element, with a list for each relative path in ``cells``."""
 
-    data_type = ArrayType(
-        StructType().add("markup", StringType()).add("inner_text", StringType()).add("child_count", IntegerType())
-    )
+    cells: Mapping[str, str] = field(hash=False)
 
     def __post_init__(self):
-        _element_path(self.path)
+        super().__post_init__()
+        if not self.cells:
+            raise ValueError("rows need at least one cell")
+        for path in self.whole_paths.values():
+            _check_path(path, selects_values=True)
+
+    @property
+    def whole_paths(self) -> dict[str, str]:
+        """Each cell's path from the top of the page."""
+        for path in self.cells.values():
+            if re.match(r"/|\.\.|(?:following|preceding|ancestor|parent)[\w-]*::", path) or "|" in path:
+                raise ValueError(f"{path!r} is not a single path within its row; read such cells as Entries")
+        return {name: below(self.path, path) for name, path in self.cells.items()}
 
-    def reader(self) -> Callable:
-        return partial(markup.fragments, path=_element_path(self.path))
+    def read(self, page: Repaired) -> Column:
+        return selections.rows_at(page.for_java, page.spanned, self.path, self.cells)
 
 
 @dataclass(frozen=True)
-class Rows(PathField):
-    """One struct per element that a plain path selects, with a list for each relative path in ``cells``."""
+class Entries(Rows):
+    """Rows that need no element around them. Each runs from an element that the path selects to the next one.
 
-    cells: Mapping[str, str] = field(hash=False)
+    ``cells`` are paths from the top of the page, and every value belongs to the entry in which it stands, so a missing
+    one shifts nothing. Values are trimmed and blank ones left out. If the element that starts an entry may itself be
+    missing, name a ``single`` cell, of whose elements an entry has at most one: a second then begins the next entry.
+    ``LEADING_CELL`` stands for whichever comes first on a page.
+    """
+
+    single: str | None = None
 
     def __post_init__(self):
-        _element_path(self.path)
-        if not self.cells:
-            raise ValueError("rows need at least one cell")
-        for path in self.cells.values():
-            if path.startswith("/") or not _VALUE_PATH.fullmatch(path):
-                raise ValueError(f"{path!r} is not a plain relative path that ends in text() or @name")
+        super().__post_init__()
+        if self.single not in (None, LEADING_CELL, *self.cells):
+            raise ValueError(f"{self.single!r} is none of the cells {sorted(self.cells)}")
 
     @property
-    def data_type(self) -> DataType:
-        return ArrayType(StructType([StructField(name, TEXTS) for name in self.cells]))
+    def whole_paths(self) -> dict[str, str]:
+        return dict(self.cells)
+
+    def may_match(self, text: Column, is_garbled: Column) -> Column:
+        openers = [self.path, *self.cells.values()] if self.single else [self.path]
+        return PathField(" | ".join(openers)).may_match(text, is_garbled)
 
-    def reader(self) -> Callable:
-        readers = {name: Values(path).reader() for name, path in self.cells.items()}
-        return partial(markup.rows, path=_element_path(self.path), fields=readers)
+    def read(self, page: Repaired) -> Column:
+        return selections.entries_at(page.spanned, self.path, self.cells, self.single)
 
 
 def read_fields(
@@ -212,63 +205,62 @@ def read_fields(
 ) -> DataFrame:
     """Add a column for each field, read from ``html``. A string stands for :class:`Values` of that path.
 
-    Lists are empty, never null, where nothing is found. No page can fail the job. A field in ``only_on`` is needed
-    only on the rows that meet its condition, and may be left empty on others.
+    Lists are empty, never null, where nothing is found. No page can fail the job. A field in ``only_on`` is read
+    only on the rows that meet its condition, and is empty on the others.
     """
     fields = {name: Values(wanted) if isinstance(wanted, str) else wanted for name, wanted in fields.items()}
-    sources = {name: _source(wanted) for name, wanted in fields.items() if isinstance(wanted, TreeField)}
+    in_tree = list(dict.fromkeys(wanted for wanted in fields.values() if isinstance(wanted, TreeField)))
     addresses = {
         name: or_empty(F.array_distinct(find_addresses("_text", wanted.pattern)))
         for name, wanted in fields.items()
         if isinstance(wanted, Addresses)
     }
     read = pages.withColumn("_text", searchable_markup("html")).withColumns(addresses)
-
-    distinct_sources = list(dict.fromkeys(sources.values()))
-    if distinct_sources:
-        read = _with_parsed(read, distinct_sources, only_on or {})
+    if in_tree:
+        read = _with_repaired(read, in_tree, only_on or {})
 
     def column(name: str) -> Column:
-        if name in addresses:
-            return F.col(name)
-        value = F.col(f"_parsed._{distinct_sources.index(sources[name])}")
-        if sources[name] != fields[name]:
-            value = F.xpath(value, F.lit(fields[name].path))
-        return (or_empty(value) if isinstance(fields[name].data_type, ArrayType) else value).alias(name)
+        return F.col(name) if name in addresses else _reading(fields[name], in_tree.index(fields[name])).alias(name)
 
     return read.select(*(name for name in pages.columns if name not in fields), *map(column, fields))
 
 
-def _source(wanted: TreeField) -> TreeField:
-    """What Python has to supply for a field: the document, if Spark evaluates the path."""
-    return Document(for_java=True) if isinstance(wanted, Values) and not wanted.is_plain else wanted
+def _reading(wanted: TreeField, index: int) -> Column:
+    xml, for_java, spanned = (F.col(f"_repaired.{form}") for form in _FORMS)
+    found = F.when(F.col("_mask")[index], wanted.read(Repaired(xml, F.coalesce(for_java, xml), spanned)))
+    return or_empty(found) if isinstance(wanted, PathField) else found
+
+
+@built_once
+def _may_match(wanted: TreeField) -> Column:
+    return wanted.may_match(F.col("_text"), F.col("_garbled"))
 
 
-def _with_parsed(pages: DataFrame, fields: Sequence[TreeField], only_on: Mapping[Field, Column]) -> DataFrame:
-    result_type = StructType([StructField(f"_{index}", wanted.data_type) for index, wanted in enumerate(fields)])
-    arrow_type = to_arrow_type(result_type)
-    readers = [wanted.reader() for wanted in fields]
+def _with_repaired(pages: DataFrame, fields: Sequence[TreeField], only_on: Mapping[Field, Column]) -> DataFrame:
+    """Add the ``_mask`` of the fields that may match and, if any does, the forms of the page that they need."""
+    named = frozenset(re.findall(_NAME, repr(fields)))
+    forms = pa.struct(dict.fromkeys(_FORMS, pa.string()))
 
-    def read_page(html: str, is_wanted: list[bool]) -> tuple:
-        top = markup.document(html)
-        return tuple(read(top) if wanted else None for read, wanted in zip(readers, is_wanted))
+    def repair_page(html: str, needs_spans: bool) -> tuple[str, str | None, str | None]:
+        pieces = markup.repair(html)
+        fitted = markup.for_java(pieces, named)
+        spanned = "".join(markup.with_spans(fitted)) if needs_spans else None
+        return "".join(pieces), None if fitted == pieces else "".join(fitted), spanned
 
-    def read_html(bodies: pa.Array, masks: pa.Array) -> pa.Array:
-        found = [
-            None if html is None else read_page(html, masks[index].as_py())
-            for index, html in enumerate(bodies.to_pylist())
-        ]
-        return pa.array(found, arrow_type)
+    def repair_html(bodies: pa.Array, need_spans: pa.Array) -> pa.Array:
+        pairs = zip(bodies.to_pylist(), need_spans.to_pylist())
+        return pa.array([None if html is None else repair_page(html, needed) for html, needed in pairs], forms)
 
-    # Marked so that the optimizer cannot copy the call into a filter and parse every page twice.
-    parse = F.arrow_udf(read_html, result_type).asNondeterministic()
-    # The parser drops illegal characters, so on a page that has any, a word may hide behind one.
-    text, is_garbled = F.col("_text"), F.col("_garbled")
+    # Marked so that the optimizer cannot copy the call into a filter and repair every page twice.
+    repair = F.arrow_udf(repair_html, ", ".join(f"{form} string" for form in _FORMS)).asNondeterministic()
+    # The repair drops illegal characters, so on a page that has any, a word may hide behind one.
+    text = F.col("_text")
     has_illegal = reduce(operator.or_, map(text.contains, markup.NON_CHARACTERS), text.rlike(markup.CONTROL_CHARACTER))
-    garbled = pages.withColumn("_garbled", has_illegal)
-    mask = F.array(*(only_on.get(wanted, True) & wanted.may_match(text, is_garbled) for wanted in fields))
+    mask = F.array(*(only_on.get(wanted, True) & _may_match(wanted) for wanted in fields))
+    masked = pages.withColumn("_garbled", has_illegal).withColumn("_mask", mask)
+    spanning = (F.col("_mask")[index] for index, wanted in enumerate(fields) if wanted.needs_spans)
     body = F.when(F.array_contains("_mask", True), F.make_valid_utf8("html"))
-    return garbled.withColumn("_mask", mask).withColumn("_parsed", parse(body, "_mask"))
+    return masked.withColumn("_repaired", repair(body, reduce(operator.or_, spanning, F.lit(False))))
 
 
 def split_outside_quotes(path: str, separator: str) -> list[str]:
@@ -277,36 +269,28 @@ def split_outside_quotes(path: str, separator: str) -> list[str]:
     return [path[start + 1 : end].strip() for start, end in pairwise([-1, *cuts, len(path)])]
 
 
-def _steps(branch: str) -> list[markup.Step]:
-    def tests(written: str) -> list[tuple[str, str | None]]:
-        return [(name, quoted[1:-1] if quoted else None) for name, quoted in _ATTRIBUTE_TEST.findall(written)]
-
-    return [
-        markup.Step(bool(axis), name, int(position) if position else None, tests(written))
-        for axis, name, position, written, *_ in _STEP_PARTS.findall(branch)
-    ]
-
-
-def _element_path(path: str) -> markup.Path:
-    branches = split_outside_quotes(path, "|")
-    if not all(map(_ELEMENT_PATH.fullmatch, branches)):
-        raise ValueError(f"{path!r} is not a plain path to elements")
-    return [_steps(branch) for branch in branches]
+def _outermost(roots: re.Match) -> str:
+    """Those of some elements that lie in no other. Java searches below each, which is quadratic if they nest."""
+    same = reduce(lambda parent, step: f"{step}[parent::{parent}]", split_outside_quotes(roots[1], "/"))
+    return f"{roots[0]}[not(parent::{same})][not(ancestor::{same})]"
 
 
-def _check_xpath(path: str) -> None:
-    if not _selects_values(path):
-        raise ValueError(f"{path!r} must end in text() or @name; read elements as Markup")
-    try:
-        SparkSession.active().sql("SELECT xpath('<html/>', ?)", args=[path]).first()
-    except (Py4JJavaError, PySparkException) as error:
-        raise ValueError(f"{path!r} is not an XPath 1.0 expression that selects nodes") from error
+@cache
+def _check_path(path: str, selects_values: bool) -> None:
+    if _endings(path) != {selects_values}:
+        wanted = "end in text() or @name; read elements as Markup" if selects_values else "select elements"
+        raise ValueError(f"{path!r} must {wanted}")
+    if not all(map(_SIMPLE_PATH.fullmatch, split_outside_quotes(path, "|"))):
+        try:
+            SparkSession.active().sql("SELECT xpath('<html/>', ?)", args=[path]).first()
+        except (Py4JJavaError, PySparkException) as error:
+            raise ValueError(f"{path!r} is not an XPath 1.0 expression that selects nodes") from error
 
 
-def _selects_values(path: str) -> bool:
-    """Whether every branch ends in an attribute, text or comment. For an element, Spark's ``xpath`` gives null."""
+def _endings(path: str) -> set[bool]:
+    """For the branches of a path, whether they end in an attribute, text or comment rather than in an element."""
     path = re.sub(r"(?:text|comment)\(\s*\)|attribute::", "@", re.sub(_QUOTED, "", path))
     if inner := re.search(r"\[[^][]*]", path) or re.search(r"\([^()]*\)", path):
-        stand_in = "" if inner[0][0] == "[" else "@" if _selects_values(inner[0][1:-1]) else "*"
-        return _selects_values(path[: inner.start()] + stand_in + path[inner.end() :])
-    return all("@" in branch.rpartition("/")[2] for branch in path.split("|"))
+        stand_in = "" if inner[0][0] == "[" else "@" if all(_endings(inner[0][1:-1])) else "*"
+        return _endings(path[: inner.start()] + stand_in + path[inner.end() :])
+    return {"@" in branch.rpartition("/")[2] for branch in path.split("|")}

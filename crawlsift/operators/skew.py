@@ -104,15 +104,24 @@ def near_values(history: DataFrame, batch: DataFrame, column: str, reach: int =
 
 
 def drop_copies(table: DataFrame, key: str) -> DataFrame:
-    """One of each set of wide rows that are equal in an integer key.
+    """One of each set of wide rows that are equal in an integer key, for a table read straight from Parquet files.
 
-    The repeated keys come from a scan of that column alone. If they are few, only their rows are shuffled.
+    A scan of the key alone chooses which copy stays, by its file and row. If few keys are repeated, the wide columns
+    are then read once and never shuffled.
     """
-    repeated = materialize(table.groupBy(key).count().where("count > 1").select(key))
+    placed = table.withColumn("_place", F.array(F.xxhash64("_metadata.file_path"), "_metadata.row_index"))
+    by_key = placed.groupBy(key).agg(F.min("_place").alias("_chosen"), F.count("*").alias("_copies"))
+    repeated = materialize(by_key.where("_copies > 1").drop("_copies"))
     if (repeated_count := repeated.count()) > BROADCAST_ROWS:
         return table.dropDuplicates([key])
-    single, copies = (table.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
-    return single.union(copies.dropDuplicates([key])) if repeated_count else table
+    kept = placed.join(F.broadcast(repeated), key, "left").where("_chosen IS NULL OR _chosen = _place")
+    return kept.select(table.columns) if repeated_count else table
+
+
+def spread_over_cores(table: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """A stored table, or some ``rows`` of it, dealt out to all cores if it has too few splits to keep them busy."""
+    cores, rows = table.sparkSession.sparkContext.defaultParallelism, table if rows is None else rows
+    return rows.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else rows
 
 
 def fan_out(rows: DataFrame, choices: DataFrame, column: str, only_if: Column | None = None) -> DataFrame:

@@ -12,15 +12,43 @@ from crawlsift.functions.pagers import pager_count
 from crawlsift.functions.text import first_of, matches
 from crawlsift.functions.urls import absolute_url
 from crawlsift.operators.extract import explode_rows
-from crawlsift.operators.fields import Addresses, Rows, Values
+from crawlsift.operators.fields import Addresses, Field, Rows, Values
 from crawlsift.operators.filters import exclude_values, limit_rows, require_match
 from crawlsift.operators.paginate import numbered_url, paginate_numbered, with_highest_stored
 from crawlsift.operators.pairs import last_per_key, zip_columns
 from crawlsift.plans.crawl import TRAIL, ContactJob, Crawl, first_sightings, posted_on, requests_for, sightings
 
 
+class LinkingBoard(ContactJob):
+    """A board whose result pages link to postings.
+
+    Its links and dates are separate lists, paired by position. On a site that has ``rows`` among its own paths they are
+    taken from those instead, so there a missing one shifts nothing.
+    """
+
+    @property
+    def link_fields(self) -> list[Field]:
+        return [field for field in self.fields if not isinstance(field, Addresses)]
+
+    def posting_requests(self, crawl: Crawl) -> DataFrame:
+        """Requests for the postings that the result pages list, for a target day if they show dates."""
+        raise NotImplementedError
+
+    def links_tried(self, crawl: Crawl) -> list[DataFrame]:
+        return [self.posting_requests(crawl)]
+
+    def _own_rows(self, crawl: Crawl) -> dict[str, Field]:
+        return {"rows": self.optional_rows} if self.optional_rows in crawl.own_fields else {}
+
+    def _preferring_rows(self, results: DataFrame) -> DataFrame:
+        if "rows" not in results.columns:
+            return results
+        aligned = {cell: F.coalesce(F.transform(f"rows.{cell}", first_of), cell) for cell in self.optional_rows.cells}
+        return results.withColumns(aligned).drop("rows")
+
+
 @dataclass(frozen=True)
-class PagedBoard(ContactJob):
+class PagedBoard(LinkingBoard):
     """Search, walk the numbered result pages, and take all unblocked addresses on the day's postings."""
 
     layout: str = layouts.PAGED_BOARD
@@ -31,6 +59,8 @@ class PagedBoard(ContactJob):
     date_style: DateStyle = layouts.DATE_STYLES[layouts.PAGED_BOARD]
     page_parameter: str = "page"
 
+    optional_rows = layouts.LISTING_ROWS[layouts.PAGED_BOARD]
+
     def searches(self, crawl: Crawl) -> DataFrame:
         """Each start ``url`` that has a page, with that page's ``stored_url`` and ``last_page``."""
         starts = crawl.start_requests(self.layout).select(*TRAIL, "url", F.col("url").alias("start_url"))
@@ -48,10 +78,13 @@ class PagedBoard(ContactJob):
         return requests_for(paginate_numbered(searches, last_page, self.page_parameter), "url", base="stored_url")
 
     def posting_requests(self, crawl: Crawl) -> DataFrame:
-        """Requests for the postings that the result pages date to a target day."""
-        results = crawl.follow(self.result_requests(crawl), href=self.links, date_text=self.dates)
+        lists = {"href": self.links, "date_text": self.dates, **self._own_rows(crawl)}
+        results = crawl.follow(self.result_requests(crawl), **lists)
         tokens = results.withColumn("date_text", matches("date_text", self.date_style.token_regex))
-        return _dated_requests(tokens, self.date_style)
+        return _dated_requests(self._preferring_rows(tokens), self.date_style)
+
+    def links_tried(self, crawl: Crawl) -> list[DataFrame]:
+        return [self.result_requests(crawl, beyond_stored=True), self.posting_requests(crawl)]
 
     def contacts(self, crawl: Crawl) -> DataFrame:
         postings = crawl.follow(self.posting_requests(crawl), addresses=self.addresses)
@@ -59,7 +92,7 @@ class PagedBoard(ContactJob):
 
 
 @dataclass(frozen=True)
-class DatedBoard(ContactJob):
+class DatedBoard(LinkingBoard):
     """Search, and take the first address on each of the day's postings."""
 
     layout: str = layouts.DATED_BOARD
@@ -68,24 +101,32 @@ class DatedBoard(ContactJob):
     addresses: Addresses = Addresses("alpha")
     date_style: DateStyle = layouts.DATE_STYLES[layouts.DATED_BOARD]
 
+    optional_rows = layouts.LISTING_ROWS[layouts.DATED_BOARD]
+
+    def posting_requests(self, crawl: Crawl) -> DataFrame:
+        results = crawl.start_pages(self.layout, href=self.links, date_text=self.dates, **self._own_rows(crawl))
+        return _dated_requests(self._preferring_rows(results), self.date_style)
+
     def contacts(self, crawl: Crawl) -> DataFrame:
-        results = crawl.start_pages(self.layout, href=self.links, date_text=self.dates)
-        postings = crawl.follow(_dated_requests(results, self.date_style), addresses=self.addresses)
-        return first_sightings(postings, "addresses")
+        return first_sightings(crawl.follow(self.posting_requests(crawl), addresses=self.addresses), "addresses")
 
 
 @dataclass(frozen=True)
-class UndatedBoard(ContactJob):
+class UndatedBoard(LinkingBoard):
     """Search, and take the first address on every listed posting."""
 
     layout: str = layouts.UNDATED_BOARD
     links: Values = Values(layouts.UNDATED_LINKS)
     addresses: Addresses = Addresses("alpha")
 
+    optional_rows = layouts.LISTING_ROWS[layouts.UNDATED_BOARD]
+
+    def posting_requests(self, crawl: Crawl) -> DataFrame:
+        results = self._preferring_rows(crawl.start_pages(self.layout, href=self.links, **self._own_rows(crawl)))
+        return requests_for(results.withColumn("href", F.explode("href")), "href")
+
     def contacts(self, crawl: Crawl) -> DataFrame:
-        listed = crawl.start_pages(self.layout, hrefs=self.links).withColumn("href", F.explode("hrefs"))
-        postings = crawl.follow(requests_for(listed, "href"), addresses=self.addresses)
-        return first_sightings(postings, "addresses")
+        return first_sightings(crawl.follow(self.posting_requests(crawl), addresses=self.addresses), "addresses")
 
 
 @dataclass(frozen=True)
@@ -98,6 +139,13 @@ class InlineBoard(ContactJob):
     address_pattern: str = "alnum"
     date_style: DateStyle = layouts.DATE_STYLES[layouts.INLINE_BOARD]
 
+    @property
+    def link_fields(self) -> list[Field]:
+        return []
+
+    def links_tried(self, crawl: Crawl) -> list[DataFrame]:
+        return []
+
     def leading_blocks(self, boards: DataFrame) -> DataFrame:
         """One row per leading block of the ``blocks`` column, with its ``posted`` date and ``addresses``."""
         blocks = limit_rows(explode_rows(require_match(boards, "blocks"), "blocks"), self.block_limit)

@@ -53,12 +53,24 @@ class Classifieds(ContactJob):
         """The columns that :func:`posted_date` expects."""
         return {"posted_time": self.posted_time, "posted_time_fallback": self.posted_time_fallback}
 
+    @property
+    def link_fields(self) -> list[Field]:
+        return [self.city_links, self.rows, *self.search_fields.values()]
+
     def city_searches(self, crawl: Crawl) -> DataFrame:
         """The search ``url`` for each ``city_link`` on an index (``index_url``) and each ``keyword``."""
         indexes = crawl.start_pages(self.layout, city_link=self.city_links).withColumnRenamed("url", "index_url")
         cities = indexes.withColumn("city_link", F.explode("city_link")).drop("url_key", "page_id")
         return expand_searches(cities, "city_link", crawl.inputs.keywords, self.search_url)
 
+    def search_requests(self, crawl: Crawl) -> DataFrame:
+        return requests_for(self.city_searches(crawl), "url", base="index_url")
+
+    def first_pages(self, crawl: Crawl) -> DataFrame:
+        """The stored first page of each search that states a total, with its ``rows`` and what its pager says."""
+        pages = crawl.follow(self.search_requests(crawl), rows=self.rows, **self.search_fields)
+        return self.read_pagers(require_match(pages, "total"))
+
     def read_pagers(self, searches: DataFrame) -> DataFrame:
         """Turn the search fields into a ``total``, a ``range_length``, the ``box`` text and a ``route``."""
         read = {
@@ -73,29 +85,29 @@ class Classifieds(ContactJob):
         paged = searches.where(F.col("route") == "paged")
         return paginate_offset(paged, "total", self.later_page_url, _later_page_slots(), self.page_size)
 
+    def later_requests(self, searches: DataFrame) -> DataFrame:
+        """Requests for the result pages after the first."""
+        return requests_for(self.offset_requests(searches).where("row_offset > 0"), "url", "route", base="parent_url")
+
     def later_pages(self, crawl: Crawl, searches: DataFrame) -> DataFrame:
         """The stored result pages after the first of each paged search, with their ``rows`` and ``range_length``."""
         if parameter := offset_parameter(self.later_page_url):
             any_later_url = absolute_url("url", format_url(self.later_page_url, offset=F.lit(0), **_later_page_slots()))
             stored = with_highest_stored(searches, crawl.pages, parameter, any_later_url)
             searches = stored.withColumn("total", F.least("total", F.zeroifnull("highest_stored") + 1))
-        offsets = self.offset_requests(searches).where("row_offset > 0")
-        requests = requests_for(offsets, "url", "route", base="parent_url")
-        pages = require_match(crawl.follow(requests, rows=self.rows, range_length=self.shown_range), "rows")
-        return pages.withColumn("range_length", pager_count("range_length", "range"))
+        pages = crawl.follow(self.later_requests(searches), rows=self.rows, range_length=self.shown_range)
+        return require_match(pages, "rows").withColumn("range_length", pager_count("range_length", "range"))
 
     def listed_rows(self, crawl: Crawl) -> DataFrame:
         """The rows that the pagers vouch for, with ``href``, ``date_text`` and their search's ``route``."""
-        requests = requests_for(self.city_searches(crawl), "url", base="index_url")
-        first_pages = require_match(crawl.follow(requests, rows=self.rows, **self.search_fields), "total")
-        searches = self.read_pagers(first_pages)
+        searches = self.first_pages(crawl)
         results = searches.unionByName(self.later_pages(crawl, searches), allowMissingColumns=True)
         rows = limit_rows(explode_rows(results, "rows"), stated_rows())
         cells = ["href", "date_text"]
         return rows.withColumns({cell: first_of(cell) for cell in cells}).dropna(subset=cells)
 
-    def contact_pages(self, crawl: Crawl, **fields: Field) -> DataFrame:
-        """The allowed contact pages that each ``branch`` (``inline``, ``paged``, ``recovery``) wants, stored or not."""
+    def contact_requests(self, crawl: Crawl) -> DataFrame:
+        """Requests for the reply forms of the day's rows and, in the ``recovery`` branch, for undated postings."""
         rows = self.listed_rows(crawl).withColumn("shown", self.date_style.date("date_text"))
         is_readable = F.col("shown").isNotNull()
         routed = on_days(rows, F.when(is_readable, _target_days("shown"))).withColumns(
@@ -104,8 +116,14 @@ class Classifieds(ContactJob):
                 "href": F.when(is_readable, reply_url("url", "href")).otherwise(F.col("href")),
             }
         )
-        requests = requests_for(routed, "href", "branch")
-        pages = crawl.follow(requests, "left", **self.posting_fields, **fields)
+        return requests_for(routed, "href", "branch")
+
+    def links_tried(self, crawl: Crawl) -> list[DataFrame]:
+        return [self.search_requests(crawl), self.later_requests(self.first_pages(crawl)), self.contact_requests(crawl)]
+
+    def contact_pages(self, crawl: Crawl, **fields: Field) -> DataFrame:
+        """The allowed contact pages that each ``branch`` (``inline``, ``paged``, ``recovery``) wants, stored or not."""
+        pages = crawl.follow(self.contact_requests(crawl), "left", **self.posting_fields, **fields)
         dated = pages.withColumn("posted", posted_date())
         return on_days(dated, F.when(F.col("branch") == "recovery", _target_days("posted")))
 

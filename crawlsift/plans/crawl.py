@@ -11,19 +11,20 @@ of history are the same plan, and none loops over days.
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift.functions.text import ColumnOrName
-from crawlsift.functions.urls import absolute_url, url_host
+from crawlsift.functions.urls import absolute_url
 from crawlsift.layouts import keyword_space
-from crawlsift.operators.fields import Field, read_fields
+from crawlsift.operators.fields import Field, Rows, read_fields
 from crawlsift.operators.filters import filter_domains, first_match
 from crawlsift.operators.links import keyword_urls
 from crawlsift.operators.pages import current_pages, page_versions, usable_fetches, with_url_key
-from crawlsift.operators.sites import with_allowed
-from crawlsift.operators.skew import INLINE_VALUES, lookup_small
+from crawlsift.operators.skew import lookup_small
+from crawlsift.plans.reach import start_fetches, within_reach
 from crawlsift.scratch import materialize
 from crawlsift.sources.tables import CrawlInputs
 
@@ -73,25 +74,29 @@ class Crawl:
         days: Days = UNDATED,
         all_hosts: bool = False,
         used_only_by: Mapping[Field, str] | None = None,
+        starts_only: bool = False,
     ) -> "Crawl":
         """Scan the fetches and store the fields of the current pages in the shared folder.
 
         Unless ``all_hosts`` is set, pages on hosts that none of the given sites can reach are skipped unread. A field
-        that is ``used_only_by`` one layout is likewise read only on the hosts that its sites can reach.
+        that is ``used_only_by`` one layout is likewise read only on the hosts that its sites can reach. A crawl that
+        opens ``starts_only`` reads no other page, and no superseded fetch of those unless its days need one.
         """
         templates = lookup_small(inputs.start_urls, inputs.sites.select("site_id", "layout"), ["site_id"], "inner")
         starts = keyword_urls(templates, inputs.keywords, keyword_space())
-        fetches = inputs.fetches if all_hosts else inputs.fetches.where(_may_be_reached(inputs.sites, starts))
+        fetches, only_on = usable_fetches(inputs.fetches), {}
+        if not all_hosts:
+            reach = within_reach(inputs.fetches, inputs.sites, starts)
+            fetches = usable_fetches(reach.fetches)
+            only_on = {wanted: reach.of_layout(layout) for wanted, layout in (used_only_by or {}).items()}
         if days.as_fetched:
             fetches = fetches.where(F.to_date("fetched_at") <= days.last)
+        if starts_only:
+            fetches = start_fetches(fetches, starts, current_only=not days.as_fetched)
 
         columns = {wanted: f"field_{index}" for index, wanted in enumerate(dict.fromkeys(fields))}
         named = {name: wanted for wanted, name in columns.items()}
-        only_on = {
-            wanted: _may_be_reached(inputs.of_layouts(layout).sites, starts.where(F.col("layout") == layout))
-            for wanted, layout in (used_only_by or {}).items()
-        }
-        readings = read_fields(usable_fetches(fetches).drop("site_id"), named, only_on)
+        readings = read_fields(fetches, named, only_on).select("url_key", "page_id", "url", "fetched_at", *named)
         if days.as_fetched:
             pages = materialize(page_versions(readings, days.first, days.last))
         else:
@@ -127,32 +132,16 @@ class Crawl:
         return joined.withColumns(shared_days | named).drop("_key", "valid_from", "valid_to", *self.columns.values())
 
     def _reading(self, wanted: Field) -> Column:
-        """What a field found on a page, or the field that the row's site has in its place."""
+        """What a field found on a page, or the field that the row's site has in its place. Else null."""
         own = self.own_fields.get(wanted, {}).items()
         instead = [F.when(F.col("site_id").isin(site_ids), F.col(self.columns[other])) for other, site_ids in own]
-        return F.coalesce(*instead, self.columns[wanted])
+        return F.coalesce(*instead, self.columns.get(wanted, F.lit(None)) if own else self.columns[wanted])
 
     def follow(self, requests: DataFrame, how: str = "inner", **fields: Field) -> DataFrame:
         """Open the requests that stay on their site's domains."""
         return self.open(filter_domains(requests, self.sites).drop("host"), how, **fields)
 
 
-def _may_be_reached(sites: DataFrame, starts: DataFrame) -> Column:
-    """Whether a ``url`` could be a start page or an allowed link. Always true if the domains are too many to list."""
-    allowed = sites.select(F.explode(F.transform("allowed_domains", F.lower)).alias("host"))
-    elsewhere = with_allowed(starts, sites).where("NOT allowed").select("host")
-    domains = [row.host for row in allowed.union(elsewhere).dropna().distinct().take(INLINE_VALUES + 1)]
-    if len(domains) > INLINE_VALUES:
-        return F.lit(True)
-    label_counts = F.lit(sorted({domain.count(".") + 1 for domain in domains}) or [1])
-    is_within = F.exists(label_counts, lambda labels: _last_labels(url_host("url"), labels).isin(domains or [""]))
-    return F.coalesce(is_within, F.lit(True))
-
-
-def _last_labels(host: Column, count: Column) -> Column:
-    return F.call_function("substring_index", host, F.lit("."), -count)
-
-
 def requests_for(rows: DataFrame, href: ColumnOrName, *keep: ColumnOrName, base: str = "url") -> DataFrame:
     """A request for each row's link, resolved against the URL of its page."""
     return rows.select(*TRAIL, *keep, absolute_url(base, href).alias("url"))
@@ -175,14 +164,26 @@ class Job:
 
     layout: str
 
+    # What a job that reads links and dates as separate lists reads in their place on a site that has rows of its own.
+    optional_rows: ClassVar[Rows | None] = None
+
     @property
     def fields(self) -> list[Field]:
         """What :meth:`Crawl.read` has to read for this job."""
         return [value for value in vars(self).values() if isinstance(value, Field)]
 
+    @property
+    def link_fields(self) -> list[Field]:
+        """The fields that decide which links it follows. A job that has none opens only its start pages."""
+        return self.fields
+
+    def links_tried(self, crawl: Crawl) -> list[DataFrame]:
+        """For each hop after the start pages, a request for every link that it tries, allowed and stored or not."""
+        raise NotImplementedError
+
     def read(self, inputs: CrawlInputs, days: Days = UNDATED) -> Crawl:
         """A crawl for this job alone."""
-        return Crawl.read(inputs.of_layouts(self.layout), self.fields, days)
+        return Crawl.read(inputs.of_layouts(self.layout), self.fields, days, starts_only=not self.link_fields)
 
 
 class ContactJob(Job):

@@ -30,10 +30,17 @@ class Directory(Job):
     def fields(self) -> list[Field]:
         return [self.links, *self.record_fields.values()]
 
+    @property
+    def link_fields(self) -> list[Field]:
+        return [self.links]
+
+    def links_tried(self, crawl: Crawl) -> list[DataFrame]:
+        links = crawl.start_pages(self.layout, hrefs=self.links).withColumn("href", F.explode("hrefs"))
+        return [requests_for(links, "href").where(F.col("url").contains(self.detail_url))]
+
     def records(self, crawl: Crawl) -> DataFrame:
         """One row per site and detail page: its ``url_key``, stored ``url`` and the record's lists."""
-        links = crawl.start_pages(self.layout, hrefs=self.links).withColumn("href", F.explode("hrefs"))
-        requests = requests_for(links, "href").where(F.col("url").contains(self.detail_url))
+        [requests] = self.links_tried(crawl)
         details = crawl.follow(requests, **self.record_fields).select("site_id", "url_key", "url", *self.record_fields)
         return self.finish(details)
 

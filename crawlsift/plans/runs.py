@@ -28,15 +28,18 @@ DATED_JOBS = (Classifieds(), PagedBoard(), DatedBoard(), InlineBoard())
 CONTACT_JOBS = (*DATED_JOBS, UndatedBoard())
 
 
-def read_for(inputs: CrawlInputs, jobs: Sequence[Job], days: Days, site_paths: SitePaths | None = None) -> Crawl:
-    """Read the fields of all the jobs, and those that some sites have in their place, in one scan."""
+def read_for(
+    inputs: CrawlInputs, jobs: Sequence[Job], days: Days, site_paths: SitePaths | None = None, links_only: bool = False
+) -> Crawl:
+    """Read the jobs' fields, all or those for ``links_only``, and any that sites have in their place, in one scan."""
     own = own_fields(inputs.sites, jobs, site_paths or {})
-    fields = [field for job in jobs for field in job.fields] + [field for others in own.values() for field in others]
+    fields = [field for job in jobs for field in (job.link_fields if links_only else job.fields)]
+    fields += [field for others in own.values() for field in others]
     # A directory asks for all links. Nearly every page has some, and would be parsed for no other job's sake.
     directories = [job for job in jobs if isinstance(job, Directory) and len(jobs) > 1]
     confined = {job.links: job.layout for job in directories if fields.count(job.links) == 1}
-    crawl = Crawl.read(inputs.of_layouts(*(job.layout for job in jobs)), fields, days, used_only_by=confined)
-    return replace(crawl, own_fields=own)
+    chosen, starts_only = inputs.of_layouts(*(job.layout for job in jobs)), not any(job.link_fields for job in jobs)
+    return replace(Crawl.read(chosen, fields, days, used_only_by=confined, starts_only=starts_only), own_fields=own)
 
 
 def find_contacts(crawl: Crawl, jobs: Sequence[ContactJob]) -> DataFrame:

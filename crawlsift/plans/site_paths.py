@@ -1,25 +1,34 @@
 """Paths that single sites use in place of their layout's, for instance after a redesign.
 
 Settings map a ``site_id`` to paths by field name; :func:`paths_of` lists the names that a job has. They are also the
-names under which ``relearn_selectors`` reports, so what it learns can be used as it is.
+names under which the learners report, so what they learn can be used as it is.
+
+Every job that reads listings also takes ``rows``, the elements at which a site's entries begin, together with paths
+from the top of the page to its ``links``, ``dates`` or ``texts``. These need not lie within the rows' elements: see
+:class:`~crawlsift.operators.fields.Entries`, whose ``single`` cell is called ``one_per_row`` here.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsift.operators.fields import Field, PathField, Rows, split_outside_quotes
+from crawlsift.functions.selections import LEADING_CELL
+from crawlsift.operators.fields import Entries, Field, PathField, Rows, split_outside_quotes
 from crawlsift.plans.crawl import Job
 from crawlsift.plans.directory import Directory
+from crawlsift.sources.store import read_saved, save
 
 SitePaths = Mapping[int, Mapping[str, str]]
 
+ROWS, ONE_PER_ROW = "rows", "one_per_row"
+ROW_SETTINGS = (ROWS, ONE_PER_ROW, "links", "dates", "texts")
 # What settings call the attributes of jobs and the cells of rows, where that is not their own name.
-SETTING_NAMES = {"shown_range": "range", "blocks": "rows", "href": "links", "date_text": "dates"}
+SETTING_NAMES = {"shown_range": "range", "blocks": ROWS, "href": "links", "date_text": "dates"}
 
 
 def paths_of(job: Job) -> dict[str, str]:
@@ -27,6 +36,20 @@ def paths_of(job: Job) -> dict[str, str]:
     return {name: field.path for name, field in _fields_of(job).items()}
 
 
+def write_site_paths(spark: SparkSession, paths: SitePaths, folder: str) -> None:
+    """Store settings as a table of ``site_id``, ``field`` and ``path``, in place of those that the folder held."""
+    rows = [(site_id, *setting) for site_id, own in paths.items() for setting in own.items()]
+    save(spark.createDataFrame(rows, "site_id bigint, field string, path string").repartition(1), folder)
+
+
+def read_site_paths(spark: SparkSession, folder: str) -> SitePaths:
+    """The settings that :func:`write_site_paths` stored: a handful of paths for each site that has any."""
+    paths = defaultdict(dict)
+    for site_id, name, path in read_saved(spark, folder).collect():
+        paths[site_id][name] = path
+    return dict(paths)
+
+
 def own_fields(sites: DataFrame, jobs: Sequence[Job], paths: SitePaths) -> dict[Field, dict[Field, list[int]]]:
     """For each field of the jobs, the fields that replace it and on which sites. Sites of other layouts are skipped.
 
@@ -45,37 +68,56 @@ def own_fields(sites: DataFrame, jobs: Sequence[Job], paths: SitePaths) -> dict[
     return replaced
 
 
+def own_rows(rows: Rows, paths: Mapping[str, str]) -> Rows:
+    """A layout's rows as one site's settings change them."""
+    cells = {SETTING_NAMES.get(cell, cell): cell for cell in rows.cells}
+    whole_paths = {cell: paths[name] for name, cell in cells.items() if name in paths}
+    single = cells.get(paths.get(ONE_PER_ROW), paths.get(ONE_PER_ROW))
+    moved = replace(rows, path=paths.get(ROWS, rows.path))
+    if not (whole_paths or single):
+        return moved
+    if ROWS in paths or not whole_paths:
+        return Entries(moved.path, moved.whole_paths | whole_paths, single)
+    return _around_cells(rows, whole_paths, single)
+
+
 def _fields_of(job: Job) -> dict[str, PathField]:
     fields = {"detail_links": job.links, **job.record_fields} if isinstance(job, Directory) else vars(job)
     return {SETTING_NAMES.get(name, name): field for name, field in fields.items() if isinstance(field, PathField)}
 
 
 def _replacements(job: Job, paths: Mapping[str, str]) -> dict[Field, Field]:
-    unused, replacements = dict(paths), {}
-    for name, default in _fields_of(job).items():
-        own = replace(default, path=unused.pop(name, default.path))
-        if isinstance(own, Rows):
-            names = {cell: SETTING_NAMES.get(cell, cell) for cell in own.cells}
-            own = _with_cells(own, {cell: unused.pop(setting) for cell, setting in names.items() if setting in unused})
-        if own != default:
-            replacements[default] = own
+    fields, unused, own = _fields_of(job), dict(paths), {}
+    rows = fields.pop(ROWS, job.optional_rows if paths.keys() & {ROWS, ONE_PER_ROW} else None)
+    if rows:
+        own[rows] = own_rows(rows, paths)
+        for name in (ROWS, ONE_PER_ROW, *rows.cells):
+            unused.pop(SETTING_NAMES.get(name, name), None)
+    own |= {default: replace(default, path=unused.pop(name)) for name, default in fields.items() if name in unused}
     if unused:
         raise ValueError(f"{job.layout} has no fields {sorted(unused)}; it has {sorted(paths_of(job))}")
-    return replacements
+    return {default: field for default, field in own.items() if field != default}
 
 
-def _with_cells(rows: Rows, whole_paths: Mapping[str, str]) -> Rows:
-    """Rows whose cells select what some paths from the top of the page do.
+def _around_cells(rows: Rows, whole_paths: Mapping[str, str], single: str | None) -> Rows:
+    """Rows whose cells select what some paths from the top of the page do, where the settings name no rows.
 
-    If the paths end as the cells always did, only the rows have moved. If they do not even lie within the rows, the
-    rows become the last element that all of them pass through.
+    If the paths end as the cells always did, only the rows have moved. If they do not even lie within the rows, entries
+    begin at the last element that all of them pass through, and again at every further element of the leading cell.
     """
     beginnings = {path.removesuffix(f"/{rows.cells[cell]}") for cell, path in whole_paths.items()}
-    if len(beginnings) == 1 and beginnings.isdisjoint(whole_paths.values()):
+    if len(beginnings) == 1 and beginnings.isdisjoint(whole_paths.values()) and not min(beginnings).endswith("/"):
         return replace(rows, path=beginnings.pop())
-    row_path = rows.path
-    if not all(path.startswith(f"{row_path}/") for path in whole_paths.values()):
-        if whole_paths.keys() != rows.cells.keys():
-            raise ValueError(f"{sorted(whole_paths.values())} lie outside the rows: set the rows, or all their cells")
-        row_path = "/".join(commonprefix([split_outside_quotes(path, "/")[:-1] for path in whole_paths.values()]))
-    return Rows(row_path, {**rows.cells, **{cell: path[len(row_path) + 1 :] for cell, path in whole_paths.items()}})
+
+    def within(row_path: str) -> dict[str, str]:
+        return {cell: re.sub("^/", ".//", path[len(row_path) + 1 :]) for cell, path in whole_paths.items()}
+
+    if all(path.startswith(f"{rows.path}/") for path in whole_paths.values()):
+        return Rows(rows.path, {**rows.cells, **within(rows.path)})
+    if whole_paths.keys() != rows.cells.keys():
+        raise ValueError(f"{sorted(whole_paths.values())} lie outside the rows: set the rows, or all their cells")
+    shared = "/".join(commonprefix([split_outside_quotes(path, "/")[:-1] for path in whole_paths.values()])).rstrip("/")
+    # An element holds only one child at each position, so cells that begin with one make it a single row.
+    if shared and all(re.match(r"\w+\[\d+]|@", cell) for cell in within(shared).values()):
+        return Rows(shared, within(shared))
+    return Entries(shared or "/html", whole_paths, single or LEADING_CELL)

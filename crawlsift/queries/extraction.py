@@ -15,7 +15,7 @@ from crawlsift.operators.extract import ALL_LINKS, Extraction
 from crawlsift.operators.fields import Addresses
 from crawlsift.operators.pages import is_usable, usable_fetches
 from crawlsift.operators.sites import of_layout, with_allowed
-from crawlsift.operators.skew import drop_copies
+from crawlsift.operators.skew import drop_copies, spread_over_cores
 from crawlsift.plans import listings
 from crawlsift.sources.tables import Tables
 
@@ -51,8 +51,8 @@ def normalize_html(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
 
     def once(source: str) -> DataFrame:
-        pages = drop_copies(tables.read_for_parsing(source).select("page_id", "html"), "page_id")
-        return pages.withColumn("source", F.lit(source))
+        pages = spread_over_cores(tables.read(source), drop_copies(tables.read(source), "page_id"))
+        return pages.select("page_id", "html", F.lit(source).alias("source"))
 
     documents = extract.normalize_html(once("crawl_pages").union(once("pages")), titles=TITLE, links=ALL_LINKS)
     distinct_links = F.when(F.col("xml").isNotNull(), F.size(F.array_distinct("links"))).alias("distinct_links")

@@ -1,6 +1,6 @@
 """Whole crawl jobs, from the tables in a data folder to a stored ledger or record table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from crawlsift.plans.boards import DatedBoard, InlineBoard, PagedBoard, UndatedB
 from crawlsift.plans.classifieds import Classifieds
 from crawlsift.plans.crawl import ContactJob, Days
 from crawlsift.plans.directory import Directory
+from crawlsift.plans.fetching import plan_fetches
 from crawlsift.plans.site_paths import SitePaths
 from crawlsift.queries.defaults import DAYS_BACK, FIRST_DAY, RUN_DATE, TARGET_DAY, output_folder, second_edition_paths
 from crawlsift.sources.ledger import Ledger
@@ -122,6 +123,18 @@ def replay_daily_runs(
     return save(additions.withColumnRenamed("day", "run_day"), f"{output_folder(spark, out_dir)}/replayed")
 
 
+def plan_next_fetches(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    day: date = TARGET_DAY,
+    delays_ms: Mapping[str, int] = layouts.DOWNLOAD_DELAYS_MS,
+) -> DataFrame:
+    """Store a fetcher's plan: every URL that some site's job lacks for a day, in turns and with pauses per host."""
+    plan = plan_fetches(Tables(spark, data_dir).crawl_inputs, day, delays_ms)
+    return save(plan, f"{output_folder(spark, out_dir)}/fetch_plan")
+
+
 def run_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A crawl defined by stages: the addresses on the company profiles behind the undated boards' postings."""
     found = stages.run_stages(Tables(spark, data_dir).crawl_inputs, layouts.UNDATED_BOARD, COMPANY_PROFILES)

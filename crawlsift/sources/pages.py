@@ -1,4 +1,4 @@
-"""Stored pages: reading them, loading raw dumps, and keeping a snapshot of the current ones."""
+"""Stored pages: reading them, loading raw dumps, and keeping a snapshot of the current ones. Both lie by host."""
 
 from dataclasses import dataclass
 
@@ -9,13 +9,14 @@ from crawlsift.functions.text import WHITE_SPACE
 from crawlsift.functions.urls import url_host
 from crawlsift.operators.pages import usable_fetches
 from crawlsift.operators.skew import pick_per_key
+from crawlsift.sources.hosts import HOST_COLUMNS, HOST_SCHEMA, arrange_by_host
 from crawlsift.sources.store import JSON_OPTIONS, KeyedStore, Store
 from crawlsift.sources.tables import CRAWL_TABLES, SCHEMAS, CrawlInputs, Tables
 
 PAGE_SCHEMA = SCHEMAS["crawl_pages"]
 SNAPSHOT_SCHEMA = (
     "url_key string, page_id bigint, site_id bigint, url string, html string, fetched_at timestamp_ntz, "
-    "first_fetched_at timestamp_ntz"
+    f"first_fetched_at timestamp_ntz, {HOST_SCHEMA}"
 )
 
 
@@ -32,8 +33,8 @@ class PageIntake:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{PAGE_SCHEMA}, html_chars int, outcome string, raw_line string, shelf string"
-        self.store = Store(spark, path, schema, partition_by=["shelf"])
+        schema = f"{PAGE_SCHEMA}, html_chars int, outcome string, raw_line string, shelf string, {HOST_SCHEMA}"
+        self.store = Store(spark, path, schema, partition_by=["shelf", "host_shard"], arrange=_arrange_shelves)
 
     def load(self, dump: str) -> DataFrame:
         """Load the files at ``dump``, and count their lines and markup by ``outcome`` and site."""
@@ -65,6 +66,10 @@ class PageIntake:
 
     def pages(self) -> DataFrame:
         """The accepted fetches of all loads."""
+        return self.as_fetches().drop(*HOST_COLUMNS)
+
+    def as_fetches(self) -> DataFrame:
+        """The same with their host keys, by which crawl jobs skip the files of other sites."""
         return self.store.read().where("shelf = 'pages'").drop("html_chars", "outcome", "raw_line", "shelf")
 
     def quarantined(self) -> DataFrame:
@@ -76,36 +81,46 @@ class PageSnapshot:
     """One current page per URL key, kept up to date by merging in fetches in any order."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedStore(Store(spark, path, SNAPSHOT_SCHEMA), _newest_pages)
+        self.store = Store(spark, path, SNAPSHOT_SCHEMA, partition_by=["host_shard"], arrange=arrange_by_host)
+        self.table = KeyedStore(self.store, _newest_pages)
 
     def upsert(self, fetches: DataFrame) -> None:
         """Merge in a load. A usable fetch replaces a page with a lower ``page_id``; others change nothing."""
         self.table.upsert(usable_fetches(fetches).withColumn("first_fetched_at", F.col("fetched_at")))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read(lambda pages: pages.drop(*HOST_COLUMNS))
 
     def as_fetches(self) -> DataFrame:
         """The pages in the form that crawl jobs read. Those pick the current ones themselves, so nothing is merged."""
-        return self.table.store.read().drop("url_key", "first_fetched_at").withColumn("http_status", F.lit(200))
+        return self.store.read().drop("url_key", "first_fetched_at").withColumn("http_status", F.lit(200))
 
     def describe(self) -> DataFrame:
         """The snapshot with the length of each page, ``html_chars``, in place of its markup."""
-        return self.table.read(lambda pages: pages.withColumn("html_chars", F.length("html")).drop("html"))
+        sizes = {"html_chars": F.length("html")}
+        return self.table.read(lambda pages: pages.withColumns(sizes).drop("html", *HOST_COLUMNS))
 
 
 @dataclass(frozen=True)
-class SnapshotTables(Tables):
-    """A data folder whose crawls read a snapshot in place of all fetches, and so parse few superseded pages."""
+class StoredPageTables(Tables):
+    """A data folder whose crawls read loaded dumps, or a snapshot, in place of its table of fetches.
+
+    A job then opens only the files of the domains that it can reach. From a snapshot it also parses few superseded
+    pages.
+    """
 
-    snapshot: PageSnapshot
+    pages: PageIntake | PageSnapshot
 
     @property
     def crawl_inputs(self) -> CrawlInputs:
         self.check(*(name for name in CRAWL_TABLES if name != "crawl_pages"))
-        if not self.snapshot.table.store.commit_count():
-            raise ValueError(f"There is no snapshot at {self.snapshot.table.store.path}")
-        return CrawlInputs(self.sites, self.read("keywords"), self.read("start_urls"), self.snapshot.as_fetches())
+        if not self.pages.store.commit_count():
+            raise ValueError(f"No pages were stored at {self.pages.store.path}")
+        return CrawlInputs(self.sites, self.read("keywords"), self.read("start_urls"), self.pages.as_fetches())
+
+
+def _arrange_shelves(lines: DataFrame) -> DataFrame:
+    return arrange_by_host(lines, "shelf", url=F.when(F.col("shelf") == "pages", F.col("url")))
 
 
 def _newest_pages(pages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from crawlsift import files
 from crawlsift.functions.text import without_trailing_cr
+from crawlsift.operators.skew import spread_over_cores
 
 RECORD_LISTS = ("description", "jurisdictiontype", "agency", "contactinfo", "links")
 RECORD_LISTS_SCHEMA = ", ".join(f"{name} array<string>" for name in RECORD_LISTS)
@@ -74,8 +75,7 @@ class Tables:
         Markup compresses so well that a small file can hold minutes of parsing in one split. Such a table is dealt
         out to all cores; one with enough splits is read as it lies.
         """
-        table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+        return spread_over_cores(self.read(name))
 
     @property
     def sites(self) -> DataFrame:

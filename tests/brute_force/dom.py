@@ -5,6 +5,7 @@ from functools import cache
 from html import unescape
 from html.parser import HTMLParser
 from itertools import count
+from xml.dom import minidom
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 ENDS_PARAGRAPH = {"p", "div", "ul", "ol", "section", "article", "footer", "nav", "form", "h1", "h2", "h3", "h4"}
@@ -88,6 +89,20 @@ def read(html):
     return reader.top
 
 
+def read_xml(xml):
+    """The same kind of tree from a document that needs no repair."""
+    order = count()
+
+    def convert(node):
+        attributes = dict(node.attributes.items()) if node.attributes else {}
+        text = node.data if node.nodeType == node.TEXT_NODE else None
+        converted = Node(next(order), getattr(node, "tagName", None), attributes, text)
+        converted.children = [convert(child) for child in node.childNodes]
+        return converted
+
+    return convert(minidom.parseString(xml))
+
+
 def select(scope, path):
     """The elements, texts or attribute values that a path selects in a page or below an element."""
     nodes = [read(scope) if isinstance(scope, str) else scope]

@@ -67,6 +67,29 @@ def resume_run(world):
     yield from ((site_id, value, 1, True) for site_id, value, _ in world.added(CONTACT, DAY))
 
 
+def overlapping_runs(world):
+    """Every acceptable row: a new value may be signed by any writer that finds it."""
+    old = Counter((line.site_id, line.value.removesuffix("\r")) for line in table(world.folder, "ledger_lines"))
+    found = {layout: world.added([layout], DAY) for layout in CONTACT} | {"stream_new_values": stream_new_values(world)}
+    new = {(site_id, value, 1, True, writer) for writer, rows in found.items() for site_id, value, _ in rows}
+    return new | {(*line, count, False, None) for line, count in old.items()}
+
+
+def plan_next_fetches(world, day=DAY, **delays):
+    delays, wanted = {"classifieds": 1500, "inline_board": 0, "directory": 0} | delays, {}
+    for site_id in sorted(world.sites_of(*CONTACT, "directory")):
+        followed = [url for url in world.links_tried(site_id, day) if world.allowed(site_id, url)]
+        for url in [*followed, *(url for _, url in world.start_urls(site_id))]:
+            wanted.setdefault(url_key(url), site_id)
+    attempts = Counter(url_key(fetch.url) for fetch in world.fetches)
+    lacking = grouped((terms.host(key), key) for key in wanted if terms.host(key) and key not in world.current)
+    for host, keys in lacking.items():
+        waited = 0
+        for turn, key in enumerate(sorted(keys, key=lambda key: (attempts[key], key)), 1):
+            yield key, wanted[key], host, attempts[key], turn, waited
+            waited += delays.get(world.layout(wanted[key]), 500)
+
+
 def publish_contact_lists(world):
     old = [(line.site_id, line.value.removesuffix("\r")) for line in sorted(table(world.folder, "ledger_lines"))]
     for site_id, values in grouped(line for line in old if not re.search("[\r\n]", line[1])).items():

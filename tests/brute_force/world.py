@@ -114,6 +114,29 @@ class World:
                 hrefs = select(page.html, '//*[@class="results_title"]/a/@href')
             yield from (resolve(page.url, href) for href in hrefs)
 
+    def links_tried(self, site_id, day):
+        """Every resolved link that a site's job comes to, allowed or not."""
+        layout = self.layout(site_id)
+        for start in self.start_pages(site_id) if layout == "directory" else ():
+            links = (resolve(start.url, href) for href in select(start.html, "//a/@href"))
+            yield from (link for link in links if "/jur_detail.aspx?id" in link)
+        for start in self.start_pages(site_id) if layout == "classifieds" else ():
+            urls = [terms.search_url(city, word) for city in terms.city_links(start.html) for word in self.keywords]
+            yield from (resolve(start.url, url) for url in urls)
+            for search in self.follow(site_id, start.url, *urls):
+                offsets = range(100, terms.total(search.html) or 0, 100)
+                later = (terms.later_page_url(search, offset) for offset in offsets)
+                yield from (resolve(search.url, url) for url in later if url)
+        for _, page, href, text in self.classified_rows(site_id) if layout == "classifieds" else ():
+            if (shown := terms.row_date(layout, text)) is None:
+                yield resolve(page.url, href)
+            elif terms.same_month_day(shown, day) and terms.reply_url(page.url, href):
+                yield resolve(page.url, terms.reply_url(page.url, href))
+        if layout == "paged_board":
+            yield from (resolved for *_, resolved in self.result_urls(site_id))
+        if layout in ("paged_board", "dated_board", "undated_board"):
+            yield from self.posting_urls(site_id, day)
+
     def page_values(self, site_id, page):
         """What the last hop of a link-following job takes from a page."""
         if self.layout(site_id) == "classifieds":

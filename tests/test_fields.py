@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crawlsift.functions import markup
+from crawlsift.functions.selections import LEADING_CELL
 from crawlsift.operators import extract
-from crawlsift.operators.fields import Addresses, Markup, Rows, Values, read_fields
-from tests.compare import rows_of
+from crawlsift.operators.fields import Addresses, Entries, Markup, Rows, Values, read_fields
+from tests.brute_force.dom import read_xml, select
+from tests.compare import canonical, rows_of
 
 PIECES = [
     *("<div>", '<div id="x">', "<DIV ID=&#120;>", "</div>", "<p class='a b'>", "</p>", "<ul>", "<li>", "</ul>", "<br>"),
@@ -39,29 +41,47 @@ PIECES = [
     ],
 )
 def test_repairs(html, repaired):
-    assert markup.to_xml(markup.parse(html)) == f"<html>{repaired}</html>"
+    assert "".join(markup.repair(html)) == f"<html>{repaired}</html>"
 
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(PIECES) | st.text(max_size=3)).map("".join))
 def test_any_text_becomes_one_well_formed_document(html):
-    assert fromstring(markup.to_xml(markup.parse(html))).tag == "html"
+    assert fromstring("".join(markup.repair(html))).tag == "html"
 
 
-def test_plain_paths_give_what_spark_xpath_gives(spark):
+def random_pages(spark):
+    choose = random.Random(3)
+    pages = [("".join(choose.choices(PIECES[:17] * 3 + PIECES, k=40)),) for _ in range(400)]
+    return spark.createDataFrame(pages, "html string")
+
+
+def test_skipping_pages_that_do_not_mention_a_path_loses_nothing(spark):
     paths = ["//div/text()", "//div//text()", '//*[@id="x"]/div[2]/text()', "//div/ul//a/@href", "//@href", "//text()"]
     paths += ["/html/@lang", "html/*/text()", "//p[@class='a b']/a[@href]/text()", "//*[@id='x']//@id", "//LI/text()"]
     paths += ["//div[2]//a[1]/@href", "//div//div/text()", "//p/text() | //div/text()", "//li//@href | //p/a/@href"]
-    choose = random.Random(3)
-    pages = [("".join(choose.choices(PIECES[:17] * 3 + PIECES, k=40)),) for _ in range(400)]
+    paths += ["//div[p|ul]/text()", "//*[not(self::li)]/@href", "(//ul | //p)/text()", "//node()[@id='x']/../@class"]
     fields = {f"p{at}": path for at, path in enumerate(paths)}
-    read = extract.normalize_html(spark.createDataFrame(pages, "html string"), **fields)
+    read = extract.normalize_html(random_pages(spark), **fields)
     both = read.select(*(F.array(f"p{at}", F.xpath("xml", F.lit(path))) for at, path in enumerate(paths))).collect()
     for path, results in zip(paths, zip(*both)):
         assert [plain for plain, _ in results] == [general for _, general in results], path
 
 
-def test_other_xpath_goes_to_spark_and_survives_hostile_pages(spark):
+def test_rows_and_markup_equal_a_naive_reading_even_where_they_nest(spark):
+    paths, cells = ["//li", "//div", '//*[@id="x"]/p', "//a"], ["text()", "a/@href", "@href", "*/text()"]
+    rows = {f"rows{at}": Rows(path, {f"c{n}": cell for n, cell in enumerate(cells)}) for at, path in enumerate(paths)}
+    elements = {f"markup{at}": Markup(path) for at, path in enumerate(paths)}
+    for page in extract.normalize_html(random_pages(spark), **rows, **elements).collect():
+        for at, path in enumerate(paths):
+            selected = select(read_xml(page.xml), path)
+            assert list(map(list, page[f"rows{at}"])) == [[select(row, cell) for cell in cells] for row in selected]
+            assert [(canonical(fromstring(found.markup)), *found[1:]) for found in page[f"markup{at}"]] == [
+                (row.canonical(), row.inner_text(), sum(bool(child.tag) for child in row.children)) for row in selected
+            ]
+
+
+def test_any_xpath_survives_hostile_pages(spark):
     hostile = ["<b>" * 20_000, "<" + "x" * 5000 + " " + "y" * 5000 + ">", "</i>" * 50_000, "<!x>" * 50_000]
     pages = [(f'{start}<a href="/job/1"></a><a href="/about"></a>',) for start in hostile] + [("",), (None,)]
     fields = {"jobs": '//a[starts-with(@href, "/job")]/@href', "all": "//a/@href"}
@@ -93,15 +113,31 @@ def test_deep_pages_lose_nothing(spark):
     ],
     ids=["deep", "wide"],
 )
-def test_huge_pages_take_linear_time(html, path, count):
-    began = time.process_time()
-    assert len(Values(path).reader()(markup.document(html))) == count
-    assert time.process_time() - began < 3
+def test_huge_pages_are_read_in_seconds(spark, html, path, count):
+    def seconds_for(page, expected):
+        began, pages = time.perf_counter(), spark.createDataFrame([(page,)], "html string")
+        assert len(read_fields(pages, {"found": path}).first().found) == expected
+        return time.perf_counter() - began
+
+    overhead = seconds_for("<div><a>", 0)
+    assert seconds_for(html, count) - overhead < 3
+
 
+@pytest.mark.parametrize("length", [900, 901, 2000])
+def test_long_names_survive_and_are_found(spark, length):
+    tag, name = "e" * length, "a" * length
+    element = f'<{tag} {name}="1" {name}b="2">é</{tag}>'
+    fields = {"value": f"//{tag}[last()]/@{name}", "whole": Markup(f"//{tag}"), "next": Markup("//i")}
+    page = extract.normalize_html(spark.createDataFrame([(f"{element}<i>x",)], "html string"), **fields).first()
+    assert page.xml == f"<html>{element}<i>x</i></html>"
+    assert (page.value, page.whole[0].markup, page.next[0].markup) == (["1"], element, "<i>x</i>")
 
-def test_long_names_survive():
-    element = f'<{"e" * 2000} {"a" * 257}="1" />'
-    assert markup.to_xml(markup.parse(element)) == f"<html>{element}</html>"
+
+def test_any_of_twelve_thousand_attributes_is_found(spark):
+    html = f"<a {' '.join(f'n{number}=é' for number in range(12_000))} href=last></a><i>x</i>"
+    fields = {"href": "//a/@href", "i": Markup("//i")}
+    page = read_fields(spark.createDataFrame([(html,)], "html string"), fields).first()
+    assert (page.href, page.i[0].markup) == (["last"], "<i>x</i>")
 
 
 def test_bytes_that_are_not_text_do_not_fail_the_job(spark):
@@ -122,6 +158,9 @@ def test_bytes_that_are_not_text_do_not_fail_the_job(spark):
         lambda: Markup("//a/@href"),
         lambda: Rows("//li", {"href": "//a/@href"}),
         lambda: Rows("//li", {}),
+        lambda: Rows("//dt", {"shown": "following-sibling::dd[1]/text()"}),
+        lambda: Entries("//dt", {"shown": "//dd"}),
+        lambda: Entries("//dt", {"shown": "//dd/text()"}, single="href"),
         lambda: Addresses("loose"),
     ],
 )
@@ -137,6 +176,24 @@ def test_a_missing_cell_shifts_no_other_row(spark):
     assert rows_of(rows) == [(1, 1, "x", None), (1, 2, None, None), (1, 3, "z", "3")]
 
 
+def test_entries_without_an_element_stay_aligned_whichever_part_is_missing(spark):
+    terms = "<dd><a href=a></a><dt> 2 <dd> <a href=b></a> <dd><a href=c></a><dt>4<dt> <dd><a href=e></a>"
+    bare = "intro<a href=a></a> 1 <br>more<a href=b></a><a href=c></a>3"
+    cells = {"href": "//dl//a/@href", "shown": "//dt/text()"}
+    fields = {
+        "terms": Entries("//dt", cells, single="href"),
+        "merged": Entries("//dt", cells),
+        "led": Entries("//ul", {"href": "//ul/a/@href", "shown": "//ul/i/text()"}, LEADING_CELL),
+        "links": Entries("//p/a", {"href": "//p/a/@href", "shown": "//p/text()"}),
+    }
+    html = f"<dl>{terms}</dl><ul><i>1</i><a href=a></a><i>2</i><i>3</i><a href=c></a></ul><p>{bare}"
+    page = read_fields(spark.createDataFrame([(html,)], "html string"), fields).first()
+    assert page.terms == [(["a"], []), (["b"], ["2"]), (["c"], []), ([], ["4"]), (["e"], [])]
+    assert page.merged == [(["b", "c"], ["2"]), ([], ["4"]), (["e"], [])]
+    assert page.links == [(["a"], ["1", "more"]), (["b"], []), (["c"], ["3"])]
+    assert page.led == [(["a"], ["1"]), ([], ["2"]), (["c"], ["3"])]
+
+
 def test_without_patterns_all_web_links_are_listed(spark):
     html = "<a href='mailto:x'></a><a href='b?y&x#top'></a><a href='/b?x&y'></a>"
     pages = spark.createDataFrame([("http://a.test/", html)], "url string, html string")

@@ -30,7 +30,8 @@ def test_query_equals_brute_force_on_odd_rows(spark, odd_world, name):
 
 
 @pytest.mark.parametrize(
-    "name", [layouts.CLASSIFIEDS, *layouts.BOARDS, layouts.DIRECTORY, "site_paths_run", "search_postings"]
+    "name",
+    [layouts.CLASSIFIEDS, *layouts.BOARDS, layouts.DIRECTORY, "site_paths_run", "search_postings", "plan_next_fetches"],
 )
 def test_job_equals_brute_force_on_the_sample(spark, sample_world, name):
     assert_rows(QUERIES[name](spark, sample_world.folder), getattr(brute_force, name)(sample_world))

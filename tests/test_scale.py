@@ -61,10 +61,9 @@ def test_labelling_needs_neither_python_nor_a_window(spark, odd_dir):
     assert "Aggregate" in plan and not re.search("Python|Window", plan)
 
 
-def test_only_repeated_pages_are_shuffled_to_normalize_them(spark, odd_dir, as_on_a_cluster):
+def test_pages_are_normalized_from_one_scan_of_each_table_and_never_grouped(spark, odd_dir, as_on_a_cluster):
     plan = plan_of(QUERIES["normalize_html"](spark, odd_dir))
-    below_shuffles = [part.partition("FileScan")[0] for part in plan.split("Exchange hashpartitioning")[1:]]
-    assert below_shuffles and all(re.search("BroadcastHashJoin.*LeftSemi", part) for part in below_shuffles)
+    assert len(re.findall(r"FileScan parquet \[[^]]*html#", plan)) == 2 and "hashpartitioning" not in plan
 
 
 def test_the_hops_of_a_crawl_are_equi_joins_that_never_touch_the_fetches(spark, odd_dir, as_on_a_cluster):

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from crawlsift import Classifieds, Days, Directory, InlineBoard, Rows, Values, cli
+from crawlsift import Classifieds, Days, Directory, Entries, InlineBoard, Rows, Values, cli
 from crawlsift.learning.selectors import as_site_paths, relearn_selectors
 from crawlsift.plans.runs import CONTACT_JOBS, read_for
 from crawlsift.plans.site_paths import own_fields
@@ -79,6 +79,14 @@ def test_a_learned_path_gives_one_site_its_contacts_back_as_text_lines(tables_of
             {"dates": "//tr/td[1]/text()", "texts": "//tr/td[2]/p/text()"},
             Rows("//tr", {"date_text": "td[1]/text()", "texts": "td[2]/p/text()"}),
         ),
+        (
+            {"dates": "//main//dt/text()", "texts": "//main//dd/text()"},
+            Entries("//main", {"date_text": "//main//dt/text()", "texts": "//main//dd/text()"}, "*"),
+        ),
+        (
+            {"rows": "//dt", "one_per_row": "texts", "dates": "//dt/text()", "texts": "//dd/text()"},
+            Entries("//dt", {"date_text": "//dt/text()", "texts": "//dd/text()"}, "texts"),
+        ),
     ],
 )
 def test_paths_to_cells_become_rows(tables_of, paths, rows):

@@ -1,19 +1,22 @@
 """The streaming jobs, restarted from their checkpoints between deliveries. All rows are made up."""
 
+import shutil
 import time
 from datetime import timedelta
 from itertools import count
 
 import pytest
 
+from crawlsift import InlineBoard, Ledger, LedgerLayout, Tables, UndatedBoard, record_side_by_side, run_day
 from crawlsift.operators.skew import narrow_to
-from crawlsift.sources.ledger import Ledger
+from crawlsift.sources.store import FOLD
 from crawlsift.streaming import contacts
 from crawlsift.streaming.core import read_arrivals
 from crawlsift.streaming.fetches import CrawlSessions, FetchHealth, LiveOffices
 from crawlsift.streaming.requests import FetchQueue, RequestAnswers
 from tests import made_up
-from tests.compare import assert_rows
+from tests.brute_force import queries as brute_force
+from tests.compare import assert_one_of_each, assert_rows
 from tests.made_up import NOON, fetch
 
 
@@ -185,6 +188,62 @@ def test_the_ledger_is_read_once_and_then_only_where_others_added(spark, inbox,
     assert_rows(ledger.additions().select("email"), [("a",), ("b",), ("by hand",), ("c",), ("d",)])
 
 
+def arriving_values(inbox, site_id, batches):
+    hits = [[(0, site_id, value, "/", 1, NOON) for value in values] for values in batches]
+    return one_batch_each(inbox, "contact_hits", hits).select("site_id", "email")
+
+
+def test_a_daily_run_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, inbox, tables_of):
+    board = fetch(1, "http://inline.test/", made_up.inline_blocks([("2/28/2024", "both@a.test daily@a.test")]), 5)
+    tables = tables_of(crawl_sites=made_up.OddCrawl.SITES, start_urls=[(5, board[2])], crawl_pages=[board])
+
+    class Overtaken(Ledger):
+        def commit(self, staged):
+            run_day(tables, inbox.output, NOON.date(), contact_jobs=[InlineBoard()])
+            return super().commit(staged)
+
+    ledger = Overtaken(spark, f"{inbox.output}/ledger", writer="stream")
+    found = arriving_values(inbox, 5, [["both@a.test", "stream@a.test"]])
+    contacts.stream_new_values(found, ledger, inbox.progress).awaitTermination()
+    signed = [("both@a.test", None), ("daily@a.test", None), ("stream@a.test", "stream")]
+    assert_rows(ledger.read().select("value", "writer"), signed)
+
+
+def test_a_stream_folds_its_appends_beside_a_batch_writer_and_follows_the_folds(spark, inbox):
+    layout = LedgerLayout(fold_after=3)
+    ledger, other = Ledger(spark, inbox.output, layout=layout), Ledger(spark, inbox.output, layout=layout)
+
+    def add_one_by_one(numbers):
+        for number in numbers:
+            other.add(spark.range(number, number + 1).selectExpr("1L AS site_id", "string(id) AS email"))
+
+    def stream(batches):
+        values = [map(str, numbers) for numbers in batches]
+        return contacts.stream_new_values(arriving_values(inbox, 1, values), ledger, inbox.progress)
+
+    running = stream([number, number + 1] for number in range(8))
+    add_one_by_one(range(11, 3, -2))
+    running.awaitTermination()
+    ledger.fold_in_background().result()
+    add_one_by_one(range(20, 24))
+    assert sum(commit.kind == FOLD for commit in ledger.store.commits()) >= 3
+    for folder in ledger.store.unused_folders():
+        shutil.rmtree(folder)
+    assert len(list((inbox.folder / "output").glob("commit=*"))) <= 4
+
+    stream([range(25)]).awaitTermination()
+    ledger.fold_in_background().result()
+    assert_rows(ledger.read().select("value"), [(str(number),) for number in range(25)])
+
+
+def test_jobs_and_a_stream_side_by_side_store_each_value_once(spark, inbox, odd_world):
+    hits, jobs = odd_world.rows("contact_hits"), [InlineBoard(), UndatedBoard()]
+    arriving = one_batch_each(inbox, "contact_hits", [hits[::2], hits[1::2]])
+    stored = record_side_by_side(Tables(spark, odd_world.folder), inbox.output, NOON.date(), arriving, jobs)
+    writers = (None, "stream_new_values", *(job.layout for job in jobs))
+    assert_one_of_each(stored, {row for row in brute_force.overlapping_runs(odd_world) if row[-1] in writers})
+
+
 def test_sessions_and_answers_cost_the_same_however_long_the_history(spark, inbox, history_read):
     times = [[(day * 72 + n, after(days=day, minutes=720 + 20 * n)) for n in range(72)] for day in (0, 1, 2, 4)]
     fetched = [[fetch(n, "http://a.test", "", at=at) for n, at in day] for day in times]
