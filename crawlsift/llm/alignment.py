@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,7 +66,7 @@ class TokenizerPair:
 
         (ids_a, starts_a), (ids_b, starts_b) = map(words.token_ids, encoded)
         lanes = np.flatnonzero(np.diff(starts_a[:-1] // LANE_TOKENS, prepend=-1))
-        links = align_ends(_ends(self.a, ids_a), _ends(self.b, ids_b), Links(starts_a[lanes], starts_b[lanes]))
+        links = align_ends(self.a.token_ends(ids_a), self.b.token_ends(ids_b), Links(starts_a[lanes], starts_b[lanes]))
         return _Aligned(_Side(ids_a, starts_a[words.bounds]), _Side(ids_b, starts_b[words.bounds]), *links)
 
     def pairs_by_text(self, aligned: _Aligned) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,10 +165,6 @@ def group_ids(groups: Column | str = "groups") -> Column:
     return F.transform(F.array_remove(F.split(groups, BETWEEN_GROUPS), ""), sides)
 
 
-def _ends(tokenizer: Tokenizer, ids: np.ndarray) -> np.ndarray:
-    return np.cumsum(pc.binary_length(tokenizer.spellings).to_numpy().astype(np.int32).take(ids), dtype=np.int32)
-
-
 def _run_lengths(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
     return ordered[firsts], np.diff(firsts, append=len(ordered))

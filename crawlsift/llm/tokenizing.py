@@ -1,15 +1,15 @@
 """Apply published tokenizers inside tasks, at a fraction of their usual cost.
 
 No token of these tokenizers reaches across the single space between two words. So a text can be cut there, and since
-most words recur, each is encoded by the tokenizer's own library once and then remembered. The ids are exactly those of
-the whole text. A tokenizer whose settings do not promise this is given whole texts.
+most words recur, each is encoded once and then remembered. New words of ordinary spelling are joined again and encoded
+in bulk. The ids are exactly those of the whole text. A tokenizer whose settings do not promise this gets whole texts.
 """
 
 import json
 import os
 from abc import ABC, abstractmethod
-from array import array
 from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,20 +17,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlsift.llm.arrays import bytes_of, cut_at
+from crawlsift.llm.arrays import bytes_of, cut_at, offsets_of, positions_in
 
 TOKEN_ID = np.dtype("<u4")
-# A worker remembers this many words of up to this length, and starts afresh when it has met more.
+# A worker remembers this many words of up to this length. Beyond that it keeps only those that it has just used.
 MEMO_WORDS, MEMO_WORD_BYTES = 600_000, 48
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # A space is no place to cut if the byte after it may begin white space, in any script, or a special token.
 _MAY_FOLLOW_CUT = ~np.isin(np.arange(256), [*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3])
 _MAY_PRECEDE_CUT = ~np.isin(np.arange(256), [ord(" "), SPACE_MARK.encode()[-1]])
+# An ordinary word is a space, then letters and signs that all versions of Unicode class alike, perhaps across the end
+# of a line or paragraph: ASCII but "<", Latin, Greek, Cyrillic, punctuation, and the first unified ideographs.
+_ORDINARY = r"[!-;=-~\x{A1}-\x{4FF}\x{2010}-\x{2027}\x{4E00}-\x{9FA5}]+"
+ORDINARY_WORD, ORDINARY_WORD_BYTES = rf"^ {_ORDINARY}(\n\n?{_ORDINARY})*$", 256
+# Where a byte-level tokenizer splits ordinary words before it merges their bytes.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\n"
+WORDS_PER_LINE = 64
 
 
 def encodable_text(prefix: str) -> Column:
@@ -63,7 +71,7 @@ class Tokenizer(ABC):
 
     def __init__(self, path: str | Path):
         self.model = Path(path).read_bytes()
-        self.memo: dict[bytes, bytes] = {}
+        self.memo = pa.record_batch(dict.fromkeys(("word", "ids"), pa.array([], pa.large_binary())))
 
     @abstractmethod
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -79,18 +87,22 @@ class Tokenizer(ABC):
     def stops_at_spaces(self) -> bool:
         """Whether the ids of a word, with the space before it, do not depend on the words around it."""
 
+    def token_ends(self, ids: np.ndarray) -> np.ndarray:
+        """After how many bytes each of some tokens in a row ends."""
+        return np.cumsum(pc.binary_length(self.spellings).to_numpy().astype(np.int32).take(ids), dtype=np.int32)
+
     def encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each word, as the bytes of an array of ``TOKEN_ID``."""
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        words = words.to_numpy(zero_copy_only=False)
-        encoded = list(map(self.memo.get, words))
-        unknown = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(unknown, self.encode([word.decode() for word in words[unknown]])):
-            encoded[at] = array("I", ids).tobytes()
-            if len(words[at]) <= MEMO_WORD_BYTES:
-                self.memo[words[at]] = encoded[at]
-        return pa.array(encoded, pa.large_binary())
+        """The ids of each of some distinct words, as the bytes of an array of ``TOKEN_ID``."""
+        places = positions_in(words, self.memo["word"]).copy()
+        new = np.flatnonzero(places < 0)
+        is_ordinary = self._are_ordinary(words.take(new))
+        known = self.memo
+        for chosen, encode in ((new[is_ordinary], self._encode_joined), (new[~is_ordinary], self._encode_singly)):
+            places[chosen], unknown = len(known) + np.arange(len(chosen)), words.take(chosen)
+            known = pa.concat_batches([known, pa.record_batch({"word": unknown, "ids": encode(unknown)})])
+        kept = known.take(places) if len(known) > MEMO_WORDS else known
+        self.memo = kept.filter(pc.less_equal(pc.binary_length(kept["word"]), MEMO_WORD_BYTES))
+        return known["ids"].take(places)
 
     def spells(self, encoded: pa.Array, words: pa.Array) -> np.ndarray:
         """Whether the tokens of each encoded word give back exactly its bytes."""
@@ -98,6 +110,27 @@ class Tokenizer(ABC):
         data, token_bounds = bytes_of(self.spellings.take(ids))
         return pc.equal(cut_at(data, token_bounds[bounds]), words).to_numpy(zero_copy_only=False)
 
+    def _are_ordinary(self, words: pa.Array) -> np.ndarray:
+        fits = np.array(pc.match_substring_regex(words.view(pa.large_string()), ORDINARY_WORD))
+        return fits & (pc.binary_length(words).to_numpy() <= ORDINARY_WORD_BYTES) & self.stops_at_spaces
+
+    def _encode_singly(self, words: pa.Array) -> pa.Array:
+        encoded = self.encode(words.view(pa.large_string()).to_pylist())
+        return cut_at(np.fromiter(chain.from_iterable(encoded), TOKEN_ID), offsets_of(list(map(len, encoded))))
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """The tokens' lengths say which word each is part of. Should they not add up, words are encoded singly."""
+        data, bounds = bytes_of(words)
+        lines = cut_at(data, np.append(bounds[:-1:WORDS_PER_LINE], bounds[-1])).view(pa.large_string())
+        ids = self._encode_ordinary(lines.to_pylist())
+        ends = np.append(0, self.token_ends(ids))
+        cuts = np.searchsorted(ends, bounds, "right") - 1
+        adds_up = ends[-1] == bounds[-1] and (ends[cuts] == bounds).all()
+        return cut_at(ids, cuts) if adds_up else self._encode_singly(words)
+
+    def _encode_ordinary(self, lines: list[str]) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(self.encode(lines)), TOKEN_ID)
+
 
 class JsonTokenizer(Tokenizer):
     """A file of the ``tokenizers`` library. With ``plain_specials``, a special token's string is ordinary text."""
@@ -119,6 +152,31 @@ class JsonTokenizer(Tokenizer):
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_ordinary(self, lines: list[str]) -> np.ndarray:
+        if self._by_rank is None:
+            return super()._encode_ordinary(lines)
+        return self._by_rank.encode_to_numpy("".join(lines))
+
+    @cached_property
+    def _by_rank(self) -> tiktoken.Encoding | None:
+        """The same vocabulary in a faster library, which joins any two neighbours that spell a token, lowest id first.
+
+        That equals following the list of merges if ids rise along it and every token is what its own letters merge to.
+        """
+        model, vocabulary = json.loads(self.model)["model"], self._library.get_vocab(with_added_tokens=False)
+        variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        if model.get("type") != "BPE" or any(map(model.get, variations)):
+            return None
+        merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+        letters = [entry for entry in vocabulary if len(entry) == 1]
+        is_ranked = all(vocabulary[earlier] < vocabulary[later] for earlier, later in pairwise(merged))
+        is_reachable = all(len(tokens) == 1 for tokens in map(self._library.model.tokenize, merged))
+        if not (len(letters) == 256 and is_ranked and is_reachable):
+            return None
+        spellings = self.spellings.to_pylist()
+        ranks = {spellings[number]: number for number in map(vocabulary.get, letters + merged)}
+        return tiktoken.Encoding("ordinary words", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
     @cached_property
     def spellings(self) -> pa.Array:
         # A byte-level vocabulary writes printable bytes as themselves, and the others as the characters from U+0100.

@@ -1,5 +1,6 @@
 """Encoding word by word must give exactly the ids that the tokenizers' own libraries give for whole texts."""
 
+import json
 from functools import cache
 
 import pyarrow as pa
@@ -57,4 +58,22 @@ def test_the_memo_is_bounded_and_forgetting_changes_nothing(monkeypatch):
     for seed in range(5):
         text = f"{prose(seed, 40)} {'x' * 100}"
         assert by_words(tokenizer, [text]) == [whole(text)]
-        assert 0 < len(tokenizer.memo) <= 90 and max(map(len, tokenizer.memo)) <= tokenizing.MEMO_WORD_BYTES
+        remembered = tokenizer.memo["word"].to_pylist()
+        assert 0 < len(remembered) <= 50 and max(map(len, remembered)) <= tokenizing.MEMO_WORD_BYTES
+
+
+@pytest.mark.parametrize("name", [BYTE_VOCABULARY, PIECE_VOCABULARY])
+def test_every_ordinary_character_is_encoded_in_bulk_as_it_is_alone(name):
+    tokenizer, whole = readers(name, True)
+    codes = [*range(0x21, 0x600), *range(0x2000, 0x2030), *range(0x4DF0, 0x4E80), *range(0x9F80, 0x9FB0)]
+    text = "".join(f" {chr(code)}a{chr(code)}7.{chr(code)}'s\n\n{chr(code)}\n'll" for code in codes)
+    assert by_words(tokenizer, [tokenizer.prefix + text]) == [whole(text)]
+
+
+def test_merges_in_another_order_than_their_ids_are_still_followed(tmp_path):
+    settings = json.loads(tokenizer_file(BYTE_VOCABULARY).read_bytes())
+    settings["model"]["merges"][:40] = settings["model"]["merges"][39::-1]
+    (path := tmp_path / "reordered.json").write_text(json.dumps(settings))
+    text = "Then the other heat is there in an internet"
+    expected = tokenizers.Tokenizer.from_file(str(path)).encode(text).ids
+    assert by_words(JsonTokenizer(path), [text]) == [expected] != [readers(BYTE_VOCABULARY, False)[1](text)]
