@@ -4,7 +4,7 @@ A *candidate* is a long run of the characters that keys are written in. Its enco
 whether it could be a uniform random string in that encoding: chi-squared on its symbols and on their classes (digits,
 small letters, capitals), the number of runs above and below the alphabet's middle, and the correlation of neighbours.
 Simes' rule combines them. A key's p-value is then roughly uniform, while names and prose have values near 0.
-A run that fits no encoding, such as a path with a key in it, is split at its separators, and long pieces are tested.
+A run with separators, such as a path or a name with a key in it, is also split at them, and long pieces are tested.
 
 The tests have less power on short strings, so the p-value that a finding needs is set for each encoding and band of
 lengths, from all candidates of the corpus; see :func:`discovery_thresholds`. Texts are read once and never shuffled.
@@ -45,7 +45,7 @@ ENCODINGS = ONE_CASE_ENCODINGS | {
     "base64": string.digits + string.ascii_letters + "+/",
     "base64url": string.digits + string.ascii_letters + "-_",
 }
-# A key may hold either pair of separators itself, so a run with both kinds is split in each of these ways.
+# A key may hold either pair of separators itself, so a run is cut to each of these alphabets, which may leave it whole.
 PIECE_ENCODINGS = ("base62", "base64", "base64url")
 CHARACTER_CLASSES = ("[0-9]", "[a-z]", "[A-Z]", "[^0-9a-zA-Z]")
 # P-values are counted in bins of a quarter of a halving. The last bin takes all that are smaller.
@@ -68,7 +68,8 @@ def scan_secrets(docs: DataFrame, settings: SecretScan = SecretScan()) -> DataFr
     as in ``KINDS``; those of different kinds may overlap. The last two fields are set for the kind "random" alone. Null
     and empty texts have no spans, and long ones are scanned whole. Every input row gives a row, whatever its id, but a
     string counts once towards the thresholds however often it occurs. Of the pieces of a split run, one that lies
-    within another finding is not listed again, but two may overlap in part. Other columns are ignored.
+    within another finding is not listed again, but two may overlap in part. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     text = text_or_empty()
     candidates = _candidates(text, settings.min_length)
@@ -177,8 +178,8 @@ def _candidates(text: Column, min_length: int) -> Column:
             return record(start=run.start + piece.start, end=run.start + piece.end, value=piece.value)
 
         split = F.concat(*(runs(run.value, re.escape(ENCODINGS[label])) for label in PIECE_ENCODINGS))
-        fits_none = run.value.rlike("[+/]") & run.value.rlike("[_-]")
-        return F.when(fits_none, F.transform(_without_repeats(split), in_text)).otherwise(F.array(run))
+        has_separators = run.value.rlike("[+/_-]")
+        return F.when(has_separators, F.transform(_without_repeats(split), in_text)).otherwise(F.array(run))
 
     strings = F.flatten(F.transform(runs(text, "A-Za-z0-9+/_-"), pieces))
     return F.transform(strings, lambda match: bind(infer_encoding(match.value), partial(tested, match)))
