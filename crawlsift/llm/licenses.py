@@ -1,10 +1,10 @@
 """Recognise licences by the digest of their canonical form.
 
-The canonical form follows the SPDX matching guidelines: it ignores case, white space, punctuation, list numbering and
-copyright lines, and spells equivalent words one way. The SHA-256 of a document's entire canonical text is looked up
-among those of known wordings. So are those of its paragraphs, its lines, and every run of lines that begins like a
-known wording and is as long, which finds a licence or notice that stands in a longer text. A wording that differs in a
-single word is a different licence, and is not recognised.
+The canonical form follows the SPDX matching guidelines: it ignores case, white space, punctuation, list numbering,
+copyright statements and the holder's name where a licence leaves room for it, and spells equivalent words one way. The
+SHA-256 of a document's entire canonical text is looked up among those of known wordings. So are those of its
+paragraphs, its lines, and every run of lines that begins like a known wording and is as long, which finds a licence or
+notice that stands in a longer text. A wording that differs in a single word is a different licence.
 """
 
 import json
@@ -38,14 +38,26 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
-# A line may begin with comment marks. A copyright line has a sign or a year; "copyright notice" is licence text.
+# A line may begin with comment marks. A copyright statement has a sign or a year; "copyright notice" is licence text.
 _MARGIN = r"[^\p{L}\p{N}\n©(]*+"
 _SIGN, _YEAR = r"(?:©|\(c\))", r"(?:\d{4}|[<\[{](?:year|yyyy))"
-_COPYRIGHT_LINE = rf"(?:copyright[ \t:]*+(?:{_SIGN}|{_YEAR})|©|\(c\)[ \t]*+(?:copyright|{_YEAR}))[^\n]*+"
+_COPYRIGHT = rf"(?:copyright[ \t:]*+(?:{_SIGN}|{_YEAR})|©|\(c\)[ \t]*+(?:copyright|{_YEAR}))"
+# It ends with its line, before a word with which terms begin, or at a full stop, unless that is within a name.
+_FIRST_WORDS = "all rights|distributed|licen[cs]ed|permission|redistribution|released|spdx|this"
+_NAME_GOES_ON = r"(?:and|et|inc|llc|ltd)\b|[&<(\d]"
+_STATEMENT_END = rf"[ \t](?:{_FIRST_WORDS})\b|(?<![ .]\p{{L}})[.;][ \t]++(?!{_NAME_GOES_ON})"
+COPYRIGHT_STATEMENT = rf"{_COPYRIGHT}(?:(?!{_STATEMENT_END})[^\n])*+"
+# The words before and after the places where a licence names its holder, over three lines at most.
+_BEFORE_NAME = "neither the name of|software is provided by|in no event shall".replace(" ", r"\W++")
+_AFTER_NAME = "nor the names|as is|be liable".replace(" ", r"\W++")
+_NAME, _MORE_OF_NAME = r"[^\n]{0,100}?", r"(?:(\n)[^\n]{0,60}?)??"
+NAME_SLOT = rf"({_BEFORE_NAME}){_NAME}{_MORE_OF_NAME}{_MORE_OF_NAME}(\W{{1,20}}+(?:{_AFTER_NAME}))"
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})\)|\d{1,2}\.(?=[ \t]++\p{L})"
 _RIGHTS_RESERVED = "allrightsreserved"
 # So many bytes, or those of the shortest wording, decide whether a run of lines is worth digesting.
 OPENING_BYTES = 16
+# Openings and lengths travel in the plan, at some forty bytes for each wording.
+MAX_WORDINGS = 200_000
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -55,14 +67,16 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     (text, paragraph, line, or lines for any other run of them), the ``number`` from 0 of that part or of the run's
     first line, and the ``license_id``; ``licenses`` lists the distinct ids. Of known licences with one canonical form
     the smallest id is given. Null and empty texts have the digest of nothing and match nothing; long ones are read
-    whole. Rows equal in id, null included, and text give one row. Other columns are ignored. Only digests are shuffled;
-    the distinct openings and lengths of the known wordings travel in the plan.
+    whole. Rows equal in id, null included, and text give one row. Other columns are ignored, and an empty table gives
+    an empty one. Only digests are shuffled. A catalogue of over ``MAX_WORDINGS`` raises ``ValueError``.
     """
     known = standard_licenses(docs.sparkSession) if known is None else known
     wordings = known.select("license_id", _canonical(_canonical_lines(text_or_empty())).cast("binary").alias("text"))
     wordings = stored(wordings).where(F.length("text") > 0)
     digests = stored(wordings.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license_id").alias("license_id")))
-    width = wordings.agg(F.least(F.min(F.length("text")), F.lit(OPENING_BYTES))).first()[0]
+    count, width = wordings.agg(F.count("*"), F.least(F.min(F.length("text")), F.lit(OPENING_BYTES))).first()
+    if count > MAX_WORDINGS:
+        raise ValueError(f"The catalogue has {count} wordings; scan for at most {MAX_WORDINGS} at a time")
     openings = wordings.groupBy(F.hex(F.substring("text", 1, width))).agg(F.collect_set(F.length("text"))).collect()
     lengths = F.create_map(*(F.lit(value) for row in openings for value in row)).cast("map<string,array<int>>")
     parts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), "text")
@@ -92,15 +106,21 @@ def standard_licenses(spark: SparkSession) -> DataFrame:
 def _canonical_lines(text: Column) -> Column:
     """The text with nothing but letters, digits and its line feeds left."""
     lines = F.concat(F.lit("\n"), F.regexp_replace(F.lower(text), r"\r\n?", "\n"))
-    lines = F.regexp_replace(lines, rf"\n{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "\n")
+    lines = F.regexp_replace(lines, rf"\n{_MARGIN}(?:{COPYRIGHT_STATEMENT}|{_LIST_NUMBER})", "\n")
+    lines = bind(lines, _without_names)
     for variant, kept in EQUIVALENT_SPELLINGS.items():
         lines = F.replace(lines, F.lit(variant), F.lit(kept))
     return F.regexp_replace(F.substr(lines, F.lit(2)), r"[^\p{L}\p{N}\n]+", "")
 
 
+def _without_names(lines: Column) -> Column:
+    """Licences name their holder only if they disclaim warranties, so other texts are spared the search."""
+    return F.when(lines.contains("warrant"), F.regexp_replace(lines, NAME_SLOT, "$1$2$3$4")).otherwise(lines)
+
+
 def _canonical(lines: Column) -> Column:
-    # Above a licence the reservation of rights belongs to the copyright line. Alone it is a notice.
-    return F.regexp_replace(F.replace(lines, F.lit("\n")), f"^{_RIGHTS_RESERVED}(?=.)", "")
+    # Above a licence, perhaps under its title, the reservation of rights is part of the copyright. Else it is a notice.
+    return F.regexp_replace(F.replace(lines, F.lit("\n")), f"^(.{{0,60}}?){_RIGHTS_RESERVED}(?=.)", "$1")
 
 
 def _parts(text: Column, lengths: Column, width: int) -> Column:
