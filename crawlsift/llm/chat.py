@@ -1,6 +1,7 @@
 """Turn a table of chat turns into training examples with loss masks, through any chat template."""
 
 from collections.abc import Collection
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from crawlsift.operators.skew import lookup_small
 _SPAN = "struct<start: int, end: int>"
 _EXAMPLE = (
     f"formatted string, turns array<struct<role: string, span: {_SPAN}, content: {_SPAN}>>, "
-    f"loss_spans array<{_SPAN}>, rewritten_at int"
+    f"loss_spans array<{_SPAN}>, rewritten_at int, stands_alone boolean"
 )
 
 
@@ -37,6 +38,7 @@ def format_conversations(
     in ``n_parts``, in different tasks. Each part is the text that its turns add to all earlier ones, and its spans
     count from its own start: joined in order, the parts are the uncut example. A conversation whose history the
     template rewrites has no such parts and stays whole. Only a template that ``concatenates`` is spared the history.
+    That promise is tested at every cut with the turn before it, and a conversation that breaks it gets its history.
 
     Null roles and texts are empty, bytes that are no UTF-8 become U+FFFD, and long texts stay whole. Null turn numbers
     come last, ties go by role and then text, and a repeated row is a repeated turn. Rows with a null ``conv_id`` are
@@ -59,25 +61,35 @@ def format_conversations(
             .select("conversation", "part", "n_parts", examples("messages", history).alias("example"))
         )
 
-    messages, columns = _in_parts(turns, max_turns), ["conversation.conv_id", "part", "n_parts", "example.*"]
-    if template.concatenates:
-        return rendered(messages, F.lit(0)).select(*columns)
-
-    cut = messages.where("n_parts > 1")
-    with_history = cut.withColumn("part", F.explode(F.sequence("part", F.col("n_parts") - 1)))
-    parts = stored(rendered(with_history, F.col("part") * max_turns))
-    rewritten = stored(parts.where("example.rewritten_at IS NOT NULL").select("conversation").distinct())
-    rejoined = lookup_small(cut, rewritten, ["conversation"], "left_semi").withColumns(_only_part())
-    whole = rendered(messages.where("n_parts = 1").unionByName(rejoined), F.lit(0))
-    return whole.unionByName(lookup_small(parts, rewritten, ["conversation"], "left_anti")).select(*columns)
+    def settled(cut: DataFrame, parts: DataFrame, is_sound: str) -> tuple[DataFrame, DataFrame]:
+        """The parts of the conversations in which all are sound, and the messages of the others."""
+        parts = stored(parts)
+        unsound = stored(parts.where(f"NOT ({is_sound})").select("conversation").distinct())
+        sound = lookup_small(parts, unsound, ["conversation"], "left_anti")
+        return sound, lookup_small(cut, unsound, ["conversation"], "left_semi")
+
+    whole, cut = _in_parts(turns, max_turns)
+    done, last_part = [], F.col("n_parts") - 1
+    if cut is not None:
+        if template.concatenates:
+            last_turns = cut.where((F.col("number") % max_turns == 0) & (F.col("part") < last_part))
+            overlapping = cut.union(last_turns.withColumn("part", F.col("part") + 1))
+            parts, cut = settled(cut, rendered(overlapping, F.least("part", F.lit(1))), "example.stands_alone")
+            done.append(parts)
+        with_history = cut.withColumn("part", F.explode(F.sequence("part", last_part)))
+        parts, cut = settled(cut, rendered(with_history, F.col("part") * max_turns), "example.rewritten_at IS NULL")
+        done.append(parts)
+        whole = whole.unionByName(cut.withColumns(_only_part()).drop("number"))
+    result = reduce(DataFrame.unionByName, done, rendered(whole, F.lit(0)))
+    return result.select("conversation.conv_id", "part", "n_parts", "example.*").drop("stands_alone")
 
 
 def _only_part() -> dict[str, Column]:
     return {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Number the turns of the few long conversations in range slices, so that none of them meets in one task."""
+def _in_parts(turns: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame | None]:
+    """The messages of short conversations, and of any long ones, which get their ``number`` in range slices."""
     role, text = (F.make_valid_utf8(text_or_empty(name)) for name in ("role", "text"))
     message = record(unnumbered=F.isnull("turn"), turn=F.col("turn"), role=role, text=text)
     messages = turns.select(F.struct("conv_id").alias("conversation"), message.alias("message"))
@@ -85,14 +97,14 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     long_ones = stored(lengths.where("n_parts > 1"))
     single = _only_part()
     if long_ones.isEmpty():
-        return messages.withColumns(single)
+        return messages.withColumns(single), None
 
     whole = lookup_small(messages, long_ones, ["conversation"], "left_anti").withColumns(single)
     to_cut = lookup_small(messages, long_ones, ["conversation"], "inner")
     to_cut = stored(to_cut.withColumn("copy", F.monotonically_increasing_id()))
     numbered = in_order(to_cut, ["conversation"], ["message", "copy"]).with_running_total("number", F.lit(1)).rows
     cut = numbered.withColumn("part", F.floor((F.col("number") - 1) / max_turns))
-    return whole.unionByName(cut.drop("copy", "number"))
+    return whole, cut.drop("copy")
 
 
 def _example(rows: list[dict], history: int, template: ChatTemplate, trained_roles: Collection[str]) -> dict:
@@ -104,4 +116,5 @@ def _example(rows: list[dict], history: int, template: ChatTemplate, trained_rol
         "turns": turns,
         "loss_spans": [content for role, _, content in turns if role in trained_roles and content],
         "rewritten_at": rendering.rewritten_at,
+        "stands_alone": rendering.rewritten_at is None and template.render(messages[history:]) == rendering.formatted,
     }
