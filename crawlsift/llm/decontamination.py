@@ -1,17 +1,17 @@
 """Find passages of benchmark items in training documents, and remove the passages or the documents.
 
 Both sides are normalised to words: A to Z lower-cased, split at all other ASCII characters but digits. An item's
-*windows* are its runs of ``window`` words; a shorter item is one window, and one without words has none. The windows
-are broadcast by their hash. Each document's windows probe that table while it is scanned, and a hit counts only if the
-words themselves are equal. Only hits and one row per document are shuffled.
+*windows* are its runs of ``window`` words; a shorter item is one window, and one without words has none. The set of
+their hashes is broadcast, as two bits for each in a table of 64-bit slots. Each document's windows probe it while the
+corpus is scanned, and the few hits are verified by a join on the words themselves. Only those and one row per document
+are ever shuffled.
 
-A benchmark of more than ``broadcast_bytes`` is cut into parts of that size, and the corpus is scanned once per part.
+The corpus is scanned once, whatever the benchmark's size. The set never exceeds ``broadcast_bytes``: as it fills up,
+there are only more hits to verify. By default two million windows make two probes in a thousand false hits.
 """
 
-import math
 import re
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from crawlsift.operators.skew import lookup, lookup_small
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 64 * 1024 * 1024
+# What a slot takes in a broadcast table.
+SLOT_BYTES = 40
 # A row of the scan refers to the words of one block, so its size does not depend on the document's.
 BLOCK_WORDS = 256
 # Rows are told apart by their id and a hash of their text, so ids need be neither unique nor present.
@@ -37,7 +39,7 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Spans are merged ranges of word numbers, end exclusive, and item ids are
     sorted as strings. Null and empty texts have no words and no hits; long ones are scanned whole. An item without an
     id contaminates but is not listed. Rows equal in id, null included, and text give one row. Other columns are
-    ignored. With an empty benchmark nothing is hit.
+    ignored. With an empty benchmark nothing is hit, and an empty table gives an empty one.
     """
     windows = _benchmark_windows(benchmark, window)
     found = _scan(docs, windows, broadcast_bytes)
@@ -114,29 +116,22 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _scan(docs: DataFrame, windows: DataFrame, broadcast_bytes: int) -> DataFrame:
     """A row per verified hit, from ``start`` to ``end``, and for every document one, hit or not, at word 0."""
-    phrases = windows.select("hash", "words", "phrase_id").distinct()
-    row_bytes = 96 + 16 * F.size("words") + F.octet_length(F.array_join("words", ""))
-    size, lengths = phrases.agg(F.sum(row_bytes), F.collect_set(F.size("words"))).first()
-    parts, lengths = math.ceil((size or 1) / broadcast_bytes), sorted(lengths) or [1]
-
-    probes = _document_windows(docs, lengths)
-    verified = F.slice("block", F.col("offset") + 1, F.col("length")) == F.col("words")
-    start = F.col("first") + F.col("offset")
-
-    def scan_for(part: int) -> DataFrame:
-        return stored(
-            probes.join(F.broadcast(phrases.where(F.pmod("hash", F.lit(parts)) == part)), "hash", "left")
-            .where((start == 0) | (F.col("phrase_id").isNotNull() & verified))
-            .select(
-                DOCUMENT,
-                "n_words",
-                start.alias("start"),
-                (start + F.size("words")).alias("end"),
-                F.when(verified, F.col("phrase_id")).alias("phrase_id"),
-            )
-        )
-
-    return reduce(DataFrame.union, map(scan_for, range(parts)))
+    phrases = stored(windows.select(F.array_join("words", " ").alias("phrase"), "phrase_id").distinct())
+    lengths = sorted(windows.agg(F.collect_set(F.size("words"))).first()[0]) or [1]
+    slot = F.pmod(F.shiftright("hash", 12), F.lit(max(broadcast_bytes // SLOT_BYTES, 1)))
+    bits = F.expr("shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(shiftright(hash, 6) & 63))")
+    hashes = windows.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+
+    start, words = F.col("first") + F.col("offset"), F.slice("block", F.col("offset") + 1, F.col("length"))
+    probed = _document_windows(docs, lengths).withColumn("slot", slot).join(F.broadcast(hashes), "slot", "left")
+    hits = probed.where((start == 0) | (F.col("bits").bitwiseAND(bits) == bits)).select(
+        DOCUMENT,
+        "n_words",
+        start.alias("start"),
+        (start + F.size(words)).alias("end"),
+        F.array_join(words, " ").alias("phrase"),
+    )
+    return stored(lookup_small(hits, phrases, ["phrase"]).where("start = 0 OR phrase_id IS NOT NULL").drop("phrase"))
 
 
 def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:

@@ -8,9 +8,10 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from crawlsift.llm import decontamination
 from crawlsift.llm.decontamination import drop_contaminated, find_contamination, remove_contaminated_spans
 from crawlsift.llm.queries import benchmark_overlap
-from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, prose, sample_rows
+from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, plan_of, prose, sample_rows
 
 ITEMS = "item_id long, text string"
 
@@ -38,8 +39,8 @@ def plain_finder(items):
     return find
 
 
-@pytest.mark.parametrize("broadcast_bytes", [10**6, 6_000])
-def test_hits_equal_plain_ones_however_the_benchmark_is_cut(spark, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 1])
+def test_hits_equal_plain_ones_however_little_is_broadcast(spark, broadcast_bytes):
     chance, passage = random.Random(1), prose("item", 40)
     items = [(2, passage), (10, passage[:100]), (3, "Short, ITEM!"), (4, "été"), (None, "no name")]
     items += [items[0], (5, None), (6, "?!"), (7, "la " * 12)]
@@ -54,6 +55,18 @@ def test_hits_equal_plain_ones_however_the_benchmark_is_cut(spark, broadcast_byt
         assert (found[at].n_words, hit, found[at].item_ids) == expected(text) and found[at].n_hit == len(hit)
 
 
+def test_a_benchmark_far_beyond_the_broadcast_takes_one_scan(spark, monkeypatch):
+    plans, stored = [], decontamination.stored
+    monkeypatch.setattr(decontamination, "stored", lambda rows: plans.append(plan_of(rows)) or stored(rows))
+    monkeypatch.setattr("crawlsift.operators.skew.BROADCAST_BYTES", 0)
+    counting = "array_join(sequence(100 * id, 100 * id + {}), ' ') AS text"
+    benchmark = spark.range(600).selectExpr("id AS item_id", counting.format(99))
+    docs = spark.range(595, 605).selectExpr("id AS doc_id", counting.format(11))
+    found = by_id(find_contamination(docs, benchmark, broadcast_bytes=20_000))
+    assert {key: row.n_hit for key, row in found.items()} == {key: 12 * (key < 600) for key in range(595, 605)}
+    assert "".join(plans).count("Range (595, 605") == 1
+
+
 def test_removing_spans_or_documents(spark):
     benchmark = spark.createDataFrame([(1, "red green blue")], ITEMS)
     clean = [(1, "red green"), (1, "red green"), (None, None), (2, "")]
