@@ -6,7 +6,6 @@ with its cell's probability. The cells stay a DataFrame throughout, and texts ar
 many to broadcast.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -17,10 +16,8 @@ from crawlsift.llm.columns import bind, fields_of, find_all, record, text_or_emp
 from crawlsift.llm.frames import fits_one_task, stored, unwrapped, with_aggregate, wrapped
 from crawlsift.operators.skew import lookup_small
 
-log = logging.getLogger(__name__)
-
-# Sweeps between two tests for convergence, where the cells are so few that sweeps need no shuffle.
-SWEEPS_IN_ONE_TASK = 5
+# Sweeps between two tests for convergence.
+SWEEPS_PER_TEST = 5
 TOKEN = r"[\p{L}\p{N}]+"
 OTHER_TOPIC = "general"
 # Words that hint at a topic.
@@ -45,9 +42,10 @@ class Tempered:
 class Mixture:
     """What to aim for: ``token_share`` of all tokens, divided as ``targets`` say.
 
-    A target belongs to a column, or to "topic": that topic of ``topic_words`` of which a text has the most different
-    words, the first by name on a tie, and "general" if none. It is :class:`Tempered` or gives weights by value. Values
-    without a weight are left out, and weights of values that do not occur are shared among the rest.
+    A target belongs to a column. Documents without a column "topic" get that topic of ``topic_words`` of which a text
+    has the most different words, the first by name on a tie, and "general" if none. A target is :class:`Tempered` or
+    gives weights by value. Values without a weight are left out, and weights of values that do not occur are shared
+    among the rest. Raking ends when a sweep moves no probability by ``tolerance`` of itself or of the token share.
     """
 
     targets: Mapping[str, Tempered | Mapping[str, float]] = field(
@@ -56,7 +54,7 @@ class Mixture:
     token_share: float = 0.4
     topic_words: Mapping[str, Sequence[str]] = field(default_factory=lambda: TOPIC_WORDS)
     tolerance: float = 1e-3
-    max_sweeps: int = 50
+    max_sweeps: int = 500
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -75,7 +73,8 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     No document is repeated: probabilities stop at 1, and a value with too few tokens for its target gives all it has.
     A null source or language is the value "". Null and empty texts have no tokens and follow their cell; long ones
     count in full. The draw depends on the seed, id and text alone, so repeated rows share their fate. An empty table
-    gives an empty one. The results replace input columns of the same names.
+    gives an empty one. The results replace input columns of the same names, and a given topic is kept. Raises
+    ``ValueError`` if no value with a weight occurs, or if raking has not settled after ``max_sweeps``.
     """
     return unwrapped(_drawn(docs, mixture), "topic", "n_tokens", "probability", "selected")
 
@@ -88,9 +87,10 @@ def sample_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 def _drawn(docs: DataFrame, mixture: Mixture) -> DataFrame:
     draw = uniform(F.lit(mixture.seed), F.col("doc_id").cast("long"), text_or_empty()).alias("draw")
     values = (F.col("topic") if name == "topic" else F.col("row")[name].cast("string") for name in mixture.targets)
-    described = wrapped(docs, draw, fields_of(_describe(text_or_empty(), mixture.topic_words))).withColumns(
-        {key: F.coalesce(value, F.lit("")) for key, value in zip(mixture.keys, values)}
-    )
+    described = wrapped(docs, draw, fields_of(_describe(text_or_empty(), mixture.topic_words)))
+    if "topic" in map(str.lower, docs.columns):
+        described = described.withColumn("topic", F.col("row.topic").cast("string"))
+    described = described.withColumns({key: F.coalesce(value, F.lit("")) for key, value in zip(mixture.keys, values)})
     cells = _rake(stored(described.groupBy(*mixture.keys).agg(F.sum("n_tokens").alias("tokens"))), mixture)
     weighted = lookup_small(described, cells.select(*mixture.keys, "probability"), mixture.keys)
     return weighted.withColumn("selected", F.col("draw") < F.coalesce("probability", F.lit(0.0)))
@@ -124,7 +124,10 @@ def _rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
         weights = {f"{key}_weight": weight, f"{key}_part": F.try_divide(weight * tokens, marginal)}
         cells = with_sum(cells, key, "marginal", tokens).withColumns(weights).drop("marginal")
     budget = F.sum(tokens) * mixture.token_share
-    per_weight = cells.agg(*(F.zeroifnull(F.try_divide(budget, F.sum(f"{key}_part"))) for key in mixture.keys)).first()
+    shares = (F.zeroifnull(F.try_divide(budget, F.sum(f"{key}_part"))) for key in mixture.keys)
+    has_tokens, *per_weight = cells.agg(budget > 0, *shares).first()
+    if has_tokens and (unmet := [name for name, share in zip(mixture.targets, per_weight) if not share]):
+        raise ValueError(f"No document with tokens has a value of {unmet} that the targets give any weight")
 
     cells = cells.withColumn("probability", F.lit(float(mixture.token_share)))
     for sweep in range(1, mixture.max_sweeps + 1):
@@ -133,12 +136,11 @@ def _rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
             factor = F.zeroifnull(F.try_divide(F.col(f"{key}_weight") * tokens_per_weight, "expected"))
             cells = with_sum(cells, key, "expected", tokens * probability)
             cells = cells.withColumn("probability", F.least(probability * factor, F.lit(1.0))).drop("expected")
-        if not in_one_task or sweep % SWEEPS_IN_ONE_TASK == 0 or sweep == mixture.max_sweeps:
-            cells = stored(cells)
-            if cells.where(F.abs(probability - F.col("before")) > mixture.tolerance * F.col("before")).isEmpty():
+        if sweep % SWEEPS_PER_TEST == 0 or sweep == mixture.max_sweeps:
+            cells, allowed = stored(cells), mixture.tolerance * F.greatest("before", F.lit(mixture.token_share))
+            if cells.where(F.abs(probability - F.col("before")) > allowed).isEmpty():
                 return cells
-    log.warning("Raking has not settled after %d sweeps; the targets may contradict each other", mixture.max_sweeps)
-    return cells
+    raise ValueError(f"Raking has not settled after {mixture.max_sweeps} sweeps; the targets may contradict each other")
 
 
 def _weight(value: Column, tokens: Column, target: Tempered | Mapping[str, float]) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlsift.llm import frames
 from crawlsift.llm.mixing import Mixture, Tempered, mix, sample_mixture
+from crawlsift.llm.queries import mixture_sample
 from tests.llm.corpora import ODD_TEXTS, documents
 
 
@@ -63,7 +64,35 @@ def test_cells_too_many_for_one_task_are_raked_alike(spark, monkeypatch):
     together = dict(mix(docs, mixture).select("doc_id", "probability").collect())
     monkeypatch.setattr(frames, "ONE_TASK_BYTES", -1)
     apart = dict(mix(docs, mixture).select("doc_id", "probability").collect())
-    assert apart == pytest.approx(together, rel=mixture.tolerance)
+    assert apart == pytest.approx(together, rel=1e-12)
+
+
+def test_the_sample_equals_a_plain_raking(spark, sample_dir):
+    rows, mixture = mixture_sample(spark, sample_dir).collect(), Mixture()
+    tokens, probabilities = np.array([row.n_tokens for row in rows]), np.full(len(rows), mixture.token_share)
+    for _ in range(100):
+        for name, target in mixture.targets.items():
+            values = np.unique([row[name] or "" for row in rows], return_inverse=True)[1]
+            weights = np.bincount(values, tokens) ** target.exponent
+            goals = weights / weights.sum() * tokens.sum() * mixture.token_share
+            probabilities = np.minimum(probabilities * (goals / np.bincount(values, tokens * probabilities))[values], 1)
+    assert [row.probability for row in rows] == pytest.approx(probabilities, rel=5e-3)
+
+
+def test_a_given_topic_is_used_and_a_tie_of_derived_ones_goes_to_the_first_name(spark):
+    docs = documents(spark, [(at, "server court", "en", "web") for at in range(100)])
+    assert mix(docs).select("topic").distinct().collect() == [("law",)]
+    labelled = docs.withColumn("topic", F.when(F.col("doc_id") < 80, "news").otherwise("code"))
+    mixed = mix(labelled, Mixture({"topic": {"news": 1, "code": 1}}, token_share=0.2))
+    assert dict(mixed.select("topic", "probability").collect()) == pytest.approx({"news": 0.125, "code": 0.5})
+
+
+def test_targets_that_match_nothing_or_do_not_settle_raise(spark):
+    docs = documents(spark, [(1, "x " * 9, "en", "a"), (2, "x", "de", "a"), (3, "x", "de", "b")])
+    with pytest.raises(ValueError, match="topic"):
+        mix(docs, Mixture({"topic": {"news": 1}}))
+    with pytest.raises(ValueError, match="not settled"):
+        mix(docs, Mixture({"source": Tempered(0), "lang": Tempered(0)}, token_share=0.1, max_sweeps=2))
 
 
 def test_no_documents_give_no_sample(spark):
