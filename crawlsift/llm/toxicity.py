@@ -34,14 +34,13 @@ SHORT_TEXT_WORDS, LONG_TEXT_WORDS = 50, 2_000
 
 @dataclass(frozen=True)
 class Training:
-    """The samples and ``max_features`` bound what is fitted in one place: a sparse matrix of at most that shape.
+    """The two samples bound what is fitted in one place: a sparse matrix with that many rows at most.
 
-    A feature needs a log-likelihood ratio of ``min_evidence``. ``penalty`` weighs the sum of the weights.
+    Every feature with a log-likelihood ratio of ``min_evidence`` is used. ``penalty`` weighs the sum of the weights.
     """
 
     max_toxic: int = 10_000
     max_unlabelled: int = 30_000
-    max_features: int = 1_024
     min_evidence: float = 6.0
     penalty: float = 1e-5
     steps: int = 400
@@ -143,7 +142,7 @@ def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, l
 
 
 def _telling_features(sample: DataFrame, settings: Training) -> pa.Array:
-    """The features whose share among a text's distinct words is most clearly higher in the toxic sample."""
+    """The features whose share among a text's distinct words is clearly higher in the toxic sample."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
@@ -163,8 +162,7 @@ def _telling_features(sample: DataFrame, settings: Training) -> pa.Array:
         other * F.log(F.try_divide(other, F.col("uses") - expected)), F.lit(0)
     )
     telling = counted.where((toxic > expected) & (evidence >= settings.min_evidence))
-    best = telling.orderBy(evidence.desc(), "feature").limit(settings.max_features)
-    return pa.array([bytes(row.feature) for row in best.collect()], pa.binary())
+    return pa.array(sorted(bytes(row.feature) for row in telling.collect()), pa.binary())
 
 
 def _design_matrix(texts: pa.Array, features: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,12 +1,16 @@
 import random
+import shutil
+import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from crawlsift.llm.queries import toxicity_scores
 from crawlsift.llm.toxicity import Training, risk_slopes, score_toxicity, train_toxicity
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_rows
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_rows, spell
 
 
 def test_slopes_descend_the_risk_and_climb_back_from_a_negative_one():
@@ -47,14 +51,29 @@ def test_unconfirmed_and_unseen_toxic_texts_are_found(spark):
     assert {row.doc_id for row in results if row.predicted} == set(range(1000, 2000, 5))
 
 
+def test_thousands_of_telling_features_are_all_used_and_repeated_rows_score_alike(spark):
+    # Each made-up insult is in five texts of its own, so none of them can be spared.
+    insults = [f"q{spell(number)}" for number in range(400)]
+    rows = [(at, f"{prose(at, 8, vocabulary=30)} {insults[at % 400] * (at < 2000)}") for at in range(20_000)]
+    model = train_toxicity(documents(spark, rows), spark.range(2000).toDF("doc_id"), 0.1, Training(min_evidence=3))
+    scores = [row.score for row in sorted(score_toxicity(documents(spark, [*enumerate(insults)] * 2), model).collect())]
+    assert len(model.features) > 1_500 and min(scores) > 0.5 and scores[::2] == scores[1::2]
+
+
 def test_without_examples_every_text_gets_the_prior(spark):
     model = train_toxicity(documents(spark, []), documents(spark, []), prior=0.1)
     assert score_toxicity(documents(spark, [(1, "text")]), model).first()[-2:] == (pytest.approx(0.1), 0)
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_dir):
+def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_path):
     scores = by_id(toxicity_scores(spark, sample_dir))
     judged = [(row["toxic"], scores[row["doc_id"]]) for row in sample_rows(sample_dir, "labels")]
     truth, predicted = np.array([(toxic, row.predicted) for toxic, row in judged if row.held_out]).T
     assert 2 * (truth & predicted).sum() / (truth.sum() + predicted.sum()) >= 0.7
+
+    labels = sample_rows(sample_dir, "labels")
+    flipped = [row | {"toxic": row["toxic"] ^ (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0)} for row in labels]
+    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
+    shutil.copyfile(f"{sample_dir}/documents.parquet", tmp_path / "documents.parquet")
+    assert by_id(toxicity_scores(spark, str(tmp_path))) == scores
