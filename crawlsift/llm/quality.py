@@ -83,7 +83,8 @@ def judge_quality(docs: DataFrame, policies: DataFrame, settings: QualityRules =
 
     A null text has no words, so it fails the base rules like an empty one. Long texts are read whole. A null stratum
     is the stratum "", and one without a policy faces the base rules only. A score equal to its cutoff passes. Each row
-    is judged alone, repeated or not and whatever its id. The results replace input columns of the same names.
+    is judged alone, repeated or not and whatever its id. The results replace input columns of the same names, and an
+    empty table gives an empty one.
     """
     return unwrapped(_judged(docs, policies, settings), *COUNTS, "base_failed", "failed_rules", "kept")
 

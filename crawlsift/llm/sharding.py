@@ -32,7 +32,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     The contents of a row play no part, so nulls, empty and long texts and repeated rows are placed like any others.
     With fewer rows than shards the last shards stay empty. The same seed on the same partitions gives the same
-    result. ``shard`` and ``slot`` replace input columns of those names.
+    result. ``shard`` and ``slot`` replace input columns of those names, and an empty table gives an empty one.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

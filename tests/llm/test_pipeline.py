@@ -62,6 +62,14 @@ def test_each_stage_removes_its_own_share_and_only_deduplication_runs_python(spa
     assert left["sharding"] == left["mixing"] < left["decontamination"] and 55 < left["mixing"].total() < 105
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_later_stages_take_null_and_empty_texts_too(spark, tmp_path, name, stage):
+    folder = write_corpus(tmp_path, rows := [*CLEAN[:20], *JUNK[:3], (None, None)])
+    kept = Counter(row.doc_id for row in stage(spark, frames.read_table(spark, folder, "documents"), folder).collect())
+    given = Counter(row[0] for row in rows)
+    assert Counter() < kept < given if name == "mixing" else kept == given
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     shards = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert shards.columns == [*DOCUMENTS.names, "shard", "slot"] and shards.collect() == []
