@@ -166,6 +166,7 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--last", type=date.fromisoformat, required=True)
     command(load_pages)
     command(snapshot)
+    command(repair)
     command(import_ledger).add_argument("--files", required=True, help="the folder of text ledgers")
     command(query).add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     return parser

@@ -49,7 +49,12 @@ def start_fetches(fetches: DataFrame, starts: DataFrame, current_only: bool) ->
     narrowed = skew.narrow_to(fetches, keys, ["url_key"])
     if narrowed is fetches:
         narrowed = skew.lookup(fetches, keys.distinct(), ["url_key"], "left_semi")
-    return skew.pick_per_key(narrowed, ["url_key"], ["page_id"]) if current_only else narrowed
+    if not current_only:
+        return narrowed
+    current = skew.pick_per_key(narrowed, ["url_key"], ["page_id"])
+    cores = fetches.sparkSession.sparkContext.defaultParallelism
+    # Adaptive execution would leave all the markup of a small table to one task, however long it takes to parse.
+    return current.repartition(cores) if skew.stored_bytes(fetches) <= cores * skew.BROADCAST_BYTES else current
 
 
 def _is_on_any(domains: Collection[str]) -> Column:

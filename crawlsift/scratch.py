@@ -12,7 +12,7 @@ from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from crawlsift import files
 
@@ -54,6 +54,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """The same in buckets, so that a join on the key leaves the rows in place. A task writes a file per key it has."""
+    path = new_folder(rows.sparkSession, "table")
+    table = save_bucketed(rows.sparkSession, rows.write.bucketBy(count, key), path)
+    _FOLDERS[table] = path
+    return table
+
+
+def save_bucketed(spark: SparkSession, writer: DataFrameWriter, path: str) -> DataFrame:
+    """Finish a bucketed write to a new folder, and return the table that it made."""
+    return catalogued(spark, lambda name: writer.saveAsTable(name, "parquet", path=files.qualified(spark, path)))
+
+
+def catalogued(spark: SparkSession, create: Callable[[str], object]) -> DataFrame:
+    """An external table that ``create`` enters under a given name. Spark knows of buckets only through its catalog.
+
+    The entry is dropped again at once, which leaves the files and the DataFrame as they are.
+    """
+    create(name := f"crawlsift_buckets_{uuid4().hex}")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
     """Materialize a loop's next state, then remove the files of the previous one, which :func:`materialize` made."""
     table = materialize(rows)

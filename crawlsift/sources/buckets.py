@@ -8,13 +8,13 @@ Fingerprints only say where to look: values are always compared in full.
 
 from dataclasses import dataclass
 from math import ceil, log2
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift import files
 from crawlsift.operators.skew import BROADCAST_BYTES, lookup
+from crawlsift.scratch import catalogued, save_bucketed
 
 KEY = ["site_id", "value"]
 FINGERPRINT = "fingerprint"
@@ -71,28 +71,16 @@ def with_spread_fingerprints(lines: DataFrame) -> DataFrame:
 
 def write_buckets(lines: DataFrame, folder: str, count: int, layout: LedgerLayout) -> None:
     """Write lines that have their fingerprints as one sorted file per bucket."""
-    spark, name = lines.sparkSession, _table_name()
     writer = lines.repartition(count, FINGERPRINT).write.bucketBy(count, FINGERPRINT).sortBy(FINGERPRINT)
-    writer.saveAsTable(name, "parquet", path=files.qualified(spark, folder), **layout.parquet_options)
-    spark.sql(f"DROP TABLE {name}")
+    save_bucketed(lines.sparkSession, writer.options(**layout.parquet_options), folder)
 
 
 def read_buckets(spark: SparkSession, folder: str, count: int) -> DataFrame:
     """The fingerprints, sites and values in a folder of buckets, such that the planner knows how they lie."""
-    name, location = _table_name(), files.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(
-        f"""CREATE TABLE {name} ({FINGERPRINT} bigint, site_id bigint, value string) USING parquet
+    location = files.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+    definition = f"""({FINGERPRINT} bigint, site_id bigint, value string) USING parquet
         CLUSTERED BY ({FINGERPRINT}) SORTED BY ({FINGERPRINT}) INTO {count} BUCKETS LOCATION '{location}'"""
-    )
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
-
-
-def _table_name() -> str:
-    """Spark knows of buckets only through its catalog. The table is external, so dropping it leaves the files."""
-    return f"crawlsift_buckets_{uuid4().hex}"
+    return catalogued(spark, lambda name: spark.sql(f"CREATE TABLE {name} {definition}"))
 
 
 def is_among(fingerprints: list[int]) -> Column:
