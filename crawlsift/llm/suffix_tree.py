@@ -6,26 +6,38 @@ sequence that occurs ``min_count`` times is considered, however large the corpus
 symbol, and the root tells them apart.
 
 Words, sequences and contexts grow with the corpus, so they stay tables. The most frequent rows of a table, its *head*,
-are broadcast, and its *tail* is joined to. Where the head ends changes the plan, never the model.
+are broadcast, and its *tail* is joined to, so no key of such a join is hot. Where the head ends changes the plan, never
+the model. A text has several sequences for each token, so they travel packed into arrays, one per hash bucket.
+Texts are never shuffled: they are stored as symbols in buckets, and the symbols of their tail words come to them.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlsift.llm.arrays import as_blobs, as_lists, in_chunks, offsets_of, positions_in, scramble, split_words
+from crawlsift.llm.arrays import (
+    as_blobs,
+    as_lists,
+    bytes_of,
+    in_chunks,
+    offsets_of,
+    positions_in,
+    scramble,
+    split_words,
+)
 from crawlsift.llm.columns import document_id, record, text_or_empty
-from crawlsift.llm.frames import stored
-from crawlsift.operators.skew import lookup, lookup_small
-from crawlsift.scratch import discard
+from crawlsift.llm.frames import STORING_SETTINGS, stored
+from crawlsift.scratch import discard, materialize_in_buckets
+from crawlsift.session import defaults
 
 # The symbols of the tree. Frequent words are numbered from FIRST_WORD. A sequence is the bytes of its symbols.
 START, END, RARE, FIRST_WORD = range(4)
@@ -36,7 +48,14 @@ HEAD_ROWS, HEAD_WORD_BYTES = 500_000, 48
 SIEVE_BLOCKS = 2**21
 # Counts of sequences are summed in one hash bucket for every so many tokens, which bounds the size of each.
 TOKENS_PER_BUCKET = 500_000
-SYMBOL_CHUNK_BYTES = 3 * 1024 * 1024
+# The tail is searched in one bucket for every so many scored tokens, or so many of its own rows.
+TOKENS_PER_SEARCH, ROWS_PER_SEARCH = 3_000_000, 300_000
+GAINS = ("gain", "retained")
+TEXT_CHUNK_BYTES, SYMBOL_CHUNK_BYTES = 5 * 1024 * 1024, 3 * 1024 * 1024
+# Each task's texts go to this many buckets, which evens those out.
+SHELVES_PER_TASK = 4
+# Lets a join on shelf and row use buckets that were made by the shelf alone.
+IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 # So many sequences are sieved at a time, which keeps their hashes in the processor's cache.
 CACHED_ROWS = 8192
 
@@ -65,7 +84,7 @@ class SuffixTree:
     """A fitted model. ``vocabulary`` has every ``word`` and its ``count``; ``alphabet`` adds a frequent one's symbol.
 
     ``gains`` has what each occurrence of a ``sequence`` adds to a text's log10 probability under the root, its
-    ``gain``, and whether it is a ``retained`` context, as 1 or 0.
+    ``gain``, and whether it is a ``retained`` context, as 1 or 0. The most frequent are listed even if both are 0.
     """
 
     vocabulary: DataFrame
@@ -103,8 +122,10 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     level = level.union(docs.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*marks))))
 
     encoded = _encoded(texts, alphabet)
-    symbols = stored(_with_tail_symbols(encoded, alphabet).select("text", "late"))
-    discard(encoded)
+    late = stored(_other_words(encoded, alphabet.where(~_is_head_word(alphabet))))
+    with defaults(docs.sparkSession, IN_PLACE):
+        symbols = stored(_with_late_symbols(encoded, late).select("text", "late"))
+    discard(encoded, late)
     # An empty level comes first, for a tree that is only its root.
     levels = [_smoothed(level.drop("probability").limit(0), level, settings)]
     for length in range(2, settings.max_depth + 2):
@@ -122,44 +143,49 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     Those are ``base_score`` and ``score``; ``mean_depth`` is the mean length of the contexts that the latter used. A
     null or empty text is one end token, and long ones are scored whole. Every input row gives a row, whatever its id.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives an empty one.
     """
 
     def by_root(count: Column) -> Column:
-        return F.log10((F.zeroifnull(count) + tree.settings.additive) / tree.denominator)
-
-    texts = docs.select(document_id(), text_or_empty().alias("text"))
-    encoded = _encoded(texts, tree.alphabet, by_root(F.col("count")))
-    in_head = _in_head(tree.gains)
-    tail = tree.gains.where(~in_head)
-    walked = stored(_walk_head(_with_tail_symbols(encoded, tree.alphabet), tree.gains.where(in_head), tree))
-
-    words = lookup_small(encoded.select("row_id", F.explode("others").alias("word")), tree.vocabulary, ["word"])
-    sequences = lookup(walked.select("row_id", F.explode("others").alias("sequence")), tail, ["sequence"], "inner")
-    shares = [
-        encoded.select("row_id", "doc_id", "n_tokens", "base_score"),
-        words.select("row_id", by_root(F.col("count")).alias("base_score"), F.isnull("count").alias("unknown")),
-        *(found.select("row_id", "gain", "retained") for found in (walked, sequences)),
-    ]
+        return F.log10((count + tree.settings.additive) / tree.denominator)
+
+    texts, word_score = docs.select(document_id(), text_or_empty().alias("text")), by_root(F.col("count"))
+    encoded = _encoded(texts, tree.alphabet, word_score)
+    rows = stored(encoded.select("row_id", "doc_id", "n_tokens", "base_score", F.size("others").alias("others")))
+    rare = tree.vocabulary.where(F.col("count") < tree.settings.min_count)
+    tail = tree.alphabet.where(~_is_head_word(tree.alphabet)).unionByName(rare, allowMissingColumns=True)
+    found = stored(_other_words(encoded, tail, F.count("*").alias("found"), F.sum(word_score).alias("their_score")))
+
+    in_head, tokens = _in_head(tree.gains), rows.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+    bucket_count = math.ceil(max(tokens / TOKENS_PER_SEARCH, tree.gains.count() / ROWS_PER_SEARCH, 1))
+    with defaults(docs.sparkSession, IN_PLACE):
+        walked = stored(_walk_head(_with_late_symbols(encoded, found), tree.gains.where(in_head), tree, bucket_count))
+    discard(encoded)
+    shares = _search_tail(walked.where("row_id IS NULL"), tree.gains.where(~in_head), bucket_count)
+    shares = shares.union(walked.where("row_id IS NOT NULL").select(shares.columns))
+    gains = stored(shares.groupBy("row_id").agg(*(F.sum(name).alias(name) for name in GAINS)))
+    discard(walked)
+
     text_count = tree.train_tokens - tree.vocabulary.agg(F.zeroifnull(F.sum("count"))).first()[0]
-    base_score = F.sum("base_score") + by_root(F.lit(text_count))
+    unknown = F.col("others") - F.zeroifnull("found")
+    word_scores = F.col("base_score") + F.zeroifnull("their_score") + unknown * by_root(F.lit(0))
+    base_score = word_scores + by_root(F.lit(text_count))
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), shares)
-        .groupBy("row_id")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.max("n_tokens").alias("n_tokens"),
-            (F.max("n_tokens") - F.count_if("unknown") - int(not text_count)).alias("n_known"),
+        rows.join(found, "row_id", "left")
+        .join(gains, "row_id")
+        .select(
+            "doc_id",
+            "n_tokens",
+            (F.col("n_tokens") - unknown - int(not text_count)).alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.sum("gain")).alias("score"),
-            (F.sum("retained") / F.max("n_tokens")).alias("mean_depth"),
+            (base_score + F.col("gain")).alias("score"),
+            (F.col("retained") / F.col("n_tokens")).alias("mean_depth"),
         )
-        .drop("row_id")
     )
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches):
+    for chunk in in_chunks(batches, TEXT_CHUNK_BYTES):
         yield pa.record_batch(pc.value_counts(split_words(chunk["text"])[0]).flatten(), ["word", "count"])
 
 
@@ -187,7 +213,7 @@ def _is_head_word(alphabet: DataFrame) -> Column:
 
 
 def _encoded(texts: DataFrame, alphabet: DataFrame, word_score: Column | float = 0.0) -> DataFrame:
-    """Each ``text`` as its symbols from START to END, with a ``row_id`` and the ``base_score`` of its head words.
+    """Each ``text`` as its symbols from START to END, with ``shelf``, ``row_id`` and its head words' ``base_score``.
 
     The ``others`` among its words are listed in order, and stand as RARE.
     """
@@ -198,7 +224,7 @@ def _encoded(texts: DataFrame, alphabet: DataFrame, word_score: Column | float =
         known = model.value["word"].combine_chunks()
         # A word that is not found has the position -1, and so gets what is appended here.
         numbers, scores = np.append(model.value["symbol"], RARE), np.append(model.value["score"], 0.0)
-        for chunk in in_chunks(batches):
+        for chunk in in_chunks(batches, TEXT_CHUNK_BYTES):
             words, owners = split_words(chunk["text"])
             found, bounds = positions_in(words, known), np.searchsorted(owners, np.arange(len(chunk) + 1))
             symbols = np.insert(numbers[found], np.repeat(bounds, 2)[1:-1], np.tile([START, END], len(chunk)))
@@ -212,18 +238,27 @@ def _encoded(texts: DataFrame, alphabet: DataFrame, word_score: Column | float =
 
     kept = "".join(f"{name} {kind}, " for name, kind in texts.drop("text").dtypes)
     encoded = texts.mapInArrow(encode, f"{kept}text binary, n_tokens long, base_score double, others array<string>")
-    return stored(encoded.withColumn("row_id", F.monotonically_increasing_id()))
+    shelf = F.spark_partition_id() * SHELVES_PER_TASK + F.col("row_id") % SHELVES_PER_TASK
+    shelved = encoded.withColumn("row_id", F.monotonically_increasing_id()).withColumn("shelf", shelf)
+    with defaults(spark := texts.sparkSession, STORING_SETTINGS):
+        return materialize_in_buckets(shelved, "shelf", int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _other_words(encoded: DataFrame, words: DataFrame, *sums: Column) -> DataFrame:
+    """Per ``row_id``, some sums over those of its other words that a table has, and their ``late`` symbols by place."""
+    others = encoded.select("shelf", "row_id", F.posexplode("others").alias("place", "word"))
+    found = (others.limit(0) if words.isEmpty() else others).join(_growing(words), "word")
+    late = F.collect_list(F.when(F.col("symbol").isNotNull(), F.struct("place", "symbol")))
+    return found.groupBy("shelf", "row_id").agg(late.alias("late"), *sums)
+
+
+def _with_late_symbols(encoded: DataFrame, late: DataFrame) -> DataFrame:
+    return encoded.join(_growing(late), ["shelf", "row_id"], "left").select("row_id", "text", "late")
 
 
-def _with_tail_symbols(encoded: DataFrame, alphabet: DataFrame) -> DataFrame:
-    """Each ``row_id`` and ``text`` with its ``late`` symbols: those of tail words, by place among its other words."""
-    tail = alphabet.where(~_is_head_word(alphabet))
-    if tail.isEmpty():
-        return encoded.select("row_id", "text", F.array().cast("array<struct<place: int, symbol: int>>").alias("late"))
-    others = encoded.select("row_id", F.posexplode("others").alias("place", "word"))
-    found = lookup_small(others, tail, ["word"], "inner")
-    late = found.groupBy("row_id").agg(F.collect_list(F.struct("place", "symbol")).alias("late"))
-    return lookup_small(encoded.select("row_id", "text"), stored(late), ["row_id"])
+def _growing(table: DataFrame) -> DataFrame:
+    """A table that is never broadcast: it grows with the corpus, and is far larger as a hash table than on disk."""
+    return table.hint("merge")
 
 
 def _symbols_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -251,8 +286,15 @@ def _as_sequences(windows: np.ndarray) -> pa.BinaryArray:
 
 
 def _as_windows(sequences: pa.BinaryArray, length: int) -> np.ndarray:
-    joined = pc.binary_join(as_lists(sequences, np.array([len(sequences)])), pa.scalar(b""))[0].as_py()
-    return np.frombuffer(joined, SYMBOL).reshape(-1, length)
+    return bytes_of(sequences)[0].view(SYMBOL).reshape(-1, length)
+
+
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows whose ``sequence`` has each length, and their symbols."""
+    lengths = pc.binary_length(batch["sequence"]).to_numpy() // SYMBOL.itemsize
+    for length in np.unique(lengths).tolist():
+        rows = batch.filter(lengths == length)
+        yield rows, _as_windows(rows["sequence"], length)
 
 
 def _hashes(windows: np.ndarray) -> np.ndarray:
@@ -314,19 +356,23 @@ def _without_first(name: str, symbols: int = 1) -> Column:
     return F.substr(name, F.lit(symbols * SYMBOL.itemsize + 1))
 
 
+def _context() -> Column:
+    """All but the last symbol of a ``sequence``. It is derived where it is needed, so that no shuffle carries it."""
+    return F.substr("sequence", F.lit(1), F.length("sequence") - SYMBOL.itemsize)
+
+
 def _smoothed(counts: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The ``probability`` of each sequence's last symbol after its ``context``, which had so many ``visits``.
+    """The ``probability`` of each sequence's last symbol after its context, which had so many ``visits``.
 
     It is smoothed towards what the context's parent ``expected``. The parts of a frequent sequence are frequent too, so
-    all are found among the ``shorter`` ones.
+    all are found among the ``shorter`` ones. Adaptive execution splits the partitions of the most common parts.
     """
-    context = F.substr("sequence", F.lit(1), F.length("sequence") - SYMBOL.itemsize)
-    parts = counts.withColumns({"context": context, "suffix": _without_first("sequence")})
-    parts = lookup_small(parts, shorter.selectExpr("sequence AS context", "count AS visits"), ["context"], "inner")
-    parents = shorter.selectExpr("sequence AS suffix", "probability AS expected")
+    parents = _growing(shorter.selectExpr("sequence AS suffix", "probability AS expected"))
+    contexts = _growing(shorter.selectExpr("sequence AS context", "count AS visits"))
+    parts = counts.join(parents, _without_first("sequence") == F.col("suffix")).drop("suffix")
+    parts = parts.join(contexts, _context() == F.col("context")).drop("context")
     weight = settings.prior_weight
-    probability = (F.col("count") + weight * F.col("expected")) / (F.col("visits") + weight)
-    return lookup_small(parts, parents, ["suffix"], "inner").drop("suffix").withColumn("probability", probability)
+    return parts.withColumn("probability", (F.col("count") + weight * F.col("expected")) / (F.col("visits") + weight))
 
 
 def _gains(sequences: DataFrame, log_tokens: float, settings: TreeSettings) -> DataFrame:
@@ -341,7 +387,7 @@ def _gains(sequences: DataFrame, log_tokens: float, settings: TreeSettings) -> D
     other_share = F.greatest(other_seen, F.lit(1)) / visits
     divergence = F.sum(seen * F.log(seen / (visits * expected))) + other_seen * F.log(other_share / other_expected)
     tested = stored(
-        sequences.groupBy("context", "visits").agg(
+        sequences.groupBy(_context().alias("context"), "visits").agg(
             (2 * divergence > settings.penalty * log_tokens * F.count("*")).alias("diverges"),
             F.log10((other_seen / other_expected + weight) / (visits + weight)).alias("escape"),
         )
@@ -350,11 +396,16 @@ def _gains(sequences: DataFrame, log_tokens: float, settings: TreeSettings) -> D
     # The path to a retained context stays too, even through contexts that failed the test themselves.
     path = F.array("context", *(_without_first("context", symbols) for symbols in range(1, settings.max_depth)))
     on_paths = tested.where("diverges").select(F.explode(path).alias("context")).distinct()
-    contexts = stored(tested.join(on_paths, "context", "left_semi"))
-    listed = lookup_small(sequences, contexts.select("context", "escape"), ["context"], "inner")
+    contexts = stored(tested.join(_growing(on_paths), "context", "left_semi"))
+    discard(tested)
+    ratios = sequences.select("sequence", "count", F.log10(F.col("probability") / expected).alias("ratio"))
+    listed = ratios.join(_growing(contexts.select("context", "escape")), _context() == F.col("context"))
+    # A very frequent sequence that the sieve let through by chance would flood one bucket of the tail.
+    frequent = sequences.where(_in_head(sequences)).select("sequence", "count", F.lit(0.0), F.lit(0))
     return (
-        listed.select("sequence", "count", F.log10(F.col("probability") / expected) - F.col("escape"), F.lit(0))
+        listed.select("sequence", "count", F.col("ratio") - F.col("escape"), F.lit(0))
         .union(contexts.select("context", "visits", "escape", F.lit(1)))
+        .union(frequent)
         .toDF("sequence", "count", "gain", "retained")
         .groupBy("sequence", "count")
         .agg(F.sum("gain").alias("gain"), F.sum("retained").alias("retained"))
@@ -367,9 +418,7 @@ def _sieve(table: DataFrame) -> np.ndarray:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = pc.binary_length(batch["sequence"]).to_numpy() // SYMBOL.itemsize
-            for length in np.unique(lengths).tolist():
-                windows = _as_windows(batch["sequence"].filter(lengths == length), length)
+            for _, windows in _by_length(batch):
                 yield pa.record_batch(list(_sieve_places(windows, block_count)), ["block", "bit"])
 
     bits = table.select("sequence").mapInArrow(place, "block long, bit long")
@@ -393,32 +442,99 @@ def _passes(windows: np.ndarray, sieve: np.ndarray) -> np.ndarray:
     return passed
 
 
-def _walk_head(texts: DataFrame, head: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Per encoded text, the sums of ``gain`` and ``retained`` over the head, and ``others`` that may be in the tail."""
+class _GainTable:
+    """The gains of some sequences of one length, found by their symbols."""
+
+    def __init__(self, rows: pa.Table, length: int):
+        self.windows = _as_windows(rows["sequence"].combine_chunks(), length)
+        # A sequence that is not found has the position -1, and so gets the zero that is appended here.
+        self.gains = {name: np.append(rows[name], 0.0) for name in GAINS}
+
+    @cached_property
+    def _prefixes(self) -> list[pd.Index]:
+        """Per length from 2, the distinct prefixes: each as the number of the shorter one and its last symbol."""
+        numbers, indexes = self.windows[:, 0].astype(np.int64), []
+        for symbols in self.windows.T[1:] if self.windows.shape[1] > 1 else self.windows.T:
+            numbers, prefixes = pd.factorize(numbers << 32 | symbols)
+            indexes.append(pd.Index(prefixes))
+        return indexes
+
+    def positions(self, windows: np.ndarray) -> np.ndarray:
+        numbers = windows[:, 0].astype(np.int64)
+        for prefixes, symbols in zip(self._prefixes, windows.T[-len(self._prefixes) :]):
+            numbers = prefixes.get_indexer(numbers << 32 | symbols)
+        return numbers
+
+
+def _walk_head(texts: DataFrame, head: DataFrame, tree: SuffixTree, bucket_count: int) -> DataFrame:
+    """Rows of two kinds: a text's ``row_id`` with its gains from the head, and a pack of what may be in the tail.
+
+    A pack has the ``sequences`` of one ``length`` and ``bucket`` from some ``row_ids``, ``sizes`` of them from each.
+    """
     rows, lengths = head.drop("count").toArrow(), range(1, tree.settings.max_depth + 2)
     sizes = pc.binary_length(rows["sequence"])
-    heads = {length: rows.filter(pc.equal(sizes, length * SYMBOL.itemsize)) for length in lengths}
+    heads = {length: _GainTable(rows.filter(pc.equal(sizes, length * SYMBOL.itemsize)), length) for length in lengths}
     model = texts.sparkSession.sparkContext.broadcast((heads, _sieve(tree.gains)))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_walk_chunk(chunk, *model.value) for chunk in in_chunks(batches, SYMBOL_CHUNK_BYTES))
+        for chunk in in_chunks(batches, SYMBOL_CHUNK_BYTES):
+            yield from _walk_chunk(chunk, *model.value, bucket_count).to_batches()
 
-    return texts.mapInArrow(walk, "row_id long, gain double, retained double, others array<binary>")
+    packs = "bucket long, length long, sequences binary, row_ids array<long>, sizes array<long>"
+    return texts.mapInArrow(walk, f"row_id long, gain double, retained double, {packs}")
 
 
-def _walk_chunk(chunk: pa.RecordBatch, heads: dict[int, pa.Table], sieve: np.ndarray) -> pa.RecordBatch:
+def _walk_chunk(chunk: pa.RecordBatch, heads: dict[int, _GainTable], sieve: np.ndarray, bucket_count: int) -> pa.Table:
     symbols, symbol_owners = _symbols_of(chunk)
-    sums, others, other_owners = {name: np.zeros(len(chunk)) for name in ("gain", "retained")}, [], []
+    sums, packs, row_ids = {name: np.zeros(len(chunk)) for name in GAINS}, [], chunk["row_id"].to_numpy()
     for length, head in heads.items():
         windows = _windows(symbols, length)
         starts = np.flatnonzero(_within_text(symbol_owners, length) & _passes(windows, sieve))
-        sequences, owners = _as_sequences(windows.take(starts, axis=0)), symbol_owners[starts]
-        found = positions_in(sequences, head["sequence"].combine_chunks())
+        found = head.positions(windows.take(starts, axis=0))
         for name, values in sums.items():
-            values += np.bincount(owners, np.append(head[name], 0.0)[found], len(chunk))
-        others.append(sequences.filter(found < 0))
-        other_owners.append(owners[found < 0])
-    owners = np.concatenate(other_owners)
-    by_owner = pa.concat_arrays(others).take(np.argsort(owners, kind="stable"))
-    listed = as_lists(by_owner, np.bincount(owners, minlength=len(chunk)))
-    return pa.record_batch({"row_id": chunk["row_id"], **sums, "others": listed})
+            values += np.bincount(symbol_owners[starts], head.gains[name][found], len(chunk))
+        others = starts[found < 0]
+        packs.append(_packed(windows.take(others, axis=0), row_ids[symbol_owners[others]], bucket_count))
+    return pa.concat_tables([pa.table({"row_id": row_ids, **sums}), *packs], promote_options="default")
+
+
+def _buckets_of(windows: np.ndarray, bucket_count: int) -> np.ndarray:
+    return ((_hashes(windows) >> 32) * bucket_count >> 32).view(np.int64)
+
+
+def _packed(windows: np.ndarray, row_ids: np.ndarray, bucket_count: int) -> pa.Table:
+    buckets, order = np.divmod(np.sort(_buckets_of(windows, bucket_count) << 32 | np.arange(len(windows))), 2**32)
+    row_ids, opens_pack = row_ids[order], np.diff(buckets, prepend=-1) != 0
+    packs, runs = np.flatnonzero(opens_pack), np.flatnonzero(opens_pack | (np.diff(row_ids, prepend=-1) != 0))
+    runs_per_pack = np.diff(np.searchsorted(runs, packs), append=len(runs))
+    columns = {
+        "bucket": buckets[packs],
+        "length": np.full(len(packs), windows.shape[1]),
+        "sequences": as_blobs(windows.take(order, axis=0), np.diff(packs, append=len(order))),
+        "row_ids": as_lists(row_ids[runs], runs_per_pack),
+        "sizes": as_lists(np.diff(runs, append=len(order)), runs_per_pack),
+    }
+    return pa.table(columns)
+
+
+def _search_tail(packs: DataFrame, tail: DataFrame, bucket_count: int) -> DataFrame:
+    """What the packs of each bucket and length gain in the tail, by ``row_id``."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, windows in _by_length(batch):
+                placed = rows.append_column("bucket", pa.array(_buckets_of(windows, bucket_count)))
+                yield placed.append_column("length", pa.array(np.full(len(rows), windows.shape[1])))
+
+    def search(key: tuple[pa.Scalar, pa.Scalar], wanted: pa.Table, listed: pa.Table) -> pa.Table:
+        table = _GainTable(listed, length := key[1].as_py())
+        found = table.positions(_as_windows(wanted["sequences"].combine_chunks(), length))
+        owners, row_ids = pd.factorize(np.array(pc.list_flatten(wanted["row_ids"])))
+        owners = np.repeat(owners, np.array(pc.list_flatten(wanted["sizes"])))
+        sums = {name: np.bincount(owners, table.gains[name][found], len(row_ids)).astype(float) for name in GAINS}
+        return pa.table({"row_id": row_ids, **sums}).filter(np.logical_or(*sums.values()))
+
+    tail = tail.select("sequence", *GAINS)
+    listed = tail.mapInArrow(place, f"{tail.schema.toNullable().toDDL()}, bucket long, length long")
+    together = packs.groupBy("bucket", "length").cogroup(listed.groupBy("bucket", "length"))
+    return together.applyInArrow(search, "row_id long, gain double, retained double")

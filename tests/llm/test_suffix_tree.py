@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from crawlsift.llm import suffix_tree
 from crawlsift.llm.queries import suffix_tree_scores
 from crawlsift.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
-from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, sample_rows, words_of
+from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, plan_of, sample_rows, words_of
 
 
 def tokens_of(text):
@@ -95,12 +96,18 @@ def test_a_phrase_seen_five_times_keeps_its_contexts_among_millions_of_tokens(sp
 def test_joined_words_and_contexts_score_as_broadcast_ones_do(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "HEAD_ROWS", 4)
     monkeypatch.setattr(suffix_tree, "SIEVE_BLOCKS", 2)
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_SEARCH", 100)
+    monkeypatch.setattr("crawlsift.llm.frames.ONE_TASK_BYTES", 0)
+    plans, stored = [], suffix_tree.stored
+    monkeypatch.setattr(suffix_tree, "stored", lambda rows: plans.append(plan_of(rows)) or stored(rows))
     chance = random.Random(2)
     training = [patterned_text(chance) for _ in range(150)] + ODD_TEXTS
     tested = [patterned_text(chance) for _ in range(20)] + ODD_TEXTS
     tree = fit_suffix_tree(documents(spark, enumerate(training)))
     joined = by_id(score_texts(documents(spark, enumerate(tested)), tree))
     monkeypatch.undo()
+    above_texts = re.findall(r"(.*)\n.*FileScan parquet \S*\[text#.*Bucketed: true", "".join(plans))
+    assert len(above_texts) == 2 and all("Sort [" in line for line in above_texts)
     broadcast = by_id(score_texts(documents(spark, enumerate(tested)), tree))
 
     expected = plain_scorer(training, TreeSettings())
