@@ -50,12 +50,21 @@ SIEVE_BLOCKS = 2**21
 TOKENS_PER_BUCKET = 500_000
 # The tail is searched in one bucket for every so many scored tokens, or so many of its own rows.
 TOKENS_PER_SEARCH, ROWS_PER_SEARCH = 3_000_000, 300_000
+# What the buckets find is added up for so many texts at a time.
+ROWS_PER_SUM = 8192
 GAINS = ("gain", "retained")
 TEXT_CHUNK_BYTES, SYMBOL_CHUNK_BYTES = 5 * 1024 * 1024, 3 * 1024 * 1024
 # Each task's texts go to this many buckets, which evens those out.
 SHELVES_PER_TASK = 4
-# Lets a join on shelf and row use buckets that were made by the shelf alone.
-IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+FOR_SYMBOLS = STORING_SETTINGS | {
+    # Symbols are skewed but seldom repeat in runs, so only a codec that codes by frequency shrinks them.
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Lets a join on shelf and row use buckets that were made by the shelf alone.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+# Packs are compressed for the same reason, unless they average no more rows than this.
+UNZIPPED_ROWS = 64
 # So many sequences are sieved at a time, which keeps their hashes in the processor's cache.
 CACHED_ROWS = 8192
 
@@ -123,7 +132,7 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
 
     encoded = _encoded(texts, alphabet)
     late = stored(_other_words(encoded, alphabet.where(~_is_head_word(alphabet))))
-    with defaults(docs.sparkSession, IN_PLACE):
+    with defaults(docs.sparkSession, FOR_SYMBOLS):
         symbols = stored(_with_late_symbols(encoded, late).select("text", "late"))
     discard(encoded, late)
     # An empty level comes first, for a tree that is only its root.
@@ -158,7 +167,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     in_head, tokens = _in_head(tree.gains), rows.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
     bucket_count = math.ceil(max(tokens / TOKENS_PER_SEARCH, tree.gains.count() / ROWS_PER_SEARCH, 1))
-    with defaults(docs.sparkSession, IN_PLACE):
+    with defaults(docs.sparkSession, FOR_SYMBOLS):
         walked = stored(_walk_head(_with_late_symbols(encoded, found), tree.gains.where(in_head), tree, bucket_count))
     discard(encoded)
     shares = _search_tail(walked.where("row_id IS NULL"), tree.gains.where(~in_head), bucket_count)
@@ -240,7 +249,7 @@ def _encoded(texts: DataFrame, alphabet: DataFrame, word_score: Column | float =
     encoded = texts.mapInArrow(encode, f"{kept}text binary, n_tokens long, base_score double, others array<string>")
     shelf = F.spark_partition_id() * SHELVES_PER_TASK + F.col("row_id") % SHELVES_PER_TASK
     shelved = encoded.withColumn("row_id", F.monotonically_increasing_id()).withColumn("shelf", shelf)
-    with defaults(spark := texts.sparkSession, STORING_SETTINGS):
+    with defaults(spark := texts.sparkSession, FOR_SYMBOLS):
         return materialize_in_buckets(shelved, "shelf", int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
@@ -289,6 +298,23 @@ def _as_windows(sequences: pa.BinaryArray, length: int) -> np.ndarray:
     return bytes_of(sequences)[0].view(SYMBOL).reshape(-1, length)
 
 
+def _pack(rows: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+    """Consecutive runs of a matrix of symbols, each as it is or, with its number of ``zipped_rows``, byte by byte."""
+    if len(rows) <= UNZIPPED_ROWS * len(sizes):
+        return {"packed": as_blobs(rows, sizes), "zipped_rows": np.zeros_like(sizes)}
+    runs = np.split(rows.view(np.uint8), offsets_of(sizes)[1:-1])
+    return {"packed": pa.array([pa.compress(run.T.tobytes(), "zstd", True) for run in runs]), "zipped_rows": sizes}
+
+
+def _unpack(packs: pa.Table, width: int) -> np.ndarray:
+    """The rows of the packs that are not zipped, followed by those of the others."""
+    runs = [_as_windows(packs.filter(pc.field("zipped_rows") == 0)["packed"].combine_chunks(), width)]
+    for pack in packs.filter(pc.field("zipped_rows") > 0).select(["packed", "zipped_rows"]).to_pylist():
+        planes = pa.decompress(pack["packed"], pack["zipped_rows"] * width * SYMBOL.itemsize, "zstd")
+        runs.append(np.frombuffer(planes, np.uint8).reshape(-1, pack["zipped_rows"]).T.copy().view(SYMBOL))
+    return np.concatenate(runs, dtype=SYMBOL)
+
+
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The rows whose ``sequence`` has each length, and their symbols."""
     lengths = pc.binary_length(batch["sequence"]).to_numpy() // SYMBOL.itemsize
@@ -340,15 +366,15 @@ def _frequent_sequences(
                 possible &= parts[:-1] & parts[1:]
             counted, buckets = _combined(_windows(symbols, length).compress(possible, axis=0), bucket_count)
             used, sizes = np.unique(buckets, return_counts=True)
-            yield pa.record_batch([used, as_blobs(counted, sizes)], ["bucket", "packed"])
+            yield pa.record_batch({"bucket": used} | _pack(counted, sizes))
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        counted = _as_windows(bucket["packed"].combine_chunks(), length + 1)
+        counted = _unpack(bucket, length + 1)
         distinct = _as_sequences(counted[:, :-1]).dictionary_encode()
         sums = np.bincount(distinct.indices.to_numpy(), counted[:, -1]).astype(np.int64)
         return pa.table([distinct.dictionary, sums], ["sequence", "count"]).filter(sums >= least)
 
-    counted = texts.mapInArrow(count, "bucket long, packed binary")
+    counted = texts.mapInArrow(count, "bucket long, packed binary, zipped_rows long")
     return counted.groupBy("bucket").applyInArrow(add_up, "sequence binary, count long")
 
 
@@ -469,7 +495,7 @@ class _GainTable:
 def _walk_head(texts: DataFrame, head: DataFrame, tree: SuffixTree, bucket_count: int) -> DataFrame:
     """Rows of two kinds: a text's ``row_id`` with its gains from the head, and a pack of what may be in the tail.
 
-    A pack has the ``sequences`` of one ``length`` and ``bucket`` from some ``row_ids``, ``sizes`` of them from each.
+    A pack has the sequences of one ``length`` and ``bucket`` from some ``row_ids``, ``sizes`` of them from each.
     """
     rows, lengths = head.drop("count").toArrow(), range(1, tree.settings.max_depth + 2)
     sizes = pc.binary_length(rows["sequence"])
@@ -480,7 +506,7 @@ def _walk_head(texts: DataFrame, head: DataFrame, tree: SuffixTree, bucket_count
         for chunk in in_chunks(batches, SYMBOL_CHUNK_BYTES):
             yield from _walk_chunk(chunk, *model.value, bucket_count).to_batches()
 
-    packs = "bucket long, length long, sequences binary, row_ids array<long>, sizes array<long>"
+    packs = "bucket long, length long, packed binary, zipped_rows long, row_ids array<long>, sizes array<long>"
     return texts.mapInArrow(walk, f"row_id long, gain double, retained double, {packs}")
 
 
@@ -494,7 +520,7 @@ def _walk_chunk(chunk: pa.RecordBatch, heads: dict[int, _GainTable], sieve: np.n
         for name, values in sums.items():
             values += np.bincount(symbol_owners[starts], head.gains[name][found], len(chunk))
         others = starts[found < 0]
-        packs.append(_packed(windows.take(others, axis=0), row_ids[symbol_owners[others]], bucket_count))
+        packs.append(_by_bucket(windows.take(others, axis=0), row_ids[symbol_owners[others]], bucket_count))
     return pa.concat_tables([pa.table({"row_id": row_ids, **sums}), *packs], promote_options="default")
 
 
@@ -502,7 +528,7 @@ def _buckets_of(windows: np.ndarray, bucket_count: int) -> np.ndarray:
     return ((_hashes(windows) >> 32) * bucket_count >> 32).view(np.int64)
 
 
-def _packed(windows: np.ndarray, row_ids: np.ndarray, bucket_count: int) -> pa.Table:
+def _by_bucket(windows: np.ndarray, row_ids: np.ndarray, bucket_count: int) -> pa.Table:
     buckets, order = np.divmod(np.sort(_buckets_of(windows, bucket_count) << 32 | np.arange(len(windows))), 2**32)
     row_ids, opens_pack = row_ids[order], np.diff(buckets, prepend=-1) != 0
     packs, runs = np.flatnonzero(opens_pack), np.flatnonzero(opens_pack | (np.diff(row_ids, prepend=-1) != 0))
@@ -510,7 +536,7 @@ def _packed(windows: np.ndarray, row_ids: np.ndarray, bucket_count: int) -> pa.T
     columns = {
         "bucket": buckets[packs],
         "length": np.full(len(packs), windows.shape[1]),
-        "sequences": as_blobs(windows.take(order, axis=0), np.diff(packs, append=len(order))),
+        **_pack(windows.take(order, axis=0), np.diff(packs, append=len(order))),
         "row_ids": as_lists(row_ids[runs], runs_per_pack),
         "sizes": as_lists(np.diff(runs, append=len(order)), runs_per_pack),
     }
@@ -518,23 +544,38 @@ def _packed(windows: np.ndarray, row_ids: np.ndarray, bucket_count: int) -> pa.T
 
 
 def _search_tail(packs: DataFrame, tail: DataFrame, bucket_count: int) -> DataFrame:
-    """What the packs of each bucket and length gain in the tail, by ``row_id``."""
+    """What each ``row_id`` gains in the tail. Most texts gain in most buckets, so those shares travel packed too."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, windows in _by_length(batch):
-                placed = rows.append_column("bucket", pa.array(_buckets_of(windows, bucket_count)))
-                yield placed.append_column("length", pa.array(np.full(len(rows), windows.shape[1])))
-
-    def search(key: tuple[pa.Scalar, pa.Scalar], wanted: pa.Table, listed: pa.Table) -> pa.Table:
-        table = _GainTable(listed, length := key[1].as_py())
-        found = table.positions(_as_windows(wanted["sequences"].combine_chunks(), length))
-        owners, row_ids = pd.factorize(np.array(pc.list_flatten(wanted["row_ids"])))
-        owners = np.repeat(owners, np.array(pc.list_flatten(wanted["sizes"])))
-        sums = {name: np.bincount(owners, table.gains[name][found], len(row_ids)).astype(float) for name in GAINS}
-        return pa.table({"row_id": row_ids, **sums}).filter(np.logical_or(*sums.values()))
+                yield rows.append_column("bucket", pa.array(_buckets_of(windows, bucket_count)))
+
+    def search(wanted: pa.Table, listed: pa.Table) -> pa.Table:
+        shares = [pa.table({"row_id": np.empty(0, np.int64)} | dict.fromkeys(GAINS, np.empty(0)))]
+        for length in wanted["length"].unique().to_pylist():
+            own = wanted.filter(pc.field("length") == length).sort_by("zipped_rows")
+            has_length = pc.binary_length(pc.field("sequence")) == length * SYMBOL.itemsize
+            table = _GainTable(listed.filter(has_length), length)
+            found = table.positions(_unpack(own, length))
+            starts = offsets_of(np.array(pc.list_flatten(own["sizes"])))[:-1]
+            sums = {name: np.add.reduceat(table.gains[name][found], starts) for name in GAINS}
+            shares.append(pa.table({"row_id": pc.list_flatten(own["row_ids"])} | sums))
+        summed = _summed_by_row(pa.concat_tables(shares))
+        batches, sizes = np.unique(np.array(summed["row_id"]) // ROWS_PER_SUM, return_counts=True)
+        lists = {name: as_lists(summed[name].combine_chunks(), sizes) for name in summed.schema.names}
+        return pa.table({"batch": batches} | lists)
+
+    def add_up(shares: pa.Table) -> pa.Table:
+        return _summed_by_row(pa.table({name: pc.list_flatten(shares[name]) for name in ("row_id", *GAINS)}))
 
     tail = tail.select("sequence", *GAINS)
-    listed = tail.mapInArrow(place, f"{tail.schema.toNullable().toDDL()}, bucket long, length long")
-    together = packs.groupBy("bucket", "length").cogroup(listed.groupBy("bucket", "length"))
-    return together.applyInArrow(search, "row_id long, gain double, retained double")
+    listed = tail.mapInArrow(place, f"{tail.schema.toNullable().toDDL()}, bucket long")
+    together = packs.groupBy("bucket").cogroup(listed.groupBy("bucket"))
+    found = together.applyInArrow(search, "batch long, row_id array<long>, gain array<double>, retained array<double>")
+    return found.groupBy("batch").applyInArrow(add_up, "row_id long, gain double, retained double")
+
+
+def _summed_by_row(shares: pa.Table) -> pa.Table:
+    sums = shares.group_by("row_id", use_threads=False).aggregate([(name, "sum") for name in GAINS])
+    return pa.table({"row_id": sums["row_id"]} | {name: sums[f"{name}_sum"] for name in GAINS}).sort_by("row_id")

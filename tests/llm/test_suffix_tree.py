@@ -5,6 +5,8 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,13 +98,13 @@ def test_a_phrase_seen_five_times_keeps_its_contexts_among_millions_of_tokens(sp
 def test_joined_words_and_contexts_score_as_broadcast_ones_do(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "HEAD_ROWS", 4)
     monkeypatch.setattr(suffix_tree, "SIEVE_BLOCKS", 2)
-    monkeypatch.setattr(suffix_tree, "TOKENS_PER_SEARCH", 100)
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_SEARCH", 300)
     monkeypatch.setattr("crawlsift.llm.frames.ONE_TASK_BYTES", 0)
     plans, stored = [], suffix_tree.stored
     monkeypatch.setattr(suffix_tree, "stored", lambda rows: plans.append(plan_of(rows)) or stored(rows))
     chance = random.Random(2)
     training = [patterned_text(chance) for _ in range(150)] + ODD_TEXTS
-    tested = [patterned_text(chance) for _ in range(20)] + ODD_TEXTS
+    tested = [patterned_text(chance) for _ in range(20)] + ODD_TEXTS + [" ".join(training[:40])]
     tree = fit_suffix_tree(documents(spark, enumerate(training)))
     joined = by_id(score_texts(documents(spark, enumerate(tested)), tree))
     monkeypatch.undo()
@@ -116,6 +118,13 @@ def test_joined_words_and_contexts_score_as_broadcast_ones_do(spark, monkeypatch
         assert tuple(joined[at]) == pytest.approx(tuple(broadcast[at]))
 
 
+@pytest.mark.parametrize("sizes", [[], [1, 3], [500, 1, 70]])
+def test_packs_give_back_their_rows(sizes):
+    rows = np.random.default_rng(0).integers(0, 2**31, (sum(sizes), 3)).astype(suffix_tree.SYMBOL)
+    packs = pa.table(suffix_tree._pack(rows, np.array(sizes, np.int64)))
+    assert suffix_tree._unpack(packs, 3).tobytes() == rows.tobytes()
+
+
 def test_root_scores_of_the_sample(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_dir, "documents")}
     held_out = {key for key in texts if zlib.crc32(str(key).encode()) % 10 == 0}
