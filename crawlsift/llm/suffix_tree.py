@@ -142,8 +142,9 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
         counts = stored(_frequent_sequences(symbols, length, shorter, settings.min_count, tokens))
         levels.append(level := stored(_smoothed(counts, level, settings)))
         discard(counts)
-    gains = stored(_gains(reduce(DataFrame.unionByName, levels), math.log(max(tokens, 2)), settings))
-    discard(symbols, *levels)
+    discard(symbols)
+    gains = _gains(reduce(DataFrame.unionByName, levels), math.log(max(tokens, 2)), settings)
+    discard(*levels)
     return SuffixTree(vocabulary, alphabet, gains, tokens, denominator, settings)
 
 
@@ -428,7 +429,7 @@ def _gains(sequences: DataFrame, log_tokens: float, settings: TreeSettings) -> D
     listed = ratios.join(_growing(contexts.select("context", "escape")), _context() == F.col("context"))
     # A very frequent sequence that the sieve let through by chance would flood one bucket of the tail.
     frequent = sequences.where(_in_head(sequences)).select("sequence", "count", F.lit(0.0), F.lit(0))
-    return (
+    gains = stored(
         listed.select("sequence", "count", F.col("ratio") - F.col("escape"), F.lit(0))
         .union(contexts.select("context", "visits", "escape", F.lit(1)))
         .union(frequent)
@@ -436,6 +437,8 @@ def _gains(sequences: DataFrame, log_tokens: float, settings: TreeSettings) -> D
         .groupBy("sequence", "count")
         .agg(F.sum("gain").alias("gain"), F.sum("retained").alias("retained"))
     )
+    discard(contexts)
+    return gains
 
 
 def _sieve(table: DataFrame) -> np.ndarray:
