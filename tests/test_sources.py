@@ -42,6 +42,13 @@ def test_a_replacement_may_derive_from_the_table_and_deletes_nothing(spark, tmp_
     assert len(store.unused_folders()) == 1
 
 
+def test_a_table_in_the_earlier_format_is_not_taken_for_empty(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    (tmp_path / "_commits" / "0000000000.append.0123456789ab.import").touch()
+    with pytest.raises(ValueError, match="earlier format"):
+        Ledger(spark, str(tmp_path)).read()
+
+
 def test_upserts_are_folded_once_they_pile_up(spark, tmp_path):
     store = Store(spark, str(tmp_path), "key int, version int")
     table = KeyedStore(store, lambda rows: pick_per_key(rows, ["key"], ["version"]), max_pending=2)
