@@ -3,9 +3,12 @@
 1. One scan sketches every document. Equal shingle sets, however many, become one *node*.
 2. Banding puts nodes in buckets. Each is paired only with its bucket's smallest node. Signatures verify those pairs,
    a node's most promising ones are confirmed on the full sets, and large-star/small-star makes components of the links.
-3. A bucket that lies in one component has nothing more to give. The others are settled exactly: nodes with too many
-   shingles of their own to match anything drop out, and the rest are compared block against block, skipping blocks of
-   one component. Only links that span the result leave a task.
+3. A bucket that lies in one component has nothing more to give. The others are settled exactly. Nodes with too many
+   shingles of their own to match anything drop out. A bucket too heavy for one task gives way to a bucket for each of
+   its nodes' rarest shingles (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+4. The rest are compared in blocks. A node goes to another block only if it shares a bucket with a node of another
+   component there, so a long chain of overlapping texts costs a few comparisons each. Only links that span the result
+   leave a task.
 
 The components are therefore those of all truly similar pairs that share a band. Texts are never shuffled while their
 ids can be broadcast, and shingle sets exist only for nodes that share a bucket.
@@ -21,10 +24,11 @@ from pyspark.sql import functions as F
 
 from crawlsift.llm import minhash
 from crawlsift.llm.arrays import as_lists, in_chunks
-from crawlsift.llm.columns import document_id, record, text_or_empty
+from crawlsift.llm.columns import document_id, text_or_empty
 from crawlsift.llm.components import connected_components
 from crawlsift.llm.frames import fits_one_task, stored, unwrapped, with_aggregate, wrapped
 from crawlsift.llm.minhash import MinHash
+from crawlsift.operators.ordered import in_order
 from crawlsift.operators.skew import lookup, lookup_small
 
 # A block weighs this much, a node its shingles plus NODE_WEIGHT: that bounds both the sets and the matrix in a task.
@@ -91,11 +95,11 @@ def _components(texts: DataFrame, nodes: DataFrame, settings: MinHash, block_wei
     unsettled = stored(_in_mixed_buckets(labelled, "root"))
     if not unsettled.isEmpty():
         able = _able_to_match(sets.join(unsettled.select("node").distinct(), "node"), settings)
-        remaining = lookup_small(unsettled.drop("leader"), able, ["node"], "left_semi")
-        unsettled = stored(_in_mixed_buckets(remaining, "root"))
+        remaining = lookup_small(unsettled.drop("leader"), able, ["node"], "inner")
+        unsettled = _split_crowded(stored(_in_mixed_buckets(remaining, "root")), sets, settings, block_weight)
     if unsettled.isEmpty():
         return roots
-    links = stored(_compare_blocks(_blocks(unsettled, sets, block_weight), sets, settings))
+    links = stored(_compare_blocks(_visits(unsettled, _blocks(unsettled, block_weight)), sets, settings))
     return roots if links.isEmpty() else connected_components(links.union(roots))
 
 
@@ -153,45 +157,85 @@ def _similar[Numbers: (Column, np.ndarray)](shared: Numbers, summed_sizes: Numbe
 
 
 def _able_to_match(sets: DataFrame, settings: MinHash) -> DataFrame:
-    """The nodes that share enough shingles with all the others together. This clears buckets made by boilerplate."""
+    """Each ``node``, with its ``size``, that shares enough with all the others together. Boilerplate alone is not."""
     holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     own = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
     counted = sets.select("node", "size").join(own.groupBy("node").count(), "node", "left").fillna(0)
     shared = F.col("size") - F.col("count")
-    return stored(counted.where(100 * shared >= settings.percent * F.col("size")).select("node"))
+    return stored(counted.where(100 * shared >= settings.percent * F.col("size")).select("node", "size"))
 
 
-def _blocks(unsettled: DataFrame, sets: DataFrame, block_weight: int) -> DataFrame:
-    """Each node's ``root``, its ``pool``, and its ``block`` among the pool's ``block_count``.
+def _weight() -> Column:
+    return F.col("size") + NODE_WEIGHT
 
-    Buckets that overlap form an ``area``, so that no pair is compared twice. In an area, each component that fills a
-    block is the ``owner`` of a pool, and all others share one.
+
+def _split_crowded(members: DataFrame, sets: DataFrame, settings: MinHash, block_weight: int) -> DataFrame:
+    """Replace the buckets that outweigh a block by buckets of rare shingles, in which all their similar pairs meet."""
+    crowded = stored(members.groupBy("bucket").agg(F.sum(_weight()).alias("load")).where(F.col("load") > block_weight))
+    if crowded.isEmpty():
+        return members
+    nodes = lookup_small(members, crowded, ["bucket"], "left_semi").select("node", "root", "size").distinct()
+    split = _in_mixed_buckets(_by_rare_shingles(stored(nodes), sets, settings.percent), "root")
+    return stored(lookup_small(members, crowded, ["bucket"], "left_anti").unionByName(split))
+
+
+def _by_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Put each node in a ``bucket`` for every shingle that could be the rarest one it shares with a similar node.
+
+    All that two nodes share then lies from that shingle on, which bounds the size of a partner: the node's ``reach``.
     """
-    areas = connected_components(unsettled.select("node", "leader").distinct()).toDF("node", "area")
-    nodes = stored(
-        lookup_small(unsettled.select("node", "root").distinct(), areas, ["node"])
-        .join(sets.select("node", (F.col("size") + NODE_WEIGHT).alias("weight")), "node")
-        .withColumn("area", F.coalesce("area", "node"))
-    )
-    in_one_task, weight = fits_one_task(nodes), F.sum("weight")
-    nodes = with_aggregate(nodes, "root", "component_weight", weight, in_one_task)
-    pool = record(area=F.col("area"), owner=F.when(F.col("component_weight") > block_weight, F.col("root")))
-    nodes = with_aggregate(nodes.withColumn("pool", pool), "pool", "pool_weight", weight, in_one_task)
-    counted = nodes.select("node", "root", "pool", F.ceil(F.col("pool_weight") / block_weight).alias("block_count"))
-    return stored(counted.withColumn("block", F.pmod(F.xxhash64("node"), "block_count")))
-
-
-def _compare_blocks(nodes: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    """Links between components, ``a`` and ``b``, from every two blocks of an area that are not of one component."""
-    pools = nodes.groupBy(F.col("pool.area").alias("area"), "pool", "block_count")
-    pools = pools.agg((F.min("root") < F.max("root")).alias("mixed"))
-    meetings = pools.select("area", "pool").join(pools.withColumnRenamed("pool", "other_pool"), "area")
-    meetings = stored(meetings.where("mixed OR pool != other_pool"))
-    visits = lookup_small(nodes.drop("block_count").join(sets, "node"), meetings, ["pool"], "inner")
-    visits = visits.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("block_count") - 1)))
-    own, other = (F.struct(f"{side}pool", f"{side}block").cast("string") for side in ("", "other_"))
-    tiles = visits.select(
-        F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
+    held = lookup_small(sets, nodes, ["node"], "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    common = stored(held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("shared")
+    ranked = lookup_small(held, common, ["shingle"], "inner").groupBy("node").agg(rarest_first).join(nodes, "node")
+    placed = ranked.select("node", "root", "size", F.size("shared").alias("sharing"), F.posexplode("shared"))
+    size, rest = F.col("size"), (F.col("sharing") - F.col("pos")).cast("long")
+    reach = (F.floor((100 + percent) * rest / percent) - size).alias("reach")
+    prefixes = placed.where(100 * rest >= percent * size)
+    prefixes = stored(prefixes.select(F.col("col").alias("bucket"), "node", "root", "size", reach))
+
+    bounds = stored(prefixes.groupBy("bucket").agg(F.min("size").alias("smallest"), F.max("reach").alias("farthest")))
+    fitting = lookup_small(prefixes, bounds, ["bucket"], "inner").where("smallest <= reach AND size <= farthest")
+    return stored(fitting.select("bucket", "node", "root", "size"))
+
+
+def _blocks(members: DataFrame, block_weight: int) -> DataFrame:
+    """Each ``node`` with its ``pool`` and ``block``. These decide only how often its set is copied.
+
+    Buckets that overlap form an area. In an area, each component that fills a block has a pool of its own, and all
+    others share one. A pool is cut into blocks in an order that keeps the nodes of a large bucket together.
+    """
+    areas = connected_components(members.select("node", "leader").distinct()).toDF("node", "area")
+    counted = lookup_small(members, stored(members.groupBy("bucket").count()), ["bucket"], "inner")
+    largest = F.max_by("bucket", F.struct("count", "bucket")).alias("home")
+    nodes = stored(lookup_small(counted.groupBy("node", "root", "size").agg(largest), areas, ["node"]))
+    nodes = with_aggregate(nodes, "root", "component_weight", F.sum(_weight()), fits_one_task(nodes))
+    pool = F.xxhash64(F.coalesce("area", "node"), F.when(F.col("component_weight") > block_weight, F.col("root")))
+    ordered = in_order(nodes.withColumn("pool", pool), ["pool"], ["home", "node"])
+    block = F.xxhash64("pool", F.floor((F.col("filled") - _weight()) / block_weight)).alias("block")
+    return stored(ordered.with_running_total("filled", _weight()).rows.select("node", "pool", block))
+
+
+def _visits(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each ``node``, ``root`` and ``block`` with every ``host`` block that has another component in a bucket of its.
+
+    Hosts are first found per pool, so the blocks of one huge component are never listed against each other.
+    """
+    placed = stored(lookup_small(members.select("bucket", "node", "root"), blocks, ["node"], "inner"))
+    sole_root = F.when(F.min("root") == F.max("root"), F.min("root"))
+    guests = placed.groupBy("bucket", "pool").agg(sole_root.alias("guest_root"))
+    hosts = placed.groupBy("bucket", F.col("block").alias("host")).agg(sole_root.alias("host_root"))
+    meetings = stored(guests.join(hosts, "bucket").where("(guest_root = host_root) IS NOT TRUE"))
+    visits = lookup_small(placed, meetings, ["bucket", "pool"], "inner").where("root IS DISTINCT FROM host_root")
+    return visits.select("node", "root", "block", "host").distinct()
+
+
+def _compare_blocks(visits: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
+    """Links between components, ``a`` and ``b``, among the nodes that two blocks send each other."""
+    own, other = F.col("block"), F.col("host")
+    tiles = visits.join(sets.hint("merge"), "node").select(
+        F.least(own, other).alias("left"),
+        F.greatest(own, other).alias("right"),
         (own <= other).alias("is_left"),
         (own >= other).alias("is_right"),
         "root",
@@ -207,4 +251,4 @@ def _compare_blocks(nodes: DataFrame, sets: DataFrame, settings: MinHash) -> Dat
         links = minhash.spanning_links(linked, left["root"].to_numpy(), right["root"].to_numpy())
         return pa.table(list(links), ["a", "b"])
 
-    return tiles.repartition("tile").groupBy("tile").applyInArrow(compare, "a long, b long")
+    return tiles.repartition("left", "right").groupBy("left", "right").applyInArrow(compare, "a long, b long")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crawlsift.llm import frames, minhash
+from crawlsift.llm import frames, minhash, near_duplicates
 from crawlsift.llm.arrays import hash_words
 from crawlsift.llm.components import connected_components
 from crawlsift.llm.minhash import MinHash
@@ -104,6 +104,54 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {key: tuple(row) for key, row in found.items()} == all_pairs_groups(dict(enumerate(texts)), 2)
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """How many ``sets`` are sent to exact comparisons, and how many ``pairs`` of them meet there."""
+    totals, compare_blocks = Counter(), near_duplicates._compare_blocks
+
+    def counting(visits, *args):
+        sent = Counter((row.block, row.host) for row in visits.collect())
+        totals.update(sets=sent.total(), pairs=sum(n * sent[b, a] for (a, b), n in sent.items() if a <= b))
+        return compare_blocks(visits, *args)
+
+    monkeypatch.setattr(near_duplicates, "_compare_blocks", counting)
+    return totals
+
+
+def test_comparisons_in_a_chain_of_overlapping_chunks_grow_with_its_length(spark, compared):
+    words, costs = prose("chain", 80_000, vocabulary=10**7).split(), []
+    for length in (1000, 4000):
+        compared.clear()
+        docs = documents(spark, [(at, " ".join(words[15 * at : 15 * at + 100])) for at in range(length)])
+        assert find_near_duplicates(docs, MinHash(shingle_words=2), block_weight=50_000).where("kept").count() == length
+        costs.append(compared.copy())
+    assert 4000 < costs[1]["sets"] < 4.4 * costs[0]["sets"] and costs[1]["sets"] < 5 * 4000
+    assert costs[1]["pairs"] < 4.4 * costs[0]["pairs"]
+
+
+def test_pages_of_one_template_are_compared_only_where_their_rare_shingles_meet(spark, compared):
+    # Made-up pages that are mostly template. Each shares the rest with two others, and none is quite similar enough.
+    template, words = prose("template", 100), prose("body", 20_000, vocabulary=10**7).split()
+    texts = {at: f"{template} {' '.join(words[20 * at : 20 * at + 40])}" for at in range(600)}
+    found = by_id(find_near_duplicates(documents(spark, texts.items()), MinHash(shingle_words=2), block_weight=20_000))
+    assert {key: tuple(row) for key, row in found.items()} == all_pairs_groups(texts, 2)
+    assert compared["sets"] < 3 * len(texts)
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_all_similar_sets_meet_in_the_bucket_of_a_rare_shingle(spark, percent):
+    chance = random.Random(percent)
+    sets = [set(chance.sample(range(at % 5, 14 + at % 5), chance.randrange(1, 15))) for at in range(200)]
+    rows = [(node, node, len(members), list(members)) for node, members in enumerate(sets)]
+    table = frames.stored(spark.createDataFrame(rows, "node long, root long, size long, shingles array<long>"))
+    buckets = [set() for _ in sets]
+    for row in near_duplicates._by_rare_shingles(table.drop("shingles"), table.drop("root"), percent).collect():
+        buckets[row.node].add(row.bucket)
+    pairs = combinations(range(len(sets)), 2)
+    similar = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    assert similar and all(buckets[a] & buckets[b] for a, b in similar)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     staying = [(1, text), (None, text), (None, text), (4, None), (5, ""), (6, "other")]
@@ -123,6 +171,12 @@ def test_groups_of_the_sample(spark, sample_dir):
     assert {key: tuple(row) for key, row in found.items()} == all_pairs_groups(texts, 2)
 
 
+def test_the_default_settings_keep_of_the_sample_what_all_pairs_would(spark, sample_dir):
+    groups = all_pairs_groups({row["doc_id"]: row["text"] for row in sample_rows(sample_dir, "documents")}, 5)
+    kept = by_id(drop_near_duplicates(frames.read_documents(spark, sample_dir)))
+    assert kept.keys() == {key for key, _, _, is_kept in groups.values() if is_kept} != groups.keys()
+
+
 @pytest.mark.parametrize("one_task_bytes", [frames.ONE_TASK_BYTES, -1])
 def test_components_of_chains_and_stars_in_one_task_or_many(spark, monkeypatch, one_task_bytes):
     monkeypatch.setattr(frames, "ONE_TASK_BYTES", one_task_bytes)
