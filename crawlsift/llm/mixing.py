@@ -3,7 +3,7 @@
 One scan sums tokens per cell of the source-by-language-by-topic table. Iterative proportional fitting (raking) then
 scales the cells' sampling probabilities to each marginal in turn until they settle. A second scan keeps each document
 with its cell's probability. The cells stay a DataFrame throughout, and texts are shuffled only if the cells are too
-many to broadcast.
+many to broadcast. Where topics have to be learned, the first scan also stores each text's words to learn them from.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,52 +14,51 @@ from pyspark.sql import functions as F
 
 from crawlsift.llm.columns import bind, fields_of, find_all, record, text_or_empty, uniform
 from crawlsift.llm.frames import fits_one_task, stored, unwrapped, with_aggregate, wrapped
+from crawlsift.llm.topics import OTHER_TOPIC, TopicSettings, best_topic, learn_topics, listed_topics, with_learned_topic
 from crawlsift.operators.skew import lookup_small
+from crawlsift.scratch import discard
 
 # Sweeps between two tests for convergence.
 SWEEPS_PER_TEST = 5
 TOKEN = r"[\p{L}\p{N}]+"
-OTHER_TOPIC = "general"
-# Words that hint at a topic.
-TOPIC_WORDS = {
-    "business": "company customer investment market price profit revenue sales".split(),
-    "health": "clinical disease doctor health hospital medical patient treatment".split(),
-    "law": "contract copyright court law legal license licensed rights".split(),
-    "science": "energy equation experiment hypothesis molecule research species theorem".split(),
-    "software": "api code database function password server software token".split(),
-    "sport": "championship coach football league match player season tournament".split(),
-}
 
 
 @dataclass(frozen=True)
 class Tempered:
-    """Weights that are each value's present tokens to a power: 1 keeps the shares as they are, 0 makes them equal."""
+    """Weights that are each value's present tokens to a power: 1 keeps the shares as they are, 0 makes them equal.
+
+    A target that ``yields`` asks only for the shares that result from tempering among documents that agree in the other
+    targets. So it never contradicts those, even if its values follow theirs as closely as topics follow sources.
+    """
 
     exponent: float
+    yields: bool = False
 
 
 @dataclass(frozen=True)
 class Mixture:
     """What to aim for: ``token_share`` of all tokens, divided as ``targets`` say.
 
-    A target belongs to a column. Documents without a column "topic" get that topic of ``topic_words`` of which a text
-    has the most different words, the first by name on a tie, and "general" if none. A target is :class:`Tempered` or
-    gives weights by value. Values without a weight are left out, and weights of values that do not occur are shared
-    among the rest. Raking ends when a sweep moves no probability by ``tolerance`` of itself or of the token share.
+    A target belongs to a column. Documents without a column "topic" get one of ``topic_words`` or, failing those, one
+    learned from the corpus with the settings ``topics``; without a target for it, it is just "general". A target is
+    :class:`Tempered` or gives weights by value. Values without a weight are left out, and weights of values that do
+    not occur are shared among the rest. Raking ends when a sweep moves no probability by ``tolerance`` of itself or of
+    the token share.
     """
 
     targets: Mapping[str, Tempered | Mapping[str, float]] = field(
-        default_factory=lambda: {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.9)}
+        default_factory=lambda: {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.9, yields=True)}
     )
     token_share: float = 0.4
-    topic_words: Mapping[str, Sequence[str]] = field(default_factory=lambda: TOPIC_WORDS)
+    topic_words: Mapping[str, Sequence[str]] | None = None
     tolerance: float = 1e-3
     max_sweeps: int = 500
     seed: int = 0
+    topics: TopicSettings = TopicSettings()
 
     def __post_init__(self) -> None:
-        if not (self.targets and self.topic_words and 0 < self.token_share <= 1):
-            raise ValueError("Give some targets, some topics and a token share above 0 and up to 1")
+        if not (self.targets and 0 < self.token_share <= 1):
+            raise ValueError("Give some targets and a token share above 0 and up to 1")
 
     @property
     def keys(self) -> list[str]:
@@ -86,29 +85,39 @@ def sample_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
 def _drawn(docs: DataFrame, mixture: Mixture) -> DataFrame:
     draw = uniform(F.lit(mixture.seed), F.col("doc_id").cast("long"), text_or_empty()).alias("draw")
-    values = (F.col("topic") if name == "topic" else F.col("row")[name].cast("string") for name in mixture.targets)
-    described = wrapped(docs, draw, fields_of(_describe(text_or_empty(), mixture.topic_words)))
-    if "topic" in map(str.lower, docs.columns):
-        described = described.withColumn("topic", F.col("row.topic").cast("string"))
-    described = described.withColumns({key: F.coalesce(value, F.lit("")) for key, value in zip(mixture.keys, values)})
-    cells = _rake(stored(described.groupBy(*mixture.keys).agg(F.sum("n_tokens").alias("tokens"))), mixture)
-    weighted = lookup_small(described, cells.select(*mixture.keys, "probability"), mixture.keys)
+    columns = [name.lower() for name in docs.columns]
+    lang = _as_value(F.col("lang") if "lang" in columns else F.lit(None)).alias("lang")
+    keys = dict(zip(mixture.targets, mixture.keys))
+    values = [_as_value(F.col(f"`{name}`")).alias(key) for name, key in keys.items() if name != "topic"]
+    described = counted = wrapped(docs, draw, lang, *values, fields_of(_describe(text_or_empty())))
+    model = None
+    if "topic" in columns:
+        topic = F.col("row.topic").cast("string")
+    elif mixture.topic_words:
+        topic = best_topic(F.col("words"), listed_topics(mixture.topic_words))
+    elif "topic" in keys:
+        counted = stored(described.drop("row", "draw").withColumn("words", F.array_distinct("words")))
+        model = learn_topics(counted.select("lang", "words"), mixture.topics)
+    else:
+        topic = F.lit(OTHER_TOPIC)
+
+    def in_cells(rows: DataFrame) -> DataFrame:
+        rows = rows.select("*", fields_of(record(topic=topic))) if model is None else with_learned_topic(rows, model)
+        return rows.withColumn(keys["topic"], _as_value(F.col("topic"))) if "topic" in keys else rows
+
+    cells = stored(in_cells(counted).groupBy(*mixture.keys).agg(F.sum("n_tokens").alias("tokens")))
+    discard(counted)
+    probabilities = _rake(cells, mixture).select(*mixture.keys, "probability")
+    weighted = lookup_small(in_cells(described).drop("words"), probabilities, mixture.keys)
     return weighted.withColumn("selected", F.col("draw") < F.coalesce("probability", F.lit(0.0)))
 
 
-def _describe(text: Column, topic_words: Mapping[str, Sequence[str]]) -> Column:
-    def best_topic(hints: Column) -> Column:
-        ranked = [
-            record(rank=-F.size(F.array_intersect(hints, F.lit(list(words)))), topic=F.lit(topic))
-            for topic, words in topic_words.items()
-        ]
-        return F.when(F.size(hints) > 0, F.array_min(F.array(*ranked)).topic).otherwise(OTHER_TOPIC)
+def _as_value(column: Column) -> Column:
+    return F.coalesce(column.cast("string"), F.lit(""))
 
-    def describe(tokens: Column) -> Column:
-        hints = F.array_intersect(tokens, F.lit([word for words in topic_words.values() for word in words]))
-        return record(topic=bind(hints, best_topic), n_tokens=F.size(tokens).cast("long"))
 
-    return bind(find_all(F.lower(text), TOKEN), describe)
+def _describe(text: Column) -> Column:
+    return bind(find_all(F.lower(text), TOKEN), lambda words: record(words=words, n_tokens=F.size(words).cast("long")))
 
 
 def _rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
@@ -129,12 +138,44 @@ def _rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     if has_tokens and (unmet := [name for name, share in zip(mixture.targets, per_weight) if not share]):
         raise ValueError(f"No document with tokens has a value of {unmet} that the targets give any weight")
 
-    cells = cells.withColumn("probability", F.lit(float(mixture.token_share)))
+    goals = {f"{key}_goal": F.col(f"{key}_weight") * share for key, share in zip(mixture.keys, per_weight)}
+    cells = cells.withColumns(goals | {"probability": F.lit(float(mixture.token_share))})
+    targets = zip(mixture.keys, mixture.targets.values())
+    yielding = [key for key, target in targets if isinstance(target, Tempered) and target.yields]
+    met = [key for key in mixture.keys if key not in yielding]
+    cells = _settle(cells, met, mixture, in_one_task)
+    for key in yielding:
+        cells = _settle(_yielded(cells, key, met, mixture, in_one_task), [*met, key], mixture, in_one_task)
+        met.append(key)
+    return cells
+
+
+def _yielded(cells: DataFrame, key: str, met: Sequence[str], mixture: Mixture, in_one_task: bool) -> DataFrame:
+    """Cut a key's goals back to what can be had by moving tokens between cells that agree in the keys already ``met``.
+
+    The probabilities take the first step at once, or keys that go together would need very many sweeps.
+    """
+
+    def with_sum(rows: DataFrame, by: str, name: str, amount: Column) -> DataFrame:
+        return with_aggregate(rows, by, name, F.sum(amount), in_one_task)
+
+    goal, tokens, probability = f"{key}_goal", F.col("tokens"), F.col("probability")
+    cells = with_sum(cells.withColumn("stratum", F.array(F.lit(""), *met)), "stratum", "quota", tokens * probability)
+    cells = with_sum(cells, key, "untempered", tokens * mixture.token_share)
+    cells = cells.withColumn("probability", probability * F.zeroifnull(F.try_divide(goal, "untempered")))
+    cells = with_sum(cells.drop(goal), "stratum", "asked", tokens * probability)
+    cells = with_sum(cells, key, goal, tokens * probability * F.zeroifnull(F.try_divide("quota", "asked")))
+    return cells.drop("stratum", "quota", "untempered", "asked")
+
+
+def _settle(cells: DataFrame, keys: Sequence[str], mixture: Mixture, in_one_task: bool) -> DataFrame:
+    """Scale the probabilities to the goals of each key in turn, until they no longer move."""
+    probability = F.col("probability")
     for sweep in range(1, mixture.max_sweeps + 1):
         cells = cells.withColumn("before", probability)
-        for key, tokens_per_weight in zip(mixture.keys, per_weight):
-            factor = F.zeroifnull(F.try_divide(F.col(f"{key}_weight") * tokens_per_weight, "expected"))
-            cells = with_sum(cells, key, "expected", tokens * probability)
+        for key in keys:
+            factor = F.zeroifnull(F.try_divide(f"{key}_goal", "expected"))
+            cells = with_aggregate(cells, key, "expected", F.sum(F.col("tokens") * probability), in_one_task)
             cells = cells.withColumn("probability", F.least(probability * factor, F.lit(1.0))).drop("expected")
         if sweep % SWEEPS_PER_TEST == 0 or sweep == mixture.max_sweeps:
             cells, allowed = stored(cells), mixture.tolerance * F.greatest("before", F.lit(mixture.token_share))

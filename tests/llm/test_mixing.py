@@ -10,6 +10,8 @@ from crawlsift.llm.mixing import Mixture, Tempered, mix, sample_mixture
 from crawlsift.llm.queries import mixture_sample
 from tests.llm.corpora import ODD_TEXTS, documents
 
+TOPIC_WORDS = {"software": ["server", "code"], "law": ["court", "contract"]}
+
 
 def tokens_by(rows, name, weight):
     tokens = Counter()
@@ -27,7 +29,7 @@ def test_three_correlated_marginals_are_met_at_once(spark):
         hint = chance.choices(["Court,", "nothing"], [2 if lang == "de" else 1, 2])[0]
         rows.append((at, hint + " x" * chance.randrange(20, 60 if source == "b" else 30), lang, source))
     targets = {"source": Tempered(0), "lang": {"en": 1, "de": 1, "absent": 5}, "topic": {"law": 2, "general": 3}}
-    mixed = mix(documents(spark, rows), Mixture(targets, token_share=0.3)).collect()
+    mixed = mix(documents(spark, rows), Mixture(targets, token_share=0.3, topic_words=TOPIC_WORDS)).collect()
 
     budget = 0.3 * sum(len(row[1].split()) for row in rows)
     shares = {
@@ -70,18 +72,29 @@ def test_cells_too_many_for_one_task_are_raked_alike(spark, monkeypatch):
 def test_the_sample_equals_a_plain_raking(spark, sample_dir):
     rows, mixture = mixture_sample(spark, sample_dir).collect(), Mixture()
     tokens, probabilities = np.array([row.n_tokens for row in rows]), np.full(len(rows), mixture.token_share)
-    for _ in range(100):
-        for name, target in mixture.targets.items():
-            values = np.unique([row[name] or "" for row in rows], return_inverse=True)[1]
-            weights = np.bincount(values, tokens) ** target.exponent
-            goals = weights / weights.sum() * tokens.sum() * mixture.token_share
-            probabilities = np.minimum(probabilities * (goals / np.bincount(values, tokens * probabilities))[values], 1)
-    assert [row.probability for row in rows] == pytest.approx(probabilities, rel=5e-3)
+    values = {name: np.unique([row[name] or "" for row in rows], return_inverse=True)[1] for name in mixture.targets}
+    goals = {}
+    for name, target in mixture.targets.items():
+        tempering = np.maximum(np.bincount(values[name], tokens), 1)[values[name]] ** (target.exponent - 1)
+        parts = tokens * tempering
+        if target.yields:
+            strata = np.unique([values[earlier] for earlier in goals], axis=1, return_inverse=True)[1].ravel()
+            parts *= probabilities
+            parts *= (np.bincount(strata, tokens * probabilities) / np.bincount(strata, parts))[strata]
+            probabilities *= tempering / np.average(tempering, weights=tokens)
+        goals[name] = np.bincount(values[name], parts) / parts.sum() * tokens.sum() * mixture.token_share
+        for raked in list(goals) * 100:
+            factors = goals[raked] / np.bincount(values[raked], tokens * probabilities)
+            probabilities = np.minimum(probabilities * factors[values[raked]], 1)
+    for name, goal in goals.items():
+        assert np.bincount(values[name], tokens * [row.probability for row in rows]) == pytest.approx(goal, rel=2e-3)
+    assert Counter(row.topic for row in rows).most_common(1)[0][1] < len(rows) / 3
+    assert [row.probability for row in rows] == pytest.approx(list(probabilities), rel=5e-3)
 
 
 def test_a_given_topic_is_used_and_a_tie_of_derived_ones_goes_to_the_first_name(spark):
     docs = documents(spark, [(at, "server court", "en", "web") for at in range(100)])
-    assert mix(docs).select("topic").distinct().collect() == [("law",)]
+    assert mix(docs, Mixture(topic_words=TOPIC_WORDS)).select("topic").distinct().collect() == [("law",)]
     labelled = docs.withColumn("topic", F.when(F.col("doc_id") < 80, "news").otherwise("code"))
     mixed = mix(labelled, Mixture({"topic": {"news": 1, "code": 1}}, token_share=0.2))
     assert dict(mixed.select("topic", "probability").collect()) == pytest.approx({"news": 0.125, "code": 0.5})
@@ -95,5 +108,26 @@ def test_targets_that_match_nothing_or_do_not_settle_raise(spark):
         mix(docs, Mixture({"source": Tempered(0), "lang": Tempered(0)}, token_share=0.1, max_sweeps=2))
 
 
+def test_learned_topics_part_the_subjects_of_each_language_however_the_rows_are_split(spark):
+    chance, rows, subjects = random.Random(1), [], {}
+    for at in range(1500):
+        # A made-up text of words that belong to one subject, among words that all subjects use.
+        lang, subject = subjects[at] = chance.choice(["en", "en", "de"]), chance.randrange(4)
+        words = [f"{lang}{subject}x{chance.randrange(60)}" for _ in range(20)]
+        rows.append((at, " ".join(words + [f"{lang}{chance.randrange(400)}" for _ in range(60)]), lang, "web"))
+    rows += [(None, text, None, "web") for text in ODD_TEXTS * 2]
+    mixture = Mixture({"lang": {"en": 1, "de": 1}, "topic": Tempered(0.9, yields=True)}, token_share=0.2)
+    clashing = {name: F.lit("x") for name in ("words", "topics", "value_0")}
+    mixed, again = (mix(documents(spark, rows, parts).withColumns(clashing), mixture).collect() for parts in (3, 1))
+
+    assert Counter((row.doc_id, row.topic) for row in mixed) == Counter((row.doc_id, row.topic) for row in again)
+    assert {row.topic for row in mixed if row.doc_id is None} == {"general"}
+    together = Counter((row.topic, subjects[row.doc_id]) for row in mixed if row.doc_id is not None)
+    of_main_subject = {topic: count for (topic, _), count in reversed(together.most_common())}
+    assert sum(of_main_subject.values()) > 0.95 * len(subjects)
+    by_lang = tokens_by(mixed, "lang", lambda row: row.probability)
+    assert by_lang["en"] == pytest.approx(by_lang["de"], rel=2e-3)
+
+
 def test_no_documents_give_no_sample(spark):
     assert mix(documents(spark, [])).collect() == []
