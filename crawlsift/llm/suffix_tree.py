@@ -50,6 +50,8 @@ SIEVE_BLOCKS = 2**21
 TOKENS_PER_BUCKET = 500_000
 # The tail is searched in one bucket for every so many scored tokens, or so many of its own rows.
 TOKENS_PER_SEARCH, ROWS_PER_SEARCH = 3_000_000, 300_000
+# The buckets are searched in so many passes, each of which frees its shuffle files before the next.
+SEARCH_PASSES = 3
 # What the buckets find is added up for so many texts at a time.
 ROWS_PER_SUM = 8192
 GAINS = ("gain", "retained")
@@ -171,10 +173,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     with defaults(docs.sparkSession, FOR_SYMBOLS):
         walked = stored(_walk_head(_with_late_symbols(encoded, found), tree.gains.where(in_head), tree, bucket_count))
     discard(encoded)
-    shares = _search_tail(walked.where("row_id IS NULL"), tree.gains.where(~in_head), bucket_count)
-    shares = shares.union(walked.where("row_id IS NOT NULL").select(shares.columns))
+    packs, passes = walked.where("row_id IS NULL"), range(min(SEARCH_PASSES, bucket_count))
+    from_tail = [stored(_search_tail(packs, tree.gains.where(~in_head), bucket_count, turn)) for turn in passes]
+    shares = reduce(DataFrame.union, from_tail, walked.where("row_id IS NOT NULL").select("row_id", *GAINS))
     gains = stored(shares.groupBy("row_id").agg(*(F.sum(name).alias(name) for name in GAINS)))
-    discard(walked)
+    discard(walked, *from_tail)
 
     text_count = tree.train_tokens - tree.vocabulary.agg(F.zeroifnull(F.sum("count"))).first()[0]
     unknown = F.col("others") - F.zeroifnull("found")
@@ -200,9 +203,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _numbered(words: DataFrame) -> DataFrame:
-    """Give each word a ``symbol``: its place in its partition, after the words of the partitions before."""
-    place = F.monotonically_increasing_id() % 2**33
-    placed = stored(words.withColumns({"part": F.spark_partition_id(), "place": place}))
+    """Give each word a ``symbol`` by its rank, so that texts are mostly small numbers, which compress well."""
+    place, ranked = F.monotonically_increasing_id() % 2**33, words.orderBy(F.desc("count"), "word")
+    placed = stored(ranked.withColumns({"part": F.spark_partition_id(), "place": place}))
     sizes = dict(placed.groupBy("part").count().collect())
     firsts = FIRST_WORD + offsets_of(np.array([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)]))
     symbol = F.lit(firsts.tolist())[F.col("part")] + F.col("place")
@@ -546,8 +549,8 @@ def _by_bucket(windows: np.ndarray, row_ids: np.ndarray, bucket_count: int) -> p
     return pa.table(columns)
 
 
-def _search_tail(packs: DataFrame, tail: DataFrame, bucket_count: int) -> DataFrame:
-    """What each ``row_id`` gains in the tail. Most texts gain in most buckets, so those shares travel packed too."""
+def _search_tail(packs: DataFrame, tail: DataFrame, bucket_count: int, turn: int) -> DataFrame:
+    """What each ``row_id`` gains in one pass's buckets. Most texts gain in most, so those shares travel packed too."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -574,7 +577,8 @@ def _search_tail(packs: DataFrame, tail: DataFrame, bucket_count: int) -> DataFr
 
     tail = tail.select("sequence", *GAINS)
     listed = tail.mapInArrow(place, f"{tail.schema.toNullable().toDDL()}, bucket long")
-    together = packs.groupBy("bucket").cogroup(listed.groupBy("bucket"))
+    is_due = F.col("bucket") % SEARCH_PASSES == turn
+    together = packs.where(is_due).groupBy("bucket").cogroup(listed.where(is_due).groupBy("bucket"))
     found = together.applyInArrow(search, "batch long, row_id array<long>, gain array<double>, retained array<double>")
     return found.groupBy("batch").applyInArrow(add_up, "row_id long, gain double, retained double")
 
