@@ -21,6 +21,15 @@ from crawlsift.scratch import discard
 # Sweeps between two tests for convergence.
 SWEEPS_PER_TEST = 5
 TOKEN = r"[\p{L}\p{N}]+"
+# Words that hint at a topic.
+TOPIC_WORDS = {
+    "business": "company customer investment market price profit revenue sales".split(),
+    "health": "clinical disease doctor health hospital medical patient treatment".split(),
+    "law": "contract copyright court law legal license licensed rights".split(),
+    "science": "energy equation experiment hypothesis molecule research species theorem".split(),
+    "software": "api code database function password server software token".split(),
+    "sport": "championship coach football league match player season tournament".split(),
+}
 
 
 @dataclass(frozen=True)
@@ -47,10 +56,10 @@ class Mixture:
     """
 
     targets: Mapping[str, Tempered | Mapping[str, float]] = field(
-        default_factory=lambda: {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.9, yields=True)}
+        default_factory=lambda: {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.9)}
     )
     token_share: float = 0.4
-    topic_words: Mapping[str, Sequence[str]] | None = None
+    topic_words: Mapping[str, Sequence[str]] | None = field(default_factory=lambda: TOPIC_WORDS)
     tolerance: float = 1e-3
     max_sweeps: int = 500
     seed: int = 0
@@ -66,6 +75,10 @@ class Mixture:
         return [f"value_{number}" for number in range(len(self.targets))]
 
 
+# The default mixture with learned topics. Learning them takes over ten times the processor time of mixing.
+WITH_LEARNED_TOPICS = Mixture({**Mixture().targets, "topic": Tempered(0.9, yields=True)}, topic_words=None)
+
+
 def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Every row with its ``topic``, ``n_tokens``, sampling ``probability`` and whether it is ``selected``.
 

@@ -6,12 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlsift.llm import frames
-from crawlsift.llm.mixing import Mixture, Tempered, mix, sample_mixture
+from crawlsift.llm.mixing import WITH_LEARNED_TOPICS, Mixture, Tempered, mix, sample_mixture
 from crawlsift.llm.queries import mixture_sample
 from tests.llm.corpora import ODD_TEXTS, documents
 
-TOPIC_WORDS = {"software": ["server", "code"], "law": ["court", "contract"]}
-
 
 def tokens_by(rows, name, weight):
     tokens = Counter()
@@ -29,7 +27,7 @@ def test_three_correlated_marginals_are_met_at_once(spark):
         hint = chance.choices(["Court,", "nothing"], [2 if lang == "de" else 1, 2])[0]
         rows.append((at, hint + " x" * chance.randrange(20, 60 if source == "b" else 30), lang, source))
     targets = {"source": Tempered(0), "lang": {"en": 1, "de": 1, "absent": 5}, "topic": {"law": 2, "general": 3}}
-    mixed = mix(documents(spark, rows), Mixture(targets, token_share=0.3, topic_words=TOPIC_WORDS)).collect()
+    mixed = mix(documents(spark, rows), Mixture(targets, token_share=0.3)).collect()
 
     budget = 0.3 * sum(len(row[1].split()) for row in rows)
     shares = {
@@ -70,7 +68,16 @@ def test_cells_too_many_for_one_task_are_raked_alike(spark, monkeypatch):
 
 
 def test_the_sample_equals_a_plain_raking(spark, sample_dir):
-    rows, mixture = mixture_sample(spark, sample_dir).collect(), Mixture()
+    assert_plainly_raked(mixture_sample(spark, sample_dir).collect(), Mixture())
+
+
+def test_learned_topics_divide_the_sample_and_are_raked_alike(spark, sample_dir):
+    rows = mix(frames.read_documents(spark, sample_dir), WITH_LEARNED_TOPICS).collect()
+    assert Counter(row.topic for row in rows).most_common(1)[0][1] < len(rows) / 3
+    assert_plainly_raked(rows, WITH_LEARNED_TOPICS)
+
+
+def assert_plainly_raked(rows, mixture):
     tokens, probabilities = np.array([row.n_tokens for row in rows]), np.full(len(rows), mixture.token_share)
     values = {name: np.unique([row[name] or "" for row in rows], return_inverse=True)[1] for name in mixture.targets}
     goals = {}
@@ -88,13 +95,12 @@ def test_the_sample_equals_a_plain_raking(spark, sample_dir):
             probabilities = np.minimum(probabilities * factors[values[raked]], 1)
     for name, goal in goals.items():
         assert np.bincount(values[name], tokens * [row.probability for row in rows]) == pytest.approx(goal, rel=2e-3)
-    assert Counter(row.topic for row in rows).most_common(1)[0][1] < len(rows) / 3
     assert [row.probability for row in rows] == pytest.approx(list(probabilities), rel=5e-3)
 
 
 def test_a_given_topic_is_used_and_a_tie_of_derived_ones_goes_to_the_first_name(spark):
     docs = documents(spark, [(at, "server court", "en", "web") for at in range(100)])
-    assert mix(docs, Mixture(topic_words=TOPIC_WORDS)).select("topic").distinct().collect() == [("law",)]
+    assert mix(docs).select("topic").distinct().collect() == [("law",)]
     labelled = docs.withColumn("topic", F.when(F.col("doc_id") < 80, "news").otherwise("code"))
     mixed = mix(labelled, Mixture({"topic": {"news": 1, "code": 1}}, token_share=0.2))
     assert dict(mixed.select("topic", "probability").collect()) == pytest.approx({"news": 0.125, "code": 0.5})
@@ -116,7 +122,7 @@ def test_learned_topics_part_the_subjects_of_each_language_however_the_rows_are_
         words = [f"{lang}{subject}x{chance.randrange(60)}" for _ in range(20)]
         rows.append((at, " ".join(words + [f"{lang}{chance.randrange(400)}" for _ in range(60)]), lang, "web"))
     rows += [(None, text, None, "web") for text in ODD_TEXTS * 2]
-    mixture = Mixture({"lang": {"en": 1, "de": 1}, "topic": Tempered(0.9, yields=True)}, token_share=0.2)
+    mixture = Mixture({"lang": {"en": 1, "de": 1}, "topic": Tempered(0.9, yields=True)}, 0.2, topic_words=None)
     clashing = {name: F.lit("x") for name in ("words", "topics", "value_0")}
     mixed, again = (mix(documents(spark, rows, parts).withColumns(clashing), mixture).collect() for parts in (3, 1))
 
@@ -129,5 +135,6 @@ def test_learned_topics_part_the_subjects_of_each_language_however_the_rows_are_
     assert by_lang["en"] == pytest.approx(by_lang["de"], rel=2e-3)
 
 
-def test_no_documents_give_no_sample(spark):
-    assert mix(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("mixture", [Mixture(), WITH_LEARNED_TOPICS])
+def test_no_documents_give_no_sample(spark, mixture):
+    assert mix(documents(spark, []), mixture).collect() == []
