@@ -16,7 +16,7 @@ from crawlsift.llm.packing import cut_pieces, place_pieces
 from crawlsift.llm.quality import calibrate, judge_quality
 from crawlsift.llm.secret_scan import scan_secrets
 from crawlsift.llm.sharding import shuffle_into_shards
-from crawlsift.llm.suffix_tree import fit_suffix_tree, score_texts
+from crawlsift.llm.suffix_tree import fit_and_score
 from crawlsift.llm.tokenizing import JsonTokenizer, PieceTokenizer, tokenizer_file
 from crawlsift.llm.toxicity import score_toxicity, toxic_share, train_toxicity
 
@@ -32,10 +32,9 @@ def _held_out(one_in: int) -> Column:
 
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every text is under a suffix tree, and under its root, learnt from nine tenths of the documents."""
-    docs = read_documents(spark, data_dir)
-    tree = fit_suffix_tree(docs.where(~_held_out(10)))
+    tree, scores = fit_and_score(read_documents(spark, data_dir), ~_held_out(10))
     train_tokens = F.lit(tree.train_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, tree).select(
+    return scores.select(
         "doc_id", _held_out(10), "n_tokens", "n_known", train_tokens, "base_score", "score", "mean_depth"
     )
 

@@ -91,28 +91,72 @@ class TreeSettings:
 
 
 @dataclass(frozen=True)
-class SuffixTree:
-    """A fitted model. ``vocabulary`` has every ``word`` and its ``count``; ``alphabet`` adds a frequent one's symbol.
+class Root:
+    """The tree without contexts. ``vocabulary`` has every ``word`` and its ``count``.
 
-    ``gains`` has what each occurrence of a ``sequence`` adds to a text's log10 probability under the root, its
-    ``gain``, and whether it is a ``retained`` context, as 1 or 0. The most frequent are listed even if both are 0.
+    ``alphabet`` adds a frequent word's symbol, and ``singles`` has each symbol as a sequence with its probability.
     """
 
     vocabulary: DataFrame
     alphabet: DataFrame
-    gains: DataFrame
+    singles: DataFrame
+    train_texts: int
     train_tokens: int
     denominator: float
     settings: TreeSettings
 
 
+@dataclass(frozen=True)
+class SuffixTree(Root):
+    """A fitted model.
+
+    ``gains`` has what each occurrence of a ``sequence`` adds to a text's log10 probability under the root, its
+    ``gain``, and whether it is a ``retained`` context, as 1 or 0. The most frequent are listed even if both are 0.
+    """
+
+    gains: DataFrame
+
+
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Learn from the whole ``text`` of every row. Null is empty, and repeated rows count each time.
 
     Without any row the model knows a single unknown token, and gives every text the score 0.
     """
-    texts = docs.select(text_or_empty().alias("text"))
-    counted = texts.mapInArrow(_count_words, "word string, count long")
+    root = _fit_root(docs, settings)
+    encoded = _encoded(docs.select(text_or_empty().alias("text")), root.alphabet)
+    late = stored(_other_words(encoded, root.alphabet.where(~_is_head_word(root.alphabet))))
+    symbols = _with_late_symbols(encoded, late)
+    discard(encoded, late)
+    levels = _levels(root, symbols)
+    discard(symbols)
+    return _grown(root, levels)
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and log10 probabilities by the root and by the whole tree.
+
+    Those are ``base_score`` and ``score``; ``mean_depth`` is the mean length of the contexts that the latter used. A
+    null or empty text is one end token, and long ones are scored whole. Every input row gives a row, whatever its id.
+    Other columns are ignored, and an empty table gives an empty one.
+    """
+    return _score_by_contexts(*_score_by_root(docs, tree), tree)
+
+
+def fit_and_score(
+    docs: DataFrame, is_training: Column, settings: TreeSettings = TreeSettings()
+) -> tuple[SuffixTree, DataFrame]:
+    """:func:`fit_suffix_tree` on the rows that meet a condition and :func:`score_texts` on all, encoding each once.
+
+    The condition must give the same answer whenever it is asked. A row for which it is null is only scored.
+    """
+    root = _fit_root(docs.where(is_training), settings)
+    scores, symbols = _score_by_root(docs, root, is_training=is_training)
+    tree = _grown(root, _levels(root, symbols.where("is_training")))
+    return tree, _score_by_contexts(scores, symbols, tree)
+
+
+def _fit_root(docs: DataFrame, settings: TreeSettings) -> Root:
+    counted = docs.select(text_or_empty().alias("text")).mapInArrow(_count_words, "word string, count long")
     vocabulary = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
     is_rare = F.col("count") < settings.min_count
     sums = (F.zeroifnull(F.sum(count)) for count in ("count", F.when(is_rare, F.col("count"))))
@@ -129,72 +173,70 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     alphabet = _numbered(vocabulary.where(~is_rare))
     marks = [of_root(F.lit(mark), F.lit(text_count)) for mark in (START, END)]
     marks.append(of_root(F.lit(RARE), F.lit(rare_count), distinct_rare + 1))
-    level = alphabet.select(F.inline(F.array(of_root(F.col("symbol"), F.col("count")))))
-    level = level.union(docs.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*marks))))
+    singles = alphabet.select(F.inline(F.array(of_root(F.col("symbol"), F.col("count")))))
+    singles = singles.union(docs.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*marks))))
+    return Root(vocabulary, alphabet, singles, text_count, tokens, denominator, settings)
 
-    encoded = _encoded(texts, alphabet)
-    late = stored(_other_words(encoded, alphabet.where(~_is_head_word(alphabet))))
-    with defaults(docs.sparkSession, FOR_SYMBOLS):
-        symbols = stored(_with_late_symbols(encoded, late).select("text", "late"))
-    discard(encoded, late)
-    # An empty level comes first, for a tree that is only its root.
+
+def _levels(root: Root, symbols: DataFrame) -> list[DataFrame]:
+    """The frequent sequences of each length, smoothed. An empty level comes first, for a tree that is only its root."""
+    level, settings, texts = root.singles, root.settings, symbols.select("text", "late")
     levels = [_smoothed(level.drop("probability").limit(0), level, settings)]
     for length in range(2, settings.max_depth + 2):
         shorter = _sieve(level) if length > 2 else None
-        counts = stored(_frequent_sequences(symbols, length, shorter, settings.min_count, tokens))
+        counts = stored(_frequent_sequences(texts, length, shorter, settings.min_count, root.train_tokens))
         levels.append(level := stored(_smoothed(counts, level, settings)))
         discard(counts)
-    discard(symbols)
-    gains = _gains(reduce(DataFrame.unionByName, levels), math.log(max(tokens, 2)), settings)
-    discard(*levels)
-    return SuffixTree(vocabulary, alphabet, gains, tokens, denominator, settings)
+    return levels
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and log10 probabilities by the root and by the whole tree.
+def _grown(root: Root, levels: list[DataFrame]) -> SuffixTree:
+    gains = _gains(reduce(DataFrame.unionByName, levels), math.log(max(root.train_tokens, 2)), root.settings)
+    discard(*levels)
+    return SuffixTree(**vars(root), gains=gains)
 
-    Those are ``base_score`` and ``score``; ``mean_depth`` is the mean length of the contexts that the latter used. A
-    null or empty text is one end token, and long ones are scored whole. Every input row gives a row, whatever its id.
-    Other columns are ignored, and an empty table gives an empty one.
-    """
+
+def _score_by_root(docs: DataFrame, root: Root, **flags: Column) -> tuple[DataFrame, DataFrame]:
+    """Two tables by ``row_id``: the counts and ``base_score`` of each text, and its symbols with some flags."""
 
     def by_root(count: Column) -> Column:
-        return F.log10((count + tree.settings.additive) / tree.denominator)
+        return F.log10((count + root.settings.additive) / root.denominator)
 
-    texts, word_score = docs.select(document_id(), text_or_empty().alias("text")), by_root(F.col("count"))
-    encoded = _encoded(texts, tree.alphabet, word_score)
+    texts = docs.select(document_id(), text_or_empty().alias("text"), *(flags[name].alias(name) for name in flags))
+    encoded = _encoded(texts, root.alphabet, word_score := by_root(F.col("count")))
     rows = stored(encoded.select("row_id", "doc_id", "n_tokens", "base_score", F.size("others").alias("others")))
-    rare = tree.vocabulary.where(F.col("count") < tree.settings.min_count)
-    tail = tree.alphabet.where(~_is_head_word(tree.alphabet)).unionByName(rare, allowMissingColumns=True)
+    rare = root.vocabulary.where(F.col("count") < root.settings.min_count)
+    tail = root.alphabet.where(~_is_head_word(root.alphabet)).unionByName(rare, allowMissingColumns=True)
     found = stored(_other_words(encoded, tail, F.count("*").alias("found"), F.sum(word_score).alias("their_score")))
+    symbols = _with_late_symbols(encoded, found, *flags)
+    discard(encoded)
 
-    in_head, tokens = _in_head(tree.gains), rows.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+    unknown = F.col("others") - F.zeroifnull("found")
+    word_scores = F.col("base_score") + F.zeroifnull("their_score") + unknown * by_root(F.lit(0))
+    scores = rows.join(_growing(found), "row_id", "left").select(
+        "row_id",
+        "doc_id",
+        "n_tokens",
+        (F.col("n_tokens") - unknown - int(not root.train_texts)).alias("n_known"),
+        (word_scores + by_root(F.lit(root.train_texts))).alias("base_score"),
+    )
+    return scores, symbols
+
+
+def _score_by_contexts(scores: DataFrame, symbols: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Add ``score`` and ``mean_depth`` to the results of :func:`_score_by_root`, whose symbols are used up."""
+    in_head, tokens = _in_head(tree.gains), symbols.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
     bucket_count = math.ceil(max(tokens / TOKENS_PER_SEARCH, tree.gains.count() / ROWS_PER_SEARCH, 1))
-    with defaults(docs.sparkSession, FOR_SYMBOLS):
-        walked = stored(_walk_head(_with_late_symbols(encoded, found), tree.gains.where(in_head), tree, bucket_count))
-    discard(encoded)
+    with defaults(symbols.sparkSession, FOR_SYMBOLS):
+        walked = stored(_walk_head(symbols, tree.gains.where(in_head), tree, bucket_count))
+    discard(symbols)
     packs, passes = walked.where("row_id IS NULL"), range(min(SEARCH_PASSES, bucket_count))
     from_tail = [stored(_search_tail(packs, tree.gains.where(~in_head), bucket_count, turn)) for turn in passes]
     shares = reduce(DataFrame.union, from_tail, walked.where("row_id IS NOT NULL").select("row_id", *GAINS))
     gains = stored(shares.groupBy("row_id").agg(*(F.sum(name).alias(name) for name in GAINS)))
     discard(walked, *from_tail)
-
-    text_count = tree.train_tokens - tree.vocabulary.agg(F.zeroifnull(F.sum("count"))).first()[0]
-    unknown = F.col("others") - F.zeroifnull("found")
-    word_scores = F.col("base_score") + F.zeroifnull("their_score") + unknown * by_root(F.lit(0))
-    base_score = word_scores + by_root(F.lit(text_count))
-    return (
-        rows.join(found, "row_id", "left")
-        .join(gains, "row_id")
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - unknown - int(not text_count)).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
-            (F.col("retained") / F.col("n_tokens")).alias("mean_depth"),
-        )
-    )
+    results = {"score": F.col("base_score") + F.col("gain"), "mean_depth": F.col("retained") / F.col("n_tokens")}
+    return scores.join(gains, "row_id").withColumns(results).drop("row_id", *GAINS)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,8 +307,10 @@ def _other_words(encoded: DataFrame, words: DataFrame, *sums: Column) -> DataFra
     return found.groupBy("shelf", "row_id").agg(late.alias("late"), *sums)
 
 
-def _with_late_symbols(encoded: DataFrame, late: DataFrame) -> DataFrame:
-    return encoded.join(_growing(late), ["shelf", "row_id"], "left").select("row_id", "text", "late")
+def _with_late_symbols(encoded: DataFrame, late: DataFrame, *kept: str) -> DataFrame:
+    with defaults(encoded.sparkSession, FOR_SYMBOLS):
+        joined = encoded.join(_growing(late), ["shelf", "row_id"], "left")
+        return stored(joined.select("row_id", "n_tokens", "text", "late", *kept))
 
 
 def _growing(table: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlsift.llm import suffix_tree
 from crawlsift.llm.queries import suffix_tree_scores
-from crawlsift.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
+from crawlsift.llm.suffix_tree import TreeSettings, fit_and_score, fit_suffix_tree, score_texts
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, plan_of, sample_rows, words_of
 
 
@@ -143,3 +143,15 @@ def test_a_model_of_nothing_scores_repeated_rows_and_no_rows(spark):
     scored = score_texts(documents(spark, [(1, "a b"), (1, "a b"), (None, None)]), tree)
     assert Counter(row[:5] for row in scored.collect()) == {(1, 3, 0, 0, 0): 2, (None, 1, 0, 0, 0): 1}
     assert score_texts(documents(spark, []), tree).collect() == []
+
+
+def test_fitting_while_scoring_learns_only_from_the_chosen_rows(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "HEAD_ROWS", 4)
+    chance = random.Random(3)
+    texts = [patterned_text(chance) for _ in range(300)] + ODD_TEXTS * 3
+    docs = documents(spark, enumerate(texts)).withColumn("is_training", F.lit("x"))
+    tree, scores = fit_and_score(docs, F.when(F.col("doc_id") % 4 > 0, F.col("doc_id") % 4 > 1))
+    training = [text for at, text in enumerate(texts) if at % 4 > 1]
+    scored, expected = by_id(scores), plain_scorer(training, TreeSettings())
+    assert tree.train_tokens == root_of(training)[0].total()
+    assert [scored[at].score for at in range(len(texts))] == pytest.approx([expected(text) for text in texts])
