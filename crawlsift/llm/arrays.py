@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -76,6 +77,21 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.add.reduceat(scramble(pieces ^ scramble(remaining)), first_pieces)
 
 
+class WordIndex:
+    """:func:`positions_in` for many chunks of words, from a hash table of the known ones that is built only once."""
+
+    def __init__(self, known: pa.Array):
+        self.known, self.hashes = known, pd.Index(hash_words(known))
+
+    def positions(self, words: pa.Array) -> np.ndarray:
+        if self.hashes.empty or not self.hashes.is_unique:
+            return positions_in(words, self.known)
+        distinct = words.dictionary_encode()
+        found = self.hashes.get_indexer(hash_words(distinct.dictionary))
+        is_same = pc.equal(self.known.take(np.maximum(found, 0)), distinct.dictionary)
+        return np.where(is_same.to_numpy(zero_copy_only=False), found, -1)[distinct.indices.to_numpy()]
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some strings or blobs in a row, and where each starts and the last one ends. None may be null."""
     if not len(values):

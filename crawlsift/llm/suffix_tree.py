@@ -12,7 +12,7 @@ Texts are never shuffled: they are stored as symbols in buckets, and the symbols
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -25,12 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift.llm.arrays import (
+    WordIndex,
     as_blobs,
     as_lists,
     bytes_of,
+    hash_words,
     in_chunks,
     offsets_of,
-    positions_in,
     scramble,
     split_words,
 )
@@ -46,8 +47,12 @@ SYMBOL = np.dtype(">u4")
 HEAD_ROWS, HEAD_WORD_BYTES = 500_000, 48
 # The largest size, in blocks of 64 bits, of a sieve that spares most sequences outside a table the shuffle.
 SIEVE_BLOCKS = 2**21
+# The tasks' sieves are merged in slabs of so many blocks.
+SLAB_BLOCKS = 2**14
 # Counts of sequences are summed in one hash bucket for every so many tokens, which bounds the size of each.
 TOKENS_PER_BUCKET = 500_000
+# Those of words likewise, for every so many bytes of text.
+TEXT_BYTES_PER_BUCKET = 4 * 1024 * 1024
 # The tail is searched in one bucket for every so many scored tokens, or so many of its own rows.
 TOKENS_PER_SEARCH, ROWS_PER_SEARCH = 3_000_000, 300_000
 # The buckets are searched in so many passes, each of which frees its shuffle files before the next.
@@ -55,7 +60,7 @@ SEARCH_PASSES = 3
 # What the buckets find is added up for so many texts at a time.
 ROWS_PER_SUM = 8192
 GAINS = ("gain", "retained")
-TEXT_CHUNK_BYTES, SYMBOL_CHUNK_BYTES = 5 * 1024 * 1024, 3 * 1024 * 1024
+TEXT_CHUNK_BYTES, ENCODED_CHUNK_BYTES, SYMBOL_CHUNK_BYTES = 5 * 1024 * 1024, 1024 * 1024, 3 * 1024 * 1024
 # Each task's texts go to this many buckets, which evens those out.
 SHELVES_PER_TASK = 4
 FOR_SYMBOLS = STORING_SETTINGS | {
@@ -156,12 +161,12 @@ def fit_and_score(
 
 
 def _fit_root(docs: DataFrame, settings: TreeSettings) -> Root:
-    counted = docs.select(text_or_empty().alias("text")).mapInArrow(_count_words, "word string, count long")
-    vocabulary = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    texts = docs.select(text_or_empty().alias("text"))
+    text_count, text_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    vocabulary = stored(_word_counts(texts, text_bytes))
     is_rare = F.col("count") < settings.min_count
     sums = (F.zeroifnull(F.sum(count)) for count in ("count", F.when(is_rare, F.col("count"))))
     distinct, distinct_rare, word_count, rare_count = vocabulary.agg(F.count("*"), F.count_if(is_rare), *sums).first()
-    text_count = docs.count()
     tokens = word_count + text_count
     denominator = tokens + settings.additive * (distinct + (text_count > 0) + 1)
 
@@ -207,7 +212,7 @@ def _score_by_root(docs: DataFrame, root: Root, **flags: Column) -> tuple[DataFr
     rows = stored(encoded.select("row_id", "doc_id", "n_tokens", "base_score", F.size("others").alias("others")))
     rare = root.vocabulary.where(F.col("count") < root.settings.min_count)
     tail = root.alphabet.where(~_is_head_word(root.alphabet)).unionByName(rare, allowMissingColumns=True)
-    found = stored(_other_words(encoded, tail, F.count("*").alias("found"), F.sum(word_score).alias("their_score")))
+    found = stored(_other_words(encoded, tail, word_score))
     symbols = _with_late_symbols(encoded, found, *flags)
     discard(encoded)
 
@@ -239,9 +244,27 @@ def _score_by_contexts(scores: DataFrame, symbols: DataFrame, tree: SuffixTree)
     return scores.join(gains, "row_id").withColumns(results).drop("row_id", *GAINS)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches, TEXT_CHUNK_BYTES):
-        yield pa.record_batch(pc.value_counts(split_words(chunk["text"])[0]).flatten(), ["word", "count"])
+def _word_counts(texts: DataFrame, text_bytes: int) -> DataFrame:
+    """Each ``word`` with its ``count``. A chunk's distinct words travel as one string per bucket."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    bucket_count = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), 16 * cores)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, TEXT_CHUNK_BYTES):
+            words, counts = pc.value_counts(split_words(chunk["text"])[0]).flatten()
+            buckets, order = _sorted_with_order(_scaled(hash_words(words), bucket_count))
+            used, sizes = np.unique(buckets, return_counts=True)
+            joined = pc.binary_join(as_lists(words.take(order), sizes), pa.scalar(" ", words.type))
+            packed = as_blobs(counts.to_numpy()[order].astype(SYMBOL)[:, None], sizes)
+            yield pa.record_batch({"bucket": used, "words": joined, "counts": packed})
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        distinct = pc.ascii_split_whitespace(bucket["words"].combine_chunks()).flatten().dictionary_encode()
+        sums = np.bincount(distinct.indices.to_numpy(), _as_windows(bucket["counts"].combine_chunks(), 1)[:, 0])
+        return pa.table([distinct.dictionary, sums.astype(np.int64)], ["word", "count"])
+
+    counted = texts.mapInArrow(count, "bucket long, words string, counts binary")
+    return counted.groupBy("bucket").applyInArrow(add_up, "word string, count long")
 
 
 def _numbered(words: DataFrame) -> DataFrame:
@@ -276,12 +299,12 @@ def _encoded(texts: DataFrame, alphabet: DataFrame, word_score: Column | float =
     model = texts.sparkSession.sparkContext.broadcast(head.toArrow())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = model.value["word"].combine_chunks()
+        known = WordIndex(model.value["word"].combine_chunks())
         # A word that is not found has the position -1, and so gets what is appended here.
         numbers, scores = np.append(model.value["symbol"], RARE), np.append(model.value["score"], 0.0)
-        for chunk in in_chunks(batches, TEXT_CHUNK_BYTES):
+        for chunk in in_chunks(batches, ENCODED_CHUNK_BYTES):
             words, owners = split_words(chunk["text"])
-            found, bounds = positions_in(words, known), np.searchsorted(owners, np.arange(len(chunk) + 1))
+            found, bounds = known.positions(words), np.searchsorted(owners, np.arange(len(chunk) + 1))
             symbols = np.insert(numbers[found], np.repeat(bounds, 2)[1:-1], np.tile([START, END], len(chunk)))
             columns = {name: chunk[name] for name in chunk.schema.names if name != "text"} | {
                 "text": as_blobs(symbols.astype(SYMBOL)[:, None], np.diff(bounds) + 2),
@@ -299,12 +322,16 @@ def _encoded(texts: DataFrame, alphabet: DataFrame, word_score: Column | float =
         return materialize_in_buckets(shelved, "shelf", int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _other_words(encoded: DataFrame, words: DataFrame, *sums: Column) -> DataFrame:
-    """Per ``row_id``, some sums over those of its other words that a table has, and their ``late`` symbols by place."""
+def _other_words(encoded: DataFrame, words: DataFrame, word_score: Column | float = 0.0) -> DataFrame:
+    """Per ``row_id``: how many of its other words were ``found`` in a table, ``their_score`` and ``late`` symbols."""
     others = encoded.select("shelf", "row_id", F.posexplode("others").alias("place", "word"))
     found = (others.limit(0) if words.isEmpty() else others).join(_growing(words), "word")
-    late = F.collect_list(F.when(F.col("symbol").isNotNull(), F.struct("place", "symbol")))
-    return found.groupBy("shelf", "row_id").agg(late.alias("late"), *sums)
+    # Most are rare and have no symbol. Summing those first keeps them out of the slow aggregate that makes lists.
+    has_symbol = F.col("symbol").isNotNull()
+    places = found.groupBy("shelf", "row_id", "symbol", F.when(has_symbol, F.col("place")).alias("place"))
+    summed = places.agg(F.count("*").alias("found"), F.sum(F.lit(word_score)).alias("their_score"))
+    late = F.collect_list(F.when(has_symbol, F.struct("place", "symbol"))).alias("late")
+    return summed.groupBy("shelf", "row_id").agg(late, *(F.sum(name).alias(name) for name in ("found", "their_score")))
 
 
 def _with_late_symbols(encoded: DataFrame, late: DataFrame, *kept: str) -> DataFrame:
@@ -321,7 +348,7 @@ def _growing(table: DataFrame) -> DataFrame:
 def _symbols_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all encoded texts in a row, the late ones put in, and for each the number of its text."""
     symbols = np.frombuffer(bytearray().join(chunk["text"].to_pylist()), SYMBOL)
-    owners = np.cumsum(symbols == START) - 1
+    owners = np.repeat(np.arange(len(chunk)), pc.binary_length(chunk["text"]).to_numpy() // SYMBOL.itemsize)
     rare = np.flatnonzero(symbols == RARE)
     places, numbers = (field.to_numpy() for field in chunk["late"].flatten().flatten())
     symbols[rare[np.searchsorted(owners[rare], pc.list_parent_indices(chunk["late"]).to_numpy()) + places]] = numbers
@@ -339,7 +366,7 @@ def _within_text(owners: np.ndarray, length: int) -> np.ndarray:
 
 
 def _as_sequences(windows: np.ndarray) -> pa.BinaryArray:
-    return as_blobs(windows, np.ones(len(windows), np.int64))
+    return as_blobs(np.ascontiguousarray(windows), np.ones(len(windows), np.int64))
 
 
 def _as_windows(sequences: pa.BinaryArray, length: int) -> np.ndarray:
@@ -350,8 +377,8 @@ def _pack(rows: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array | np.ndarra
     """Consecutive runs of a matrix of symbols, each as it is or, with its number of ``zipped_rows``, byte by byte."""
     if len(rows) <= UNZIPPED_ROWS * len(sizes):
         return {"packed": as_blobs(rows, sizes), "zipped_rows": np.zeros_like(sizes)}
-    runs = np.split(rows.view(np.uint8), offsets_of(sizes)[1:-1])
-    return {"packed": pa.array([pa.compress(run.T.tobytes(), "zstd", True) for run in runs]), "zipped_rows": sizes}
+    runs, codec = np.split(rows.view(np.uint8), offsets_of(sizes)[1:-1]), pa.Codec("zstd")
+    return {"packed": pa.array([codec.compress(run.T.ravel(), asbytes=True) for run in runs]), "zipped_rows": sizes}
 
 
 def _unpack(packs: pa.Table, width: int) -> np.ndarray:
@@ -380,6 +407,17 @@ def _hashes(windows: np.ndarray) -> np.ndarray:
     return scramble(hashes)
 
 
+def _scaled(hashes: np.ndarray, count: int) -> np.ndarray:
+    """A number below ``count`` for each hash, in the order of the hashes."""
+    return ((hashes >> 32) * count >> 32).view(np.int64)
+
+
+def _sorted_with_order(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket numbers in stable order, and where each stood."""
+    keys = np.sort(buckets << 32 | np.arange(len(buckets)))
+    return keys >> 32, keys & (2**32 - 1)
+
+
 def _combined(windows: np.ndarray, bucket_count: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequences in order of their hash, each followed by how often it stands there in a row, and their buckets."""
     place_mask = np.uint64(2 ** len(windows).bit_length() - 1)
@@ -389,8 +427,8 @@ def _combined(windows: np.ndarray, bucket_count: int) -> tuple[np.ndarray, np.nd
     is_first[1:] = reduce(np.logical_or, (symbols[1:] != symbols[:-1] for symbols in ordered.T))
     firsts = np.flatnonzero(is_first)
     counts = np.diff(firsts, append=len(keys)).astype(SYMBOL)
-    buckets = (keys[firsts] >> 32) * bucket_count >> 32
-    return np.hstack([ordered.take(firsts, axis=0), counts[:, None]], dtype=SYMBOL), buckets.view(np.int64)
+    counted = np.hstack([ordered.take(firsts, axis=0), counts[:, None]], dtype=SYMBOL)
+    return counted, _scaled(keys[firsts], bucket_count)
 
 
 def _frequent_sequences(
@@ -492,22 +530,38 @@ def _sieve(table: DataFrame) -> np.ndarray:
     """Blocks of bits, two of them set for each ``sequence``. All of those pass it, and a few others."""
     block_count = min(table.count() // 4 + 1, SIEVE_BLOCKS)
 
+    def filled(places: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        sieve = np.zeros(block_count, np.int64)
+        for blocks, bits in places:
+            np.bitwise_or.at(sieve, blocks, bits)
+        return sieve
+
+    def in_slabs(sieve: np.ndarray) -> pa.RecordBatch:
+        used = np.flatnonzero(sieve)
+        slabs, sizes = np.unique(used // SLAB_BLOCKS, return_counts=True)
+        return pa.record_batch({"slab": slabs} | _pack(np.column_stack([used, sieve[used]]).view(SYMBOL), sizes))
+
+    def merged(slabs: Iterable[pa.RecordBatch]) -> np.ndarray:
+        width = 2 * np.dtype(np.int64).itemsize // SYMBOL.itemsize
+        return filled(_unpack(pa.table(batch), width).view(np.int64).T for batch in slabs)
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, windows in _by_length(batch):
-                yield pa.record_batch(list(_sieve_places(windows, block_count)), ["block", "bit"])
+        sequences = (windows for batch in batches for _, windows in _by_length(batch))
+        yield in_slabs(filled(_sieve_places(windows, block_count) for windows in sequences))
+
+    def merge(slabs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield in_slabs(merged(slabs))
 
-    bits = table.select("sequence").mapInArrow(place, "block long, bit long")
-    filled = bits.groupBy("block").agg(F.bit_or("bit").alias("bits")).toArrow()
-    sieve = np.zeros(block_count, np.int64)
-    sieve[filled["block"].to_numpy()] = filled["bits"].to_numpy()
-    return sieve
+    schema = "slab long, packed binary, zipped_rows long"
+    slabs = table.select("sequence").mapInArrow(place, schema).repartition("slab").mapInArrow(merge, schema)
+    with defaults(table.sparkSession, STORING_SETTINGS):
+        return merged(slabs.toArrow().to_batches())
 
 
 def _sieve_places(windows: np.ndarray, block_count: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = _hashes(windows)
     bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63)
-    return ((hashes >> 32) * block_count >> 32).view(np.int64), bits.view(np.int64)
+    return _scaled(hashes, block_count), bits.view(np.int64)
 
 
 def _passes(windows: np.ndarray, sieve: np.ndarray) -> np.ndarray:
@@ -566,20 +620,22 @@ def _walk_chunk(chunk: pa.RecordBatch, heads: dict[int, _GainTable], sieve: np.n
     for length, head in heads.items():
         windows = _windows(symbols, length)
         starts = np.flatnonzero(_within_text(symbol_owners, length) & _passes(windows, sieve))
-        found = head.positions(windows.take(starts, axis=0))
+        passed, owners = windows.take(starts, axis=0), symbol_owners[starts]
+        found = head.positions(passed)
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
         for name, values in sums.items():
-            values += np.bincount(symbol_owners[starts], head.gains[name][found], len(chunk))
-        others = starts[found < 0]
-        packs.append(_by_bucket(windows.take(others, axis=0), row_ids[symbol_owners[others]], bucket_count))
+            values[owners[firsts]] += np.add.reduceat(head.gains[name][found], firsts)
+        others = np.flatnonzero(found < 0)
+        packs.append(_by_bucket(passed.take(others, axis=0), row_ids[owners[others]], bucket_count))
     return pa.concat_tables([pa.table({"row_id": row_ids, **sums}), *packs], promote_options="default")
 
 
 def _buckets_of(windows: np.ndarray, bucket_count: int) -> np.ndarray:
-    return ((_hashes(windows) >> 32) * bucket_count >> 32).view(np.int64)
+    return _scaled(_hashes(windows), bucket_count)
 
 
 def _by_bucket(windows: np.ndarray, row_ids: np.ndarray, bucket_count: int) -> pa.Table:
-    buckets, order = np.divmod(np.sort(_buckets_of(windows, bucket_count) << 32 | np.arange(len(windows))), 2**32)
+    buckets, order = _sorted_with_order(_buckets_of(windows, bucket_count))
     row_ids, opens_pack = row_ids[order], np.diff(buckets, prepend=-1) != 0
     packs, runs = np.flatnonzero(opens_pack), np.flatnonzero(opens_pack | (np.diff(row_ids, prepend=-1) != 0))
     runs_per_pack = np.diff(np.searchsorted(runs, packs), append=len(runs))
@@ -599,7 +655,8 @@ def _search_tail(packs: DataFrame, tail: DataFrame, bucket_count: int, turn: int
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, windows in _by_length(batch):
-                yield rows.append_column("bucket", pa.array(_buckets_of(windows, bucket_count)))
+                buckets = _buckets_of(windows, bucket_count)
+                yield rows.append_column("bucket", pa.array(buckets)).filter(buckets % SEARCH_PASSES == turn)
 
     def search(wanted: pa.Table, listed: pa.Table) -> pa.Table:
         shares = [pa.table({"row_id": np.empty(0, np.int64)} | dict.fromkeys(GAINS, np.empty(0)))]
@@ -621,8 +678,7 @@ def _search_tail(packs: DataFrame, tail: DataFrame, bucket_count: int, turn: int
 
     tail = tail.select("sequence", *GAINS)
     listed = tail.mapInArrow(place, f"{tail.schema.toNullable().toDDL()}, bucket long")
-    is_due = F.col("bucket") % SEARCH_PASSES == turn
-    together = packs.where(is_due).groupBy("bucket").cogroup(listed.where(is_due).groupBy("bucket"))
+    together = packs.where(F.col("bucket") % SEARCH_PASSES == turn).groupBy("bucket").cogroup(listed.groupBy("bucket"))
     found = together.applyInArrow(search, "batch long, row_id array<long>, gain array<double>, retained array<double>")
     return found.groupBy("batch").applyInArrow(add_up, "row_id long, gain double, retained double")
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crawlsift.llm import suffix_tree
+from crawlsift.llm import arrays, suffix_tree
 from crawlsift.llm.queries import suffix_tree_scores
 from crawlsift.llm.suffix_tree import TreeSettings, fit_and_score, fit_suffix_tree, score_texts
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, plan_of, sample_rows, words_of
@@ -155,3 +155,12 @@ def test_fitting_while_scoring_learns_only_from_the_chosen_rows(spark, monkeypat
     scored, expected = by_id(scores), plain_scorer(training, TreeSettings())
     assert tree.train_tokens == root_of(training)[0].total()
     assert [scored[at].score for at in range(len(texts))] == pytest.approx([expected(text) for text in texts])
+
+
+@pytest.mark.parametrize("known", [[], ["a", "bb", "é" * 30], ["a", "b", "cc"]])
+def test_words_are_told_apart_even_if_their_hashes_are_equal(monkeypatch, known):
+    monkeypatch.setattr(arrays, "hash_words", lambda words: np.array(list(map(len, words.to_pylist())), np.uint64))
+    index = arrays.WordIndex(pa.array(known, pa.string()))
+    for words in ([], ["b", "a", "cc", "bb", "a", "é" * 30, "other"]):
+        expected = [known.index(word) if word in known else -1 for word in words]
+        assert index.positions(pa.array(words, pa.string())).tolist() == expected
