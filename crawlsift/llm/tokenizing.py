@@ -93,7 +93,9 @@ class Tokenizer(ABC):
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words, as the bytes of an array of ``TOKEN_ID``."""
-        places = positions_in(words, self.memo["word"]).copy()
+        # The memo is by far the longer list, so it is the one that probes a hash table of the other.
+        wanted, places = positions_in(self.memo["word"], words), np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = np.flatnonzero(places < 0)
         is_ordinary = self._are_ordinary(words.take(new))
         known = self.memo
