@@ -8,7 +8,7 @@ those lines before it tries again. So no value is lost or stored twice, and a wr
 import logging
 import re
 from collections.abc import Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import reduce
 
@@ -154,11 +154,12 @@ class Ledger:
         """Append each ``email`` that its site's ledger lacks, once, and return the new lines as read back.
 
         Of several rows with one value, the first by the other columns is kept. A value that another writer adds first
-        is neither stored nor returned.
+        is neither stored nor returned. A fold that fails afterwards does not fail the call: the values are stored by
+        then, so running it again would never report them as new.
         """
         now = self.view()
         commit = self.commit(self.prepare(found, now, next_number(now.commits), label))
-        self.fold()
+        wait([self.fold_in_background()])
         appended = self.store.load([commit]).withColumnRenamed("value", "email")
         return appended.select(*(name for name in found.columns if name in appended.columns))
 
