@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from crawlsift.llm.arrays import as_lists, bytes_of, cut_at, in_chunks, offsets_of, sums_between
 from crawlsift.llm.columns import document_id, record
 from crawlsift.llm.diagonals import Links, align_ends
-from crawlsift.llm.frames import stored, unwrapped, wrapped
+from crawlsift.llm.frames import WithClasses, stored, unwrapped, wrapped
 from crawlsift.llm.tokenizing import Tokenizer, Words, cut_words, encodable_text
 from crawlsift.operators.skew import lookup
 
@@ -107,7 +107,7 @@ def count_links(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     A pair ``is_best`` if no pair of its A id has more; ties all are. Every row is a document, repeated or not, and
     texts count as in :func:`align_texts`. An empty table has no pairs. The result is stored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
+    shared = docs.sparkSession.sparkContext.broadcast(WithClasses(tokenizers))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, width = [], len(shared.value.b.spellings)
@@ -142,7 +142,8 @@ def align_texts(
     cutoff = _common_cutoff(link_counts)
     common = link_counts.where(F.col("documents") > cutoff).select("pair", "documents", "is_best").toArrow()
     context = docs.sparkSession.sparkContext
-    shared, known = context.broadcast(tokenizers), context.broadcast(list(map(np.array, common.sort_by("pair"))))
+    shared = context.broadcast(WithClasses(tokenizers))
+    known = context.broadcast(list(map(np.array, common.sort_by("pair"))))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_describe(chunk, shared.value, *known.value) for chunk in in_chunks(batches, CHUNK_BYTES))

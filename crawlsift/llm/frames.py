@@ -1,5 +1,9 @@
 """Reading, storing and wrapping the tables that the operators work on."""
 
+import pickle
+from dataclasses import dataclass
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +22,16 @@ STORING_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class WithClasses:
+    """Broadcast this, and tasks get the bare value. Otherwise its classes would have to be installed on executors."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

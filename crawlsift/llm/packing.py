@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlsift.llm.arrays import cut_at, in_chunks, offsets_of
 from crawlsift.llm.columns import document_id
-from crawlsift.llm.frames import stored, unwrapped, wrapped
+from crawlsift.llm.frames import WithClasses, stored, unwrapped, wrapped
 from crawlsift.llm.packing_plan import Run, plan_packing
 from crawlsift.llm.tokenizing import Tokenizer, cut_words, encodable_text
 from crawlsift.operators.skew import lookup_small
@@ -37,7 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY,
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(WithClasses(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):

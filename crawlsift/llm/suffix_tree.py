@@ -36,7 +36,7 @@ from crawlsift.llm.arrays import (
     split_words,
 )
 from crawlsift.llm.columns import document_id, record, text_or_empty
-from crawlsift.llm.frames import STORING_SETTINGS, stored
+from crawlsift.llm.frames import STORING_SETTINGS, WithClasses, stored
 from crawlsift.scratch import discard, materialize_in_buckets
 from crawlsift.session import defaults
 
@@ -604,7 +604,7 @@ def _walk_head(texts: DataFrame, head: DataFrame, tree: SuffixTree, bucket_count
     rows, lengths = head.drop("count").toArrow(), range(1, tree.settings.max_depth + 2)
     sizes = pc.binary_length(rows["sequence"])
     heads = {length: _GainTable(rows.filter(pc.equal(sizes, length * SYMBOL.itemsize)), length) for length in lengths}
-    model = texts.sparkSession.sparkContext.broadcast((heads, _sieve(tree.gains)))
+    model = texts.sparkSession.sparkContext.broadcast(WithClasses((heads, _sieve(tree.gains))))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, SYMBOL_CHUNK_BYTES):
