@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift.llm.alignment import TokenizerPair, align_texts, count_links
-from crawlsift.llm.columns import text_or_empty
+from crawlsift.llm.columns import record, text_or_empty
 from crawlsift.llm.decontamination import find_contamination
 from crawlsift.llm.divergence import audit_sources
 from crawlsift.llm.frames import read_documents, read_table
@@ -14,7 +14,7 @@ from crawlsift.llm.mixing import mix
 from crawlsift.llm.near_duplicates import find_near_duplicates
 from crawlsift.llm.packing import cut_pieces, place_pieces
 from crawlsift.llm.quality import calibrate, judge_quality
-from crawlsift.llm.secret_scan import scan_secrets
+from crawlsift.llm.secret_scan import KINDS, scan_secrets
 from crawlsift.llm.sharding import shuffle_into_shards
 from crawlsift.llm.suffix_tree import fit_and_score
 from crawlsift.llm.tokenizing import JsonTokenizer, PieceTokenizer, tokenizer_file
@@ -53,7 +53,14 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in every text as kind:start:end, with counts by kind and a digest of those found by shape."""
+    """The secrets in every text as kind:start:end, with counts by kind and a digest of those found by shape.
+
+    Each is listed as its whole match, so an assignment runs from its keyword to the end of its value.
+    """
+
+    def whole_match(span: Column) -> Column:
+        order = F.array_position(F.lit(list(KINDS)), span.kind)
+        return record(start=span.match_start, order=order, end=span.end, kind=span.kind)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -62,7 +69,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     shapes = ("assign", "access", "hex")
-    return scan_secrets(read_documents(spark, data_dir)).select(
+    scanned = scan_secrets(read_documents(spark, data_dir))
+    return scanned.withColumn("spans", F.sort_array(F.transform("spans", whole_match))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in shapes),
         F.sha2(listed(of_kinds(*shapes)), 256).alias("base_sha256"),

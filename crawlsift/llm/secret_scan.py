@@ -64,7 +64,8 @@ class SecretScan:
 def scan_secrets(docs: DataFrame, settings: SecretScan = SecretScan()) -> DataFrame:
     """The ``doc_id`` and ``spans`` of every row: structs of ``kind``, ``start``, ``end``, ``encoding`` and ``p_value``.
 
-    Positions are code points, end exclusive, and an assignment's span is its value. Spans are ordered by start, then
+    An assignment's span is its value, and its ``match_start`` is where the keyword before that begins. For the other
+    kinds ``match_start`` is the start. Positions are code points, end exclusive. Spans are ordered by start, then
     as in ``KINDS``; those of different kinds may overlap. The last two fields are set for the kind "random" alone. Null
     and empty texts have no spans, and long ones are scanned whole. Every input row gives a row, whatever its id, but a
     string counts once towards the thresholds however often it occurs. Of the pieces of a split run, one that lies
@@ -143,13 +144,14 @@ def _span(kind: str, match: Column, encoding: Column | None = None, p_value: Col
         kind=F.lit(kind),
         encoding=F.lit(encoding).cast("string"),
         p_value=F.lit(p_value).cast("double"),
+        match_start=match.start,
     )
 
 
 def _shaped_spans(text: Column) -> Column:
     def assigned_value(match: Column) -> Column:
         length = F.length(F.regexp_extract(match.value, ASSIGNMENT, 2))
-        return _span("assign", record(start=match.end - length, end=match.end))
+        return _span("assign", match).withField("start", match.end - length)
 
     assigned = F.transform(_matches(text, ASSIGNMENT), assigned_value)
     return F.concat(
