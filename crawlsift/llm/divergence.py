@@ -159,6 +159,8 @@ def _compare_in_cell(cell: pa.Table) -> pa.Table:
     The first block along the term axis counts every kept term as if both groups lacked it. Each block then corrects
     that for the terms which occur in its slices, so the others need not be sent.
     """
+    # Rows arrive in any order, and a pair's partial sums meet only if every cell names its two sources the same way.
+    cell = cell.sort_by("source")
     term_ids, probabilities = cell["terms"].combine_chunks().flatten().flatten()
     columns, floors, blocks = term_ids.dictionary_encode(), np.array(cell["floor"]), np.array(cell["group_block"])
     matrix = np.repeat(floors[:, None], len(columns.dictionary), axis=1)

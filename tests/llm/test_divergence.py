@@ -54,6 +54,17 @@ def test_odd_rows_equal_the_plain_version_however_the_cube_is_cut(spark, audit):
     assert ("de", "one", "pair", "two", 0, 1) in found
 
 
+def test_a_pair_is_summed_whole_in_whatever_order_its_cells_get_their_rows(spark, monkeypatch):
+    compare = divergence._compare_in_cell
+
+    def reordered(cell):
+        return compare(cell.sort_by([("source", "descending" if cell["term_block"][0].as_py() % 2 else "ascending")]))
+
+    monkeypatch.setattr(divergence, "_compare_in_cell", reordered)
+    found = audit_sources(documents(spark, odd_rows()), Audit(block_terms=20))
+    assert sorted(map(tuple, found.collect())) == sorted(plain_audit(odd_rows()))
+
+
 def test_the_sample_equals_the_plain_version(spark, sample_dir):
     rows = [(None, row["text"], row["lang"], row["source"]) for row in sample_rows(sample_dir, "documents")]
     result = queries.source_divergences(spark, sample_dir)
