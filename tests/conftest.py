@@ -1,4 +1,5 @@
 import os
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
@@ -37,6 +38,26 @@ def settings(spark):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@pytest.fixture
+def shuffled_rows(spark):
+    """Run an action, and count the rows that its stages wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def count(action):
+        context.setJobGroup(group := uuid4().hex, "", False)
+        try:
+            action()
+        finally:
+            context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        known = (stage for stage in stages if tracker.getStageInfo(stage))
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+    return count
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:
