@@ -2,8 +2,10 @@
 
 import random
 import time
+import tracemalloc
 from xml.etree.ElementTree import fromstring
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlsift.functions import markup
 from crawlsift.functions.selections import LEADING_CELL
+from crawlsift.learning.trees import with_nodes
 from crawlsift.operators import extract
 from crawlsift.operators.fields import Addresses, Entries, Markup, Rows, Values, read_fields
 from tests.brute_force.dom import read_xml, select
@@ -123,6 +126,25 @@ def test_huge_pages_are_read_in_seconds(spark, html, path, count):
     assert seconds_for(html, count) - overhead < 3
 
 
+@pytest.mark.parametrize("read", [extract.normalize_html, with_nodes])
+def test_a_worker_needs_no_more_memory_for_a_longer_batch(spark, monkeypatch, read):
+    sent, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda function, schema: sent.append(function) or arrow_udf(function, schema))
+    read(spark.createDataFrame([], "html string"))
+
+    def peak_bytes(count):
+        bodies = pa.array(["<p>" + "word " * 2_000, None] * count)
+        batch = bodies if read is with_nodes else (bodies, bodies.is_valid())
+        tracemalloc.start()
+        try:
+            assert sum(map(len, sent[0](iter([batch])))) == len(bodies)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 1.5 * peak_bytes(200) > peak_bytes(2_000)
+
+
 @pytest.mark.parametrize("length", [900, 901, 2000])
 def test_long_names_survive_and_are_found(spark, length):
     tag, name = "e" * length, "a" * length
