@@ -4,6 +4,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pytest
 
+from crawlsift.functions import markup
 from crawlsift.session import build_session
 from crawlsift.sources.tables import Tables
 from tests.brute_force.world import World
@@ -58,6 +59,20 @@ def shuffled_rows(spark):
     return count
 
 
+@pytest.fixture
+def tripwire(monkeypatch):
+    """A comment that fails the job which parses a page that has it."""
+    comment, repair = "<!--not to be parsed-->", markup.repair
+
+    def guarded(html):
+        if comment in html:
+            raise ValueError(f"needlessly parsed: {html}")
+        return repair(html)
+
+    monkeypatch.setattr(markup, "repair", guarded)
+    return comment
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:

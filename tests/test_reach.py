@@ -39,6 +39,17 @@ def test_an_inline_board_parses_just_its_current_start_pages(spark, odd_world, p
     assert sorted(parsed) == sorted(page.page_id for page in odd_world.start_pages(5)) != []
 
 
+def test_a_job_that_follows_links_parses_no_superseded_fetch(tables_of, tripwire):
+    pages = [
+        fetch(1, "http://a.test/", made_up.undated_results(["/job/1"]) + tripwire, 4),
+        fetch(2, "http://a.test/", made_up.undated_results(["/job/2"]), 4),
+        fetch(3, "http://a.test/job/2", "kim@one.test", 4),
+    ]
+    sites = [(4, "a", "undated_board", ["a.test"], None)]
+    tables, job = tables_of(crawl_sites=sites, start_urls=[(4, "http://a.test/")], crawl_pages=pages), UndatedBoard()
+    assert_rows(job.contacts(read_for(tables.crawl_inputs, [job], DAY)).select("email"), [("kim@one.test",)])
+
+
 def test_with_five_thousand_domains_unreachable_hosts_stay_unparsed(tables_of, parsed):
     domains = [*(f"office{number}.test" for number in range(5_000)), "WWW.office7.test", "a.b.deep.example"]
     reachable = ["office1.test", "www.office7.test", "x.a.b.deep.example"]
