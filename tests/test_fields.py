@@ -71,6 +71,12 @@ def test_skipping_pages_that_do_not_mention_a_path_loses_nothing(spark):
         assert [plain for plain, _ in results] == [general for _, general in results], path
 
 
+def test_an_illegal_character_hides_no_id_and_has_no_other_page_parsed(spark, tripwire):
+    pages = [(f'<p id="h\x08i{chr(0xFFFE)}ts">found',), (f"<p>\x08{tripwire}",)]
+    records = extract.extract_records(spark.createDataFrame(pages, "html string"), {"hits": '//*[@id="hits"]/text()'})
+    assert rows_of(records) == [(["found"],), ([],)]
+
+
 def test_rows_and_markup_equal_a_naive_reading_even_where_they_nest(spark):
     paths, cells = ["//li", "//div", '//*[@id="x"]/p', "//a"], ["text()", "a/@href", "@href", "*/text()"]
     rows = {f"rows{at}": Rows(path, {f"c{n}": cell for n, cell in enumerate(cells)}) for at, path in enumerate(paths)}
