@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from crawlsift import layouts
 from crawlsift.functions.dates import SLASH_DATE, format_date, parse_date
 from crawlsift.functions.text import first_of, matches
-from crawlsift.operators.extract import explode_rows, extract_records
-from crawlsift.operators.fields import Field, Values
+from crawlsift.operators.extract import explode_rows
+from crawlsift.operators.fields import Field, Values, read_fields
 from crawlsift.operators.filters import by_layout
+from crawlsift.operators.pages import current_pages
 from crawlsift.operators.sites import with_site
 from crawlsift.plans.classifieds import Classifieds, stated_rows
 
@@ -28,6 +29,11 @@ def row_fields(*wanted: str) -> dict[str, Field]:
     return {f"{layout}_rows": layouts.LISTING_ROWS[layout] for layout in wanted or layouts.LISTING_ROWS}
 
 
+def on_own_layout() -> dict[Field, Column]:
+    """For each of those fields, the test for the pages of its ``layout``. On others :func:`own_rows` ignores it."""
+    return {rows: F.col("layout") == layout for layout, rows in layouts.LISTING_ROWS.items()}
+
+
 def own_rows(*wanted: str) -> Column:
     """The ``href`` and ``date_text`` of each row that the page has under its ``layout``."""
 
@@ -53,9 +59,12 @@ def paired_lists() -> dict[str, Column]:
 def listing_rows(fetches: DataFrame, sites: DataFrame) -> DataFrame:
     """Every row of every current listing page, and whether it is ``within_limit`` of what its job reads."""
     job = Classifieds()
-    pages = job.read_pagers(extract_records(fetches, {**row_fields(), **job.search_fields}, current_only=True))
+    # The search box says nothing about how many rows count.
+    only_on = on_own_layout() | {job.search_box: F.lit(False)}
+    read = read_fields(with_site(fetches, sites, "layout"), {**row_fields(), **job.search_fields}, only_on)
+    pages = job.read_pagers(current_pages(read.drop("site_id", "url", "fetched_at")))
     limit = by_layout({layouts.CLASSIFIEDS: stated_rows(), layouts.INLINE_BOARD: F.lit(layouts.INLINE_BLOCK_LIMIT)})
-    listed = with_site(pages, sites, "layout").select("page_id", own_rows().alias("rows"), limit.alias("row_limit"))
+    listed = pages.select("page_id", own_rows().alias("rows"), limit.alias("row_limit"))
     within_limit = F.coalesce(F.col("pos") <= F.col("row_limit"), F.lit(True))
     return explode_rows(listed, "rows").withColumn("within_limit", within_limit).drop("row_limit")
 

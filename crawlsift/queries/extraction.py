@@ -16,6 +16,7 @@ from crawlsift.operators.fields import Addresses
 from crawlsift.operators.pages import is_usable, usable_fetches
 from crawlsift.operators.sites import of_layout, with_allowed
 from crawlsift.operators.skew import drop_copies, spread_over_cores
+from crawlsift.operators.skew import in_shares
 from crawlsift.plans import listings
 from crawlsift.sources.tables import Tables
 
@@ -146,4 +147,4 @@ def zip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_fetches(Tables(spark, data_dir).fetches).drop("fetched_at")
+    return usable_fetches(in_shares(Tables(spark, data_dir).fetches, "page_id")).drop("fetched_at")

@@ -90,6 +90,19 @@ def test_rows_and_markup_equal_a_naive_reading_even_where_they_nest(spark):
             ]
 
 
+def test_rows_below_a_single_element_are_read_without_spans(spark, monkeypatch):
+    monkeypatch.delattr(markup, "with_spans")
+    pages = spark.createDataFrame([('<ul id="hits"><li><a href=x></a><li><li><i>3</i>',)], "html string")
+    rows = extract.extract_rows(pages, '//*[@id="hits"]/li', {"href": "a/@href", "shown": "i/text()"})
+    assert rows_of(rows) == [(1, "x", None), (2, None, None), (3, None, "3")]
+
+
+@pytest.mark.parametrize("again", ["hits", "h&#105;ts", "hi\x08ts"])
+def test_rows_keep_their_own_cells_where_their_anchor_is_repeated_within_them(spark, again):
+    pages = spark.createDataFrame([(f'<b id="hits"><i><b id="{again}"><i>inner</i></b>outer',)], "html string")
+    assert rows_of(extract.extract_rows(pages, '//*[@id="hits"]/i', {"own": "text()"})) == [(1, "outer"), (2, "inner")]
+
+
 def test_any_xpath_survives_hostile_pages(spark):
     hostile = ["<b>" * 20_000, "<" + "x" * 5000 + " " + "y" * 5000 + ">", "</i>" * 50_000, "<!x>" * 50_000]
     pages = [(f'{start}<a href="/job/1"></a><a href="/about"></a>',) for start in hostile] + [("",), (None,)]

@@ -125,6 +125,15 @@ def test_nothing_beyond_its_limit_is_broadcast(spark, odd_dir, settings, monkeyp
     assert_rows(joined(), rows_of(within))
 
 
+def test_few_splits_are_read_in_shares_that_hold_every_row_once(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1)
+    table = scratch.materialize(spark.range(0, 200, numPartitions=1).selectExpr("id", "nullif(id % 90, 0) AS key"))
+    shared = skew.in_shares(table, "key")
+    assert_rows(shared, rows_of(table))
+    assert shared.select(F.spark_partition_id()).distinct().count() == skew.TASKS_PER_CORE
+    assert "Exchange" not in plan_of(shared)
+
+
 def test_a_long_pagination_is_complete_and_spread_over_tasks(spark):
     searches = spark.createDataFrame([("/a?q", 250_001), ("/b?q", 0), ("/c?q", None)], "url string, last int")
     pages = paginate_numbered(searches, "last").withColumn("task", F.spark_partition_id())
