@@ -50,6 +50,20 @@ def test_a_job_that_follows_links_parses_no_superseded_fetch(tables_of, tripwire
     assert_rows(job.contacts(read_for(tables.crawl_inputs, [job], DAY)).select("email"), [("kim@one.test",)])
 
 
+@pytest.mark.parametrize("inline_values", [skew.INLINE_VALUES, 1])
+def test_own_paths_are_read_only_on_hosts_that_their_site_can_reach(tables_of, tripwire, monkeypatch, inline_values):
+    monkeypatch.setattr(skew, "INLINE_VALUES", inline_values)
+    listing, job = f'<p id="hits">{made_up.link("http://a.test/job")}', UndatedBoard()
+    pages = {"http://start.test/": listing, "http://b.test/": listing + tripwire, "http://a.test/job": "kim@one.test"}
+    tables = tables_of(
+        crawl_sites=[(1, "a", "undated_board", ["a.test"], None), (2, "b", "undated_board", ["b.test"], None)],
+        start_urls=[(1, "http://start.test/"), (2, "http://b.test/")],
+        crawl_pages=[fetch(number, *page, 2) for number, page in enumerate(pages.items())],
+    )
+    read = read_for(tables.crawl_inputs, [job], DAY, {1: {"links": '//*[@id="hits"]/a/@href'}})
+    assert_rows(job.contacts(read).select("site_id", "email"), [(1, "kim@one.test")])
+
+
 def test_with_five_thousand_domains_unreachable_hosts_stay_unparsed(tables_of, parsed):
     domains = [*(f"office{number}.test" for number in range(5_000)), "WWW.office7.test", "a.b.deep.example"]
     reachable = ["office1.test", "www.office7.test", "x.a.b.deep.example"]
