@@ -3,17 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlsift.functions.selections import plain_title
 from crawlsift.functions.text import first_of
 from crawlsift.functions.urls import absolute_url
 from crawlsift.layouts import row_date
 from crawlsift.operators.extract import explode_rows, extract_records
-from crawlsift.operators.fields import Addresses
+from crawlsift.operators.fields import Addresses, Values, read_fields
 from crawlsift.operators.filters import filter_domains
-from crawlsift.operators.pages import usable_fetches, with_url_key
+from crawlsift.operators.pages import current_pages, usable_fetches, with_url_key
 from crawlsift.operators.pairs import zipped
 from crawlsift.operators.sites import is_blocked, of_layout, with_site
-from crawlsift.plans.listings import PAIRED_FIELDS, PAIRED_LAYOUTS, own_rows, paired_lists, row_fields
-from crawlsift.scratch import materialize
+from crawlsift.plans.listings import PAIRED_FIELDS, PAIRED_LAYOUTS, on_own_layout, own_rows, paired_lists, row_fields
+from crawlsift.scratch import materialize_parsed
 
 
 def posting_catalog(fetches: DataFrame, sites: DataFrame) -> DataFrame:
@@ -22,10 +23,12 @@ def posting_catalog(fetches: DataFrame, sites: DataFrame) -> DataFrame:
     ``listings`` counts the pages that list it and ``date_text`` comes from the newest of them. ``title`` and the
     first unblocked ``email`` come from the posting.
     """
-    fields = {**row_fields(), "titles": "//title/text()", "addresses": Addresses("full")}
-    pages = materialize(extract_records(usable_fetches(fetches), fields, current_only=True))
+    fields = {**row_fields(), "titles": Values("//title/text()"), "addresses": Addresses("full")}
+    titled = with_site(usable_fetches(fetches), sites, "layout").withColumn("title", plain_title(F.col("html")))
+    only_on = on_own_layout() | {fields["titles"]: F.col("title").isNull()}
+    pages = materialize_parsed(read_fields(titled, fields, only_on, current_pages))
 
-    listings = with_site(pages, sites, "layout").select("site_id", "page_id", "url", own_rows().alias("rows"))
+    listings = pages.select("site_id", "page_id", "url", own_rows().alias("rows"))
     links = explode_rows(listings, "rows").withColumn("url", absolute_url("url", "href"))
     listed = (
         with_url_key(filter_domains(links, sites))
@@ -35,7 +38,7 @@ def posting_catalog(fetches: DataFrame, sites: DataFrame) -> DataFrame:
             F.max_by("date_text", F.struct("page_id", "pos")).alias("date_text"),
         )
     )
-    postings = pages.select("url_key", "page_id", first_of("titles").alias("title"), "addresses")
+    postings = pages.select("url_key", "page_id", F.coalesce("title", first_of("titles")).alias("title"), "addresses")
     catalog = with_site(listed.join(postings, "url_key", "left"), sites, "blocked_values")
     email = first_of(F.filter("addresses", lambda address: ~is_blocked(address))).alias("email")
     return catalog.select("site_id", "url_key", "listings", "date_text", "page_id", "title", email)

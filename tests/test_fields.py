@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crawlsift.functions import markup
-from crawlsift.functions.selections import LEADING_CELL
+from crawlsift.functions.selections import LEADING_CELL, plain_title
 from crawlsift.learning.trees import with_nodes
 from crawlsift.operators import extract
 from crawlsift.operators.fields import Addresses, Entries, Markup, Rows, Values, read_fields
@@ -103,6 +103,19 @@ def test_rows_keep_their_own_cells_where_their_anchor_is_repeated_within_them(sp
     assert rows_of(extract.extract_rows(pages, '//*[@id="hits"]/i', {"own": "text()"})) == [(1, "outer"), (2, "inner")]
 
 
+def test_a_plain_title_is_the_first_that_the_repaired_page_has(spark):
+    choose = random.Random(5)
+    heads = ["<!DOCTYPE html>", "<HEAD>", "<meta a='>'>", '<meta a"b="c>', "<link a=", "<title></title>", "<title/>"]
+
+    def page():
+        before, within = choose.choices(heads * 5 + PIECES, k=2), choose.choices(["é ", "\n", "x"] * 20 + PIECES, k=2)
+        return "".join([*before, "<Title>", *within, '</title>">--><title>second</title>'])
+
+    read = read_fields(spark.createDataFrame([(page(),) for _ in range(2_000)], "html string"), {"t": "//title/text()"})
+    pairs = rows_of(read.select(plain_title(F.col("html")).alias("plain"), F.get("t", 0)).where("plain IS NOT NULL"))
+    assert len(pairs) > 100 and [pair for pair in pairs if pair[0] != pair[1]] == []
+
+
 def test_any_xpath_survives_hostile_pages(spark):
     hostile = ["<b>" * 20_000, "<" + "x" * 5000 + " " + "y" * 5000 + ">", "</i>" * 50_000, "<!x>" * 50_000]
     pages = [(f'{start}<a href="/job/1"></a><a href="/about"></a>',) for start in hostile] + [("",), (None,)]

@@ -9,6 +9,7 @@ from crawlsift import Days, Directory, InlineBoard, Tables, UndatedBoard, cli, p
 from crawlsift.operators import skew
 from crawlsift.plans import crawl
 from crawlsift.plans.runs import read_for
+from crawlsift.reports.postings import posting_catalog
 from crawlsift.sources.ledger import Ledger
 from crawlsift.sources.store import read_saved
 from tests import made_up
@@ -64,6 +65,19 @@ def test_own_paths_are_read_only_on_hosts_that_their_site_can_reach(tables_of, t
     assert_rows(job.contacts(read).select("site_id", "email"), [(1, "kim@one.test")])
 
 
+def test_the_catalog_parses_a_posting_only_if_its_title_needs_repair(tables_of, tripwire):
+    pages = {
+        "http://a.test/": made_up.undated_results(["/job/1", "/job/2"]),
+        "http://a.test/job/1": f"<title> Grip</title>{tripwire}",
+        "http://a.test/job/2": "<!--<title>old</title>--><title>R&amp;D</title>",
+    }
+    tables = tables_of(
+        crawl_sites=[(4, "a", "undated_board", ["a.test"], None)],
+        crawl_pages=[fetch(number, *page, 4) for number, page in enumerate(pages.items())],
+    )
+    assert_rows(posting_catalog(tables.fetches, tables.sites).select("page_id", "title"), [(1, " Grip"), (2, "R&D")])
+
+
 def test_with_five_thousand_domains_unreachable_hosts_stay_unparsed(tables_of, parsed):
     domains = [*(f"office{number}.test" for number in range(5_000)), "WWW.office7.test", "a.b.deep.example"]
     reachable = ["office1.test", "www.office7.test", "x.a.b.deep.example"]
