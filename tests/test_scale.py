@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crawlsift import files, scratch
 from crawlsift.cli import QUERIES
 from crawlsift.operators import skew
+from crawlsift.operators.links import expand_searches
 from crawlsift.operators.ordered import in_order
 from crawlsift.operators.paginate import paginate_numbered
 from crawlsift.operators.seen import label_seen
@@ -143,6 +144,15 @@ def test_a_long_pagination_is_complete_and_spread_over_tasks(spark):
     assert tasks > 1 or spark.sparkContext.defaultParallelism == 1
 
 
+def test_the_searches_of_a_few_places_are_spread_over_tasks(spark):
+    places = spark.range(200).selectExpr("string(id % 100) AS city")
+    keywords = spark.range(5).selectExpr("string(id) AS keyword")
+    searches = expand_searches(places, "city", keywords, "{place}?{keyword}").withColumn("task", F.spark_partition_id())
+    total, distinct, tasks = searches.selectExpr("count(*)", "count(DISTINCT url)", "count(DISTINCT task)").first()
+    assert total == distinct == 500
+    assert tasks > 1 or spark.sparkContext.defaultParallelism == 1
+
+
 def test_a_pager_that_claims_a_billion_pages_costs_a_job_nothing(tables_of):
     search = "http://ads.test" + made_up.SEARCH.format("grip")
     sixth_page = "http://ads.test/search/sss?s=500&catAbb=sss&query=grip&sort=rel"
