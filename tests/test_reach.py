@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from crawlsift import Days, Directory, InlineBoard, Tables, UndatedBoard, cli, plan_fetches
+from crawlsift import Classifieds, Days, Directory, InlineBoard, Tables, UndatedBoard, cli, plan_fetches
 from crawlsift.operators import skew
 from crawlsift.plans import crawl
 from crawlsift.plans.runs import read_for
@@ -65,6 +65,33 @@ def test_own_paths_are_read_only_on_hosts_that_their_site_can_reach(tables_of, t
     assert_rows(job.contacts(read).select("site_id", "email"), [(1, "kim@one.test")])
 
 
+@pytest.mark.parametrize("inline_values", [skew.INLINE_VALUES, 1])
+def test_no_job_reads_the_pages_that_only_another_can_reach(tables_of, tripwire, monkeypatch, inline_values):
+    monkeypatch.setattr(skew, "INLINE_VALUES", inline_values)
+    form, board, classifieds = '<div><ul><li><input value="kim@one.test">', UndatedBoard(), Classifieds()
+    pages = {"http://board.test/": form + tripwire, "http://ads.test/": form, "http://a.both.test/": form, "none": form}
+    tables = tables_of(
+        crawl_sites=[
+            (1, "board", board.layout, ["board.test", "both.test"], None),
+            (2, "ads", classifieds.layout, ["ads.test", "a.both.test"], None),
+        ],
+        crawl_pages=[fetch(number, *page, 2) for number, page in enumerate(pages.items())],
+    )
+    read = read_for(tables.crawl_inputs, [board, classifieds], DAY)
+    counts = (f"size({read.columns[field]})" for field in (board.addresses, classifieds.form_values))
+    assert_rows(read.pages.selectExpr("page_id", *counts), [(0, 1, 0), (1, 0, 1), (2, 1, 1), (3, 1, 1)])
+
+
+def test_a_site_without_domains_still_reads_a_start_page_without_a_host(tables_of):
+    tables = tables_of(
+        crawl_sites=[(1, "board", "undated_board", [], None), (2, "ads", "classifieds", ["ads.test"], None)],
+        start_urls=[(1, "saved.htm")],
+        crawl_pages=[fetch(1, "saved.htm", made_up.undated_results(["/job/1"]), 1)],
+    )
+    read = read_for(tables.crawl_inputs, [board := UndatedBoard(), Classifieds()], DAY)
+    assert [page.links for page in read.start_pages(board.layout, links=board.links).collect()] == [["/job/1"]]
+
+
 def test_the_catalog_parses_a_posting_only_if_its_title_needs_repair(tables_of, tripwire):
     pages = {
         "http://a.test/": made_up.undated_results(["/job/1", "/job/2"]),
