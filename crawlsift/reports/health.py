@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from crawlsift import layouts
 from crawlsift.functions.text import first_of
-from crawlsift.operators.extract import ALL_LINKS, explode_rows, extract_records
-from crawlsift.operators.fields import Addresses, Values
+from crawlsift.operators.extract import ALL_LINKS, explode_rows
+from crawlsift.operators.fields import Addresses, Values, read_fields
 from crawlsift.operators.filters import by_layout
 from crawlsift.operators.links import keyword_urls
 from crawlsift.operators.pages import usable_fetches, with_url_key
@@ -17,7 +17,7 @@ from crawlsift.operators.skew import count_each, lookup, narrow_to
 from crawlsift.plans.boards import PagedBoard
 from crawlsift.plans.crawl import Crawl, Days, requests_for
 from crawlsift.plans.listings import own_rows, row_fields
-from crawlsift.scratch import materialize
+from crawlsift.scratch import materialize, materialize_parsed
 from crawlsift.sources.tables import CrawlInputs
 
 HOPS = ("search", "results", "posting")
@@ -91,18 +91,20 @@ def selector_health(inputs: CrawlInputs) -> DataFrame:
         layouts.CLASSIFIEDS: Values(layouts.CITY_LINKS),
         layouts.DIRECTORY: Values(ALL_LINKS),
     }
-    start = ["site_id", "url_key"]
+    start = ["site_id", "layout", "url_key"]
     templates = of_layout(inputs.start_urls, inputs.sites, *main_paths)
     urls = keyword_urls(templates, inputs.keywords, layouts.keyword_space())
-    starts = materialize(with_url_key(urls).select(*start, "layout").distinct())
+    starts = materialize(with_url_key(urls).select(*start).distinct())
 
-    read = extract_records(narrow_to(usable_fetches(inputs.fetches), starts, start), main_paths)
+    # Too many start URLs cannot narrow the scan, so the exact join has to come before the parser too.
+    fetches = narrow_to(of_layout(usable_fetches(inputs.fetches), inputs.sites, *main_paths), starts, start)
+    only_on = {path: F.col("layout") == layout for layout, path in main_paths.items()}
+    read = read_fields(fetches, main_paths, only_on, lambda unparsed: lookup(unparsed, starts, start, "left_semi"))
     detail_links = F.filter(layouts.DIRECTORY, lambda href: href.contains(layouts.DETAIL_URL.lstrip("/")))
     read = read.withColumn(layouts.DIRECTORY, detail_links)
-    tested = lookup(read.withColumns({layout: F.size(layout) == 0 for layout in main_paths}), starts, start, "inner")
-    is_barren = by_layout({layout: F.col(layout) for layout in main_paths}).alias("is_barren")
+    is_barren = by_layout({layout: F.size(layout) == 0 for layout in main_paths}).alias("is_barren")
     days = (
-        tested.select("site_id", "page_id", F.to_date("fetched_at").alias("fetch_day"), is_barren)
+        materialize_parsed(read.select("site_id", "page_id", F.to_date("fetched_at").alias("fetch_day"), is_barren))
         .distinct()
         .groupBy("site_id", "fetch_day")
         .agg(F.count("*").alias("fetches"), F.count_if("is_barren").alias("barren"))

@@ -17,6 +17,7 @@ from crawlsift.operators.paginate import paginate_numbered
 from crawlsift.operators.seen import label_seen
 from crawlsift.plans.crawl import Days
 from crawlsift.plans.runs import CONTACT_JOBS, find_contacts, read_for
+from crawlsift.reports.health import selector_health
 from crawlsift.sources.tables import Tables
 from tests import made_up
 from tests.compare import assert_rows, rows_of
@@ -73,6 +74,22 @@ def test_the_hops_of_a_crawl_are_equi_joins_that_never_touch_the_fetches(spark,
         assert not re.search("Cartesian|NestedLoop|Python|html#|SinglePartition", plan_of(job.contacts(crawl)))
 
 
+@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
+def test_selector_health_parses_only_start_pages(tables_of, tripwire, as_on_a_cluster, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    listing = made_up.undated_results(["/job/1"])
+    tables = tables_of(
+        crawl_sites=[(4, "a", "undated_board", ["a.test"], None)],
+        start_urls=[(4, "http://a.test/")],
+        crawl_pages=[
+            made_up.fetch(1, "http://a.test/", listing, 4),
+            made_up.fetch(2, "http://a.test/", made_up.link("/moved") + tripwire, 4),
+            made_up.fetch(3, "http://a.test/job/1", listing + tripwire, 4),
+        ],
+    )
+    assert_rows(selector_health(tables.crawl_inputs).select("site_id", "fetches", "barren"), [(4, 2, 1)])
+
+
 def test_a_lookup_splits_its_hot_key(spark, settings):
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
