@@ -3,6 +3,7 @@
 import random
 import time
 import tracemalloc
+from itertools import product
 from xml.etree.ElementTree import fromstring
 
 import pyarrow as pa
@@ -47,6 +48,19 @@ def test_repairs(html, repaired):
     assert "".join(markup.repair(html)) == f"<html>{repaired}</html>"
 
 
+def test_a_link_that_needs_no_repair_is_not_taken_apart(monkeypatch):
+    monkeypatch.setattr(markup, "_attributes", pytest.fail)
+    links = "".join(f'<a href="/listed/{number}?day=1">posting</a>' for number in range(3))
+    pieces = markup.repair(links)
+    assert "".join(pieces) == f"<html>{links}</html>" and markup.for_java(pieces, ()) is pieces
+
+
+@pytest.mark.parametrize("value", ["", "a/", "'", "&copy;", "a&b", "<", ">", "\t", "\r\n", "\x08", chr(0xFFFF), "🎬"])
+def test_a_tag_is_repaired_alike_however_it_is_spaced(value):
+    for name, key in product(("a", "A", "img", "o:p", "script"), ("href", "HREF", "xmlns", "xmlnsx")):
+        assert markup.repair(f'<{name} {key}="{value}">x') == markup.repair(f'<{name}  {key} = "{value}" >x')
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(PIECES) | st.text(max_size=3)).map("".join))
 def test_any_text_becomes_one_well_formed_document(html):
